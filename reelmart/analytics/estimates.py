@@ -29,7 +29,7 @@ def active_channels(videos: DataFrame) -> DataFrame:
 
 
 def daily_channel_sketches(videos: DataFrame) -> DataFrame:
-    """Per publication day: its videos, and a HyperLogLog sketch of their channels that takes about 8 KB at most."""
+    """Per publication day: its videos, and a HyperLogLog sketch of their channels that takes about 16 KB at most."""
     days = attributed(videos).groupBy(published_date())
     return days.agg(F.count("*").alias("video_count"), F.hll_sketch_agg(_channel_hash(), SKETCH_BITS).alias("sketch"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.videos import reach
+from reelmart.functions.json_values import evaluated_once
 from reelmart.functions.topics import distinct_topics, url_host
 from reelmart.operators.components import connected_components
 from reelmart.operators.cooccurrence import repeated_pairs
@@ -63,4 +64,4 @@ def channel_topic_rank(videos: DataFrame, iterations: int = 20) -> DataFrame:
 def _topic_sets(videos: DataFrame) -> DataFrame:
     """The sorted topics of each video that has any, parsed once for all the passes over them."""
     topics = F.sort_array(distinct_topics(F.col("topic_categories")))
-    return materialize(videos.select(F.explode(F.array(topics)).alias("items")).where(F.size("items") > 0))
+    return materialize(videos.select(evaluated_once(topics).alias("items")).where(F.size("items") > 0))

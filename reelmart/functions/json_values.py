@@ -13,6 +13,11 @@ def parse_document(text: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(enclosed), "$[0][0].v", "variant")
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a generated column. Spark copies a projected expression into every filter on it, not this."""
+    return F.explode(F.array(value))
+
+
 def only_string(value: Column) -> Column:
     """The text of a variant that is a JSON string, null for anything else."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

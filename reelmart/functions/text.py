@@ -27,7 +27,7 @@ SEARCH_TERMS = (
 )
 
 # A title may hold ASCII white space, printable ASCII and the basic Cyrillic letters.
-FOREIGN_TITLE_CHARACTER = r"[^\x09-\x0D\x20-\x7E\u0410-\u044F]"
+TITLE_CHARACTERS = r"\x09-\x0D\x20-\x7E\u0410-\u044F"
 
 CHANNEL_ID_FORMAT = r"\AUC[A-Za-z0-9_-]+\z"
 
@@ -62,12 +62,14 @@ def is_channel_id(text: Column) -> Column:
 
 def has_foreign_character(title: Column) -> Column:
     """Whether the title holds a character that the clean model doesn't allow."""
-    return title.rlike(FOREIGN_TITLE_CHARACTER)
+    # One anchored scan is several times faster than searching from every position for a character outside the class.
+    return ~title.rlike(rf"\A[{TITLE_CHARACTERS}]*\z")
 
 
 def first_foreign_code_point(title: Column) -> Column:
     """The number of the title's first character that isn't allowed, null if all are."""
-    return F.ascii(F.regexp_substr(title, F.lit(FOREIGN_TITLE_CHARACTER)))
+    after_the_allowed = F.regexp_extract(title, rf"(?s)\A[{TITLE_CHARACTERS}]*(.?)", 1)
+    return F.ascii(F.nullif(after_the_allowed, F.lit("")))
 
 
 def mentions_any(text: Column, terms: Sequence[str] = SEARCH_TERMS) -> Column:

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.json_values import parse_document, strings_in
 
-_HOST = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+_HOST = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:(?>[^/?#@]*)@)?([^/?#:]*)"
+_PLAIN_STRING = r'"([#-~]*)"'
+_PLAIN_ARRAY = rf"\A\[(?:{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+)?\]\z"
 
 
 def topic_links(json_text: Column, path: str | None = None) -> Column:
     """The strings of a JSON array, in order. `path`, like $.topicCategories, finds the array in a larger document."""
     document = parse_document(json_text)
-    return strings_in(F.try_variant_get(document, path, "variant") if path else document)
+    if path:
+        return strings_in(F.try_variant_get(document, path, "variant"))
+    # Nearly every array holds only ASCII strings without escapes. Cutting those out takes a third of the parser's time.
+    is_plain = ~json_text.contains("\\") & json_text.rlike(_PLAIN_ARRAY)
+    return F.when(is_plain, F.regexp_extract_all(json_text, F.lit(_PLAIN_STRING), 1)).otherwise(strings_in(document))
 
 
 def distinct_topics(json_text: Column) -> Column:

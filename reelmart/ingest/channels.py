@@ -75,7 +75,7 @@ def rejected_channels(rows: DataFrame) -> DataFrame:
 
 
 def merge_channels(stored: DataFrame, accepted: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The channel table after a newer-wins upsert, with each row's `action`. A channel keeps its opening date."""
+    """The channel table after a newer-wins upsert. A channel keeps its opening date."""
     return upsert_if_newer(stored, accepted, ["channel_id"], "load_ts", arrival, write_once=["published_at"])
 
 

@@ -1,7 +1,8 @@
 -- What the two loads do with each distinct fetch, counted by day.
 WITH video_actions AS (
     SELECT 'videos' AS target, load_ts::DATE AS load_date,
-           CASE WHEN fetch_id IN (SELECT fetch_id FROM ${insert_new_videos}) THEN 'inserted' ELSE 'skipped' END AS action
+           CASE WHEN fetch_id IN (SELECT fetch_id FROM ${insert_new_videos}) THEN 'inserted'
+                ELSE 'skipped' END AS action
     FROM (SELECT DISTINCT fetch_id, load_ts FROM video_fetches)
 ), channel_fetches_in_turn AS (
     SELECT accepted, fetches.load_ts,

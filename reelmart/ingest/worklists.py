@@ -43,6 +43,6 @@ def video_id_batches(videos: DataFrame) -> DataFrame:
 
 
 def detail_retry_batches(found: DataFrame, stored: DataFrame) -> DataFrame:
-    """Detail requests for the videos that would otherwise be lost: not stored, and held in every run that found them."""
+    """Detail requests for videos that would otherwise be lost: not stored, and held in every run that found them."""
     always_held = found.groupBy("video_id").agg(F.bool_and(F.col("held_reason").isNotNull()).alias("held"))
     return video_id_batches(always_held.where("held").join(stored, "video_id", "left_anti"))

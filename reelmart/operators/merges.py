@@ -44,7 +44,7 @@ def upsert_if_newer(
     arrival: Sequence[str],
     write_once: Sequence[str] = (),
 ) -> DataFrame:
-    """The stored table after applying the incoming rows in order of arrival, with the `action` taken on each row.
+    """The stored table after applying the incoming rows in order of arrival.
 
     An unknown key is inserted. A known row is replaced only by a strictly later `changed_at` timestamp, except for its
     `write_once` columns. That outcome depends on just two rows of a key, its first and its newest, so the incoming
@@ -64,10 +64,15 @@ def upsert_if_newer(
         **{name: F.when(is_new | is_newer, newest[name]).otherwise(old[name]) for name in changing},
         **{name: F.when(is_new, first[name]).otherwise(old[name]) for name in write_once},
     }
-    return current.join(offers, list(keys), "full").select(
-        *(values[name].alias(name) for name in stored.columns),
-        F.when(is_new, INSERTED).when(is_newer, UPDATED).otherwise(KEPT).alias("action"),
-    )
+    return current.join(offers, list(keys), "full").select(*(values[name].alias(name) for name in stored.columns))
+
+
+def upsert_actions(before: DataFrame, after: DataFrame, keys: Sequence[str], changed_at: str) -> DataFrame:
+    """A table after `upsert_if_newer`, with the `action` that each row underwent: inserted, updated or kept."""
+    was = F.col("_was")
+    action = F.when(was.isNull(), INSERTED).when(F.col(changed_at) > was[changed_at], UPDATED).otherwise(KEPT)
+    compared = after.join(before.select(*keys, F.struct(changed_at).alias("_was")), list(keys), "left")
+    return compared.select(*after.columns, action.alias("action"))
 
 
 def replacing_merge(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +17,18 @@ from reelmart.sources.readers import read_rows
 from reelmart.sources.sinks import insert_if_absent
 from reelmart.sources.tables import Layout, Table
 
-CHANNEL_LAYOUT = Layout(
-    "Every channel as it was last refreshed.",
-    {
-        **{column.name: column.metadata["comment"] for column in schemas.CHANNELS},
-        "action": "What the last merge did with the row: inserted, updated or kept.",
-    },
-)
+CHANNEL_LAYOUT = Layout("Every channel as it was last refreshed.")
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ChannelRefresh:
-    """The tables that one refresh wrote."""
+    """What one refresh wrote beside the channel table."""
 
     worklist: DataFrame
     failed_batches: DataFrame
     report: DataFrame
-    channels: DataFrame
 
 
 def open_channel_table(spark: SparkSession, location: str) -> Table:
@@ -62,7 +57,7 @@ def refresh_channels(
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return Table(spark, f"{report_folder}/{name}").replace(rows).read()
 
-    def merge() -> tuple[DataFrame, DataFrame]:
+    def merge() -> DataFrame:
         records = materialize(channels.channel_records(pages))
         # The report compares with the table as it was, so it must be safe before the merge commits.
         closing = reports.refresh_report(pages.select("run_id").distinct(), pages, records, table.read())
@@ -72,28 +67,30 @@ def refresh_channels(
             lambda: Quarantine(spark, quarantine).add_rejected_channel_items(records),
         )
         storable = records.where(F.col("verdict") == channels.STORABLE)
-        return report, _merge_into(table, storable, ["load_ts", "response_id", "item_no"])
+        table.replace(channels.merge_channels(table.read(), storable, ["load_ts", "response_id", "item_no"]))
+        return report
 
     with scratch_scope(spark):
-        worklist, failed_batches, merged = run_together(
+        worklist, failed_batches, report = run_together(
             spark,
             lambda: publish("channel_worklist", worklists.channel_worklist(videos)),
             lambda: publish("failed_batches", reports.failed_channel_batches(pages)),
             merge,
         )
-    return ChannelRefresh(worklist, failed_batches, *merged)
+    if alarms := report.where("low_success").count():
+        _log.warning("%d runs processed under %d%% of their channels.", alarms, reports.LOW_SUCCESS_PERCENT)
+    return ChannelRefresh(worklist, failed_batches, report)
 
 
-def store_waiting_channels(spark: SparkSession, channel_fetches: str, channel_table: str, quarantine: str) -> DataFrame:
-    """Upsert the waiting channel rows, quarantining those that break a constraint, and return the merged table."""
+def store_waiting_channels(spark: SparkSession, channel_fetches: str, channel_table: str, quarantine: str) -> None:
+    """Upsert the waiting channel rows into the table, all at once, and quarantine those that break a constraint."""
     fetches = read_rows(spark, channel_fetches, schemas.CHANNEL_FETCHES)
     table = open_channel_table(spark, channel_table)
-    merged, _ = run_together(
+    run_together(
         spark,
-        lambda: _merge_into(table, channels.accepted_channels(fetches), ["fetch_id"]),
+        lambda: table.replace(channels.merge_channels(table.read(), channels.accepted_channels(fetches), ["fetch_id"])),
         lambda: Quarantine(spark, quarantine).add_rejected_channel_rows(fetches),
     )
-    return merged
 
 
 def sort_waiting_channels(
@@ -111,7 +108,3 @@ def sort_waiting_channels(
         lambda: set_aside.add_rejected_channel_rows(fetches),
     )
     return accepted.read(), set_aside.table("rejected_channel_rows").read()
-
-
-def _merge_into(table: Table, accepted: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    return table.replace(channels.merge_channels(table.read().drop("action"), accepted, arrival)).read()

@@ -14,6 +14,7 @@ from reelmart import schemas
 from reelmart.models import marts
 from reelmart.models.videos import clean_videos
 from reelmart.models.warehouse import Warehouse
+from reelmart.operators.merges import upsert_actions
 from reelmart.plans.backfill import backfill_videos
 from reelmart.plans.channel_refresh import refresh_channels, sort_waiting_channels, store_waiting_channels
 from reelmart.plans.channel_upkeep import clean_up_channels, export_channels
@@ -51,16 +52,18 @@ def video_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_channel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel table after merging the landed responses, with the action taken on each row."""
     data, out = Snapshot(spark, data_dir), scratch_folder(spark, "channel-refresh")
-    table = data.fork("raw_channels", f"{out}/channels")
+    before = data.fork("raw_channels", f"{out}/channels")
     pages, videos = data.path("channel_pages"), data.path("raw_videos")
-    return refresh_channels(spark, pages, videos, table.location, f"{out}/quarantine", f"{out}/reports").channels
+    refresh_channels(spark, pages, videos, before.location, f"{out}/quarantine", f"{out}/reports")
+    return _channels_with_actions(before)
 
 
 def upsert_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel table after a newer-wins upsert of the waiting rows, with the action taken on each row."""
     data, out = Snapshot(spark, data_dir), scratch_folder(spark, "channel-upsert")
-    table = data.fork("raw_channels", f"{out}/channels")
-    return store_waiting_channels(spark, data.path("channel_fetches"), table.location, f"{out}/quarantine")
+    before = data.fork("raw_channels", f"{out}/channels")
+    store_waiting_channels(spark, data.path("channel_fetches"), before.location, f"{out}/quarantine")
+    return _channels_with_actions(before)
 
 
 def conform_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def channel_cleanup(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     data = Snapshot(spark, data_dir)
     before = data.fork("raw_channels", scratch_folder(spark, "channels"))
     clean_up_channels(spark, before.location, data.path("raw_videos"), as_of)
-    kept = Table(spark, before.location).read().select("channel_id", F.lit(False).alias("expired"))
+    kept = before.reopened().read().select("channel_id", F.lit(False).alias("expired"))
     channels = before.read().select("channel_id", "channel_name", "load_ts")
     return channels.join(kept, "channel_id", "left").fillna({"expired": True})
 
@@ -124,5 +127,9 @@ def landing_to_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 
 
 def _added_to(before: Table) -> DataFrame:
-    added, _ = Table(before.spark, before.location).changes_since(before.version)
+    added, _ = before.reopened().changes_since(before.version)
     return added
+
+
+def _channels_with_actions(before: Table) -> DataFrame:
+    return upsert_actions(before.read(), before.reopened().read(), ["channel_id"], "load_ts")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
+from reelmart.models import incremental
 from reelmart.models.warehouse import Warehouse
 from reelmart.plans.video_load import VideoLoad, load_videos
 from reelmart.quality.data_tests import run_data_tests
-from reelmart.sources.csv_files import read_category_file, standard_categories
-from reelmart.sources.readers import read_rows
+from reelmart.sources.jdbc import read_database_table
+from reelmart.sources.readers import read_lookup, read_rows
+from reelmart.sources.tables import Table
 
 
 class DataTestsFailed(Exception):
@@ -39,6 +41,33 @@ def build_warehouse(
     return models.summary()
 
 
+def build_warehouse_from_database(
+    spark: SparkSession,
+    url: str,
+    source_table: str,
+    warehouse: str,
+    as_of: datetime,
+    lookup: str | None = None,
+    key: str = "video_id",
+    connections: int = 16,
+) -> DataFrame:
+    """Rebuild all six models from a video table in a relational database, which is read once, in parallel, by JDBC."""
+    models = Warehouse(spark, warehouse)
+    models.build(read_database_table(spark, url, source_table, key, connections), read_lookup(spark, lookup), as_of)
+    return models.summary()
+
+
+def reload_month(spark: SparkSession, video_table: str, warehouse: str, month: date) -> None:
+    """Rebuild only the clean videos of the month that the date lies in."""
+    Warehouse(spark, warehouse).reload_month(read_rows(spark, video_table, schemas.VIDEOS), month)
+
+
+def update_channel_days(spark: SparkSession, video_table: str, mart_table: str) -> None:
+    """Add the videos stored since its last update to the channel-day mart, building it if it is missing."""
+    mart = Table(spark, mart_table, incremental.CHANNEL_DAYS_LAYOUT)
+    incremental.update_channel_days(mart, Table(spark, video_table))
+
+
 def check_warehouse(spark: SparkSession, warehouse: str, warn_only: bool = False) -> DataFrame:
     """Run all data tests, keep their results and return them. Unless `warn_only`, any failure then raises."""
     results = run_data_tests(Warehouse(spark, warehouse))
@@ -66,12 +95,3 @@ def run_daily_cycle(
     load = load_videos(spark, search_pages, detail_pages, video_table, quarantine, file_format)
     build_warehouse(spark, video_table, warehouse, as_of, lookup)
     return DailyCycle(load, check_warehouse(spark, warehouse, warn_only))
-
-
-def read_lookup(spark: SparkSession, location: str | None) -> DataFrame:
-    """The category lookup from a CSV file, from a table of its lines or, without a location, the standard one."""
-    if location is None:
-        return standard_categories(spark)
-    if location.lower().endswith(".csv"):
-        return read_category_file(spark, location)
-    return read_rows(spark, location, schemas.CATEGORY_LINES)

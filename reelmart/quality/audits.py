@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.json_values import parse_document
+from reelmart.functions.json_values import evaluated_once, parse_document
 from reelmart.functions.times import parse_time
 from reelmart.ingest.videos import COUNT_MEMBERS
 from reelmart.operators.constraints import Rule, non_negative, not_null, rule_report, violating_rows
@@ -62,18 +62,20 @@ def orphan_references(videos: DataFrame, channels: DataFrame, lookup: DataFrame)
 
 def payload_audit(videos: DataFrame) -> DataFrame:
     """One row per video and column that is `missing` or `different` although its raw payload has a value."""
+    payload, snippet = F.col("raw_payload"), F.col("item.snippet")
 
     def compared(column: str, text: Column, value: Column | None = None) -> Column:
         stored, delivered = F.col(column), text if value is None else value
-        finding = F.when(stored != delivered, "different").when(stored.isNull() & delivered.isNotNull(), "missing")
-        return F.struct(F.lit(column).alias("field"), finding.alias("finding"), text.alias("payload_value"))
+        # from_json is quick but forgiving, so the few payloads that disagree are also checked to be valid JSON.
+        disagrees = delivered.isNotNull() & ~stored.eqNullSafe(delivered) & parse_document(payload).isNotNull()
+        finding = F.when(stored.isNull(), "missing").otherwise("different").alias("finding")
+        return F.when(disagrees, F.struct(F.lit(column).alias("field"), finding, text.alias("payload_value")))
 
-    snippet = F.col("item.snippet")
-    comparisons = F.array(
+    findings = F.array(
         compared("video_id", F.col("item.id.videoId").cast("string")),
         compared("channel_id", snippet["channelId"]),
         compared("title", snippet["title"]),
         compared("published_at", snippet["publishedAt"], parse_time(snippet["publishedAt"])),
     )
-    parsed = videos.withColumn("item", F.explode(F.array(parse_document(F.col("raw_payload")).try_cast(SEARCH_ITEM))))
-    return parsed.select("video_id", F.inline(comparisons)).where(F.col("finding").isNotNull())
+    parsed = videos.withColumn("item", evaluated_once(F.from_json(payload, SEARCH_ITEM)))
+    return parsed.select("video_id", F.inline(findings)).where(F.col("field").isNotNull())

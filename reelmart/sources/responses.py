@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.functions.json_values import parse_document
+from reelmart.functions.json_values import evaluated_once, parse_document
 from reelmart.functions.text import split_ids
 from reelmart.operators.merges import first_per_key
 
@@ -44,8 +44,7 @@ def is_usable() -> Column:
 
 def with_page(responses: DataFrame, page_schema: str) -> DataFrame:
     """Add `usable` and `page`: the body read as the given struct, null unless it is a usable JSON object."""
-    # Spark copies a projected expression into every filter on it, but not a generated one. Bodies are parsed once.
-    parsed = responses.withColumn("_document", F.explode(F.array(_document())))
+    parsed = responses.withColumn("_document", evaluated_once(_document()))
     document = F.col("_document")
     return parsed.withColumns({"usable": document.isNotNull(), "page": document.try_cast(page_schema)}).drop(document)
 

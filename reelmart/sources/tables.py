@@ -44,18 +44,23 @@ def by_hash(column: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored and described. `sort_by` should end in a key, so that a hot value can span files."""
+    """How a table is stored and described.
+
+    `sort_by` should end in a key, so that a hot value can span files. Turn `regroup` off where each write covers so
+    few partitions that a shuffle to gather their rows isn't worth it.
+    """
 
     description: str = ""
     comments: Mapping[str, str] = field(default_factory=dict)
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
+    regroup: bool = True
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Distribute rows over the writing tasks evenly, and so that each task fills few files."""
         if self.sort_by:
             return rows.repartitionByRange(*self.sort_by)
-        if self.partitioning:
+        if self.partitioning and self.regroup:
             name = self.partitioning.name
             return rows.withColumn(name, self.partitioning.value()).hint("rebalance", name).drop(name)
         return rows
@@ -94,6 +99,10 @@ class Table:
     def partitions(self) -> list[int]:
         return sorted(set(self._state["parts"].values()) - {None})
 
+    def reopened(self) -> Table:
+        """The same table at its current version."""
+        return Table(self.spark, self.location, self.layout)
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that the rows belong in: at most one number for each folder they would fill."""
         return {value for (value,) in rows.select(self.layout.partitioning.value()).distinct().collect()}
@@ -219,6 +228,8 @@ class Table:
     def _write(self, rows: DataFrame, already_spread: bool = False) -> Parts:
         part = f"{_DATA_FOLDER}/{new_folder_name(self.version + 1)}"
         partitioning, sort_by = self.layout.partitioning, self.layout.sort_by
+        if self.partitions and not partitioning:
+            raise ValueError(f"{self.location} is partitioned. Open it with its layout to write to it.")
         if not already_spread:
             rows = self.layout.spread(rows)
         if not partitioning:

@@ -20,7 +20,7 @@ def stream_video_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out, feed = _trial(spark, data_dir)
     table = data.fork("raw_videos", f"{out}/videos")
     ingest_videos(spark, data.path("video_fetches"), table.location, feed).awaitTermination()
-    return Table(spark, table.location).read()
+    return table.reopened().read()
 
 
 def stream_channel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def stream_channel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily category mart of the streamed video rows, each video counted once."""
     data, out, feed = _trial(spark, data_dir)
-    fetches, lookup = data.path("video_fetches"), data["video_categories"]
-    maintain_category_mart(spark, fetches, lookup, f"{out}/mart", f"{out}/seen", feed).awaitTermination()
+    fetches, lookup = data.path("video_fetches"), data.path("video_categories")
+    maintain_category_mart(spark, fetches, f"{out}/mart", f"{out}/seen", feed, lookup).awaitTermination()
     return read_mart(Table(spark, f"{out}/mart"))
 
 
@@ -57,8 +57,8 @@ def stream_search_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly health of the three response feeds."""
     data, out, feed = _trial(spark, data_dir)
-    folders = {source: data.path(f"{source}_pages") for source in ("search", "detail", "channel")}
-    watch_response_health(spark, folders, f"{out}/health", f"{out}/outcomes", feed).awaitTermination()
+    folders = map(data.path, ["search_pages", "detail_pages", "channel_pages"])
+    watch_response_health(spark, *folders, f"{out}/health", f"{out}/outcomes", feed).awaitTermination()
     return Table(spark, f"{out}/health").read()
 
 

@@ -21,9 +21,10 @@ from reelmart.streaming.runner import Feed
 
 DETAIL_WAIT = "INTERVAL 1 HOUR"
 
-ENRICHED_LAYOUT = Layout("Search items with the details that followed in time.", partitioning=by_month("fetched_at"))
-DETAILS_LAYOUT = Layout("Detail items, kept for search items that land late.", partitioning=by_month("fetched_at"))
-OUTCOMES_LAYOUT = Layout("What became of each response.", partitioning=by_month("fetched_at"))
+_BY_ARRIVAL = {"partitioning": by_month("fetched_at"), "regroup": False}
+ENRICHED_LAYOUT = Layout("Search items with the details that followed in time.", **_BY_ARRIVAL)
+DETAILS_LAYOUT = Layout("Detail items, kept for search items that land late.", **_BY_ARRIVAL)
+OUTCOMES_LAYOUT = Layout("What became of each response.", **_BY_ARRIVAL)
 HEALTH_LAYOUT = Layout("Responses, failures and items per feed and hour.", partitioning=by_month("hour_start"))
 
 _HIT_KEY = ["response_id", "item_no"]
@@ -56,9 +57,15 @@ def enrich_search_results(
 
 
 def watch_response_health(
-    spark: SparkSession, landing_folders: Mapping[str, str], health_table: str, outcomes_table: str, feed: Feed
+    spark: SparkSession,
+    search_pages: str,
+    detail_pages: str,
+    channel_pages: str,
+    health_table: str,
+    outcomes_table: str,
+    feed: Feed,
 ) -> StreamingQuery:
-    """Keep hourly counts of responses, failures, unreadable and empty bodies and items for each named feed.
+    """Keep hourly counts of responses, failures, unreadable and empty bodies and items for each of the feeds.
 
     `outcomes_table` holds one short row per response, by which copies are recognised.
     """
@@ -70,7 +77,8 @@ def watch_response_health(
         hourly = RunningTotals(["source", "hour_start"], _hourly_counts, row_count="responses")
         hourly.catch_up(Table(batch.sparkSession, health_table, HEALTH_LAYOUT), outcomes)
 
-    opened = responses.with_outcome(_responses(spark, landing_folders, feed))
+    folders = {"search": search_pages, "detail": detail_pages, "channel": channel_pages}
+    opened = responses.with_outcome(_responses(spark, folders, feed))
     return feed.start(opened.select("source", "response_id", "fetched_at", "outcome", "item_count"), merge)
 
 

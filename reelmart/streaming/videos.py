@@ -13,6 +13,7 @@ from reelmart.models.incremental import video_totals, with_rate
 from reelmart.models.marts import CATEGORY_DAY, published_date
 from reelmart.models.videos import is_clean
 from reelmart.plans.video_load import open_video_table
+from reelmart.sources.readers import read_lookup
 from reelmart.sources.sinks import RunningTotals, keep_first_arrivals
 from reelmart.sources.tables import Layout, Table, by_month
 from reelmart.streaming.runner import Feed
@@ -45,16 +46,16 @@ def ingest_videos(spark: SparkSession, video_fetches: str, video_table: str, fee
 
 
 def maintain_category_mart(
-    spark: SparkSession, video_fetches: str, lookup: DataFrame, mart_table: str, seen_table: str, feed: Feed
+    spark: SparkSession, video_fetches: str, mart_table: str, seen_table: str, feed: Feed, lookup: str | None = None
 ) -> StreamingQuery:
     """Keep the daily category mart current, counting each video by its row with the lowest fetch_id.
 
     `seen_table` holds one short row per video, with its category as of its arrival. The mart follows that table's
     changes, so a batch costs its own rows and the months they fall in.
     """
-    categories = current_lines(lookup)
 
     def merge(batch: DataFrame) -> None:
+        categories = current_lines(read_lookup(batch.sparkSession, lookup))
         seen = Table(batch.sparkSession, seen_table, COUNTED_LAYOUT)
         keep_first_arrivals(seen, with_category(batch, categories), ["video_id"], "fetch_id")
         _CATEGORY_TOTALS.catch_up(Table(batch.sparkSession, mart_table, CATEGORY_MART_LAYOUT), seen)
