@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.ingest.channels import STORABLE, rejected_channels
 from reelmart.ingest.videos import RUN_VIDEO, held_videos
+from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources import responses
 from reelmart.sources.sinks import insert_if_absent
 from reelmart.sources.tables import Layout, Table
@@ -35,18 +36,23 @@ class Quarantine:
     def add_unusable_responses(self, **pages_by_source: DataFrame) -> int:
         """Set aside the failed and unreadable responses of each named source."""
         unusable = (responses.unusable(pages, source) for source, pages in pages_by_source.items())
-        rows = reduce(DataFrame.union, unusable)
-        return insert_if_absent(self.table("unusable_responses"), rows, ["source", "response_id"])
+        return self._add("unusable_responses", reduce(DataFrame.union, unusable), ["source", "response_id"])
 
     def add_held_videos(self, found: DataFrame) -> int:
         """Set aside those of `found_videos` that are held."""
-        return insert_if_absent(self.table("held_videos"), held_videos(found), RUN_VIDEO)
+        return self._add("held_videos", held_videos(found), RUN_VIDEO)
 
     def add_rejected_channel_items(self, records: DataFrame) -> int:
         """Set aside those of `channel_records` that can't be stored."""
         rejected = records.where(F.col("verdict") != STORABLE)
-        return insert_if_absent(self.table("rejected_channel_items"), rejected, ["response_id", "item_no"])
+        return self._add("rejected_channel_items", rejected, ["response_id", "item_no"])
 
     def add_rejected_channel_rows(self, fetches: DataFrame) -> int:
         """Set aside the waiting channel rows that the table refuses."""
-        return insert_if_absent(self.table("rejected_channel_rows"), rejected_channels(fetches), ["fetch_id"])
+        return self._add("rejected_channel_rows", rejected_channels(fetches), ["fetch_id"])
+
+    def _add(self, name: str, rows: DataFrame, keys: list[str]) -> int:
+        table = self.table(name)
+        with scratch_scope(self._spark):
+            # The rows are few but costly to find, and checking them against stored ones reads them twice.
+            return insert_if_absent(table, materialize(rows) if table.exists else rows, keys)

@@ -58,13 +58,15 @@ def search_hits(search_pages: DataFrame) -> DataFrame:
 def detail_items(detail_pages: DataFrame) -> DataFrame:
     """One typed row per detail item that has an id. Absent values get defaults, and a malformed count is null."""
     item = F.col("item")
+    topics = item["topicDetails"]["topicCategories"]
     fields = {
         "video_id": item["id"],
         **{name: parse_count(item["statistics"][member]) for name, member in COUNT_MEMBERS.items()},
         "duration_raw": F.coalesce(item["contentDetails"]["duration"], F.lit(NO_DURATION)),
         "has_caption": F.lower(item["contentDetails"]["caption"]).eqNullSafe("true"),
         "category_id": item["snippet"]["categoryId"],
-        "topics": strings_in(item["topicDetails"]["topicCategories"]),
+        "topics": strings_in(topics),
+        "topics_json": F.to_json(topics),
     }
     items = responses.items(detail_pages, responses.DETAIL_ITEM)
     return items.where(item["id"] != "").withColumns(fields).drop("item")
@@ -72,8 +74,7 @@ def detail_items(detail_pages: DataFrame) -> DataFrame:
 
 def video_details(detail_pages: DataFrame) -> DataFrame:
     """The last details that each run got for each video, and whether any count in them is `malformed`."""
-    last = first_per_key(detail_items(detail_pages), RUN_VIDEO, [F.desc(name) for name in ITEM_ORDER])
-    return last.drop(*ITEM_ORDER).withColumn("malformed", F.greatest(*map(F.isnull, COUNT_MEMBERS)))
+    return _last_details(detail_pages).drop("topics_json")
 
 
 def found_videos(search_pages: DataFrame, detail_pages: DataFrame, with_payload: bool = True) -> DataFrame:
@@ -88,7 +89,7 @@ def found_videos(search_pages: DataFrame, detail_pages: DataFrame, with_payload:
     hits = first_per_key(search_items(search_pages, with_payload), RUN_VIDEO, ITEM_ORDER)
     asked = responses.requested_ids(detail_pages.where(responses.is_usable()), "video_id")
     answered = asked.select(RUN_VIDEO).distinct().withColumn("answered", F.lit(True))
-    details = video_details(detail_pages).withColumn("has_details", F.lit(True))
+    details = _last_details(detail_pages).withColumn("has_details", F.lit(True))
     defaults = {
         **dict.fromkeys(COUNT_MEMBERS, 0),
         **dict.fromkeys(["answered", "has_details", "has_caption", "malformed"], False),
@@ -96,11 +97,11 @@ def found_videos(search_pages: DataFrame, detail_pages: DataFrame, with_payload:
     }
     enriched = hits.join(answered, RUN_VIDEO, "left").join(details, RUN_VIDEO, "left").fillna(defaults)
     derived = {
-        "topic_categories": F.coalesce(F.to_json("topics"), F.lit("[]")),
+        "topic_categories": F.when(F.col("topics_json") != "null", F.col("topics_json")).otherwise("[]"),
         "load_ts": F.col("fetched_at"),
         "held_reason": F.when(~F.col("answered"), "no_answer").when(F.col("malformed"), "bad_count"),
     }
-    return enriched.withColumns(derived).drop("topics", "malformed")
+    return enriched.withColumns(derived).drop("topics", "topics_json", "malformed")
 
 
 def new_videos(found: DataFrame, stored: DataFrame, order: Sequence[str] = ITEM_ORDER) -> DataFrame:
@@ -129,3 +130,8 @@ def as_stored(videos: DataFrame, table: Table) -> DataFrame:
     """The videos with just the table's columns. One that they lack, such as a fetch_id, is null."""
     empty = table.read(partitions=[])
     return empty.unionByName(videos, allowMissingColumns=True).select(empty.columns)
+
+
+def _last_details(detail_pages: DataFrame) -> DataFrame:
+    last = first_per_key(detail_items(detail_pages), RUN_VIDEO, [F.desc(name) for name in ITEM_ORDER])
+    return last.drop(*ITEM_ORDER).withColumn("malformed", F.greatest(*map(F.isnull, COUNT_MEMBERS)))

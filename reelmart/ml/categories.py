@@ -5,49 +5,58 @@ Naive Bayes on hashed tokens: training is one aggregation, and the model's size
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import time_literal
 from reelmart.ml.features import content_tokens
+from reelmart.ml.results import Classification, keep_results
+from reelmart.sources import files
 from reelmart.sources.commits import current_folder, publish_folder
-from reelmart.sources.tables import Layout, Table
 
 HASHED_TOKENS = 2**15
 SMOOTHING = 0.1
+# The model goes to every task, and has a weight for each category and hashed token: 128 MB at this many.
+MAX_CATEGORIES = 512
 
+_LABELS_FILE = "categories.json"
 
-@dataclass(frozen=True)
-class Classification:
-    """Written predictions, and a written report of one row on how good they are."""
 
-    predictions: DataFrame
-    report: DataFrame
+def train(labelled: DataFrame, model_location: str) -> list[str]:
+    """Learn the category_id of the videos, and save the model as the current one at the location.
 
+    Returns the categories, the commonest first. Without any, nothing is saved.
+    """
+    spark = labelled.sparkSession
+    by_size = labelled.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
+    labels = [row["category_id"] for row in by_size.take(MAX_CATEGORIES + 1)]
+    if len(labels) > MAX_CATEGORIES:
+        raise ValueError(f"The videos have more than the {MAX_CATEGORIES} categories that one model can hold.")
+
+    def fit_into(folder: str) -> None:
+        examples = labelled.withColumn("label", F.array_position(F.lit(labels), F.col("category_id")) - 1)
+        NaiveBayes(smoothing=SMOOTHING).fit(_with_features(examples)).save(folder)
+        files.create_text(spark, f"{folder}/{_LABELS_FILE}", json.dumps(labels))
 
-def train(labelled: DataFrame, model_location: str) -> None:
-    """Learn the category_id of the videos, and save the model as the current one at the location."""
-    stages = [
-        StringIndexer(inputCol="category_id", outputCol="label"),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    model = Pipeline(stages=stages).fit(_with_features(labelled))
-    publish_folder(labelled.sparkSession, model_location, model.save)
+    if labels:
+        publish_folder(spark, model_location, fit_into)
+    return labels
 
 
 def predict(videos: DataFrame, model_location: str) -> DataFrame:
     """Add predicted_category_id and confidence from the saved model, which never sees a video's own category."""
-    indexer, bayes = PipelineModel.load(current_folder(videos.sparkSession, model_location)).stages
-    return bayes.transform(_with_features(videos)).select(
+    folder = current_folder(videos.sparkSession, model_location)
+    labels = json.loads(files.read_text(videos.sparkSession, f"{folder}/{_LABELS_FILE}"))
+    scored = NaiveBayesModel.load(folder).transform(_with_features(videos))
+    return scored.select(
         *videos.columns,
-        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_category_id"),
+        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_category_id"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
@@ -58,25 +67,20 @@ def classify_categories(videos: DataFrame, lookup: DataFrame, train_before: date
     Their `split` is test if their category is known, else unlabelled. The report sets the accuracy on the test videos
     beside that of always naming the commonest training category. Model and results are kept below the location.
     """
-    spark = videos.sparkSession
     known = lookup.select("category_id", F.lit(True).alias("labelled")).distinct()
     marked = videos.join(known, "category_id", "left")
     trains = (F.col("labelled") & (F.col("published_at") < time_literal(train_before))).eqNullSafe(True)
-    training, others = marked.where(trains), marked.where(~trains)
 
-    commonest = training.agg(F.mode("category_id", deterministic=True)).first()[0]
-    if commonest is None:
+    labels, others = train(marked.where(trains), f"{location}/model"), marked.where(~trains)
+    if labels:
+        scored = predict(others, f"{location}/model")
+    else:
         nothing = {"predicted_category_id": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         scored = others.withColumns(nothing)
-    else:
-        train(training, f"{location}/model")
-        scored = predict(others, f"{location}/model")
 
     split = F.when(F.col("labelled"), "test").otherwise("unlabelled").alias("split")
-    predictions = Table(spark, f"{location}/predictions", Layout("The predicted beside the stored category."))
-    predictions.replace(scored.select("video_id", split, "predicted_category_id", "confidence", "category_id"))
-    report = Table(spark, f"{location}/report").replace(_accuracy(predictions.read(), commonest))
-    return Classification(predictions.read(), report.read())
+    predictions = scored.select("video_id", split, "predicted_category_id", "confidence", "category_id")
+    return keep_results(predictions, lambda written: _accuracy(written, next(iter(labels), None)), location)
 
 
 def _with_features(videos: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.sequences import with_position
-from reelmart.scratch import materialize
 
 # The coordinates of a centre, each with the count whose logarithm it is.
 COORDINATES = {"centre_subscribers": "subscriber_count", "centre_views": "view_count", "centre_videos": "video_count"}
@@ -26,7 +25,7 @@ def channel_segments(channels: DataFrame, segments: int = 4) -> DataFrame:
     counts = [F.col(name) for name in COORDINATES.values()]
     measured = channels.dropna(subset=list(COORDINATES.values())).where(F.least(*counts) >= 0)
     located = measured.select("channel_id", "subscriber_count", F.array(*map(F.log1p, counts)).alias("point"))
-    points = materialize(with_position(located, ["subscriber_count", "channel_id"]))
+    points = with_position(located, ["subscriber_count", "channel_id"])
 
     centres = _learn_centres(points, segments)
     placed = points.select("channel_id", _nearest(centres)["segment"].alias("segment"))

@@ -12,18 +12,26 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.metrics import VIRAL_LIKES, ratio
 from reelmart.functions.times import time_literal
-from reelmart.ml.categories import Classification
 from reelmart.ml.features import duration_class
+from reelmart.ml.results import Classification, keep_results
+from reelmart.operators.lookups import salted_lookup
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.commits import current_folder, publish_folder
-from reelmart.sources.tables import Layout, Table
 
 HASHED_FEATURES = 2**12
 CHANNEL_SIZES = ("subscriber_count", "view_count", "video_count")
+SIZE_STEPS_PER_DOUBLING = 2
 ROC_STEPS = 10_000
 # What is said of every video while there is nothing to learn from.
 UNINFORMED_PROBABILITY = 0.5
 
+_INPUTS = [
+    "category_id",
+    "has_caption",
+    "duration_class",
+    *(f"{prefix}_{name}" for name in CHANNEL_SIZES for prefix in ("log", "lacks")),
+]
+
 
 def is_viral() -> Column:
     """Whether a video has reached the viral tier; null if its likes are unknown."""
@@ -31,24 +39,28 @@ def is_viral() -> Column:
 
 
 def train(videos: DataFrame, channels: DataFrame, model_location: str) -> None:
-    """Fit a logistic regression to videos with known likes, and save it as the current model at the location."""
+    """Fit a logistic regression to videos with known likes, and save it as the current model at the location.
+
+    All inputs come in steps, so videos are first counted by their inputs and outcome. The iterations then run over
+    those counts, which hardly grow once there are many videos.
+    """
     spark = videos.sparkSession
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=50, tol=1e-4)
     with scratch_scope(spark):
-        examples = _with_features(videos, channels).select("features", is_viral().cast("double").alias("label"))
-        model = LogisticRegression(family="binomial", regParam=0.001, maxIter=50, tol=1e-4).fit(materialize(examples))
+        examples = _with_inputs(videos, channels).groupBy(*_INPUTS, is_viral().cast("double").alias("label")).count()
+        model = learner.fit(materialize(_hashed(examples)))
     publish_folder(spark, model_location, model.save)
 
 
 def predict(videos: DataFrame, channels: DataFrame, model_location: str) -> DataFrame:
     """Add the `probability` of becoming viral from the saved model, which sees none of a video's own counts."""
     model = LogisticRegressionModel.load(current_folder(videos.sparkSession, model_location))
-    scored = model.transform(_with_features(videos, channels))
+    scored = model.transform(_hashed(_with_inputs(videos, channels)))
     return scored.select(*videos.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
 def classify_viral(videos: DataFrame, channels: DataFrame, train_before: datetime, location: str) -> Classification:
     """Train on the videos published before a time and score the later ones. All is kept below the location."""
-    spark = videos.sparkSession
     is_earlier = F.col("published_at") < time_literal(train_before)
     training, later = videos.where(is_earlier & F.col("like_count").isNotNull()), videos.where(~is_earlier)
     if training.isEmpty():
@@ -56,11 +68,8 @@ def classify_viral(videos: DataFrame, channels: DataFrame, train_before: datetim
     else:
         train(training, channels, f"{location}/model")
         scored = predict(later, channels, f"{location}/model")
-
-    predictions = Table(spark, f"{location}/predictions", Layout("Each video's probability of becoming viral."))
-    predictions.replace(scored.select("video_id", is_viral().alias("is_viral"), "probability"))
-    report = Table(spark, f"{location}/report").replace(area_under_curve(predictions.read()))
-    return Classification(predictions.read(), report.read())
+    predictions = scored.select("video_id", is_viral().alias("is_viral"), "probability")
+    return keep_results(predictions, area_under_curve, location)
 
 
 def area_under_curve(predictions: DataFrame) -> DataFrame:
@@ -80,17 +89,15 @@ def area_under_curve(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    # Both sides of the join are plain scans, which lets adaptive execution split the partition of a hot channel.
-    sizes = channels.select("channel_id", F.struct(*CHANNEL_SIZES).alias("channel"))
-    inputs = {
-        "of_category": F.col("category_id"),
-        "of_duration": duration_class().cast("string"),
-        "of_caption": F.col("has_caption"),
-    }
+def _with_inputs(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    inputs = {"duration_class": duration_class().cast("string")}
     for name in CHANNEL_SIZES:
-        count = F.col("channel")[name]
-        inputs[f"log_{name}"] = F.log1p(F.greatest(count, F.lit(0)))
-        inputs[f"lacks_{name}"] = (~(count > 0).eqNullSafe(True)).cast("double")
-    hashing = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hashing.transform(videos.join(sizes, "channel_id", "left").withColumns(inputs))
+        count = F.greatest(F.col("channel")[name], F.lit(0))
+        inputs[f"log_{name}"] = F.rint(F.log2(count + 1.0) * SIZE_STEPS_PER_DOUBLING)
+        inputs[f"lacks_{name}"] = (count == 0).cast("double")
+    sizes = channels.select("channel_id", F.struct(*CHANNEL_SIZES).alias("channel"))
+    return salted_lookup(videos, sizes, "channel_id", row_id="video_id").withColumns(inputs)
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)

@@ -45,7 +45,8 @@ def rising_videos(
     The counts are those of the first load, which is what the day_1 in their names stands for.
     """
     rising = clean.where((F.col("published_at") >= time_literal(as_of - window)) & (F.col("like_count") >= min_likes))
-    return with_category(rising, categories, unmatched).select(
+    # Few videos pass. Gathering them here lets a later sort sample those, and not scan all videos a second time.
+    return with_category(rising.hint("rebalance"), categories, unmatched).select(
         "video_id",
         "channel_id",
         "title",

@@ -72,8 +72,9 @@ class Warehouse:
         """Rebuild the clean videos of the month that the date lies in, leaving the files of the others untouched."""
         start = datetime(month.year, month.month, 1)
         end = (start + timedelta(days=31)).replace(day=1)
-        rows = clean_videos(_published_between(staged, start, end))
-        self.table("clean_videos").replace_partitions(rows, [month_number(month)])
+        table = self.table("clean_videos")
+        rows = clean_videos(table.layout.spread(_published_between(staged, start, end)))
+        table.replace_partitions(rows, [month_number(month)], already_spread=True)
 
     def summary(self) -> DataFrame:
         """One row per written model: its row_count and total_views, which is null for the dimension."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.scratch import materialize
@@ -44,21 +44,27 @@ def _followed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: the lowest-ranking node that any one Arrow batch of edges connects it with."""
 
-    def lead_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lead_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = pd.unique(pd.concat([batch["a"], batch["b"]]))
-            ranks = pd.util.hash_array(nodes.astype(str).astype(object), hash_key=f"{seed:016d}").view(np.int64)
+            ends = pa.concat_arrays([batch["a"], batch["b"]])
+            ranks = np.concatenate([batch["rank_a"].to_numpy(), batch["rank_b"].to_numpy()])
             by_rank = np.argsort(ranks)
-            index = pd.Index(nodes[by_rank])
-            a, b = index.get_indexer(batch["a"]), index.get_indexer(batch["b"])
-            leader = np.arange(len(index))
+            numbered = ends.take(by_rank).dictionary_encode()
+            numbers = np.empty_like(by_rank)
+            numbers[by_rank] = numbered.indices.to_numpy()
+            a, b = np.split(numbers, 2)
+
+            leader = np.arange(len(numbered.dictionary))
             while (leader[a] != leader[b]).any():
                 np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
                 while (leader[leader] != leader).any():
                     leader = leader[leader]
-            yield pd.DataFrame({"node": index, "leader": index[leader], "rank": ranks[by_rank][leader]})
+            yield pa.record_batch({"node": numbered.dictionary, "leader": numbered.dictionary.take(leader)})
+
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
 
-    node_type = edges.schema["a"].dataType.simpleString()
     neighbours_together = edges.hint("rebalance", "a").sortWithinPartitions("a")
-    offers = neighbours_together.mapInPandas(lead_each_batch, f"node {node_type}, leader {node_type}, rank bigint")
-    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+    ranked = neighbours_together.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+    offers = ranked.mapInArrow(lead_each_batch, edges.toDF("node", "leader").schema)
+    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))

@@ -31,9 +31,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return top_per_key(rows, keys, order, 1, "_first").drop("_first")
 
 
+def stored_among(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys come in again.
+
+    An anti or outer join can't broadcast the side that it keeps, so a small batch would shuffle the whole stored table.
+    This join can: while the batch is under Spark's broadcast threshold, the table is only scanned.
+    """
+    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    """Insert-if-absent: the first incoming row of each key that isn't stored."""
-    return first_per_key(incoming, keys, arrival).join(stored, list(keys), "left_anti").select(incoming.columns)
+    """Insert-if-absent: the first incoming row of each key that isn't stored. The incoming keys are read twice."""
+    known = stored_among(stored, incoming, keys)
+    return first_per_key(incoming, keys, arrival).join(known, list(keys), "left_anti").select(incoming.columns)
 
 
 def upsert_if_newer(

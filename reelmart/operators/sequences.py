@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,23 +18,32 @@ from reelmart.scratch import materialize
 BLOCK_ROWS = 20_000
 
 
-def number_across_chunks(rows: DataFrame, chunk: Column, name: str) -> DataFrame:
-    """Number rows from 1, chunk by ascending chunk, keeping the order in which one task reads each chunk.
+def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
+    """Number all rows from 1. Rows that tie in the order stay in one task, so it should end in a key.
 
-    A chunk is a partition or a file. The rows are written once, so a task that is run again can't renumber them.
+    Each range of the order is numbered by its own task, and shifted by the rows in the ranges before it. The rows are
+    written once, so a task that is run again can't renumber them.
     """
-    placed = materialize(rows.select("*", chunk.alias("_chunk"), F.monotonically_increasing_id().alias("_place")))
-    chunks = placed.groupBy("_chunk").agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
-    rows_so_far = F.sum("rows").over(Window.orderBy("_chunk"))
-    # One short row per partition or file, whatever their size: safe to add up in one task and to broadcast.
-    shifts = F.broadcast(chunks.select("_chunk", (rows_so_far - F.col("last_place")).alias("_shift")))
-    return placed.join(shifts, "_chunk").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
-
-
-def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """Number all rows from 1. Rows that tie in the order stay in one task, so it should end in a key."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_across_chunks(in_order, F.spark_partition_id(), name)
+    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(marks))
+    # One row per shuffle partition.
+    ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.max("_place")).collect())
+    shifts, rows_so_far = np.zeros(ranges[-1]["_range"] + 1 if ranges else 1, np.int64), 0
+    for index, size, last_place in ranges:
+        rows_so_far += size
+        shifts[index] = rows_so_far - last_place
+    return placed.withColumn(name, F.col("_place") + F.get(F.lit(shifts), "_range")).drop(*marks)
+
+
+def with_position_in_files(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a scan from 1, file by file in name order. The files must be of a kind that is never split."""
+    marks = {"_file": F.col("_metadata.file_name"), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumns(marks))
+    files = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
+    # One row per file.
+    shifts = files.select("_file", (F.sum("rows").over(Window.orderBy("_file")) - F.col("last_place")).alias("_shift"))
+    return placed.join(shifts, "_file").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Getting existing files into tables, and keeping tables tidy."""
+"""Getting existing files into tables, and finding those that tables no longer need."""
 
 from __future__ import annotations
 
@@ -15,12 +15,9 @@ def adopt_files(spark: SparkSession, parquet_files: str, table: str) -> None:
     target.create(spark.read.parquet(parquet_files).schema, adopt=parquet_files)
 
 
-def compact_table(spark: SparkSession, table: str) -> None:
-    """Rewrite an unpartitioned table that many small appends have left in many small files."""
-    target = Table(spark, table)
-    target.replace(target.read().hint("rebalance"))
-
-
 def list_unused_folders(spark: SparkSession, table: str) -> list[str]:
-    """List the folders that a table's current version doesn't use. They can go once no job is working on it."""
+    """List the folders that a table's current version doesn't use.
+
+    They can be deleted once no job is working on the table and every mart that follows its changes has caught up.
+    """
     return Table(spark, table).unused_folders()

@@ -13,6 +13,7 @@ from reelmart.ingest.videos import COUNT_MEMBERS
 from reelmart.operators.constraints import Rule, non_negative, not_null, rule_report, violating_rows
 from reelmart.operators.merges import labelled_union
 from reelmart.sources.responses import SEARCH_ITEM
+from reelmart.sources.tables import Table
 
 REQUIRED_VIDEO_COLUMNS = ("video_id", "channel_id", "published_at", "title", "view_count", "like_count")
 
@@ -22,14 +23,19 @@ def source_rules() -> list[Rule]:
     return [*map(not_null, REQUIRED_VIDEO_COLUMNS), *map(non_negative, COUNT_MEMBERS)]
 
 
-def source_report(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named source of video rows and rule, with its violations and the smallest violating id."""
-    return labelled_union({name: rule_report(rows, source_rules(), ["video_id"]) for name, rows in sources.items()})
+def check_sources(sources: Mapping[str, DataFrame], violations: Table) -> DataFrame:
+    """One row per named source of video rows and rule, with its number of violations and the smallest violating id.
 
+    The sources are scanned once, for their violating rows, which replace the content of the `violations` table.
+    """
+    rules = source_rules()
+    violations.replace(labelled_union({name: violating_rows(rows, rules) for name, rows in sources.items()}))
 
-def source_violations(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows behind `source_report`, each with all the rules that it breaks."""
-    return labelled_union({name: violating_rows(rows, source_rules()) for name, rows in sources.items()})
+    def report(name: str) -> DataFrame:
+        lines = rule_report(violations.read().where(F.col("source") == name), rules, ["video_id"])
+        return lines.withColumn("rows_checked", sources[name].select(F.count("*")).scalar())
+
+    return labelled_union({name: report(name) for name in sources})
 
 
 def duplicate_video_keys(fetches: DataFrame) -> DataFrame:

@@ -54,30 +54,30 @@ def field_inventory(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     A path that appears or fades out shows that the service has changed under the declared schemas.
     """
-    per_source = {name: _paths(pages.select(schemas.RESPONSES.names)) for name, pages in sources.items()}
-    counts = materialize(
-        labelled_union(per_source)
-        .groupBy("source", "path")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
+    per_source = {name: _item_paths(pages.select(schemas.RESPONSES.names)) for name, pages in sources.items()}
+    items = labelled_union(per_source).withColumns(
+        {"item_count": F.lit(1), "first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")}
     )
-    totals = counts.where(F.col("path").isNull()).select("source", F.col("item_count").alias("all_items"))
+    figures = [
+        F.sum("item_count").alias("item_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+    # Items come in few shapes, so they are counted by their whole list of paths before that is taken apart.
+    shapes = materialize(items.groupBy("source", "paths").agg(*figures))
+    paths = shapes.withColumn("path", F.explode("paths")).groupBy("source", "path").agg(*figures)
+    totals = shapes.groupBy("source").agg(F.sum("item_count").alias("all_items"))
     share = (F.col("item_count") / F.col("all_items")).alias("share")
-    paths = counts.where(F.col("path").isNotNull()).join(totals, "source")
-    return paths.select("source", "path", "item_count", share, "first_seen", "last_seen")
+    # The totals have one row per source.
+    shared = paths.join(F.broadcast(totals), "source")
+    return shared.select("source", "path", "item_count", share, "first_seen", "last_seen")
 
 
-def _paths(pages: DataFrame) -> DataFrame:
-    """One row per item and path, and one with a null path by which items are counted."""
-
+def _item_paths(pages: DataFrame) -> DataFrame:
     def paths_of(member: Column) -> Column:
         inner = F.transform(F.map_keys(member["value"]), lambda key: F.concat(member["key"], F.lit("."), key))
         return F.coalesce(inner, F.array(member["key"]))
 
     items = responses.items(responses.once_each(pages), "map<string, map<string, variant>>")
     paths = F.array_distinct(F.flatten(F.transform(F.map_entries("item"), paths_of)))
-    counted = F.array_append(F.coalesce(paths, F.array()), F.lit(None).cast("string"))
-    return items.select("fetched_at", F.explode(counted).alias("path"))
+    return items.select("fetched_at", paths.alias("paths"))

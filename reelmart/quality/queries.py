@@ -28,8 +28,7 @@ def source_constraint_report(spark: SparkSession, data_dir: str, violations_tabl
     """
     data = Snapshot(spark, data_dir)
     sources = {name: data[name].drop("raw_payload") for name in ("raw_videos", "video_fetches")}
-    Table(spark, violations_table or scratch_folder(spark, "violations")).replace(audits.source_violations(sources))
-    return audits.source_report(sources)
+    return audits.check_sources(sources, Table(spark, violations_table or scratch_folder(spark, "violations")))
 
 
 def duplicate_video_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ so a job that stops halfway leaves readers with the previous state, and nothing
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable
@@ -30,9 +31,15 @@ class CommitLog:
         self._folder = f"{location}/{LOG_FOLDER}"
 
     def latest_version(self) -> int:
-        """The number of the newest record, 0 if there is none."""
-        names = files.list_names(self._spark, self._folder)
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of the newest record, 0 if there is none. A long log is bisected, not listed."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self._spark, self._file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def read(self, version: int) -> dict[str, Any]:
         """The record of that number."""

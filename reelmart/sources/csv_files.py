@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart import schemas
-from reelmart.operators.sequences import number_across_chunks
+from reelmart.operators.sequences import with_position_in_files
 from reelmart.scratch import scratch_folder
 from reelmart.sources import files
 from reelmart.sources.commits import current_folder, publish_folder
@@ -59,4 +58,4 @@ def standard_categories(spark: SparkSession) -> DataFrame:
 def _read_numbered(spark: SparkSession, location: str, schema: StructType, name: str, **options: str) -> DataFrame:
     # Files that may hold quoted line breaks are never split, so one task reads each from top to bottom.
     rows = spark.read.schema(schema).options(**_DIALECT, **_READING, **options).csv(location)
-    return number_across_chunks(rows, F.col("_metadata.file_name"), name)
+    return with_position_in_files(rows, name)

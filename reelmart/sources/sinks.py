@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.merges import first_per_key, summing_merge, unseen_rows
+from reelmart.operators.merges import first_per_key, stored_among, summing_merge, unseen_rows
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.tables import Table
 
@@ -36,7 +36,8 @@ def keep_first_arrivals(table: Table, rows: DataFrame, keys: Sequence[str], arri
     if not table.exists:
         table.append(first)
         return
-    stored = table.read().select(*keys, F.lit(True).alias("_is_stored"), F.col(arrival).alias("_stored_arrival"))
+    known = stored_among(table.read(), rows, keys)
+    stored = known.select(*keys, F.lit(True).alias("_is_stored"), F.col(arrival).alias("_stored_arrival"))
     wins = F.col("_is_stored").isNull() | (F.col(arrival) < F.col("_stored_arrival"))
     with scratch_scope(table.spark):
         winners = materialize(first.join(stored, list(keys), "left").where(wins))

@@ -5,6 +5,7 @@ A table is a list of Parquet folders, its parts. Every change writes new parts w
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -17,6 +18,10 @@ from reelmart.functions.times import year_month
 from reelmart.sources import files
 from reelmart.sources.commits import LOG_FOLDER, CommitLog, new_folder_name
 
+# Parts below this size are merged at every so many versions, so that a stream doesn't leave ever more small files.
+SMALL_PART_BYTES = 128 * 2**20
+VERSIONS_BETWEEN_MERGES = 50
+
 _DATA_FOLDER = "data"
 _PART_OF_FILE = rf"/({_DATA_FOLDER}/\d+-[0-9a-f]+(?:/\w+=-?\d+)?)/[^/]+\z"
 
@@ -139,18 +144,23 @@ class Table:
         added = self._write(rows)
         count = self._scan(added, rows.schema).count()
         if count or notes or not self.exists:
-            self._commit({**self._state["parts"], **(added if count else {})}, rows.schema, notes)
+            self._swap(set(), added if count else {}, rows.schema, notes)
         if not count:
             for part in added:
                 files.remove_folder(self.spark, self._path(part))
         return count
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int], notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[int],
+        notes: Mapping[str, Any] | None = None,
+        *,
+        already_spread: bool = False,
     ) -> None:
         """Make the rows the content of these partitions. Files of the others are left alone."""
         rows = self._fitted(rows)
-        added = self._write(rows)
+        added = self._write(rows, already_spread)
         if strays := set(added.values()) - set(partitions):
             raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")
         self._swap(self._parts_in(partitions), added, rows.schema, notes)
@@ -244,8 +254,20 @@ class Table:
 
     def _swap(self, old: set[str], new: Parts, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
         kept = {part: value for part, value in self._state["parts"].items() if part not in old}
+        if (self.version + 1) % VERSIONS_BETWEEN_MERGES == 0:
+            kept = self._with_small_parts_merged(kept)
         self._commit(kept | new, schema, notes)
 
+    def _with_small_parts_merged(self, parts: Parts) -> Parts:
+        own = filter(self._is_own, parts)
+        small = [part for part in own if files.size_in_bytes(self.spark, self._path(part)) < SMALL_PART_BYTES]
+        per_partition = Counter(parts[part] for part in small)
+        merged = {part for part in small if per_partition[parts[part]] > 1}
+        if not merged:
+            return parts
+        others = {part: value for part, value in parts.items() if part not in merged}
+        return others | self._write(self._scan(merged).hint("rebalance"))
+
     def _commit(self, parts: Parts, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
         state = {
             "description": self.layout.description or self.description,

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmart.operators import medians, pagerank, sequences
+from reelmart.operators import lookups, medians, pagerank, sequences
 from reelmart.session import build_session
 from tests.building import write_snapshot
 from tests.messy import messy_tables
@@ -46,6 +46,7 @@ def foreign_spark(spark: SparkSession) -> SparkSession:
 def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make the operators split a few rows as they otherwise split millions."""
     monkeypatch.setattr(sequences, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(lookups, "ROWS_PER_SHARD", 5)
     monkeypatch.setattr(pagerank, "LINKS_PER_SHARD", 3)
     monkeypatch.setattr(medians, "SKETCH_ACCURACY", 10)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators import constraints, merges, sequences
+from reelmart.operators import constraints, lookups, merges, sequences
 from reelmart.operators.asof import as_of_join
 from reelmart.operators.chains import reachable_links
 from reelmart.operators.components import connected_components
@@ -85,6 +85,16 @@ def test_as_of_join_takes_the_latest_fact_not_after_the_row(table, dice):
     assert rows_of(joined, "number", "known_at", "value") == [*expected, (120, None, None), (121, None, None)]
 
 
+@pytest.mark.parametrize("split_keys", [1, 1000])
+def test_a_salted_lookup_equals_a_plain_one(table, dice, monkeypatch, split_keys):
+    monkeypatch.setattr(lookups, "SPLIT_KEYS", split_keys)
+    rows = [(number, dice.choice([skewed_key(dice)] * 3 + [None])) for number in range(200)]
+    values = {"hot": 1, "a": 2, "b": None, "unused": 3}
+    lookup = table([*values.items(), (None, 4)], "key value")
+    joined = lookups.salted_lookup(table(rows, "number key"), lookup, "key", row_id="number")
+    assert rows_of(joined, "number", "key", "value") == [(number, key, values.get(key)) for number, key in rows]
+
+
 def test_medians_are_exact(table, dice):
     groups = {
         "spread, even": [dice.gauss(0, 1e6) for _ in range(3000)],

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.plans.housekeeping import adopt_files, compact_table, list_unused_folders
-from reelmart.sources.commits import ConcurrentWriteError
+from reelmart.plans.housekeeping import adopt_files, list_unused_folders
+from reelmart.sources import tables
+from reelmart.sources.commits import CommitLog, ConcurrentWriteError
 from reelmart.sources.sinks import RunningTotals, insert_if_absent, keep_first_arrivals
 from reelmart.sources.tables import Layout, Table, by_month
 from tests.building import frame, video, write_rows
@@ -111,7 +112,7 @@ def test_first_arrivals_in_order_only_append(spark, location):
     assert (ids(added), ids(removed)) == (["b"], [])
 
 
-def test_running_totals_follow_appends_upserts_and_compaction(spark, videos, tmp_path, location):
+def test_running_totals_follow_appends_upserts_and_merged_parts(spark, videos, tmp_path, location, monkeypatch):
     source, summary = Table(spark, location), Table(spark, str(tmp_path / "summary"), MONTHLY)
     counts = RunningTotals(["published_at"], lambda rows: rows.groupBy("published_at").count(), row_count="count")
 
@@ -124,6 +125,14 @@ def test_running_totals_follow_appends_upserts_and_compaction(spark, videos, tmp
     source.append(videos(video("c")))
     source.upsert(videos(video("a")), ["video_id"])
     assert caught_up() == caught_up() == [(4, 3)]
-    compact_table(spark, location)
-    assert len(source.reopened().read().inputFiles()) == 1
-    assert caught_up() == [(4, 3)]
+    monkeypatch.setattr(tables, "VERSIONS_BETWEEN_MERGES", source.version + 1)
+    source.append(videos(video("d")).coalesce(1))
+    assert len(source.read().inputFiles()) == 2
+    assert caught_up() == [(4, 4)]
+
+
+def test_the_newest_commit_is_found(spark, location):
+    log = CommitLog(spark, location)
+    for version in range(10):
+        assert log.latest_version() == version
+        log.add(version + 1, {})
