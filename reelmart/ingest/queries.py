@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from reelmart.ingest import channels, reports, search, videos, worklists
 from reelmart.ingest.quarantine import Quarantine
 from reelmart.scratch import scratch_folder
 from reelmart.sources.responses import once_each
-from reelmart.sources.snapshot import Snapshot
+from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
+
+FIRST_LOAD_DAY = date(2025, 12, 1)
 
 
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,11 @@ def video_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.video_id_batches(Snapshot(spark, data_dir)["raw_videos"])
 
 
+def discover_channel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel id that videos name and that isn't blank, with its number of videos."""
+    return worklists.channels_in_videos(Snapshot(spark, data_dir)["raw_videos"])
+
+
 def channel_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 300 channel ids seen in videos, in request batches of 50."""
     return worklists.channel_worklist(Snapshot(spark, data_dir)["raw_videos"])
@@ -96,6 +105,19 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.detail_coverage(_found(Snapshot(spark, data_dir)))
 
 
+def held_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos that each run found but can't store, with the reason and the search item that found them."""
+    return videos.held_videos(_found(Snapshot(spark, data_dir)))
+
+
+def catch_up_calendar(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_LOAD_DAY, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every day that the daily video load was due for, and how far its runs got."""
+    data = Snapshot(spark, data_dir)
+    return reports.catch_up_calendar(data["load_runs"], data["search_pages"], first_day, as_of)
+
+
 def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily counts of the waiting rows that the two loads insert, update, skip and reject."""
     data = Snapshot(spark, data_dir)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.metrics import percent
 from reelmart.functions.text import split_ids
-from reelmart.functions.times import day_of
+from reelmart.functions.times import as_utc, day_of
 from reelmart.ingest.channels import STORABLE, conform_channels
 from reelmart.operators.merges import INSERTED, UPDATED
 from reelmart.operators.sequences import Timeline
@@ -89,6 +91,30 @@ def detail_coverage(found: DataFrame) -> DataFrame:
     return counts.withColumn("coverage_percent", percent(F.col("with_details"), F.col("found")))
 
 
+def catch_up_calendar(runs: DataFrame, search_pages: DataFrame, first_day: date, as_of: datetime) -> DataFrame:
+    """Every day that the video load was due for, from `first_day` to the last one that ended before as_of.
+
+    A day's `state` is the furthest that any of its runs got: no_run, queued, no_results (started, but no usable search
+    response landed) or fetched. All but the last need catching up.
+    """
+    answered = search_pages.where(responses.is_usable()).select("run_id", F.lit(True).alias("answered")).distinct()
+    per_day = (
+        runs.where(F.col("job") == "videos")
+        .join(answered, "run_id", "left")
+        .groupBy(day_of(F.col("logical_ts")).alias("logical_date"))
+        .agg(F.count("*").alias("runs"), F.count("started_at").alias("started"), F.count("answered").alias("fetched"))
+    )
+    day_numbers = runs.sparkSession.range((as_utc(as_of).date() - first_day).days, numPartitions=1)
+    due = day_numbers.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("logical_date"))
+    state = (
+        F.when(F.col("fetched") > 0, "fetched")
+        .when(F.col("started") > 0, "no_results")
+        .when(F.col("runs") > 0, "queued")
+        .otherwise("no_run")
+    )
+    return due.join(per_day, "logical_date", "left").fillna(0).withColumn("state", state)
+
+
 def video_action_counts(fetches: DataFrame, stored: DataFrame) -> DataFrame:
     """Per load day: how many distinct fetches the video load inserts, and how many it skips."""
     arrivals = fetches.select("fetch_id", "video_id", _load_date())

@@ -55,7 +55,7 @@ def backfill_videos(
     while days:
         step = days[:days_per_step]
         with scratch_scope(spark):
-            _carry_out(due.where(day.between(step[0], step[-1])), searches, details, table)
+            _carry_out(materialize(due.where(day.between(step[0], step[-1]))), searches, details, table)
         days = days[len(step) :]
     return finished_runs(table)
 
