@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.catalog import QUERIES
 from reelmart.plans import backfill, channel_refresh, channel_upkeep, housekeeping, video_load, warehouse_build
 from reelmart.session import build_session
+from reelmart.sources.commits import ConcurrentWriteError
+from reelmart.sources.readers import MissingColumnError
 from reelmart.sources.tables import Table
 from reelmart.streaming import channels, responses, videos
 
@@ -51,7 +53,6 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-search-results": responses.enrich_search_results,
     "stream-response-health": responses.watch_response_health,
     "adopt-files": housekeeping.adopt_files,
-    "compact-table": housekeeping.compact_table,
     "list-unused-folders": housekeeping.list_unused_folders,
     "query": run_query,
 }
@@ -60,7 +61,7 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if data tests failed."""
+    """Run one command. The exit status is 1 if data tests failed, and 2 if a table or file is not as it must be."""
     options = vars(_parser().parse_args(arguments))
     if options["command"] == "list-queries":
         for name, query in QUERIES.items():
@@ -73,6 +74,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except warehouse_build.DataTestsFailed as failures:
         print(f"Data tests failed: {failures}", file=sys.stderr)
         return 1
+    except (FileNotFoundError, FileExistsError, MissingColumnError, ConcurrentWriteError) as refusal:
+        print(f"reelmart: {refusal}", file=sys.stderr)
+        return 2
     return 0
 
 

@@ -6,10 +6,10 @@ range instead, which spreads a hot key over as many tasks as it needs, and then
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,31 +19,31 @@ BLOCK_ROWS = 20_000
 
 
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
-    """Number all rows from 1. Rows that tie in the order stay in one task, so it should end in a key.
-
-    Each range of the order is numbered by its own task, and shifted by the rows in the ranges before it. The rows are
-    written once, so a task that is run again can't renumber them.
-    """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(in_order.withColumns(marks))
-    # One row per shuffle partition.
-    ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.max("_place")).collect())
-    shifts, rows_so_far = np.zeros(ranges[-1]["_range"] + 1 if ranges else 1, np.int64), 0
-    for index, size, last_place in ranges:
-        rows_so_far += size
-        shifts[index] = rows_so_far - last_place
-    return placed.withColumn(name, F.col("_place") + F.get(F.lit(shifts), "_range")).drop(*marks)
+    """Number all rows from 1. Rows that tie in the order stay in one task, so it should end in a key."""
+    return _numbered(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.lit(""), name)
 
 
 def with_position_in_files(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a scan from 1, file by file in name order. The files must be of a kind that is never split."""
-    marks = {"_file": F.col("_metadata.file_name"), "_place": F.monotonically_increasing_id()}
+    return _numbered(rows, F.col("_metadata.file_name"), name)
+
+
+def _numbered(rows: DataFrame, file: Column, name: str) -> DataFrame:
+    """Each task numbers its own stretch of rows, and each stretch is then shifted by the rows of those before it.
+
+    The rows are written in between, so a task that is run again can't renumber them.
+    """
+    marks = {"_file": file, "_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.withColumns(marks))
-    files = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
-    # One row per file.
-    shifts = files.select("_file", (F.sum("rows").over(Window.orderBy("_file")) - F.col("last_place")).alias("_shift"))
-    return placed.join(shifts, "_file").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    # One row per task or file, whatever their size.
+    stretches = sorted(placed.groupBy("_file", "_task").agg(F.count("*"), F.max("_place")).collect())
+    shifts: list[dict[str, int]] = [{} for _ in range(max((row["_task"] + 1 for row in stretches), default=0))]
+    rows_so_far = 0
+    for file_name, task, size, last_place in stretches:
+        rows_so_far += size
+        shifts[task][file_name] = rows_so_far - last_place
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<map<string, bigint>>")[F.col("_task")][F.col("_file")]
+    return placed.withColumn(name, F.col("_place") + shift).drop(*marks)
 
 
 @dataclass(frozen=True)

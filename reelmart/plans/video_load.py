@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ from reelmart.sources.tables import Layout, Table
 
 VIDEO_LAYOUT = Layout("Every video as it was first loaded.")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class VideoLoad:
@@ -59,6 +62,7 @@ def load_videos(
         (inserted, held), unusable = run_together(
             spark, store, lambda: set_aside.add_unusable_responses(search=searches, detail=details)
         )
+    _log.info("Inserted %d videos; quarantined %d videos and %d responses.", inserted, held, unusable)
     return VideoLoad(inserted, held, unusable)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,8 @@ from reelmart.sources.commits import LOG_FOLDER
 from reelmart.sources.csv_files import read_category_file, standard_categories
 from reelmart.sources.tables import Table
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class MissingColumnError(ValueError):
     """A source lacks a column of its declared schema."""
@@ -26,13 +29,18 @@ def read_rows(spark: SparkSession, location: str, schema: StructType, file_forma
     """Read the declared columns from a `Table`, from Parquet files or, with `file_format` json, from JSON lines.
 
     Spark would fill a missing Parquet column with nulls and turn a broken JSON line into an empty row. Both fail here.
+    A folder without files has no rows.
     """
     if files.exists(spark, f"{location}/{LOG_FOLDER}"):
         rows = Table(spark, location).read()
         require_columns(rows, schema, location)
         return rows.select(schema.names)
     if file_format == "parquet":
-        require_columns(spark.read.parquet(location), schema, location)
+        try:
+            require_columns(spark.read.parquet(location), schema, location)
+        except AnalysisException as failure:
+            if failure.getCondition() != _NO_FILES_YET:
+                raise
     return spark.read.load(location, file_format, schema, mode="FAILFAST")
 
 

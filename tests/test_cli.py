@@ -39,6 +39,18 @@ def test_the_exit_status_tells_whether_data_tests_failed(tmp_path, likes, status
     assert run("check-warehouse", "--warn-only", warehouse=tmp_path / "out") == 0
 
 
+def test_a_day_without_landed_files_loads_nothing(tmp_path, capsys):
+    (tmp_path / "landed").mkdir()
+    landed = dict.fromkeys(["search_pages", "detail_pages"], tmp_path / "landed")
+    assert run("load-videos", **landed, video_table=tmp_path / "videos", quarantine=tmp_path / "quarantine") == 0
+    assert "inserted: 0" in capsys.readouterr().out
+
+
+def test_a_missing_table_is_named_without_a_traceback(tmp_path, capsys):
+    assert run("check-warehouse", warehouse=tmp_path / "typo") == 2
+    assert "There is no table at" in capsys.readouterr().err
+
+
 def test_a_streaming_command_ends_when_it_has_caught_up(spark, tmp_path):
     write_rows(tmp_path / "landed" / "0.parquet", "video_fetches", [video("a", fetch_id=1, like_count=500)])
     locations = {"video_fetches": tmp_path / "landed", "alert_table": tmp_path / "alerts"}
