@@ -29,7 +29,7 @@ def topic_report(videos: DataFrame) -> DataFrame:
 def topic_pairs(videos: DataFrame) -> DataFrame:
     """The topics that at least two videos have together. `lift` is how many times more often than by chance."""
     sets = _topic_sets(videos)
-    counts = sets.select(F.explode("items").alias("topic")).groupBy("topic").count()
+    counts = sets.select(F.explode("items").alias("topic"), "copies").groupBy("topic").agg(F.sum("copies"))
     pairs = (
         repeated_pairs(sets)
         .toDF("topic_a", "topic_b", "videos_both")
@@ -37,7 +37,7 @@ def topic_pairs(videos: DataFrame) -> DataFrame:
         .join(counts.toDF("topic_b", "videos_b"), "topic_b")
     )
     by_chance = F.col("videos_a").cast("double") * F.col("videos_b")
-    lift = F.col("videos_both").cast("double") * sets.select(F.count("*")).scalar() / by_chance
+    lift = F.col("videos_both").cast("double") * sets.select(F.sum("copies")).scalar() / by_chance
     return pairs.select("topic_a", "topic_b", "videos_both", "videos_a", "videos_b", lift.alias("lift"))
 
 
@@ -62,6 +62,7 @@ def channel_topic_rank(videos: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def _topic_sets(videos: DataFrame) -> DataFrame:
-    """The sorted topics of each video that has any, parsed once for all the passes over them."""
-    topics = F.sort_array(distinct_topics(F.col("topic_categories")))
-    return materialize(videos.select(evaluated_once(topics).alias("items")).where(F.size("items") > 0))
+    """Each set of topics that videos have, sorted, with its number of copies. Parsed once for all passes over them."""
+    topics = evaluated_once(F.sort_array(distinct_topics(F.col("topic_categories"))))
+    sets = videos.select(topics.alias("items")).where(F.size("items") > 0)
+    return materialize(sets.groupBy("items").agg(F.count("*").alias("copies")))

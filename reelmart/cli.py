@@ -40,6 +40,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "store-waiting-channels": channel_refresh.store_waiting_channels,
     "clean-up-channels": channel_upkeep.clean_up_channels,
     "export-channels": channel_upkeep.export_channels,
+    "monitor-channels": channel_upkeep.monitor_channels,
     "build-warehouse": warehouse_build.build_warehouse,
     "build-warehouse-from-database": warehouse_build.build_warehouse_from_database,
     "check-warehouse": warehouse_build.check_warehouse,

@@ -27,8 +27,8 @@ def duration_seconds(text: Column) -> Column:
 
     def amount(unit: str) -> Column:
         digits = F.regexp_extract(text, f"(?<![0-9])([0-9]++){unit}", 1)
-        # The leading zero keeps absent units off the cast's slow failure path.
-        return F.coalesce(F.concat(F.lit("0"), digits).try_cast("int"), F.lit(0)).cast("long")
+        # The leading zero keeps a unit without digits off the cast's slow failure path.
+        return F.zeroifnull(F.when(text.contains(unit), F.concat(F.lit("0"), digits).try_cast("int"))).cast("long")
 
     days, hours, minutes, seconds = (amount(unit) * size for unit, size in UNIT_SECONDS.items())
     return days + hours + minutes + seconds

@@ -36,6 +36,12 @@ def parse_time(text: Column) -> Column:
     return F.when(is_utc, on_the_clock).otherwise(F.convert_timezone(offset, F.lit("UTC"), on_the_clock))
 
 
+def in_period(moment: Column, start: datetime, end: datetime | None = None) -> Column:
+    """Whether the moment lies at or after `start`, and before `end` if there is one."""
+    has_begun = moment >= time_literal(start)
+    return has_begun & (moment < time_literal(end)) if end else has_begun
+
+
 def day_of(moment: Column) -> Column:
     """The date of the moment."""
     return moment.cast("date")

@@ -12,6 +12,8 @@ from reelmart.operators.sequences import with_position
 IDS_PER_REQUEST = 50
 CHANNELS_PER_REFRESH = 300
 
+_STALEST_FIRST = ["last_refreshed", "channel_id"]
+
 
 def channels_in_videos(videos: DataFrame) -> DataFrame:
     """Every channel id of the videos that isn't blank, with its number of `videos`."""
@@ -20,19 +22,17 @@ def channels_in_videos(videos: DataFrame) -> DataFrame:
 
 def channel_worklist(videos: DataFrame, quota: int = CHANNELS_PER_REFRESH) -> DataFrame:
     """The requests of one weekly refresh: the first `quota` channel ids in id order, in batches."""
-    first = channels_in_videos(videos).orderBy("channel_id").limit(quota)
-    positioned = first.withColumn("position", F.row_number().over(Window.orderBy("channel_id")))
-    return id_batches(positioned, "channel_id", IDS_PER_REQUEST).withColumn("batch_no", F.col("batch_no").cast("int"))
+    return _first_requests(channels_in_videos(videos), ["channel_id"], quota)
 
 
-def refresh_queue(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Every channel of the videos in a queue, never fetched and stalest first.
+def stalest_worklist(videos: DataFrame, channels: DataFrame, quota: int = CHANNELS_PER_REFRESH) -> DataFrame:
+    """The requests for the head of the `refresh_queue`. Unlike id order, this reaches every channel in time."""
+    return _first_requests(_with_last_refresh(videos, channels), _STALEST_FIRST, quota)
 
-    A work list in id order asks for the same channels each week. Working off the head of this queue reaches all.
-    """
-    refreshed = channels.select("channel_id", F.col("load_ts").alias("last_refreshed"))
-    seen = channels_in_videos(videos).join(refreshed, "channel_id", "left")
-    queue = with_position(seen.select("channel_id", "last_refreshed", "videos"), ["last_refreshed", "channel_id"])
+
+def refresh_queue(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Every channel of the videos in a queue, never fetched and stalest first."""
+    queue = with_position(_with_last_refresh(videos, channels), _STALEST_FIRST)
     return queue.withColumn("batch_no", batch_number(F.col("position"), IDS_PER_REQUEST))
 
 
@@ -46,3 +46,14 @@ def detail_retry_batches(found: DataFrame, stored: DataFrame) -> DataFrame:
     """Detail requests for videos that would otherwise be lost: not stored, and held in every run that found them."""
     always_held = found.groupBy("video_id").agg(F.bool_and(F.col("held_reason").isNotNull()).alias("held"))
     return video_id_batches(always_held.where("held").join(stored, "video_id", "left_anti"))
+
+
+def _with_last_refresh(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    refreshed = channels.select("channel_id", F.col("load_ts").alias("last_refreshed"))
+    seen = channels_in_videos(videos).join(refreshed, "channel_id", "left")
+    return seen.select("channel_id", "last_refreshed", "videos")
+
+
+def _first_requests(channels: DataFrame, order: list[str], quota: int) -> DataFrame:
+    positioned = channels.orderBy(order).limit(quota).withColumn("position", F.row_number().over(Window.orderBy(order)))
+    return id_batches(positioned, "channel_id", IDS_PER_REQUEST).withColumn("batch_no", F.col("batch_no").cast("int"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.times import as_utc, month_number, time_literal
+from reelmart.functions.times import in_period, month_number
 from reelmart.models import marts
 from reelmart.models.categories import category_dimension
 from reelmart.models.layouts import MODEL_LAYOUTS
@@ -36,10 +36,7 @@ class Warehouse:
 
     def read_clean_videos(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The clean videos published from `start` until before `end`. Only the months in that range are opened."""
-        table = self.table("clean_videos")
-        last_day = as_utc(end) - timedelta.resolution if end else date.max
-        months = [ym for ym in table.partitions if month_number(as_utc(start)) <= ym <= month_number(last_day)]
-        return _published_between(table.read(months), start, end)
+        return self.table("clean_videos").read_period(start, end)
 
     def build(self, videos: DataFrame, lookup: DataFrame, as_of: datetime) -> None:
         """Build every model from the written tables that it depends on."""
@@ -73,7 +70,7 @@ class Warehouse:
         start = datetime(month.year, month.month, 1)
         end = (start + timedelta(days=31)).replace(day=1)
         table = self.table("clean_videos")
-        rows = clean_videos(table.layout.spread(_published_between(staged, start, end)))
+        rows = clean_videos(table.layout.spread(staged.where(in_period(F.col("published_at"), start, end))))
         table.replace_partitions(rows, [month_number(month)], already_spread=True)
 
     def summary(self) -> DataFrame:
@@ -93,8 +90,3 @@ class Warehouse:
         for model in MODEL_LAYOUTS:
             if (table := self.table(model)).exists:
                 table.read().createOrReplaceTempView(model)
-
-
-def _published_between(videos: DataFrame, start: datetime, end: datetime | None) -> DataFrame:
-    since_start = videos.where(F.col("published_at") >= time_literal(start))
-    return since_start.where(F.col("published_at") < time_literal(end)) if end else since_start

@@ -14,20 +14,21 @@ PARTNERS_PER_ROW = 64
 def repeated_pairs(sets: DataFrame, partners_per_row: int = PARTNERS_PER_ROW) -> DataFrame:
     """The pairs a < b that at least two sets hold, with their exact number in `together`.
 
-    `sets` has a sorted array of distinct `items`, and is read more than once. Small sets are paired where they lie and
-    counted before the shuffle. Wide sets are not simply multiplied out, yet lose nothing: see `_with_wide_sets`.
+    `sets` has each different set once, as a sorted array of `items`, with its number of `copies`. It is read
+    more than once. Small sets are paired where they lie and counted before the shuffle. Wide sets are not simply
+    multiplied out, yet lose nothing: see `_with_wide_sets`.
     """
     is_wide = F.size("items") > partners_per_row
-    small = sets.where(~is_wide).select("items", F.posexplode("items").alias("index", "a"))
+    small = sets.where(~is_wide).select("items", "copies", F.posexplode("items").alias("index", "a"))
     later_items = F.slice("items", F.col("index") + 2, partners_per_row)
-    pairs = small.select("a", F.explode(later_items).alias("b"), F.lit(1).alias("sets"))
+    pairs = small.select("a", F.explode(later_items).alias("b"), "copies")
     wide = sets.where(is_wide)
     counts = _counted(pairs) if wide.isEmpty() else _with_wide_sets(pairs, wide, partners_per_row)
     return counts.where(F.col("together") > 1)
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.sum("sets").alias("together"))
+    return pairs.groupBy("a", "b").agg(F.sum("copies").alias("together"))
 
 
 def _with_wide_sets(pairs: DataFrame, wide: DataFrame, chunk_size: int) -> DataFrame:
@@ -35,18 +36,17 @@ def _with_wide_sets(pairs: DataFrame, wide: DataFrame, chunk_size: int) -> DataF
 
     A pair that matters is in two sets, so each item may leave one of its sets unpaired, and leaves its widest. The
     pairs found elsewhere are then merely looked up in that set. The other wide sets are cut into chunks, which spreads
-    their work over the cluster, and their copies are paired only once.
+    their work over the cluster.
     """
-    distinct = wide.groupBy("items").agg(F.count("*").alias("sets"))
-    numbered = materialize(distinct.withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size("items")}))
-    listed = numbered.select("set_id", "size", "sets", F.posexplode("items").alias("index", "a"))
+    numbered = materialize(wide.withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size("items")}))
+    listed = numbered.select("set_id", "size", "copies", F.posexplode("items").alias("index", "a"))
     members = materialize(listed.hint("rebalance"))
 
     def chunk_of(index: Column) -> Column:
         return F.floor(index / chunk_size)
 
     widest = F.max_by("set_id", F.struct("size", "set_id")).alias("set_id")
-    unpaired = materialize(members.where(F.col("sets") == 1).groupBy("a").agg(widest))
+    unpaired = materialize(members.where(F.col("copies") == 1).groupBy("a").agg(widest))
     chunks = members.groupBy("set_id", chunk_of(F.col("index")).alias("chunk")).agg(F.collect_list("a").alias("items"))
     later_chunks = F.sequence(chunk_of(F.col("index")), chunk_of(F.col("size") - 1))
     wide_pairs = (
@@ -54,7 +54,7 @@ def _with_wide_sets(pairs: DataFrame, wide: DataFrame, chunk_size: int) -> DataF
         .withColumn("chunk", F.explode(later_chunks))
         .repartition("set_id", "chunk")
         .join(chunks, ["set_id", "chunk"])
-        .select("a", F.explode("items").alias("b"), "sets")
+        .select("a", F.explode("items").alias("b"), "copies")
         .where(F.col("a") < F.col("b"))
     )
 

@@ -72,45 +72,43 @@ class Timeline:
         Rows near the edge of a block are lent to the block next to it, and dropped there once they have been seen.
         """
         reached = F.explode(F.sequence(self._block(-after), self._block(before)))
-        window = Window.partitionBy("_block", *self.keys).orderBy("_position")
-        seen = self.positioned.withColumn("_block", reached).withColumns(dict(columns(window)))
+        seen = self.positioned.withColumn("_block", reached).withColumns(dict(columns(self._in_block())))
         return replace(self, positioned=seen.where(F.col("_block") == self._block()).drop("_block"))
 
     def with_max_before(self, name: str, value: Column) -> Timeline:
         """Add the greatest value among the key's earlier rows, null if they have none."""
-        return self._with_running(name, value, F.max, F.greatest)
+        carried = self._with_carried(self._blocks().withColumn("_total", value), F.max)
+        return self._adding(carried, name, F.greatest(F.max(value).over(self._earlier_in_block()), "_carried"))
 
     def with_sum_before(self, name: str, value: Column) -> Timeline:
         """Add the sum of the values of the key's earlier rows, 0 if they have none."""
-        return self._with_running(name, value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
-
-    def _with_running(
-        self,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Timeline:
-        blocks = self.positioned.withColumn("_block", self._block())
-        key = F.struct(F.lit(0).alias("_all"), *self.keys)
-
-        # Only the key that ends a block can go on in the next, so each block hands over a single row.
-        ends = (
-            blocks.groupBy("_block", *self.keys)
-            .agg(aggregate(value).alias("_total"), F.max("_position").alias("_last"))
-            .where((F.col("_last") + 1) % self.block_rows == 0)
-        )
-        handed_over = ends.select(
-            (F.col("_block") + 1).alias("_block"),
-            key.alias("_carried_key"),
-            aggregate(F.col("_total")).over(Window.partitionBy(*self.keys).orderBy("_last")).alias("_carried"),
-        )
-
-        earlier = Window.partitionBy("_block", *self.keys).orderBy("_position")
-        in_block = aggregate(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        carried = F.when(F.col("_carried_key") == key, F.col("_carried"))
-        joined = blocks.join(handed_over, "_block", "left")
-        return replace(self, positioned=joined.select(*self.positioned.columns, combine(in_block, carried).alias(name)))
+        sums = self._blocks().groupBy("_block", *self.keys).agg(F.sum(value).alias("_total"))
+        in_block = F.sum(value).over(self._earlier_in_block())
+        return self._adding(self._with_carried(sums, F.sum), name, F.zeroifnull(in_block) + F.zeroifnull("_carried"))
+
+    def _with_carried(self, totals: DataFrame, aggregate: Callable[[str], Column]) -> DataFrame:
+        """The rows with `_carried`: the aggregate of their key's totals in all earlier blocks.
+
+        Only the last key of a block, its greatest, can go on in the next. So each block hands over a single row.
+        """
+        key = F.struct(F.lit(0).alias("_any"), *self.keys)
+        ends = totals.groupBy("_block").agg(F.max(F.struct(key.alias("_key"), "_total")).alias("end"))
+        so_far = aggregate("_total").over(Window.partitionBy("_key").orderBy("_block"))
+        handed_over = ends.select((F.col("_block") + 1).alias("_block"), "end.*").withColumn("_total", so_far)
+        joined = self._blocks().join(handed_over, "_block", "left")
+        return joined.withColumn("_carried", F.when(F.col("_key") == key, F.col("_total")))
+
+    def _adding(self, rows: DataFrame, name: str, column: Column) -> Timeline:
+        return replace(self, positioned=rows.select(*self.positioned.columns, column.alias(name)))
+
+    def _in_block(self) -> WindowSpec:
+        return Window.partitionBy("_block", *self.keys).orderBy("_position")
+
+    def _earlier_in_block(self) -> WindowSpec:
+        return self._in_block().rowsBetween(Window.unboundedPreceding, -1)
+
+    def _blocks(self) -> DataFrame:
+        return self.positioned.withColumn("_block", self._block())
 
     def _block(self, offset: int = 0) -> Column:
         return F.call_function("div", F.col("_position") + offset, F.lit(self.block_rows))

@@ -44,41 +44,38 @@ def refresh_channels(
     quarantine: str,
     report_folder: str,
     file_format: str = "parquet",
+    stalest_first: bool = False,
 ) -> ChannelRefresh:
-    """Write the work list, merge the landed channel responses into the table, and report on each run.
+    """Merge the landed channel responses into the table, report on each run, and write the next work list.
 
     Failed batches are listed and bad items quarantined; neither stops the rest. The table changes all at once, and
-    refreshing again changes no stored value.
+    refreshing again changes no stored value. The work list names the first 300 channels by id or, with
+    `stalest_first`, those that are longest without a refresh once this one is merged.
     """
     pages = read_rows(spark, channel_pages, schemas.CHANNEL_PAGES, file_format)
     videos = read_rows(spark, video_table, schemas.VIDEOS)
     table = open_channel_table(spark, channel_table)
+    runs, closing_reports = pages.select("run_id").distinct(), Table(spark, f"{report_folder}/refresh_report")
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return Table(spark, f"{report_folder}/{name}").replace(rows).read()
 
-    def merge() -> DataFrame:
+    with scratch_scope(spark):
         records = materialize(channels.channel_records(pages))
-        # The report compares with the table as it was, so it must be safe before the merge commits.
-        closing = reports.refresh_report(pages.select("run_id").distinct(), pages, records, table.read())
-        report, _ = run_together(
+        # A run is measured against the table as it was, so its report is stored before the merge, and only once.
+        closing = reports.refresh_report(runs, pages, records, table.read())
+        failed_batches, *_ = run_together(
             spark,
-            lambda: publish("refresh_report", closing),
+            lambda: publish("failed_batches", reports.failed_channel_batches(pages)),
+            lambda: insert_if_absent(closing_reports, closing, ["run_id"]),
             lambda: Quarantine(spark, quarantine).add_rejected_channel_items(records),
         )
         storable = records.where(F.col("verdict") == channels.STORABLE)
         table.replace(channels.merge_channels(table.read(), storable, ["load_ts", "response_id", "item_no"]))
-        return report
 
-    with scratch_scope(spark):
-        worklist, failed_batches, report = run_together(
-            spark,
-            lambda: publish("channel_worklist", worklists.channel_worklist(videos)),
-            lambda: publish("failed_batches", reports.failed_channel_batches(pages)),
-            merge,
-        )
-    if alarms := report.where("low_success").count():
-        _log.warning("%d runs processed under %d%% of their channels.", alarms, reports.LOW_SUCCESS_PERCENT)
+    requests = worklists.stalest_worklist(videos, table.read()) if stalest_first else worklists.channel_worklist(videos)
+    worklist, report = publish("channel_worklist", requests), closing_reports.read().join(runs, "run_id", "left_semi")
+    _log_totals(report)
     return ChannelRefresh(worklist, failed_batches, report)
 
 
@@ -108,3 +105,11 @@ def sort_waiting_channels(
         lambda: set_aside.add_rejected_channel_rows(fetches),
     )
     return accepted.read(), set_aside.table("rejected_channel_rows").read()
+
+
+def _log_totals(report: DataFrame) -> None:
+    requested, processed, alarms = report.agg(F.sum("requested"), F.sum("processed"), F.count_if("low_success")).first()
+    if requested:
+        _log.info("Requested %d channels and processed %d: %.1f%%.", requested, processed, 100 * processed / requested)
+    if alarms:
+        _log.warning("%d runs processed under %d%% of their channels.", alarms, reports.LOW_SUCCESS_PERCENT)

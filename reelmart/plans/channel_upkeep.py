@@ -1,14 +1,15 @@
-"""Retention and export of the channel table."""
+"""Retention, export and monitoring of the channel table."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
 from reelmart.ingest.channels import RETENTION_DAYS, expired_channels
 from reelmart.plans.channel_refresh import CHANNEL_LAYOUT
+from reelmart.quality.monitors import channel_monitor
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.csv_files import export_csv
 from reelmart.sources.readers import read_rows
@@ -31,3 +32,8 @@ def clean_up_channels(
 def export_channels(spark: SparkSession, channel_table: str, export_folder: str) -> str:
     """Export the channels as CSV sorted by name, in place of any earlier export. Returns the folder of the files."""
     return export_csv(read_rows(spark, channel_table, schemas.CHANNELS), export_folder, ["channel_name", "channel_id"])
+
+
+def monitor_channels(spark: SparkSession, channel_table: str) -> DataFrame:
+    """Count the channels, their countries and those without a name, with the latest refresh and mean subscribers."""
+    return channel_monitor(read_rows(spark, channel_table, schemas.CHANNELS))

@@ -6,15 +6,16 @@ A table is a list of Parquet folders, its parts. Every change writes new parts w
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelmart.functions.times import year_month
+from reelmart.functions.times import as_utc, in_period, month_number, year_month
 from reelmart.sources import files
 from reelmart.sources.commits import LOG_FOLDER, CommitLog, new_folder_name
 
@@ -22,52 +23,39 @@ from reelmart.sources.commits import LOG_FOLDER, CommitLog, new_folder_name
 SMALL_PART_BYTES = 128 * 2**20
 VERSIONS_BETWEEN_MERGES = 50
 
-_DATA_FOLDER = "data"
-_PART_OF_FILE = rf"/({_DATA_FOLDER}/\d+-[0-9a-f]+(?:/\w+=-?\d+)?)/[^/]+\z"
+_DATA_FOLDER, _PARTITION = "data", "ym"
+_PART_OF_FILE = rf"/({_DATA_FOLDER}/\d+-[0-9a-f]+(?:/{_PARTITION}=-?\d+)?)/[^/]+\z"
 
 # The path of each part, with its partition if the table has any.
 Parts = dict[str, int | None]
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """A whole number derived from each row that decides its folder. It is not a column of the table."""
-
-    name: str
-    value: Callable[[], Column]
-
-
-def by_month(column: str) -> Partitioning:
-    """Folders like ym=202604; rows without a time go to ym=0."""
-    return Partitioning("ym", lambda: F.coalesce(year_month(F.col(column)), F.lit(0)))
-
-
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, with all rows of one value in the same."""
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)))
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored and described.
 
-    `sort_by` should end in a key, so that a hot value can span files. Turn `regroup` off where each write covers so
-    few partitions that a shuffle to gather their rows isn't worth it.
+    `month_of` names a time column that partitions the table into folders like ym=202604. `sort_by` should end in a
+    key, so that a hot value can span files. Turn `regroup` off where each write covers so few months that a shuffle to
+    gather their rows isn't worth it.
     """
 
     description: str = ""
     comments: Mapping[str, str] = field(default_factory=dict)
-    partitioning: Partitioning | None = None
+    month_of: str | None = None
     sort_by: tuple[str, ...] = ()
     regroup: bool = True
 
+    def partition(self) -> Column:
+        """A row's partition: its month, or 0 if it has no time."""
+        return F.zeroifnull(year_month(F.col(self.month_of)))
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Distribute rows over the writing tasks evenly, and so that each task fills few files."""
         if self.sort_by:
             return rows.repartitionByRange(*self.sort_by)
-        if self.partitioning and self.regroup:
-            name = self.partitioning.name
-            return rows.withColumn(name, self.partitioning.value()).hint("rebalance", name).drop(name)
+        if self.month_of and self.regroup:
+            return rows.withColumn(_PARTITION, self.partition()).hint("rebalance", _PARTITION).drop(_PARTITION)
         return rows
 
 
@@ -97,7 +85,7 @@ class Table:
         return self._state["description"]
 
     @property
-    def notes(self) -> Mapping[str, Any]:
+    def notes(self) -> Notes:
         return self._state["notes"]
 
     @property
@@ -109,13 +97,19 @@ class Table:
         return Table(self.spark, self.location, self.layout)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that the rows belong in: at most one number for each folder they would fill."""
-        return {value for (value,) in rows.select(self.layout.partitioning.value()).distinct().collect()}
+        """The partitions that the rows belong in: one number for each of their months."""
+        return {month for (month,) in rows.select(self.layout.partition()).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Files of the others are not even listed."""
         return self._scan(self._parts_in(partitions))
 
+    def read_period(self, start: datetime, end: datetime | None = None) -> DataFrame:
+        """The rows whose `month_of` time lies from `start` until before `end`. Only those months are opened."""
+        last = as_utc(end) - timedelta.resolution if end else datetime.max
+        months = [month for month in self.partitions if month_number(as_utc(start)) <= month <= month_number(last)]
+        return self.read(months).where(in_period(F.col(self.layout.month_of), start, end))
+
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows added and the rows removed after that version. A row that was only rewritten is in both."""
         before, now = self._state_at(version)["parts"].keys(), self._state["parts"].keys()
@@ -132,13 +126,13 @@ class Table:
         if column.name not in self._schema().names:
             self._commit(self._state["parts"], StructType([*self._schema(), column]))
 
-    def replace(self, rows: DataFrame, *, already_spread: bool = False) -> Table:
+    def replace(self, rows: DataFrame, notes: Notes | None = None, *, already_spread: bool = False) -> Table:
         """Make the rows the table's whole content. `already_spread` says they come out of `layout.spread`."""
         rows = self._described(rows)
-        self._commit(self._write(rows, already_spread), rows.schema)
+        self._commit(self._write(rows, already_spread), rows.schema, notes)
         return self
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add rows and return their number. Without rows or notes, an existing table stays as it is."""
         rows = self._fitted(rows)
         added = self._write(rows)
@@ -151,12 +145,7 @@ class Table:
         return count
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int],
-        notes: Mapping[str, Any] | None = None,
-        *,
-        already_spread: bool = False,
+        self, rows: DataFrame, partitions: Collection[int], notes: Notes | None = None, *, already_spread: bool = False
     ) -> None:
         """Make the rows the content of these partitions. Files of the others are left alone."""
         rows = self._fitted(rows)
@@ -237,22 +226,20 @@ class Table:
 
     def _write(self, rows: DataFrame, already_spread: bool = False) -> Parts:
         part = f"{_DATA_FOLDER}/{new_folder_name(self.version + 1)}"
-        partitioning, sort_by = self.layout.partitioning, self.layout.sort_by
-        if self.partitions and not partitioning:
+        layout, path = self.layout, self._path(part)
+        if self.partitions and not layout.month_of:
             raise ValueError(f"{self.location} is partitioned. Open it with its layout to write to it.")
         if not already_spread:
-            rows = self.layout.spread(rows)
-        if not partitioning:
-            (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(self._path(part))
+            rows = layout.spread(rows)
+        if not layout.month_of:
+            (rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows).write.parquet(path)
             return {part: None}
-        rows = rows.withColumn(partitioning.name, partitioning.value())
-        rows.sortWithinPartitions(partitioning.name, *sort_by).write.parquet(
-            self._path(part), partitionBy=partitioning.name
-        )
-        folders = (name.partition("=") for name in files.list_names(self.spark, self._path(part)))
-        return {f"{part}/{name}={value}": int(value) for name, _, value in folders if name == partitioning.name}
+        in_order = rows.withColumn(_PARTITION, layout.partition()).sortWithinPartitions(_PARTITION, *layout.sort_by)
+        in_order.write.parquet(path, partitionBy=_PARTITION)
+        folders = [name for name in files.list_names(self.spark, path) if name.startswith(f"{_PARTITION}=")]
+        return {f"{part}/{name}": int(name.partition("=")[2]) for name in folders}
 
-    def _swap(self, old: set[str], new: Parts, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
+    def _swap(self, old: set[str], new: Parts, schema: StructType, notes: Notes | None = None) -> None:
         kept = {part: value for part, value in self._state["parts"].items() if part not in old}
         if (self.version + 1) % VERSIONS_BETWEEN_MERGES == 0:
             kept = self._with_small_parts_merged(kept)
@@ -268,7 +255,7 @@ class Table:
         others = {part: value for part, value in parts.items() if part not in merged}
         return others | self._write(self._scan(merged).hint("rebalance"))
 
-    def _commit(self, parts: Parts, schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
+    def _commit(self, parts: Parts, schema: StructType, notes: Notes | None = None) -> None:
         state = {
             "description": self.layout.description or self.description,
             "schema": schema.jsonValue(),

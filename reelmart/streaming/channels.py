@@ -1,4 +1,9 @@
-"""The streaming job that keeps the newest state of each channel."""
+"""The streaming job that keeps the newest state of each channel.
+
+Refreshes are scattered over all channels, so merging every micro-batch in place would rewrite nearly the whole table
+each time. A small batch is appended instead, and `current_channels` merges it on reading. The table is rewritten once
+the appended rows are a tenth of it, which keeps the writing in proportion to what arrives.
+"""
 
 from __future__ import annotations
 
@@ -9,48 +14,47 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart import schemas
 from reelmart.ingest.channels import accepted_channels
 from reelmart.ingest.quarantine import Quarantine
-from reelmart.session import run_together
-from reelmart.sources.tables import Layout, Table, by_hash
+from reelmart.sources.tables import Layout, Table
 from reelmart.streaming.runner import Feed
 
+REWRITE_AT_SHARE = 0.1
+STATES_LAYOUT = Layout("The state of every channel that has arrived. Read it through current_channels.")
+
+_APPENDED = "appended_rows"
 _CHANGING = [name for name in schemas.CHANNEL_FETCHES.names if name not in ("channel_id", "published_at")]
 
 
 def upsert_channels(
-    spark: SparkSession,
-    channel_fetches: str,
-    channel_table: str,
-    quarantine: str,
-    feed: Feed,
-    buckets: int | None = None,
+    spark: SparkSession, channel_fetches: str, channel_table: str, quarantine: str, feed: Feed
 ) -> StreamingQuery:
     """Keep each channel's newest valid row, with the opening date of its first, and quarantine the invalid rows.
 
-    The table belongs to this job, as it also records which two fetches each row came from. It is split into `buckets`
-    by channel (by default one per core) when it is created, and a batch rewrites only those that it touches.
+    The table belongs to this job, as it also records which two fetches each row came from.
     """
 
     def merge(batch: DataFrame) -> None:
-        session = batch.sparkSession
-        run_together(
-            session,
-            lambda: _merge_into(channel_table, accepted_channels(batch), buckets),
-            lambda: Quarantine(session, quarantine).add_rejected_channel_rows(batch),
-        )
+        Quarantine(batch.sparkSession, quarantine).add_rejected_channel_rows(batch)
+        _merge_into(Table(batch.sparkSession, channel_table, STATES_LAYOUT), accepted_channels(batch))
 
     return feed.start(feed.read(spark, channel_fetches, schemas.CHANNEL_FETCHES), merge)
 
 
-def _merge_into(location: str, accepted: DataFrame, buckets: int | None) -> None:
-    spark = accepted.sparkSession
-    buckets = Table(spark, location).notes.get("buckets", buckets or spark.sparkContext.defaultParallelism)
-    layout = Layout("The newest state of every channel that has arrived.", partitioning=by_hash("channel_id", buckets))
-    table = Table(spark, location, layout)
+def current_channels(spark: SparkSession, channel_table: str) -> DataFrame:
+    """One row per channel of the table that `upsert_channels` keeps, as of its last micro-batch."""
+    table = Table(spark, channel_table)
+    return (_combined(table.read()) if table.notes.get(_APPENDED) else table.read()).select(schemas.CHANNELS.names)
+
+
+def _merge_into(table: Table, accepted: DataFrame) -> None:
     incoming = accepted.withColumn("first_fetch_id", F.col("fetch_id"))
     if not table.exists:
-        table.append(_combined(incoming), notes={"buckets": buckets})
-    elif touched := table.partitions_of(incoming):
-        table.replace_partitions(_combined(table.read(touched).unionByName(incoming)), touched)
+        table.replace(_combined(incoming))
+        return
+    appended = table.notes.get(_APPENDED, 0) + incoming.count()
+    if appended < REWRITE_AT_SHARE * table.read().count():
+        table.append(_combined(incoming), notes={_APPENDED: appended})
+    else:
+        table.replace(_combined(table.read().unionByName(incoming)), notes={_APPENDED: 0})
 
 
 def _combined(states: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart import schemas
 from reelmart.models.incremental import read_mart
 from reelmart.scratch import scratch_folder
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Table
-from reelmart.streaming.channels import upsert_channels
+from reelmart.streaming.channels import current_channels, upsert_channels
 from reelmart.streaming.responses import enrich_search_results, watch_response_health
 from reelmart.streaming.runner import Feed
 from reelmart.streaming.videos import ingest_videos, maintain_category_mart, raise_tier_alerts
@@ -28,7 +27,7 @@ def stream_channel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out, feed = _trial(spark, data_dir)
     fetches = data.path("channel_fetches")
     upsert_channels(spark, fetches, f"{out}/channels", f"{out}/quarantine", feed).awaitTermination()
-    return Table(spark, f"{out}/channels").read().select(schemas.CHANNELS.names)
+    return current_channels(spark, f"{out}/channels")
 
 
 def stream_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:

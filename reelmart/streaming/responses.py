@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,15 @@ from reelmart.operators.merges import first_per_key, labelled_union
 from reelmart.scratch import materialize
 from reelmart.sources import responses
 from reelmart.sources.sinks import RunningTotals
-from reelmart.sources.tables import Layout, Table, by_month
+from reelmart.sources.tables import Layout, Table
 from reelmart.streaming.runner import Feed
 
-DETAIL_WAIT = "INTERVAL 1 HOUR"
+DETAIL_WAIT = timedelta(hours=1)
 
-_BY_ARRIVAL = {"partitioning": by_month("fetched_at"), "regroup": False}
-ENRICHED_LAYOUT = Layout("Search items with the details that followed in time.", **_BY_ARRIVAL)
-DETAILS_LAYOUT = Layout("Detail items, kept for search items that land late.", **_BY_ARRIVAL)
-OUTCOMES_LAYOUT = Layout("What became of each response.", **_BY_ARRIVAL)
-HEALTH_LAYOUT = Layout("Responses, failures and items per feed and hour.", partitioning=by_month("hour_start"))
+ENRICHED_LAYOUT = Layout("Search items with the details that followed in time.", month_of="fetched_at", regroup=False)
+DETAILS_LAYOUT = Layout("Detail items, kept for search items that land late.", month_of="fetched_at", regroup=False)
+OUTCOMES_LAYOUT = Layout("What became of each response.", month_of="fetched_at", regroup=False)
+HEALTH_LAYOUT = Layout("Responses, failures and items per feed and hour.", month_of="hour_start")
 
 _HIT_KEY = ["response_id", "item_no"]
 _HIT = [*_HIT_KEY, *RUN_VIDEO, "fetched_at"]
@@ -45,13 +45,14 @@ def enrich_search_results(
         enriched = Table(batch.sparkSession, enriched_table, ENRICHED_LAYOUT)
         details = Table(batch.sparkSession, details_table, DETAILS_LAYOUT)
         landed = materialize(detail_items(_of_source(batch, "detail")).select(*_HIT, *_DETAIL_VALUES))
-        details.append(_unseen(landed, details, batch, _HIT_KEY))
+        details.append(_unseen(landed, details, _HIT_KEY))
 
         hits = search_items(_of_source(batch, "search")).select(_HIT)
         if enriched.exists:
-            waiting = _around(enriched, batch).join(landed.select(RUN_VIDEO).distinct(), RUN_VIDEO, "left_semi")
+            waiting = _around(enriched, landed).join(landed.select(RUN_VIDEO).distinct(), RUN_VIDEO, "left_semi")
             hits = hits.unionByName(waiting.select(_HIT))
-        enriched.upsert(_with_details(hits.distinct(), _around(details, batch)), _HIT_KEY)
+        hits = materialize(hits.distinct())
+        enriched.upsert(_with_details(hits, _around(details, hits)), _HIT_KEY)
 
     return feed.start(_responses(spark, {"search": search_pages, "detail": detail_pages}, feed), merge)
 
@@ -73,7 +74,7 @@ def watch_response_health(
     def merge(batch: DataFrame) -> None:
         outcomes = Table(batch.sparkSession, outcomes_table, OUTCOMES_LAYOUT)
         landed = materialize(batch) if outcomes.exists else batch
-        outcomes.append(_unseen(landed, outcomes, landed, ["source", "response_id"]))
+        outcomes.append(_unseen(landed, outcomes, ["source", "response_id"]))
         hourly = RunningTotals(["source", "hour_start"], _hourly_counts, row_count="responses")
         hourly.catch_up(Table(batch.sparkSession, health_table, HEALTH_LAYOUT), outcomes)
 
@@ -90,32 +91,23 @@ def _of_source(batch: DataFrame, source: str) -> DataFrame:
     return batch.where(F.col("source") == source)
 
 
-def _around(table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows that a batch can concern: those fetched within the wait of the time that it spans."""
-    fetched_at, wait = F.col("fetched_at"), F.expr(DETAIL_WAIT)
-    reach = batch.select(F.explode(F.array(fetched_at - wait, fetched_at + wait)).alias("fetched_at"))
-    # One row per month.
-    months = (
-        reach.groupBy(table.layout.partitioning.value().alias("partition"))
-        .agg(F.min(fetched_at).cast("string").alias("first"), F.max(fetched_at).cast("string").alias("last"))
-        .collect()
-    )
-    rows = table.read([month["partition"] for month in months])
-    if not months:
-        return rows
-    first, last = min(month["first"] for month in months), max(month["last"] for month in months)
-    return rows.where(fetched_at.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+def _around(table: Table, rows: DataFrame) -> DataFrame:
+    """What the table holds from the time that the rows span, and from the wait before and after it."""
+    first, last = rows.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
+        return table.read(partitions=[])
+    return table.read_period(first - DETAIL_WAIT, last + DETAIL_WAIT + timedelta.resolution)
 
 
-def _unseen(rows: DataFrame, table: Table, batch: DataFrame, keys: list[str]) -> DataFrame:
+def _unseen(rows: DataFrame, table: Table, keys: list[str]) -> DataFrame:
     """The rows once each, without those already stored. A copy has the same fetched_at, so only that time is read."""
-    return rows.distinct().join(_around(table, batch), keys, "left_anti") if table.exists else rows.distinct()
+    return rows.distinct().join(_around(table, rows), keys, "left_anti") if table.exists else rows.distinct()
 
 
 def _with_details(hits: DataFrame, details: DataFrame) -> DataFrame:
     last_of_moment = first_per_key(details, [*RUN_VIDEO, "fetched_at"], [F.desc(name) for name in _HIT_KEY])
     facts = last_of_moment.select(*RUN_VIDEO, F.col("fetched_at").alias("answered_at"), *_DETAIL_VALUES)
-    latest = as_of_join(hits, facts, RUN_VIDEO, F.col("fetched_at") + F.expr(DETAIL_WAIT), "answered_at")
+    latest = as_of_join(hits, facts, RUN_VIDEO, F.col("fetched_at") + DETAIL_WAIT, "answered_at")
     matched = (F.col("answered_at") >= F.col("fetched_at")).eqNullSafe(True)
     return latest.select(
         *_HIT,

@@ -15,14 +15,12 @@ from reelmart.models.videos import is_clean
 from reelmart.plans.video_load import open_video_table
 from reelmart.sources.readers import read_lookup
 from reelmart.sources.sinks import RunningTotals, keep_first_arrivals
-from reelmart.sources.tables import Layout, Table, by_month
+from reelmart.sources.tables import Layout, Table
 from reelmart.streaming.runner import Feed
 
 ALERTS_LAYOUT = Layout("The fetch at which each video was first seen to reach each popularity tier.")
 COUNTED_LAYOUT = Layout("What each video seen so far adds to the category mart, if anything.")
-CATEGORY_MART_LAYOUT = Layout(
-    "Arrived videos summed by category and day of publication.", partitioning=by_month("published_date")
-)
+CATEGORY_MART_LAYOUT = Layout("Arrived videos summed by category and day of publication.", month_of="published_date")
 
 _CATEGORY_TOTALS = RunningTotals(
     CATEGORY_DAY,

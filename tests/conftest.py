@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -4,7 +4,7 @@ import pytest
 
 from reelmart.ingest.quarantine import Quarantine
 from reelmart.plans.channel_refresh import refresh_channels, store_waiting_channels
-from reelmart.plans.channel_upkeep import clean_up_channels
+from reelmart.plans.channel_upkeep import clean_up_channels, monitor_channels
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Table
 from tests.building import NOON, at, channel, response, video, write_snapshot
@@ -36,12 +36,23 @@ def test_the_refresh_creates_the_table_and_reports_what_went_wrong(spark, tmp_pa
     assert rows_of(outcome.report) == [(1, 4, 1, 1, 25.0, True, False)]
     assert "under 80%" in caplog.text
 
-    refresh()
+    assert rows_of(refresh().report) == rows_of(outcome.report)
     assert rows_of(Table(spark, table).read()) == [("UCa", "First", "", None, None, 0, 0, 0, NOON)]
     rejected = Quarantine(spark, quarantine).table("rejected_channel_items").read()
     assert rows_of(rejected, "channel_id", "verdict") == [("UCb", "no_name")]
 
 
+def test_the_stalest_first_work_list_moves_on_from_what_was_just_refreshed(spark, tmp_path):
+    stored = [channel("UCa", load_ts=at(days=-9)), channel("UCb", load_ts=at(days=-1))]
+    videos = [video(name, channel_id=name) for name in ("UCa", "UCb", "UCc")]
+    pages = [response(1, [item("UCa", "Fresh")], requested_ids="UCa")]
+    data = Snapshot(spark, write_snapshot(tmp_path, channel_pages=pages, raw_videos=videos, raw_channels=stored))
+    written = [data.fork("raw_channels", f"{tmp_path}/channels").location, f"{tmp_path}/held", f"{tmp_path}/reports"]
+    outcome = refresh_channels(spark, data.path("channel_pages"), data.path("raw_videos"), *written, stalest_first=True)
+    assert rows_of(outcome.worklist) == [(1, 3, "UCc,UCb,UCa")]
+    assert rows_of(monitor_channels(spark, written[0])) == [(2, 0, 0, NOON, 0.0)]
+
+
 def test_the_upsert_gives_the_same_table_after_stops_and_repeats(spark, messy_dir, tmp_path):
     data = Snapshot(spark, messy_dir)
 

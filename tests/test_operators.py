@@ -172,12 +172,12 @@ def test_repeated_pairs_are_exact_however_wide_the_sets(table, dice, partners_pe
     sets = [sorted(dice.sample(range(40), dice.choice([1, 2, 3, 4, 5, 12, 30]))) for _ in range(25)]
     sets += [list(range(100, 110))] * 2 + [list(range(200, 220))]
     counts = Counter(pair for items in sets for pair in itertools.combinations(items, 2))
-    pairs = repeated_pairs(table([(items,) for items in sets], "items"), partners_per_row)
+    pairs = repeated_pairs(table(Counter(map(tuple, sets)).items(), "items copies"), partners_per_row)
     assert rows_of(pairs) == sorted((*pair, count) for pair, count in counts.items() if count > 1)
 
 
 def test_a_huge_set_is_not_multiplied_out(table):
-    sets = table([(list(range(200_000)),), ([5, 77_777, 300_000],)], "items")
+    sets = table([(list(range(200_000)), 1), ([5, 77_777, 300_000], 1)], "items copies")
     assert rows_of(repeated_pairs(sets)) == [(5, 77_777, 2)]
 
 

@@ -10,7 +10,7 @@ from reelmart.ingest.channels import expired_channels
 from reelmart.models import marts
 from reelmart.models.videos import clean_videos
 from reelmart.operators import lookups, sequences
-from reelmart.operators.merges import unseen_rows
+from reelmart.operators.merges import first_per_key, unseen_rows
 from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
 
@@ -57,6 +57,10 @@ def test_first_rows_are_picked_before_the_shuffle(spark, sample_dir, plan_of, na
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+def test_copies_are_dropped_before_the_shuffle(data, plan_of):
+    assert "1, Partial" in plan_of(first_per_key(data["channel_fetches"], ["fetch_id"], ["fetch_id"]))
+
+
 @pytest.mark.parametrize("name", ["search_hits", "channel_records", "missing_channel_ids", "failed_channel_batches"])
 def test_a_body_is_validated_once(spark, sample_dir, plan_of, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1

@@ -8,18 +8,17 @@ from datetime import date
 
 import pytest
 
-from reelmart import schemas
 from reelmart.expected_sql import expected_sql
 from reelmart.ingest.quarantine import Quarantine
 from reelmart.models.incremental import read_mart
 from reelmart.plans.video_load import load_videos
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Table
-from reelmart.streaming.channels import upsert_channels
+from reelmart.streaming import channels
 from reelmart.streaming.responses import enrich_search_results, watch_response_health
 from reelmart.streaming.runner import Feed
 from reelmart.streaming.videos import ingest_videos, maintain_category_mart, raise_tier_alerts
-from tests.building import at, response, search_item, video, write_rows
+from tests.building import at, detail_item, response, search_item, video, write_rows
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.stopping import run_with_stops
 
@@ -74,12 +73,17 @@ def test_the_daily_load_and_the_stream_can_share_a_table(spark, site):
     assert rows_of(site.table("videos").read(), "video_id", "fetch_id") == [("loaded", None), ("streamed", 1)]
 
 
-def test_channel_upsert(spark, site, messy_dir):
+@pytest.mark.parametrize("rewrite_at_share, rewritten", [(0.1, True), (1000, False)])
+def test_channel_upsert(spark, site, messy_dir, monkeypatch, rewrite_at_share, rewritten):
+    monkeypatch.setattr(channels, "REWRITE_AT_SHARE", rewrite_at_share)
+
     def start():
-        return upsert_channels(spark, site["channel_fetches"], site["channels"], site["quarantine"], site.feed)
+        return channels.upsert_channels(spark, site["channel_fetches"], site["channels"], site["quarantine"], site.feed)
 
     site.deliver(["channel_fetches"], start)
-    site.assert_like_sql(site.table("channels").read().select(schemas.CHANNELS.names), "stream_channel_upsert")
+    site.assert_like_sql(channels.current_channels(spark, site["channels"]), "stream_channel_upsert")
+    _, removed = site.table("channels").changes_since(1)
+    assert removed.isEmpty() != rewritten
     rejected = f"SELECT * EXCLUDE (accepted) FROM ({expected_sql('conform_channels')}) WHERE NOT accepted"
     quarantined = Quarantine(spark, site["quarantine"]).table("rejected_channel_rows").read()
     assert_same_table(quarantined, run_sql(rejected, messy_dir))
@@ -122,6 +126,16 @@ def test_search_enrichment(spark, site):
     site.assert_like_sql(site.table("enriched").read().drop("fetched_at"), "stream_search_enrich")
 
 
+def test_late_details_from_before_a_search_leave_its_later_match(spark, site):
+    locations = [site[name] for name in ["search_pages", "detail_pages", "enriched", "details"]]
+    site.land("search_pages", 0, [response(1, [search_item("a")], fetched_at=at(minutes=50))])
+    for number, minutes in enumerate([90, 0]):
+        details = response(number, [detail_item("a", viewCount=str(minutes))], fetched_at=at(minutes=minutes))
+        site.land("detail_pages", number, [details])
+        enrich_search_results(spark, *locations, site.feed).awaitTermination()
+        assert rows_of(site.table("enriched").read(), "matched", "view_count") == [(True, 90)]
+
+
 def test_response_health(spark, site):
     landed = ["search_pages", "detail_pages", "channel_pages"]
     locations = [site[name] for name in [*landed, "health", "outcomes"]]

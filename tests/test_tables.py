@@ -10,13 +10,13 @@ from reelmart.plans.housekeeping import adopt_files, list_unused_folders
 from reelmart.sources import tables
 from reelmart.sources.commits import CommitLog, ConcurrentWriteError
 from reelmart.sources.sinks import RunningTotals, insert_if_absent, keep_first_arrivals
-from reelmart.sources.tables import Layout, Table, by_month
+from reelmart.sources.tables import Layout, Table
 from tests.building import frame, video, write_rows
 from tests.comparing import rows_of
 from tests.stopping import Stopped, stop_after
 
 MARCH = datetime(2026, 3, 31, 23, 59)
-MONTHLY = Layout(partitioning=by_month("published_at"))
+MONTHLY = Layout(month_of="published_at")
 
 
 @pytest.fixture
