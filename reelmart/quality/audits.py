@@ -7,16 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.json_values import evaluated_once, parse_document
+from reelmart.functions.json_values import parse_document
 from reelmart.functions.times import parse_time
 from reelmart.ingest.videos import COUNT_MEMBERS
 from reelmart.operators.constraints import Rule, non_negative, not_null, rule_report, violating_rows
 from reelmart.operators.merges import labelled_union
-from reelmart.sources.responses import SEARCH_ITEM
 from reelmart.sources.tables import Table
 
 REQUIRED_VIDEO_COLUMNS = ("video_id", "channel_id", "published_at", "title", "view_count", "like_count")
 
+_PAYLOAD = "id struct<videoId: string>, snippet struct<channelId: string, publishedAt: string, title: string>"
+
 
 def source_rules() -> list[Rule]:
     """What a loaded video row should meet: required columns, and no negative count."""
@@ -69,19 +70,21 @@ def orphan_references(videos: DataFrame, channels: DataFrame, lookup: DataFrame)
 def payload_audit(videos: DataFrame) -> DataFrame:
     """One row per video and column that is `missing` or `different` although its raw payload has a value."""
     payload, snippet = F.col("raw_payload"), F.col("item.snippet")
-
-    def compared(column: str, text: Column, value: Column | None = None) -> Column:
-        stored, delivered = F.col(column), text if value is None else value
-        # from_json is quick but forgiving, so the few payloads that disagree are also checked to be valid JSON.
-        disagrees = delivered.isNotNull() & ~stored.eqNullSafe(delivered) & parse_document(payload).isNotNull()
-        finding = F.when(stored.isNull(), "missing").otherwise("different").alias("finding")
-        return F.when(disagrees, F.struct(F.lit(column).alias("field"), finding, text.alias("payload_value")))
-
-    findings = F.array(
-        compared("video_id", F.col("item.id.videoId").cast("string")),
-        compared("channel_id", snippet["channelId"]),
-        compared("title", snippet["title"]),
-        compared("published_at", snippet["publishedAt"], parse_time(snippet["publishedAt"])),
-    )
-    parsed = videos.withColumn("item", evaluated_once(F.from_json(payload, SEARCH_ITEM)))
-    return parsed.select("video_id", F.inline(findings)).where(F.col("field").isNotNull())
+    texts = {
+        "video_id": F.col("item.id.videoId"),
+        "channel_id": snippet["channelId"],
+        "title": snippet["title"],
+        "published_at": snippet["publishedAt"],
+    }
+    delivered = {**texts, "published_at": parse_time(texts["published_at"])}
+    disagrees = {name: ~F.col(name).eqNullSafe(F.coalesce(value, name)) for name, value in delivered.items()}
+
+    def finding(name: str) -> Column:
+        kind = F.when(disagrees[name], F.when(F.col(name).isNull(), "missing").otherwise("different"))
+        return F.struct(F.lit(name).alias("field"), kind.alias("finding"), texts[name].alias("payload_value"))
+
+    # from_json is quick but forgiving, so the few payloads that disagree are also checked to be valid JSON.
+    is_confirmed = F.when(F.greatest(*disagrees.values()), parse_document(payload)).isNotNull()
+    findings = F.inline(F.when(is_confirmed, F.array(*map(finding, texts))))
+    parsed = videos.withColumn("item", F.from_json(payload, _PAYLOAD))
+    return parsed.select("video_id", findings).where(F.col("finding").isNotNull())
