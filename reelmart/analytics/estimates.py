@@ -9,6 +9,7 @@ from reelmart.analytics.channels import attributed
 from reelmart.analytics.topics import topic_mentions
 from reelmart.functions.times import month_start
 from reelmart.models.marts import published_date
+from reelmart.operators.fan_in import bounded_fan_in
 from reelmart.operators.heavy_hitters import heavy_hitters
 
 # 2^14 entries or registers give distinct counts a standard error of 0.8 percent.
@@ -24,13 +25,14 @@ def active_channels(videos: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of channels, not on the order or the number of their videos.
     """
     channels = F.theta_sketch_estimate(F.theta_sketch_agg(_channel_hash(), SKETCH_BITS))
-    months = attributed(videos).groupBy("category_id", month_start(F.col("published_at")).alias("month_start"))
+    month = month_start(F.col("published_at")).alias("month_start")
+    months = bounded_fan_in(attributed(videos)).groupBy("category_id", month)
     return months.agg(F.count("*").alias("video_count"), channels.alias("approx_channels"))
 
 
 def daily_channel_sketches(videos: DataFrame) -> DataFrame:
     """Per publication day: its videos, and a HyperLogLog sketch of their channels that takes about 16 KB at most."""
-    days = attributed(videos).groupBy(published_date())
+    days = bounded_fan_in(attributed(videos)).groupBy(published_date())
     return days.agg(F.count("*").alias("video_count"), F.hll_sketch_agg(_channel_hash(), SKETCH_BITS).alias("sketch"))
 
 
@@ -54,7 +56,7 @@ def rolling_channels(sketches: DataFrame) -> DataFrame:
 def view_quantiles(videos: DataFrame) -> DataFrame:
     """Per category: exact count and extremes of views, and about their median, 90th and 99th percentile."""
     summaries = (
-        videos.where(F.col("view_count") >= 0)
+        bounded_fan_in(videos.where(F.col("view_count") >= 0))
         .groupBy("category_id")
         .agg(
             F.count("*").alias("video_count"),

@@ -12,6 +12,7 @@ from reelmart.functions.json_values import only_string
 from reelmart.functions.text import SEARCH_TERMS, mentioned_terms, mentions_any
 from reelmart.functions.times import day_of, time_literal
 from reelmart.operators.chains import reachable_links
+from reelmart.operators.fan_in import bounded_fan_in
 from reelmart.operators.merges import first_per_key
 from reelmart.scratch import materialize
 from reelmart.sources import responses
@@ -75,7 +76,7 @@ def keyword_search(videos: DataFrame, terms: Sequence[str] = SEARCH_TERMS) -> Da
 def latest_videos(videos: DataFrame, count: int = VIDEOS_PER_RUN) -> DataFrame:
     """The newest `count` videos, numbered from 1. Every task keeps only its own newest, so nothing is sorted whole."""
     order = [F.desc("published_at"), F.asc("video_id")]
-    newest = videos.where(F.col("published_at").isNotNull()).orderBy(*order).limit(count)
+    newest = bounded_fan_in(videos.where(F.col("published_at").isNotNull())).orderBy(*order).limit(count)
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     return newest.select(position, "video_id", "channel_id", "title", "published_at")
 

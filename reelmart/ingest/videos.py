@@ -110,10 +110,9 @@ def new_videos(found: DataFrame, stored: DataFrame, order: Sequence[str] = ITEM_
 
 
 def held_videos(found: DataFrame) -> DataFrame:
-    """Of `found_videos`, those that their run can't store, with the reason and the search item."""
+    """Of `found_videos`, those that their run can't store, with the reason and where their search item lies."""
     held = found.where(F.col("held_reason").isNotNull())
-    payload = ["raw_payload"] if "raw_payload" in found.columns else []
-    return held.select(*RUN_VIDEO, F.col("held_reason").alias("reason"), *ITEM_ORDER, *payload)
+    return held.select(*RUN_VIDEO, F.col("held_reason").alias("reason"), *ITEM_ORDER)
 
 
 def latest_versions(stored: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import time_literal
 from reelmart.ml.features import content_tokens
 from reelmart.ml.results import Classification, keep_results
+from reelmart.operators.fan_in import bounded_fan_in
 from reelmart.sources import files
 from reelmart.sources.commits import current_folder, publish_folder
 
@@ -41,7 +42,7 @@ def train(labelled: DataFrame, model_location: str) -> list[str]:
 
     def fit_into(folder: str) -> None:
         examples = labelled.withColumn("label", F.array_position(F.lit(labels), F.col("category_id")) - 1)
-        NaiveBayes(smoothing=SMOOTHING).fit(_with_features(examples)).save(folder)
+        NaiveBayes(smoothing=SMOOTHING).fit(_with_features(bounded_fan_in(examples))).save(folder)
         files.create_text(spark, f"{folder}/{_LABELS_FILE}", json.dumps(labels))
 
     if labels:

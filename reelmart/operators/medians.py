@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.fan_in import bounded_fan_in
 from reelmart.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
@@ -23,7 +24,7 @@ def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name
     margin = 2.5 / SKETCH_ACCURACY
     bracket = F.percentile_approx(F.col(value).cast("double"), [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
     is_large = F.count(value) >= 2 * SKETCH_ACCURACY
-    groups = materialize(rows.groupBy(*keys).agg(*others, F.when(is_large, bracket).alias("_bracket")))
+    groups = materialize(bounded_fan_in(rows).groupBy(*keys).agg(*others, F.when(is_large, bracket).alias("_bracket")))
 
     low, high = F.col("_bracket")[0], F.col("_bracket")[1]
     histogram = (

@@ -12,6 +12,7 @@ from reelmart.models.videos import clean_videos
 from reelmart.operators import lookups, sequences
 from reelmart.operators.merges import first_per_key, unseen_rows
 from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -84,3 +85,19 @@ def test_a_timeline_spreads_a_hot_key_over_the_tasks(one_hot_key):
 def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(foreign_spark, one_hot_key):
     lookup = foreign_spark.range(300).select(F.col("id").alias("key"), F.col("id").alias("value"))
     assert largest_task_share(lookups.salted_lookup(one_hot_key, lookup, "key", row_id="id")) < 0.3
+
+
+@pytest.mark.parametrize("name", ["latest_videos", "approx_active_channels", "approx_view_quantiles"])
+def test_bounding_the_fan_in_keeps_the_scan_narrow(spark, sample_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert "Coalesce" in plan and "PushedFilters: [IsNotNull" in plan and "raw_payload" not in plan
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("name", ["video_id_batches", "channel_history", "subscribers_at_publish"])
+def test_results_are_the_same_when_lost_shuffle_output_is_computed_again(foreign_spark, messy_dir, name):
+    rows = QUERIES[name](foreign_spark, messy_dir)
+    before = rows_of(rows)
+    environment = foreign_spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(rows) == before
