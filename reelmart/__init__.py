@@ -1,3 +1,10 @@
 """Loads, models, tests and analyses online video and channel metadata on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs inside tasks travels with the job, so the executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

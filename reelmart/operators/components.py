@@ -6,65 +6,85 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.lookups import salted_lookup
 from reelmart.scratch import materialize
 
+# The graph is contracted until no more than this many edges are left, which one task can then finish.
+EDGES_IN_LAST_PASS = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every node of the edges `a`, `b`: `node`, and in `component` one node that stands for its whole component.
+    """For every node of the edges `a`, `b`: `node`, and in `component` the smallest node that it is connected with.
 
-    Each pass merges nodes into nearby leaders and keeps only the edges between different leaders, until none are left.
-    Leaders are picked by a hash that changes with the pass, so even a long chain shrinks by a constant share each
-    time, and the number of passes grows with the logarithm of the graph's size.
+    Each pass merges nodes into nearby leaders and keeps only the edges between different leaders. Leaders are picked
+    by a hash that changes with the pass, so even a long chain shrinks by a constant share each time, and the number of
+    passes grows with the logarithm of the graph's size.
     """
     passes: list[DataFrame] = []
     edges = materialize(edges.select("a", "b"))
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+    while edges.count() > EDGES_IN_LAST_PASS:
+        leaders = materialize(_nearby_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        moved = _followed(_followed(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+        moved = _followed(materialize(_followed(edges, "a", leaders)), "b", leaders).where(F.col("a") != F.col("b"))
         edges = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if not passes:
-        return edges.toDF("node", "component")
 
-    final = passes.pop()
+    final = materialize(edges.coalesce(1).mapInArrow(_lead_by_smallest, edges.toDF("node", "leader").schema))
+    if not passes:
+        return final.toDF("node", "component")
     for earlier in reversed(passes):
         final = materialize(_followed(earlier, "leader", final))
-    return final.select("node", F.col("leader").alias("component"))
+    smallest = final.groupBy("leader").agg(F.min("node").alias("component"))
+    return salted_lookup(final, smallest, "leader", row_id="node").select("node", "component")
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes, numbered from 0, the lowest number that the edges from `a` to `b` connect it with."""
+    leader = np.arange(nodes)
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
 
 
 def _followed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = rows.join(leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader")), column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    """Replace the nodes in one of two columns by their leaders, where they have one."""
+    (other,) = set(rows.columns) - {column}
+    joined = salted_lookup(rows, leaders.select("node", "leader").toDF(column, "_leader"), column, row_id=other)
+    return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: the lowest-ranking node that any one Arrow batch of edges connects it with."""
 
     def lead_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = pa.concat_arrays([batch["a"], batch["b"]])
             ranks = np.concatenate([batch["rank_a"].to_numpy(), batch["rank_b"].to_numpy()])
-            by_rank = np.argsort(ranks)
-            numbered = ends.take(by_rank).dictionary_encode()
-            numbers = np.empty_like(by_rank)
-            numbers[by_rank] = numbered.indices.to_numpy()
-            a, b = np.split(numbers, 2)
-
-            leader = np.arange(len(numbered.dictionary))
-            while (leader[a] != leader[b]).any():
-                np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
-            yield pa.record_batch({"node": numbered.dictionary, "leader": numbered.dictionary.take(leader)})
+            yield _led(pa.concat_arrays([batch["a"], batch["b"]]), np.argsort(ranks))
 
     def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
-    neighbours_together = edges.hint("rebalance", "a").sortWithinPartitions("a")
+    neighbours_together = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
     ranked = neighbours_together.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
     offers = ranked.mapInArrow(lead_each_batch, edges.toDF("node", "leader").schema)
     return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
+
+
+def _lead_by_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges])
+        yield _led(ends, pc.sort_indices(ends).to_numpy())
+
+
+def _led(ends: pa.Array, preference: np.ndarray) -> pa.RecordBatch:
+    """Every node with the most preferred one of its component. `ends` lists all first ends, then all second ends."""
+    numbered = ends.take(preference).dictionary_encode()
+    numbers = np.empty(len(ends), np.int64)
+    numbers[preference] = numbered.indices.to_numpy()
+    leader = lowest_connected(*np.split(numbers, 2), len(numbered.dictionary))
+    return pa.record_batch({"node": numbered.dictionary, "leader": numbered.dictionary.take(leader)})

@@ -1,27 +1,37 @@
-"""Join many rows to a lookup table that is too large to broadcast, when some keys are hot."""
+"""Join many rows to a lookup table of any size, when some keys are hot."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.scratch import materialize
-
 ROWS_PER_SHARD = 20_000
 # Only this many keys are split, and each into at most this many shards. Any other key has under 1 in 1000 rows.
 SPLIT_KEYS = 1000
 MAX_SHARDS = 10_000
+# The most rows of a few numbers each that are sent to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def narrow_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join rows to a written lookup of fixed-width columns: broadcast if counted to be short, else salted."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return salted_lookup(rows, lookup, key, row_id)
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left-join rows to a lookup with one row per key.
 
     The rows of a hot key, a null one too, are dealt into shards by their `row_id`, and its lookup row is repeated for
-    each shard. All other keys join as usual.
+    each shard. All other keys join as usual. Finding the hot keys takes one pass over the key column.
     """
     shards = F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).alias("_shards")
     sizes = rows.groupBy(F.col(key).alias("_hot_key")).agg(shards, F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(sizes.where(F.col("_shards") > 1).orderBy(F.desc("_rows")).limit(SPLIT_KEYS)))
+    hottest = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_rows")).limit(SPLIT_KEYS).toArrow()
+    if not hottest.num_rows:
+        return rows.join(lookup, key, "left")
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema))
 
     def sharded(side: DataFrame) -> DataFrame:
         return side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna({"_shards": 1})

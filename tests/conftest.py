@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmart.operators import lookups, medians, pagerank, sequences
+from reelmart.operators import components, lookups, medians, pagerank, sequences
 from reelmart.session import build_session
 from tests.building import write_snapshot
 from tests.messy import messy_tables
@@ -47,12 +47,16 @@ def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make the operators split a few rows as they otherwise split millions."""
     monkeypatch.setattr(sequences, "BLOCK_ROWS", 7)
     monkeypatch.setattr(lookups, "ROWS_PER_SHARD", 5)
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(components, "EDGES_IN_LAST_PASS", 200)
     monkeypatch.setattr(pagerank, "LINKS_PER_SHARD", 3)
     monkeypatch.setattr(medians, "SKETCH_ACCURACY", 10)
 
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

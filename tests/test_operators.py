@@ -188,7 +188,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(table, dice):
     found = defaultdict(set)
     for node, component in connected_components(table(edges, "a b")).collect():
         found[component].add(node)
-    assert sorted(found.values(), key=len) == [{"p", "q"}, set(star), set(chain)]
+    assert found == {"p": {"p", "q"}, "hub": set(star), min(chain): set(chain)}
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 2, 9])
