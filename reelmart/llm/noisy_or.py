@@ -14,10 +14,10 @@ import numpy as np
 
 STEPS = 300
 STEP_SIZE = 0.1
-# What one unit of weight costs in log-likelihood, so that features which explain nothing of their own fall to 0.
-WEIGHT_COST = 0.3
+# What it costs in log-likelihood to move a weight by one unit from its expected value.
+WEIGHT_COST = 1.0
 # An instance is about as likely positive as not once its weights add up to this.
-MIDPOINT = 3.0
+MIDPOINT = 4.0
 
 _FIRST_WEIGHT, _FIRST_LOG_LEAK = 1.0, -5.0
 
@@ -54,12 +54,16 @@ class Bags:
     importance: np.ndarray
 
 
-def fit_noisy_or(bags: Bags, feature_count: int) -> NoisyOr:
-    """Maximise the likelihood of the bags' labels, less the cost of the weights, by projected Adam steps."""
-    parameters = np.append(np.full(feature_count, _FIRST_WEIGHT), _FIRST_LOG_LEAK)
+def fit_noisy_or(bags: Bags, expected_weights: np.ndarray) -> NoisyOr:
+    """Maximise the likelihood of the bags' labels, less the cost of leaving the expected weights, by Adam steps.
+
+    The labels say nothing about a feature that only occurs beside stronger ones, so it stays at its expected weight.
+    """
+    parameters = np.append(np.maximum(expected_weights, _FIRST_WEIGHT), _FIRST_LOG_LEAK)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         gradient = _gradient(_model(parameters), bags)
+        gradient[:-1] += np.where(parameters[:-1] < expected_weights, -WEIGHT_COST, WEIGHT_COST)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters[:-1] = parameters[:-1].clip(min=0)
@@ -75,5 +79,5 @@ def _gradient(model: NoisyOr, bags: Bags) -> np.ndarray:
     hazards = model.leak + np.bincount(bags.bag_of_instance, hazard(evidence), len(bags.is_positive))
     by_hazard = bags.importance * (1 - bags.is_positive / probability(hazards))
     by_evidence = by_hazard[bags.bag_of_instance] / (1 + np.exp(MIDPOINT - evidence))
-    by_weight = np.bincount(bags.features, by_evidence[bags.instances], len(model.weights)) + WEIGHT_COST
+    by_weight = np.bincount(bags.features, by_evidence[bags.instances], len(model.weights))
     return np.append(by_weight, by_hazard.sum() * model.leak)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import lists_of, opens_run, owners_of, struct_of
 from reelmart.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, hazard, probability
 from reelmart.llm.texts import LETTERS_AND_DIGITS, Words, map_texts, unused_name
-from reelmart.operators.fan_in import bounded_fan_in
 from reelmart.scratch import materialize
 
 THRESHOLD = 0.3
@@ -103,7 +102,7 @@ def train_toxicity(
 
     def sample_of(label: int) -> pa.Table:
         fitting = labelled.where((F.col("toxic") == label) & (F.col("size") <= sample_bytes))
-        first = bounded_fan_in(fitting).orderBy("digest").limit(sample_documents).toArrow()
+        first = fitting.orderBy("digest").limit(sample_documents).toArrow()
         return first.filter(np.cumsum(first["size"].to_numpy()) <= sample_bytes)
 
     samples = [sample_of(label) for label in (0, 1)]
@@ -124,12 +123,14 @@ def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray)
     holdings = np.sort(sentences.forms.astype(np.int64) * len(texts) + text_of_word)
     forms, holders = np.divmod(holdings[opens_run(holdings)], len(texts))
 
-    names, features, instances = [], [], []
+    names, features, instances, expected_weights = [], [], [], []
     for cues in sentences.cues:
         coded = cues.dictionary_encode(null_encoding="encode")
         cue_of_form = coded.indices.to_numpy()
-        is_telling = _association(cue_of_form[forms], len(coded.dictionary), is_toxic[holders]) >= MIN_ASSOCIATION
-        is_telling &= coded.dictionary.is_valid().to_numpy(zero_copy_only=False)
+        association = _association(cue_of_form[forms], len(coded.dictionary), is_toxic[holders])
+        is_telling = (association >= MIN_ASSOCIATION) & coded.dictionary.is_valid().to_numpy(zero_copy_only=False)
+        # Among n cues, chance alone takes one to about log n. Only what lies beyond that is expected to weigh anything.
+        expected_weights.append(np.log(np.maximum(association[is_telling] / np.log(len(cues) + 2), 1)))
         words = np.flatnonzero(is_telling[cue_of_form][sentences.forms])
         features.append(sum(map(len, names)) + np.cumsum(is_telling)[cue_of_form[sentences.forms[words]]] - 1)
         instances.append(sentence_of_word[words])
@@ -137,7 +138,7 @@ def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray)
 
     with_cues, numbers = np.unique(np.concatenate(instances), return_inverse=True)
     bags = Bags(np.concatenate(features), numbers, sentences.texts[with_cues], is_toxic, importance)
-    fitted = fit_noisy_or(bags, sum(map(len, names)))
+    fitted = fit_noisy_or(bags, np.concatenate(expected_weights))
     matters = fitted.weights > 0
     return ToxicityModel(pa.concat_arrays(names).filter(matters), replace(fitted, weights=fitted.weights[matters]))
 

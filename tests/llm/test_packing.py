@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 
-import pytest
 from tokenizers import Tokenizer
 
 from reelmart.llm import packing, queries
