@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# No text can hold this, since it is drawn when the program starts.
+_SENTINEL = uuid.uuid4().hex
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a member, which are valid. The last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_document(text: Column) -> Column:
-    """The JSON value of the text as a variant, null unless the text is valid JSON."""
-    # Spark stops reading after the first value. Inside brackets, anything that trails it is a syntax error.
-    enclosed = F.concat(F.lit('[[{"v":'), text, F.lit("}]]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0][0].v", "variant")
+    """The JSON value of the text as a variant, null unless the whole text is exactly one valid JSON value."""
+    accept_repeated_members(SparkSession.active())
+
+    def only_value(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _SENTINEL, F.variant_get(pair, "$[0]", "variant"))
+
+    # Spark stops reading after the first value. The sentinel comes second only if one value and nothing else is before.
+    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]'))
+    return F.transform(F.array(F.try_parse_json(enclosed)), only_value)[0]
 
 
 def evaluated_once(value: Column) -> Column:

@@ -15,7 +15,7 @@ MONDAY, SUNDAY = 0, 6
 EPOCH = datetime(1970, 1, 1)
 
 _OFFSET = r"[+-](?:0\d|1[0-7])(?::?[0-5]\d)?"
-_ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|({_OFFSET}))?)?)?\z"
+_ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(Z|{_OFFSET})?)?\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -30,10 +30,10 @@ def time_literal(moment: datetime) -> Column:
 
 def parse_time(text: Column) -> Column:
     """ISO 8601 text like 2026-04-21T17:00:00Z as a UTC time, null if it is unparsable or impossible."""
-    on_the_clock = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
-    offset = F.regexp_extract(text, _ISO_TIME, 1)
-    is_utc = text.endswith("Z") | (offset == "")
-    return F.when(is_utc, on_the_clock).otherwise(F.convert_timezone(offset, F.lit("UTC"), on_the_clock))
+    zone = F.regexp_extract(text, _ISO_TIME, 1)
+    without_zone = F.left(text, F.length(text) - F.length(zone))
+    on_the_clock = F.when(text.rlike(_ISO_TIME), without_zone.try_cast("timestamp_ntz"))
+    return F.when(zone.isin("Z", ""), on_the_clock).otherwise(F.convert_timezone(zone, F.lit("UTC"), on_the_clock))
 
 
 def in_period(moment: Column, start: datetime, end: datetime | None = None) -> Column:

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a member is readable: the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Sketch aggregates have a few thousand small groups at most, which is no reason to sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import schemas
+from reelmart.functions.json_values import accept_repeated_members
 from reelmart.sources.tables import Table
 
 # The moment that the ready-made queries take as "now" unless they are given another.
@@ -29,6 +30,7 @@ class Snapshot:
     """The input tables of one folder. Nothing in it is ever changed."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        accept_repeated_members(spark)
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 

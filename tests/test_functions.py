@@ -1,5 +1,7 @@
 """Edge values of the column expressions. The odd texts are made up for the tests."""
 
+import json
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -7,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.functions import durations, json_values, metrics, text, times, topics
+from reelmart.sources.responses import is_usable
+from reelmart.sources.snapshot import Snapshot
+from tests.building import response, write_snapshot
 
 
 @pytest.fixture
@@ -106,6 +111,24 @@ def test_only_valid_json_is_parsed(check):
     check(lambda value: json_values.parse_document(value).isNotNull(), valid | invalid)
 
 
+def test_cut_and_extended_bodies_are_judged_as_strict_json_in_any_session(spark, tmp_path):
+    def is_json(candidate):
+        try:
+            json.loads(candidate, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    # A made-up body, corrupted on purpose.
+    dice, body = random.Random(3), '{"etag": "a", "items": [{"id": 1, "id": [2.5e3, "\\u00e9"]}], "etag": null}'
+    tails = ["", ',"x":1', "}]] junk", "]", ",1", '"', " ", "\n", "\x0b", "\x00", "}", "0", "NaN", ",", "\\", "//"]
+    cuts = [len(body), 0, *(dice.randrange(len(body)) for _ in range(150))]
+    texts = [body[:cut] + tail + rest for cut in cuts for tail in tails for rest in ("", body[cut:], body[cut + 1 :])]
+    landed = write_snapshot(tmp_path, search_pages=[response(1, body=candidate) for candidate in texts])
+    judged = Snapshot(spark.newSession(), landed)["search_pages"].select("body", is_usable())
+    assert dict(judged.collect()) == {candidate: is_json(candidate) for candidate in texts}
+
+
 def test_topic_links(check):
     cases = {
         '["b", "a","b", ""]': ["b", "a", "b", ""],
@@ -113,7 +136,7 @@ def test_topic_links(check):
         r'["a\/b", "q\"", "\\", ", "]': ["a/b", 'q"', "\\", ", "],
         '[",",","]': [",", ","],
         "[" + ", ".join(['"a"'] * 50_000) + "]": ["a"] * 50_000,
-        **dict.fromkeys([None, "", "[]", "null", "{}", '"a"', '["a"', '["a",]'], []),
+        **dict.fromkeys([None, "", "[]", "null", "{}", '"a"', '["a"', '["a",]', '["http://a/b"],"x":1'], []),
     }
     check(topics.topic_links, cases)
     check(lambda value: topics.topic_links(value, "$.topicCategories"), {'{"topicCategories": ["a"]}': ["a"], "{}": []})
@@ -135,6 +158,8 @@ def test_parse_time(check):
         "2026-04-21T17:00:00Z": datetime(2026, 4, 21, 17),
         "2026-04-21T17:00:00.25Z": datetime(2026, 4, 21, 17, 0, 0, 250_000),
         "2026-04-21T01:00:00+02:30": datetime(2026, 4, 20, 22, 30),
+        "2026-04-21T17:00Z": datetime(2026, 4, 21, 17),
+        "2026-04-21T17:00-01": datetime(2026, 4, 21, 18),
         "2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30),
         **dict.fromkeys([None, "", "now", "2026", "2026-02-30T00:00:00Z", "2026-04-21T17:00:00+25:00"]),
     }
