@@ -1,65 +1,74 @@
 """Learn categories from titles, topics and durations, to fill in missing ones and check recent ones.
 
-Naive Bayes on hashed tokens: training is one aggregation, and the model's size doesn't grow with the videos.
+Naive Bayes on hashed tokens. Training is one aggregation. The model is a sparse table with a weight for each token and
+category that were seen together, and scoring is a join with it, so there may be any number of categories.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import time_literal
 from reelmart.ml.features import content_tokens
 from reelmart.ml.results import Classification, keep_results
-from reelmart.operators.fan_in import bounded_fan_in
-from reelmart.sources import files
+from reelmart.operators.lookups import salted_lookup
+from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.commits import current_folder, publish_folder
 
-HASHED_TOKENS = 2**15
+# Every category is taken to have seen each of so many tokens this often more than it has.
+SMOOTHED_TOKENS = 2**15
 SMOOTHING = 0.1
-# The model goes to every task, and has a weight for each category and hashed token: 128 MB at this many.
-MAX_CATEGORIES = 512
 
-_LABELS_FILE = "categories.json"
+# Every video has this token, so its counts are the sizes of the categories.
+_ANY_VIDEO = -1
+# Logarithms are kept as whole multiples of one over this, so that their sums don't depend on the order of adding.
+_STEPS_PER_UNIT = 2**30
+_MODEL = "token long, weights array<struct<category: string, weight: long, per_token: long>>"
 
 
-def train(labelled: DataFrame, model_location: str) -> list[str]:
-    """Learn the category_id of the videos, and save the model as the current one at the location.
+def train(labelled: DataFrame, model_location: str) -> str | None:
+    """Learn the category_id of the videos, save the model as the location's current one, and return the commonest.
 
-    Returns the categories, the commonest first. Without any, nothing is saved.
+    A category's score starts from its prior and from `per_token` for each of a video's tokens, as if it had never seen
+    any of them. Each token that it has seen adds its `weight`.
     """
-    spark = labelled.sparkSession
-    by_size = labelled.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-    labels = [row["category_id"] for row in by_size.take(MAX_CATEGORIES + 1)]
-    if len(labels) > MAX_CATEGORIES:
-        raise ValueError(f"The videos have more than the {MAX_CATEGORIES} categories that one model can hold.")
-
-    def fit_into(folder: str) -> None:
-        examples = labelled.withColumn("label", F.array_position(F.lit(labels), F.col("category_id")) - 1)
-        NaiveBayes(smoothing=SMOOTHING).fit(_with_features(bounded_fan_in(examples))).save(folder)
-        files.create_text(spark, f"{folder}/{_LABELS_FILE}", json.dumps(labels))
-
-    if labels:
-        publish_folder(spark, model_location, fit_into)
-    return labels
-
-
-def predict(videos: DataFrame, model_location: str) -> DataFrame:
-    """Add predicted_category_id and confidence from the saved model, which never sees a video's own category."""
-    folder = current_folder(videos.sparkSession, model_location)
-    labels = json.loads(files.read_text(videos.sparkSession, f"{folder}/{_LABELS_FILE}"))
-    scored = NaiveBayesModel.load(folder).transform(_with_features(videos))
-    return scored.select(
-        *videos.columns,
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted_category_id"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    spark, count, is_prior = labelled.sparkSession, F.col("count"), F.col("token") == _ANY_VIDEO
+    with scratch_scope(spark):
+        mentions = labelled.select(F.col("category_id").alias("category"), F.explode(_tokens()).alias("token"))
+        counts = materialize(mentions.groupBy("category", "token").count())
+        videos, tokens = F.sum(F.when(is_prior, count)), F.sum(F.when(~is_prior, count))
+        sizes = counts.groupBy("category").agg(videos.alias("videos"), tokens.alias("tokens"))
+        unseen = _logarithm(SMOOTHING / (F.col("tokens") + SMOOTHING * SMOOTHED_TOKENS))
+        priors = sizes.select(F.lit(_ANY_VIDEO), "category", _logarithm(F.col("videos")), unseen)
+        seen = counts.where(~is_prior).select("token", "category", _logarithm(1 + count / SMOOTHING), F.lit(0))
+        entries = priors.union(seen).toDF("token", "category", "weight", "per_token")
+        model = entries.groupBy("token").agg(F.collect_list(F.struct(*entries.columns[1:])).alias("weights"))
+        publish_folder(spark, model_location, model.write.parquet)
+        return sizes.select(F.min_by("category", F.struct(-F.col("videos"), "category"))).first()[0]
+
+
+def predict(videos: DataFrame, model_location: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each video_id with the columns to `keep`, and predicted_category_id and confidence from the saved model.
+
+    Both are null if the model had nothing to learn from. It never sees a video's own category.
+    """
+    spark, video = videos.sparkSession, ["video_id", *keep]
+    model = spark.read.schema(_MODEL).parquet(current_folder(spark, model_location))
+    described = materialize(videos.select(*video, _tokens().alias("tokens")))
+    mentions = described.select(*video, (F.size("tokens") - 1).alias("size"), F.explode("tokens").alias("token"))
+    votes = salted_lookup(mentions, model, "token", "video_id").select(*video, "size", F.inline_outer("weights"))
+    score = F.sum(F.col("weight") + F.col("size") * F.col("per_token")) / _STEPS_PER_UNIT
+    scores = votes.groupBy(*video, "category").agg(score.alias("score"))
+    ranked = scores.groupBy(*video).agg(
+        F.max(F.struct("score", "category")).alias("best"), F.sort_array(F.collect_list("score")).alias("scores")
     )
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best.score")))
+    predicted = F.col("best.category").alias("predicted_category_id")
+    return ranked.select(*video, predicted, F.try_divide(F.lit(1.0), odds).alias("confidence"))
 
 
 def classify_categories(videos: DataFrame, lookup: DataFrame, train_before: datetime, location: str) -> Classification:
@@ -71,22 +80,21 @@ def classify_categories(videos: DataFrame, lookup: DataFrame, train_before: date
     known = lookup.select("category_id", F.lit(True).alias("labelled")).distinct()
     marked = videos.join(known, "category_id", "left")
     trains = (F.col("labelled") & (F.col("published_at") < time_literal(train_before))).eqNullSafe(True)
+    commonest = train(marked.where(trains), f"{location}/model")
+
+    others = marked.where(~trains).withColumn("split", F.when(F.col("labelled"), "test").otherwise("unlabelled"))
+    with scratch_scope(videos.sparkSession):
+        scored = predict(others, f"{location}/model", keep=["split", "category_id"])
+        predictions = scored.select("video_id", "split", "predicted_category_id", "confidence", "category_id")
+        return keep_results(predictions, lambda written: _accuracy(written, commonest), location)
 
-    labels, others = train(marked.where(trains), f"{location}/model"), marked.where(~trains)
-    if labels:
-        scored = predict(others, f"{location}/model")
-    else:
-        nothing = {"predicted_category_id": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        scored = others.withColumns(nothing)
 
-    split = F.when(F.col("labelled"), "test").otherwise("unlabelled").alias("split")
-    predictions = scored.select("video_id", split, "predicted_category_id", "confidence", "category_id")
-    return keep_results(predictions, lambda written: _accuracy(written, next(iter(labels), None)), location)
+def _tokens() -> Column:
+    return F.array_union(F.transform(content_tokens(), lambda token: F.xxhash64(token)), F.lit([_ANY_VIDEO]))
 
 
-def _with_features(videos: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS, binary=True)
-    return hashing.transform(videos.withColumn("tokens", content_tokens()))
+def _logarithm(value: Column) -> Column:
+    return F.floor(F.log(value) * _STEPS_PER_UNIT)
 
 
 def _accuracy(predictions: DataFrame, commonest: str | None) -> DataFrame:

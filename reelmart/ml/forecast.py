@@ -6,6 +6,7 @@ the week by the category's own weekday pattern, which leans on the common one wh
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -16,23 +17,24 @@ from reelmart.functions.times import day_of
 from reelmart.scratch import materialize
 
 WEEK = 7
-HISTORY_WEEKS = 6
 # Each week counts this much less than the one after it, and each week ahead keeps this much of the trend.
 WEEKLY_DECAY = 0.7
 TREND_DAMPING = 0.8
 # The common weekday pattern weighs as much as this many of a category's own videos.
 COMMON_PATTERN_VIDEOS = 200
 
+_log = logging.getLogger(__name__)
+
 
 def upload_forecast(videos: DataFrame, first_day: date, weeks: int = 2) -> DataFrame:
-    """Per category and day from `first_day`: forecast_videos, learned only from earlier days.
+    """Per category and day from `first_day`: forecast_videos, learned from all earlier days.
 
     actual_videos is the true count and baseline_videos that of the same weekday in the last week before. The model is
     first tried on the weeks before `first_day`; if it does no better than the baseline there, that is the forecast.
     """
     horizon = weeks * WEEK
     counts = materialize(_daily_counts(videos, first_day, horizon))
-    # One row for each of the few dozen days that the model looks back on.
+    # One row per calendar day.
     totals = dict(counts.where(F.col("day") < 0).groupBy("day").agg(F.sum("videos")).collect())
 
     def error(column: str) -> Column:
@@ -40,6 +42,8 @@ def upload_forecast(videos: DataFrame, first_day: date, weeks: int = 2) -> DataF
 
     trial = _forecast(counts, totals, origin=-horizon, horizon=horizon)
     model_wins = trial.agg(error("modelled") < error("baseline_videos")).first()[0]
+    if not model_wins:
+        _log.warning("Forecasting by the baseline, as the model did no better on the last %d days.", horizon)
     return _forecast(counts, totals, origin=0, horizon=horizon).select(
         "category_id",
         F.date_add(F.lit(first_day), F.col("ahead")).alias("forecast_date"),
@@ -50,18 +54,17 @@ def upload_forecast(videos: DataFrame, first_day: date, weeks: int = 2) -> DataF
 
 
 def _daily_counts(videos: DataFrame, first_day: date, horizon: int) -> DataFrame:
-    """Videos per category and day, counted from `first_day`. Days too early to matter are lumped into one."""
+    """Videos per category and day, counted from `first_day`."""
     day = F.datediff(day_of(F.col("published_at")), F.lit(first_day))
-    long_ago = -horizon - HISTORY_WEEKS * WEEK - 1
     dated = videos.where(F.col("category_id").isNotNull() & (day < horizon))
-    return dated.groupBy("category_id", F.greatest(day, F.lit(long_ago)).alias("day")).agg(F.count("*").alias("videos"))
+    return dated.groupBy("category_id", day.alias("day")).agg(F.count("*").alias("videos"))
 
 
 def _forecast(counts: DataFrame, totals: dict[int, int], origin: int, horizon: int) -> DataFrame:
     """Actual, baseline and modelled videos for each category seen before day `origin` and each day `ahead` of it."""
     day, ahead, videos = F.col("day") - origin, F.col("ahead"), F.col("videos")
     weekday = ahead % WEEK
-    weight = F.when(day.between(-HISTORY_WEEKS * WEEK, -1), F.pow(WEEKLY_DECAY, F.floor((-1 - day) / WEEK)))
+    weight = F.when(day < 0, F.pow(WEEKLY_DECAY, F.floor((-1 - day) / WEEK)))
 
     def total(value: Column, condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, value)))
@@ -86,9 +89,10 @@ def _forecast(counts: DataFrame, totals: dict[int, int], origin: int, horizon: i
 
 def _common_course(totals: dict[int, int], origin: int, weeks: int) -> tuple[list[float], list[float]]:
     """Over all categories: each weekday's share, and each coming week's total relative to the weighted history."""
-    days = range(origin - HISTORY_WEEKS * WEEK, origin)
-    history = np.array([totals.get(day, 0) for day in days], dtype=float).reshape(HISTORY_WEEKS, WEEK)
-    week_numbers = np.arange(1 - HISTORY_WEEKS, 1)
+    past_weeks = max(2, (origin - 1 - min(totals, default=origin)) // WEEK + 1)
+    days = range(origin - past_weeks * WEEK, origin)
+    history = np.array([totals.get(day, 0) for day in days], dtype=float).reshape(past_weeks, WEEK)
+    week_numbers = np.arange(1 - past_weeks, 1)
     weights = WEEKLY_DECAY ** -week_numbers
     by_weekday = weights @ history
     if not by_weekday.any():

@@ -13,7 +13,6 @@ from reelmart.operators.sequences import with_position
 
 # The coordinates of a centre, each with the count whose logarithm it is.
 COORDINATES = {"centre_subscribers": "subscriber_count", "centre_views": "view_count", "centre_videos": "video_count"}
-MAX_ITERATIONS = 30
 # Iterating stops once it takes less than this share off the summed squared distances.
 TOLERANCE = 0.005
 
@@ -40,14 +39,13 @@ def _learn_centres(points: DataFrame, segments: int) -> list[Point]:
     if not size:
         return [(0.0,) * len(COORDINATES)]
     centres, cost = _means(points, F.floor((F.col("position") - 1) * segments / size))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         previous_cost = cost
         centres, cost = _means(points, _nearest(centres)["segment"])
         if len(centres) < segments and (stray := _farthest_point(points, centres)):
             centres = sorted([*centres, stray])
         elif cost >= previous_cost * (1 - TOLERANCE):
-            break
-    return centres
+            return centres
 
 
 def _means(points: DataFrame, group: Column) -> tuple[list[Point], float]:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.metrics import VIRAL_LIKES, ratio
@@ -15,13 +15,13 @@ from reelmart.functions.times import time_literal
 from reelmart.ml.features import duration_class
 from reelmart.ml.results import Classification, keep_results
 from reelmart.operators.lookups import salted_lookup
+from reelmart.operators.sequences import Timeline
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.commits import current_folder, publish_folder
 
 HASHED_FEATURES = 2**12
 CHANNEL_SIZES = ("subscriber_count", "view_count", "video_count")
 SIZE_STEPS_PER_DOUBLING = 2
-ROC_STEPS = 10_000
 # What is said of every video while there is nothing to learn from.
 UNINFORMED_PROBABILITY = 0.5
 
@@ -38,50 +38,51 @@ def is_viral() -> Column:
     return F.col("like_count") >= VIRAL_LIKES
 
 
-def train(videos: DataFrame, channels: DataFrame, model_location: str) -> None:
-    """Fit a logistic regression to videos with known likes, and save it as the current model at the location.
+def train(examples: DataFrame, model_location: str) -> None:
+    """Fit a logistic regression to videos `with_inputs` and known likes, and save it as the location's current model.
 
     All inputs come in steps, so videos are first counted by their inputs and outcome. The iterations then run over
     those counts, which hardly grow once there are many videos.
     """
-    spark = videos.sparkSession
+    spark = examples.sparkSession
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, maxIter=50, tol=1e-4)
     with scratch_scope(spark):
-        examples = _with_inputs(videos, channels).groupBy(*_INPUTS, is_viral().cast("double").alias("label")).count()
-        model = learner.fit(materialize(_hashed(examples)))
+        counts = examples.groupBy(*_INPUTS, is_viral().cast("double").alias("label")).count()
+        model = learner.fit(materialize(_hashed(counts)))
     publish_folder(spark, model_location, model.save)
 
 
 def predict(videos: DataFrame, channels: DataFrame, model_location: str) -> DataFrame:
     """Add the `probability` of becoming viral from the saved model, which sees none of a video's own counts."""
-    model = LogisticRegressionModel.load(current_folder(videos.sparkSession, model_location))
-    scored = model.transform(_hashed(_with_inputs(videos, channels)))
-    return scored.select(*videos.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    return _scored(with_inputs(videos, channels), model_location).select(*videos.columns, "probability")
 
 
 def classify_viral(videos: DataFrame, channels: DataFrame, train_before: datetime, location: str) -> Classification:
     """Train on the videos published before a time and score the later ones. All is kept below the location."""
-    is_earlier = F.col("published_at") < time_literal(train_before)
-    training, later = videos.where(is_earlier & F.col("like_count").isNotNull()), videos.where(~is_earlier)
-    if training.isEmpty():
-        scored = later.withColumn("probability", F.lit(UNINFORMED_PROBABILITY))
-    else:
-        train(training, channels, f"{location}/model")
-        scored = predict(later, channels, f"{location}/model")
-    predictions = scored.select("video_id", is_viral().alias("is_viral"), "probability")
-    return keep_results(predictions, area_under_curve, location)
+    is_earlier = (F.col("published_at") < time_literal(train_before)).alias("is_earlier")
+    with scratch_scope(videos.sparkSession):
+        examples = materialize(with_inputs(videos, channels).select("video_id", "like_count", is_earlier, *_INPUTS))
+        training, later = examples.where("is_earlier").dropna(subset="like_count"), examples.where("NOT is_earlier")
+        if training.isEmpty():
+            scored = later.withColumn("probability", F.lit(UNINFORMED_PROBABILITY))
+        else:
+            train(training, f"{location}/model")
+            scored = _scored(later, f"{location}/model")
+        predictions = scored.select("video_id", is_viral().alias("is_viral"), "probability")
+        return keep_results(predictions, area_under_curve, location)
 
 
 def area_under_curve(predictions: DataFrame) -> DataFrame:
     """One row on the predictions whose outcome is known: videos, viral_videos and the area under their ROC curve.
 
-    Probabilities are counted in `ROC_STEPS` steps, so the curve has no more points than that. Ties count half.
+    That is exactly the share of the pairs of a viral and another video that are ranked rightly. Ties count half.
     """
     viral, others = F.col("viral"), F.col("others")
-    steps = predictions.groupBy(F.floor(F.col("probability") * ROC_STEPS).alias("step")).agg(
+    steps = predictions.groupBy("probability").agg(
         F.count_if("is_viral").alias("viral"), F.count_if(~F.col("is_viral")).alias("others")
     )
-    curve = steps.withColumn("outranked", F.sum(others).over(Window.orderBy("step")) - others / 2)
+    ranked = Timeline.of(steps, [], ["probability"]).with_sum_before("lower", others).rows
+    curve = ranked.withColumn("outranked", F.col("lower") + others / 2)
     return curve.agg(
         F.zeroifnull(F.sum(viral + others)).alias("videos"),
         F.zeroifnull(F.sum(viral)).alias("viral_videos"),
@@ -89,7 +90,8 @@ def area_under_curve(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_inputs(videos: DataFrame, channels: DataFrame) -> DataFrame:
+def with_inputs(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Add what the model reads: the duration class, and the channel's sizes in steps."""
     inputs = {"duration_class": duration_class().cast("string")}
     for name in CHANNEL_SIZES:
         count = F.greatest(F.col("channel")[name], F.lit(0))
@@ -99,5 +101,10 @@ def _with_inputs(videos: DataFrame, channels: DataFrame) -> DataFrame:
     return salted_lookup(videos, sizes, "channel_id", row_id="video_id").withColumns(inputs)
 
 
+def _scored(examples: DataFrame, model_location: str) -> DataFrame:
+    model = LogisticRegressionModel.load(current_folder(examples.sparkSession, model_location))
+    return model.transform(_hashed(examples)).withColumn("probability", vector_to_array(F.col("probability"))[1])
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)

@@ -57,6 +57,20 @@ def test_categories_with_no_or_one_training_video(spark, tmp_path, training, pre
     assert rows_of(result.predictions.drop("category_id")) == expected
 
 
+def test_hundreds_of_categories_are_learned(spark, tmp_path):
+    names = [f"c{number}" for number in range(600)]
+    times = {"old": MARCH, "new": TRAIN_BEFORE}
+    rows = [video(age + name, category_id=name, title=name, published_at=times[age]) for name in names for age in times]
+    lookup = frame(spark, "video_categories", [{"category_id": name} for name in names])
+    result = categories.classify_categories(frame(spark, "raw_videos", rows), lookup, TRAIN_BEFORE, str(tmp_path))
+    assert rows_of(result.report) == [(600, 1.0, 1 / 600)]
+
+
+def test_the_area_under_the_curve_tells_the_closest_probabilities_apart(spark):
+    scored = spark.createDataFrame([(True, 0.5 + 1e-9), (False, 0.5), (True, 0.5)], ["is_viral", "probability"])
+    assert rows_of(viral.area_under_curve(scored)) == [(3, 2, 0.75)]
+
+
 def test_viral_probabilities_rank_well_and_are_calibrated(sample, tmp_path):
     result = viral.classify_viral(sample["raw_videos"], sample["raw_channels"], TRAIN_BEFORE, str(tmp_path))
     scored = result.predictions.toPandas()
@@ -68,7 +82,7 @@ def test_viral_probabilities_rank_well_and_are_calibrated(sample, tmp_path):
     area = (known["probability"].rank()[known["is_viral"]].sum() - hits * (hits + 1) / 2) / (hits * misses)
     assert area >= 0.70
     assert known["probability"].mean() == pytest.approx(known["is_viral"].mean(), abs=0.08)
-    assert tuple(result.report.first()) == pytest.approx((len(known), hits, area), abs=0.001)
+    assert tuple(result.report.first()) == pytest.approx((len(known), hits, area), abs=1e-12)
 
     without_counts = sample["raw_videos"].drop(*(name for name in sample["raw_videos"].columns if "count" in name))
     from_saved = viral.predict(without_counts, sample["raw_channels"], f"{tmp_path}/model")
@@ -146,10 +160,18 @@ def test_the_forecast_beats_last_week_and_never_looks_ahead(sample):
     pd.testing.assert_series_equal(blind["forecast_videos"].sort_index(), result["forecast_videos"].sort_index())
 
 
-def test_a_strictly_weekly_rhythm_is_forecast_exactly(spark):
+def test_the_tenth_week_back_still_counts(spark, sample_dir):
+    videos = Snapshot(spark, sample_dir)["raw_videos"]
+    in_week_ten = F.datediff(F.lit(FORECAST_FROM), F.to_date("published_at")).between(64, 70)
+    whole, holed = (forecast.upload_forecast(rows, FORECAST_FROM) for rows in (videos, videos.where(~in_week_ten)))
+    assert whole.agg(F.sum("forecast_videos")).first()[0] != pytest.approx(holed.toPandas()["forecast_videos"].sum())
+
+
+def test_a_strictly_weekly_rhythm_is_forecast_exactly(spark, caplog):
     days = [datetime(2026, 1, 5) + timedelta(number) for number in range(112)]
     rows = [video(str(day), published_at=day, category_id=str(day.weekday() // 5)) for day in days]
     videos = frame(spark, "raw_videos", [*rows, video("gone", category_id="old", published_at=datetime(2020, 1, 1))])
     result = forecast.upload_forecast(videos, date(2026, 4, 13)).collect()
     assert len(result) == 3 * 14
+    assert "by the baseline" in caplog.text
     assert all(row["forecast_videos"] == row["actual_videos"] for row in result)
