@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from reelmart.analytics.channels import attributed
 from reelmart.analytics.topics import topic_mentions
 from reelmart.functions.times import month_start
 from reelmart.models.marts import published_date
-from reelmart.operators.fan_in import bounded_fan_in
+from reelmart.operators.fan_in import in_two_levels
 from reelmart.operators.heavy_hitters import heavy_hitters
 
 # 2^14 entries or registers give distinct counts a standard error of 0.8 percent.
@@ -24,16 +26,17 @@ def active_channels(videos: DataFrame) -> DataFrame:
 
     A theta sketch depends only on the set of channels, not on the order or the number of their videos.
     """
-    channels = F.theta_sketch_estimate(F.theta_sketch_agg(_channel_hash(), SKETCH_BITS))
-    month = month_start(F.col("published_at")).alias("month_start")
-    months = bounded_fan_in(attributed(videos)).groupBy("category_id", month)
-    return months.agg(F.count("*").alias("video_count"), channels.alias("approx_channels"))
+    monthly = attributed(videos).withColumn("month_start", month_start(F.col("published_at")))
+    sketch = (F.theta_sketch_agg(_channel_hash(), SKETCH_BITS), partial(F.theta_union_agg, lgNomEntries=SKETCH_BITS))
+    months = in_two_levels(monthly, ["category_id", "month_start"], video_count=(F.count("*"), F.sum), sketch=sketch)
+    return months.withColumn("approx_channels", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
 def daily_channel_sketches(videos: DataFrame) -> DataFrame:
     """Per publication day: its videos, and a HyperLogLog sketch of their channels that takes about 16 KB at most."""
-    days = bounded_fan_in(attributed(videos)).groupBy(published_date())
-    return days.agg(F.count("*").alias("video_count"), F.hll_sketch_agg(_channel_hash(), SKETCH_BITS).alias("sketch"))
+    sketch = (F.hll_sketch_agg(_channel_hash(), SKETCH_BITS), F.hll_union_agg)
+    daily = attributed(videos).select("channel_id", published_date())
+    return in_two_levels(daily, ["published_date"], video_count=(F.count("*"), F.sum), sketch=sketch)
 
 
 def rolling_channels(sketches: DataFrame) -> DataFrame:
@@ -55,15 +58,14 @@ def rolling_channels(sketches: DataFrame) -> DataFrame:
 
 def view_quantiles(videos: DataFrame) -> DataFrame:
     """Per category: exact count and extremes of views, and about their median, 90th and 99th percentile."""
-    summaries = (
-        bounded_fan_in(videos.where(F.col("view_count") >= 0))
-        .groupBy("category_id")
-        .agg(
-            F.count("*").alias("video_count"),
-            F.min("view_count").alias("min_views"),
-            F.max("view_count").alias("max_views"),
-            F.kll_sketch_agg_bigint("view_count", QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+    merged = partial(F.kll_merge_agg_bigint, k=QUANTILE_SKETCH_SIZE)
+    summaries = in_two_levels(
+        videos.where(F.col("view_count") >= 0),
+        ["category_id"],
+        video_count=(F.count("*"), F.sum),
+        min_views=(F.min("view_count"), F.min),
+        max_views=(F.max("view_count"), F.max),
+        sketch=(F.kll_sketch_agg_bigint("view_count", QUANTILE_SKETCH_SIZE), merged),
     )
     quantiles = {f"p{p}_views": F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)) for p in (50, 90, 99)}
     return summaries.withColumns(quantiles).drop("sketch")

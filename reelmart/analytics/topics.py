@@ -9,7 +9,8 @@ from reelmart.analytics.videos import reach
 from reelmart.functions.json_values import evaluated_once
 from reelmart.functions.topics import distinct_topics, url_host
 from reelmart.operators.components import connected_components
-from reelmart.operators.cooccurrence import repeated_pairs
+from reelmart.operators.cooccurrence import connecting_pairs, repeated_pairs
+from reelmart.operators.lookups import salted_lookup
 from reelmart.operators.pagerank import bipartite_pagerank
 from reelmart.scratch import materialize
 
@@ -29,13 +30,11 @@ def topic_report(videos: DataFrame) -> DataFrame:
 def topic_pairs(videos: DataFrame) -> DataFrame:
     """The topics that at least two videos have together. `lift` is how many times more often than by chance."""
     sets = _topic_sets(videos)
-    counts = sets.select(F.explode("items").alias("topic"), "copies").groupBy("topic").agg(F.sum("copies"))
-    pairs = (
-        repeated_pairs(sets)
-        .toDF("topic_a", "topic_b", "videos_both")
-        .join(counts.toDF("topic_a", "videos_a"), "topic_a")
-        .join(counts.toDF("topic_b", "videos_b"), "topic_b")
-    )
+    mentions = sets.select(F.explode("items").alias("topic"), "copies")
+    counts = materialize(mentions.groupBy("topic").agg(F.sum("copies").alias("videos")))
+    pairs = materialize(repeated_pairs(sets).toDF("topic_a", "topic_b", "videos_both"))
+    for end, other in ("ab", "ba"):
+        pairs = salted_lookup(pairs, counts.toDF(f"topic_{end}", f"videos_{end}"), f"topic_{end}", f"topic_{other}")
     by_chance = F.col("videos_a").cast("double") * F.col("videos_b")
     lift = F.col("videos_both").cast("double") * sets.select(F.sum("copies")).scalar() / by_chance
     return pairs.select("topic_a", "topic_b", "videos_both", "videos_a", "videos_b", lift.alias("lift"))
@@ -44,10 +43,8 @@ def topic_pairs(videos: DataFrame) -> DataFrame:
 def topic_families(videos: DataFrame) -> DataFrame:
     """Every topic with its family: all that chains of `topic_pairs` link it to, named after the smallest."""
     sets = _topic_sets(videos)
-    linked = connected_components(repeated_pairs(sets))
-    # Written out, so that Spark can split the join below when one family holds most topics.
-    names = materialize(linked.groupBy("component").agg(F.min("node").alias("family"), F.count("*").alias("size")))
-    families = linked.join(names, "component").withColumnRenamed("node", "topic")
+    linked = connected_components(connecting_pairs(sets)).toDF("topic", "family")
+    families = salted_lookup(linked, linked.groupBy("family").agg(F.count("*").alias("size")), "family", "topic")
     topics = sets.select(F.explode("items").alias("topic")).distinct()
     return topics.join(families, "topic", "left").select(
         "topic", F.coalesce("family", "topic").alias("family"), F.coalesce("size", F.lit(1)).alias("family_size")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.json_values import only_string
 from reelmart.functions.text import SEARCH_TERMS, mentioned_terms, mentions_any
-from reelmart.functions.times import day_of, time_literal
+from reelmart.functions.times import day_of, hour_start, time_literal
 from reelmart.operators.chains import reachable_links
-from reelmart.operators.fan_in import bounded_fan_in
 from reelmart.operators.merges import first_per_key
 from reelmart.scratch import materialize
 from reelmart.sources import responses
@@ -74,9 +74,17 @@ def keyword_search(videos: DataFrame, terms: Sequence[str] = SEARCH_TERMS) -> Da
 
 
 def latest_videos(videos: DataFrame, count: int = VIDEOS_PER_RUN) -> DataFrame:
-    """The newest `count` videos, numbered from 1. Every task keeps only its own newest, so nothing is sorted whole."""
-    order = [F.desc("published_at"), F.asc("video_id")]
-    newest = bounded_fan_in(videos.where(F.col("published_at").isNotNull())).orderBy(*order).limit(count)
+    """The newest `count` videos, numbered from 1.
+
+    A count by the hour, which reads one column, shows how far back they reach. Only the videos since then are read
+    whole and gathered, so the task that picks the newest gets a top list from few others.
+    """
+    order, dated = [F.desc("published_at"), F.asc("video_id")], videos.dropna(subset="published_at")
+    hours = dated.groupBy(hour_start(F.col("published_at")).alias("hour")).count().orderBy(F.desc("hour")).take(count)
+    newer = accumulate(size for _, size in hours)
+    since = next((hour for (hour, _), total in zip(hours, newer) if total >= count), None)
+    recent = dated.where(F.col("published_at") >= time_literal(since)) if since else dated
+    newest = recent.hint("rebalance").orderBy(*order).limit(count)
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     return newest.select(position, "video_id", "channel_id", "title", "published_at")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.lookups import salted_lookup
 from reelmart.scratch import materialize
 
 # The most items that one row is ever paired with.
@@ -27,6 +28,34 @@ def repeated_pairs(sets: DataFrame, partners_per_row: int = PARTNERS_PER_ROW) ->
     return counts.where(F.col("together") > 1)
 
 
+def connecting_pairs(sets: DataFrame, partners_per_row: int = PARTNERS_PER_ROW) -> DataFrame:
+    """Pairs `a`, `b` that connect the same items as `repeated_pairs` does, and are far fewer where sets are wide.
+
+    A set with copies connects all its items, which a star does as well as all its pairs. So do twins: items that are
+    in exactly the same two or more sets. One of them is enough to be paired with the others.
+    """
+    copied, single = sets.where(F.col("copies") > 1), sets.where(F.col("copies") == 1)
+    stars = copied.select(F.col("items")[0].alias("a"), "items").select("a", F.explode("items").alias("b"))
+    if not single.where(F.size("items") > partners_per_row).isEmpty():
+        twins, single = _without_twins(single)
+        stars = stars.union(twins)
+    return stars.where(F.col("a") != F.col("b")).union(repeated_pairs(single, partners_per_row).select("a", "b"))
+
+
+def _without_twins(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item of several sets after its first twin, and the sets with only those first twins left in them."""
+    numbered = sets.select(F.monotonically_increasing_id().alias("set_id"), "items")
+    members = materialize(numbered.select("set_id", F.explode("items").alias("item")))
+    checksums = (F.bit_xor(F.xxhash64(F.lit(name), "set_id")).alias(name) for name in ("one", "other"))
+    described = members.groupBy("item").agg(F.struct(F.count("*").alias("size"), *checksums).alias("sets"))
+    shared = materialize(described.where(F.col("sets.size") > 1))
+    firsts = materialize(shared.groupBy("sets").agg(F.min("item").alias("first")))
+    twins = salted_lookup(shared, firsts, "sets", row_id="item").select("first", "item")
+    kept = salted_lookup(members, firsts.toDF("sets", "item"), "item", row_id="set_id").dropna(subset="sets")
+    reduced = kept.groupBy("set_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return twins, materialize(reduced.groupBy("items").agg(F.count("*").alias("copies")))
+
+
 def _counted(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("copies").alias("together"))
 
@@ -59,5 +88,7 @@ def _with_wide_sets(pairs: DataFrame, wide: DataFrame, chunk_size: int) -> DataF
     )
 
     holds_b = members.select("set_id", F.col("a").alias("b"), F.lit(1).alias("looked_up"))
-    counts = _counted(pairs.union(wide_pairs)).join(unpaired, "a", "left").join(holds_b, ["set_id", "b"], "left")
+    found = salted_lookup(materialize(_counted(pairs.union(wide_pairs))), unpaired, "a", row_id="b")
+    place = F.struct("set_id", "b").alias("place")
+    counts = salted_lookup(found.select("*", place), holds_b.select(place, "looked_up"), "place", row_id="a")
     return counts.select("a", "b", (F.col("together") + F.zeroifnull("looked_up")).alias("together"))

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# About the square root of the number of tasks that scan 100 TB.
+MERGING_TASKS = 1000
 MAX_SCAN_TASKS = 10_000
 
 
-def bounded_fan_in(rows: DataFrame) -> DataFrame:
-    """The same rows, read by at most `MAX_SCAN_TASKS` tasks. Nothing is shuffled.
+def in_two_levels(
+    rows: DataFrame, keys: Sequence[str], **aggregates: tuple[Column, Callable[[str], Column]]
+) -> DataFrame:
+    """Aggregate by the keys. Each named aggregate comes with the function that merges several of its results.
 
-    Use it before an aggregate whose partial result is large, such as a sketch or a long top list. One task merges all
-    the partials of a group, and a scan of 100 TB would otherwise send it close to a million.
+    Use it where a partial result is large, as a sketch is. One task would otherwise merge the partials of a group from
+    all scanning tasks, close to a million at 100 TB. Here it merges `MERGING_TASKS`, each of which took its share.
     """
+    share = F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS)).alias("_share")
+    shares = rows.groupBy(*keys, share).agg(*(first.alias(name) for name, (first, _) in aggregates.items()))
+    return shares.groupBy(*keys).agg(*(merge(name).alias(name) for name, (_, merge) in aggregates.items()))
+
+
+def bounded_fan_in(rows: DataFrame) -> DataFrame:
+    """The same rows, read by at most `MAX_SCAN_TASKS` tasks, for a narrow scan whose sketch Spark can't merge again."""
     return rows.coalesce(MAX_SCAN_TASKS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.lookups import salted_lookup
 from reelmart.scratch import materialize
 
 # A node with more links than this is split into shards, which different tasks can serve.
@@ -28,18 +29,32 @@ def bipartite_pagerank(
     nodes = materialize(both_kinds.withColumn("id", F.monotonically_increasing_id()))
     start = F.lit(1 / max(nodes.count(), 1))
     edges = materialize(_edges(links, nodes, left, right))
+    # Each direction is shuffled once and kept in its partitions, so that the steps move only scores. A lost partition
+    # is made again from the written edges.
+    directions = [_directed(edges, "left", "right").persist(), _directed(edges, "right", "left").persist()]
+    try:
+        for direction in directions:
+            direction.count()
+        first = nodes.where(F.col("kind") == right).select("id", "shards", start.alias("before"), start.alias("score"))
+        final = materialize(_iterated(first, directions, iterations, start, damping))
+    finally:
+        for direction in directions:
+            direction.unpersist()
+    return nodes.join(final, "id").select("kind", "node", "score")
+
 
-    # After a step, the side that it reached holds the scores of that iteration and of the one before.
-    scores = nodes.where(F.col("kind") == right).select("id", "shards", start.alias("before"), start.alias("score"))
+def _iterated(
+    scores: DataFrame, directions: list[DataFrame], iterations: int, start: Column, damping: float
+) -> DataFrame:
+    """After a step, the side that it reached holds the scores of that iteration and of the one before."""
     for step in range(1, iterations + 1):
-        scores = _step(scores, edges, step, start * (1 - damping), damping)
+        scores = _step(scores, directions[step % 2], start * (1 - damping), damping)
         if step == 1:
             scores = scores.withColumn("before", start)
         if step % STEPS_BETWEEN_WRITES == 0 or step == iterations:
             scores = materialize(scores)
-    other_side = _step(scores, edges, iterations + 1, start * (1 - damping), damping)
-    final = scores.select("id", "score").union(other_side.select("id", "before" if iterations else start))
-    return nodes.join(final, "id").select("kind", "node", "score")
+    other_side = _step(scores, directions[(iterations + 1) % 2], start * (1 - damping), damping)
+    return scores.select("id", "score").union(other_side.select("id", "before" if iterations else start))
 
 
 def _nodes(links: DataFrame, kind: str) -> DataFrame:
@@ -49,27 +64,29 @@ def _nodes(links: DataFrame, kind: str) -> DataFrame:
 
 
 def _edges(links: DataFrame, nodes: DataFrame, left: str, right: str) -> DataFrame:
-    """The links in numbers only. Each end has its node's id and shards, and the link's shard and share there."""
-    for side, kind in (("left", left), ("right", right)):
-        end = nodes.where(F.col("kind") == kind).select("node", "id", "shards", "strength")
-        links = links.join(end.toDF(kind, f"{side}_id", f"{side}_shards", f"{side}_strength"), kind)
-    columns = []
-    for side in ("left", "right"):
-        shard = F.pmod(F.hash("left_id", "right_id"), F.col(f"{side}_shards"))
-        share = F.col("weight") / F.col(f"{side}_strength")
-        columns += [f"{side}_id", f"{side}_shards", shard.alias(f"{side}_shard"), share.alias(f"{side}_share")]
-    return links.select(columns)
-
-
-def _step(scores: DataFrame, edges: DataFrame, step: int, base: Column, damping: float) -> DataFrame:
-    source, target = ("right", "left") if step % 2 else ("left", "right")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    senders = scores.select(F.col("id").alias(f"{source}_id"), every_shard.alias(f"{source}_shard"), "before", "score")
-    received = (
-        (base + damping * F.sum(F.col(name) * F.col(f"{source}_share"))).alias(name) for name in ("before", "score")
-    )
-    return (
-        edges.join(senders, [f"{source}_id", f"{source}_shard"])
-        .groupBy(F.col(f"{target}_id").alias("id"), F.col(f"{target}_shards").alias("shards"))
-        .agg(*received)
+    """The links in numbers only: the `weight`, and at the `left` and `right` end a node's id, shards and strength."""
+    for side, kind, other in (("_left", left, right), ("_right", right, left)):
+        end = nodes.where(F.col("kind") == kind).select("node", F.struct("id", "shards", "strength"))
+        links = salted_lookup(links, end.toDF(kind, side), kind, row_id=other)
+    return links.select(F.col("_left").alias("left"), F.col("_right").alias("right"), "weight")
+
+
+def _directed(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """The edges from one side, gathered by the shard of their source, with the share of its score that each carries."""
+    start, end = F.col(source), F.col(target)
+    directed = edges.select(
+        start["id"].alias("source"),
+        F.pmod(F.hash(end["id"]), start["shards"]).alias("shard"),
+        (F.col("weight") / start["strength"]).alias("share"),
+        end["id"].alias("id"),
+        end["shards"].alias("shards"),
     )
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return directed.repartition(partitions, "source", "shard").sortWithinPartitions("source", "shard")
+
+
+def _step(scores: DataFrame, edges: DataFrame, base: Column, damping: float) -> DataFrame:
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    senders = scores.select(F.col("id").alias("source"), every_shard.alias("shard"), "before", "score")
+    received = ((base + damping * F.sum(F.col(name) * F.col("share"))).alias(name) for name in ("before", "score"))
+    return edges.join(senders, ["source", "shard"]).groupBy("id", "shards").agg(*received)

@@ -13,7 +13,7 @@ from reelmart.operators import constraints, lookups, merges, sequences
 from reelmart.operators.asof import as_of_join
 from reelmart.operators.chains import reachable_links
 from reelmart.operators.components import connected_components
-from reelmart.operators.cooccurrence import repeated_pairs
+from reelmart.operators.cooccurrence import connecting_pairs, repeated_pairs
 from reelmart.operators.heavy_hitters import heavy_hitters
 from reelmart.operators.medians import aggregate_with_median
 from reelmart.operators.pagerank import bipartite_pagerank
@@ -181,6 +181,20 @@ def test_a_huge_set_is_not_multiplied_out(table):
     assert rows_of(repeated_pairs(sets)) == [(5, 77_777, 2)]
 
 
+@pytest.mark.parametrize("extra, copies", [([], [2]), ([20_000], [1, 1])])
+def test_wide_sets_that_are_alike_are_connected_by_a_star(table, extra, copies):
+    sets = table(zip([list(range(20_000)), [*range(20_000), *extra]], copies), "items copies")
+    assert rows_of(connecting_pairs(sets)) == [(0, item) for item in range(1, 20_000)]
+
+
+@pytest.mark.parametrize("partners_per_row", [3, 64])
+def test_connecting_pairs_give_the_components_of_all_repeated_pairs(table, dice, partners_per_row):
+    sets = [sorted(dice.sample(range(150), dice.choice([1, 2, 3, 5, 12, 30]))) for _ in range(20)]
+    listed = table(Counter(map(tuple, sets + sets[:3])).items(), "items copies")
+    found = (connecting_pairs(listed, partners_per_row), repeated_pairs(listed))
+    assert rows_of(connected_components(found[0])) == rows_of(connected_components(found[1]))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(table, dice):
     chain = [f"c{number}" for number in dice.sample(range(9999), 1500)]
     star = ["hub", *map("s{}".format, range(700))]

@@ -9,9 +9,11 @@ from reelmart.catalog import QUERIES
 from reelmart.ingest.channels import expired_channels
 from reelmart.models import marts
 from reelmart.models.videos import clean_videos
-from reelmart.operators import lookups, sequences
+from reelmart.operators import lookups, pagerank, sequences
 from reelmart.operators.merges import first_per_key, unseen_rows
+from reelmart.scratch import materialize
 from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
+from tests.building import video, write_snapshot
 from tests.comparing import rows_of
 
 
@@ -88,9 +90,32 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(foreign_spark, one_hot
 
 
 @pytest.mark.parametrize("name", ["latest_videos", "approx_active_channels", "approx_view_quantiles"])
-def test_bounding_the_fan_in_keeps_the_scan_narrow(spark, sample_dir, plan_of, name):
+def test_bounding_the_fan_in_leaves_the_scan_wide_in_tasks_and_narrow_in_columns(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert "Coalesce" in plan and "PushedFilters: [IsNotNull" in plan and "raw_payload" not in plan
+    assert "Coalesce" not in plan and "PushedFilters: [IsNotNull" in plan and "raw_payload" not in plan
+    assert ("GreaterThanOrEqual(published_at" if name == "latest_videos" else "SPARK_PARTITION_ID") in plan
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_the_pairs_of_a_hub_topic_are_spread_over_the_tasks(foreign_spark, tmp_path, plan_of):
+    videos = [video(str(number), topic_categories=f'["hub", "t{number // 2}"]') for number in range(600)]
+    pairs = QUERIES["topic_pairs"](foreign_spark, write_snapshot(tmp_path, raw_videos=videos))
+    assert largest_task_share(pairs.withColumn("value", F.col("lift"))) < 0.3
+    assert re.search(r"hashpartitioning\(topic_a#\d+, _shard", plan_of(pairs))
+
+
+def test_a_pagerank_step_shuffles_no_edges(foreign_spark, monkeypatch, plan_of):
+    shuffled_keys = []
+
+    def noting_shuffles(rows):
+        plan = plan_of(rows)
+        shuffled_keys.extend(re.findall(r"hashpartitioning\((source|id)#\d+L, shards?#\d+, \d+\), ENSURE", plan))
+        return materialize(rows)
+
+    monkeypatch.setattr(pagerank, "materialize", noting_shuffles)
+    links = foreign_spark.range(50).selectExpr("id % 7 AS a", "id % 11 AS b", "1 AS weight")
+    pagerank.bipartite_pagerank(links, "a", "b", iterations=9)
+    assert shuffled_keys.count("source") == shuffled_keys.count("id") == 10
 
 
 @pytest.mark.usefixtures("small_blocks")
