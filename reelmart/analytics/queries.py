@@ -8,8 +8,9 @@ from reelmart.analytics import categories, channels, estimates, growth, topics,
 from reelmart.models.categories import current_lines
 from reelmart.models.videos import clean_videos
 from reelmart.scratch import scratch_folder
+from reelmart.sources.layout import Layout
 from reelmart.sources.snapshot import Snapshot
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.tables import Table
 
 
 def duration_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.catalog import QUERIES
-from reelmart.plans import backfill, channel_refresh, channel_upkeep, housekeeping, video_load, warehouse_build
+from reelmart.plans import (
+    backfill,
+    channel_refresh,
+    channel_upkeep,
+    housekeeping,
+    scheduled_load,
+    video_load,
+    warehouse_build,
+)
 from reelmart.session import build_session
 from reelmart.sources.commits import ConcurrentWriteError
 from reelmart.sources.readers import MissingColumnError
@@ -36,6 +44,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "load-videos": video_load.load_videos,
     "store-waiting-videos": video_load.store_waiting_videos,
     "backfill-videos": backfill.backfill_videos,
+    "load-runs": scheduled_load.load_scheduled_runs,
+    "quarantine-responses": scheduled_load.quarantine_responses,
+    "repair-videos": video_load.repair_videos,
     "refresh-channels": channel_refresh.refresh_channels,
     "store-waiting-channels": channel_refresh.store_waiting_channels,
     "clean-up-channels": channel_upkeep.clean_up_channels,
@@ -44,6 +55,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "build-warehouse": warehouse_build.build_warehouse,
     "build-warehouse-from-database": warehouse_build.build_warehouse_from_database,
     "check-warehouse": warehouse_build.check_warehouse,
+    "reconcile-warehouse": warehouse_build.reconcile_warehouse,
+    "check-freshness": QUERIES["source_freshness"],
     "daily-cycle": warehouse_build.run_daily_cycle,
     "reload-month": warehouse_build.reload_month,
     "update-channel-days": warehouse_build.update_channel_days,
@@ -54,6 +67,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-search-results": responses.enrich_search_results,
     "stream-response-health": responses.watch_response_health,
     "adopt-files": housekeeping.adopt_files,
+    "compact-table": housekeeping.compact_table,
     "list-unused-folders": housekeeping.list_unused_folders,
     "query": run_query,
 }

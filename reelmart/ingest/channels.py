@@ -19,6 +19,8 @@ from reelmart.sources import responses
 DESCRIPTION_LENGTH = 1000
 RETENTION_DAYS = 90
 STORABLE = "ok"
+# The order in which the records of a run take effect.
+RECORD_ORDER = ("load_ts", "response_id", "item_no")
 
 # Each count column with the member of `statistics` that it comes from.
 COUNT_MEMBERS = {"view_count": "viewCount", "subscriber_count": "subscriberCount", "video_count": "videoCount"}
@@ -30,8 +32,13 @@ def channel_records(channel_pages: DataFrame) -> DataFrame:
 
     Copies of a response repeat its rows.
     """
+    return typed_records(responses.items(channel_pages, responses.CHANNEL_ITEM))
+
+
+def typed_records(items: DataFrame) -> DataFrame:
+    """The `channel_records` of the items in responses that are parsed already."""
     snippet, statistics = F.col("item.snippet"), F.col("item.statistics")
-    records = responses.items(channel_pages, responses.CHANNEL_ITEM).select(
+    records = items.dropna(subset="item_no").select(
         "run_id",
         "response_id",
         "item_no",
@@ -53,6 +60,11 @@ def channel_records(channel_pages: DataFrame) -> DataFrame:
     return records.withColumn("verdict", verdict)
 
 
+def storable(records: DataFrame) -> DataFrame:
+    """Those of `channel_records` that can be stored."""
+    return records.where(F.col("verdict") == STORABLE)
+
+
 def conform_channels(rows: DataFrame) -> DataFrame:
     """Hold channel rows to the table's constraints: fill defaults, and add `violations` and `accepted`."""
     channel_id = F.col("channel_id")

@@ -2,44 +2,75 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart import schemas
 from reelmart.ingest.channels import STORABLE, rejected_channels
 from reelmart.ingest.videos import RUN_VIDEO, held_videos
+from reelmart.operators.lookups import narrow_lookup, salted_lookup
+from reelmart.operators.merges import first_per_key, labelled_union
 from reelmart.scratch import materialize, scratch_scope
-from reelmart.sources import responses
-from reelmart.sources.sinks import insert_if_absent
-from reelmart.sources.tables import Layout, Table
-
-_DESCRIPTIONS = {
-    "unusable_responses": "Responses that failed or whose body is no valid JSON.",
-    "held_videos": "Videos that a run found and could not store.",
-    "rejected_channel_items": "Items of channel responses that can't be stored.",
-    "rejected_channel_rows": "Waiting channel rows that break the table's constraints.",
+from reelmart.sources.layout import Layout, by_month
+from reelmart.sources.sinks import insert_if_absent, remove_keys, upsert
+from reelmart.sources.tables import Table
+
+_LAYOUTS = {
+    "unusable_responses": Layout("Responses that failed or hold no JSON object.", partitioning=by_month("fetched_at")),
+    "held_videos": Layout("Videos that a run found and could not store.", partitioning=by_month("fetched_at")),
+    "rejected_video_rows": Layout("Waiting video rows that break the table's constraints."),
+    "rejected_channel_items": Layout("Items of channel responses that can't be stored."),
+    "rejected_channel_rows": Layout("Waiting channel rows that break the table's constraints."),
 }
+# In each source, the column that tells the requests of a run apart. Retries share it.
+_REQUEST_COLUMNS = {"search": "page_token", "detail": "requested_ids", "channel": "batch_no"}
 
 
 class Quarantine:
-    """Four tables below one location. Adding the same thing again changes nothing; each `add` returns what is new."""
+    """Five tables below one location. Adding the same thing again changes nothing; each `add` returns what is new."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None, beside: str) -> Quarantine:
+        """The quarantine at a location or, without one, next to a table."""
+        return cls(spark, location or f"{beside.rstrip('/')}_quarantine")
+
     def table(self, name: str) -> Table:
-        """unusable_responses, held_videos, rejected_channel_items or rejected_channel_rows."""
-        return Table(self._spark, f"{self._location}/{name}", Layout(_DESCRIPTIONS[name]))
+        """unusable_responses, held_videos, rejected_video_rows, rejected_channel_items or rejected_channel_rows."""
+        return Table(self._spark, f"{self._location}/{name}", _LAYOUTS[name])
 
-    def add_unusable_responses(self, **pages_by_source: DataFrame) -> int:
-        """Set aside the failed and unreadable responses of each named source."""
-        unusable = (responses.unusable(pages, source) for source, pages in pages_by_source.items())
-        return self._add("unusable_responses", reduce(DataFrame.union, unusable), ["source", "response_id"])
+    def add_unusable_responses(self, judged: Mapping[str, DataFrame], runs: DataFrame | None = None) -> int:
+        """Record the faulty ones among all the `responses.judged` of some runs, given by source.
+
+        A record has its run's logical_ts from `runs`, the number of `attempts` at its request, and in `answered_at`
+        when the first sound one came. Those two are brought up to date when a retry has landed since.
+        """
+        key = ["source", "response_id"]
+        named = {source: _with_request(attempts, source) for source, attempts in judged.items()}
+        with scratch_scope(self._spark):
+            attempts = materialize(first_per_key(labelled_union(named), key, key))
+            answered_at = F.min(F.when(F.isnull("reason"), F.col("fetched_at"))).alias("answered_at")
+            requests = attempts.groupBy("request").agg(F.count("*").alias("attempts"), answered_at)
+            faulty = salted_lookup(attempts.dropna(subset="reason"), requests, "request", row_id="response_id")
+            if runs is None:
+                timed = faulty.withColumn("logical_ts", F.lit(None).cast("timestamp_ntz"))
+            else:
+                timed = narrow_lookup(faulty, runs.select("run_id", "logical_ts"), "run_id", row_id="response_id")
+            columns = ["run_id", "logical_ts", "fetched_at", "http_status", "body", "reason", "attempts", "answered_at"]
+            return upsert(self.table("unusable_responses"), timed.select(*key, *columns), key)
+
+    def add_rejected_video_rows(self, checked: DataFrame) -> int:
+        """Set aside those of the rows from `conform_videos` that are not accepted."""
+        return self._add("rejected_video_rows", checked.where("NOT accepted").drop("accepted"), ["fetch_id"])
 
     def add_held_videos(self, found: DataFrame) -> int:
-        """Set aside those of `found_videos` that are held."""
+        """Set aside those of `found_videos` that are held, and release those that their run no longer holds."""
+        remove_keys(self.table("held_videos"), found.where(F.isnull("held_reason")), RUN_VIDEO)
         return self._add("held_videos", held_videos(found), RUN_VIDEO)
 
     def add_rejected_channel_items(self, records: DataFrame) -> int:
@@ -56,3 +87,9 @@ class Quarantine:
         with scratch_scope(self._spark):
             # The rows are few but costly to find, and checking them against stored ones reads them twice.
             return insert_if_absent(table, materialize(rows) if table.exists else rows, keys)
+
+
+def _with_request(attempts: DataFrame, source: str) -> DataFrame:
+    asked = F.col(_REQUEST_COLUMNS[source]).cast("string").alias("asked")
+    request = F.struct(F.lit(source).alias("source"), "run_id", asked).alias("request")
+    return attempts.select(*schemas.RESPONSES.names, F.col("fault").alias("reason"), request)

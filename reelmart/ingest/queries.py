@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.ingest import channels, reports, search, videos, worklists
 from reelmart.ingest.quarantine import Quarantine
 from reelmart.scratch import scratch_folder
-from reelmart.sources.responses import once_each
+from reelmart.sources import responses
 from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
 FIRST_LOAD_DAY = date(2025, 12, 1)
@@ -19,20 +19,20 @@ FIRST_LOAD_DAY = date(2025, 12, 1)
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per video in the landed search responses. Unusable responses are set aside."""
     pages = Snapshot(spark, data_dir)["search_pages"]
-    Quarantine(spark, scratch_folder(spark, "quarantine")).add_unusable_responses(search=pages)
+    Quarantine(spark, scratch_folder(spark, "quarantine")).add_unusable_responses({"search": responses.judged(pages)})
     return videos.search_hits(pages)
 
 
 def video_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed statistics, duration, caption, category and topics per run and video. Unusable responses are set aside."""
     pages = Snapshot(spark, data_dir)["detail_pages"]
-    Quarantine(spark, scratch_folder(spark, "quarantine")).add_unusable_responses(detail=pages)
+    Quarantine(spark, scratch_folder(spark, "quarantine")).add_unusable_responses({"detail": responses.judged(pages)})
     return videos.video_details(pages)
 
 
 def channel_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per item of the landed channel responses, with a verdict on whether it can be stored."""
-    return channels.channel_records(once_each(Snapshot(spark, data_dir)["channel_pages"])).drop("run_id")
+    return channels.channel_records(responses.once_each(Snapshot(spark, data_dir)["channel_pages"])).drop("run_id")
 
 
 def run_search_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +90,15 @@ def missing_channel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_channel_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request batches of channel refreshes that returned nothing, with the cause."""
-    return reports.failed_channel_batches(Snapshot(spark, data_dir)["channel_pages"])
+    return reports.failed_channel_batches(responses.judged(Snapshot(spark, data_dir)["channel_pages"]))
 
 
 def channel_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing report of each channel refresh run."""
     data = Snapshot(spark, data_dir)
     runs, pages = data["load_runs"].where(F.col("job") == "channels"), data["channel_pages"]
-    return reports.refresh_report(runs, pages, channels.channel_records(pages), data["raw_channels"])
+    outcomes = reports.channel_outcomes(channels.channel_records(pages), data["raw_channels"])
+    return reports.refresh_report(runs, pages, outcomes)
 
 
 def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +139,5 @@ def channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _found(data: Snapshot) -> DataFrame:
-    return videos.found_videos(data["search_pages"], data["detail_pages"], with_payload=False)
+    searches = videos.open_searches(data["search_pages"], with_payload=False)
+    return videos.found_videos(searches, videos.open_details(data["detail_pages"]))

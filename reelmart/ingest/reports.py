@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from reelmart.functions.metrics import percent
 from reelmart.functions.text import split_ids
 from reelmart.functions.times import as_utc, day_of
-from reelmart.ingest.channels import STORABLE, conform_channels
+from reelmart.ingest.channels import conform_channels, storable
 from reelmart.operators.merges import INSERTED, UPDATED
 from reelmart.operators.sequences import Timeline
 from reelmart.sources import responses
 
 LOW_SUCCESS_PERCENT = 80
 SKIPPED, REJECTED = "skipped", "rejected"
+RUN_CHANNEL = ["run_id", "channel_id"]
 
 
 def missing_channel_ids(channel_pages: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def missing_channel_ids(channel_pages: DataFrame) -> DataFrame:
     return per_id.where("missing").drop("missing")
 
 
-def failed_channel_batches(channel_pages: DataFrame) -> DataFrame:
-    """The request batches that returned nothing in any attempt, with what became of the last one."""
-    attempts = responses.with_outcome(channel_pages).select(
+def failed_channel_batches(judged: DataFrame) -> DataFrame:
+    """The request batches that returned nothing in any `responses.judged` attempt, with what became of the last."""
+    attempts = judged.select(
         "run_id",
         "batch_no",
         "fetched_at",
@@ -55,24 +56,26 @@ def failed_channel_batches(channel_pages: DataFrame) -> DataFrame:
     return batches.where(~F.col("succeeded")).select("run_id", "batch_no", "attempts", "last.*")
 
 
-def refresh_report(runs: DataFrame, channel_pages: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each of the runs: the channels requested, accepted and processed, the success rate and two alarms.
+def channel_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each run's accepted channels. One is `processed` if a record would be inserted into `stored` or replace a row."""
+    newest = storable(records).groupBy(RUN_CHANNEL).agg(F.max("load_ts").alias("fetched_at"))
+    takes_effect = F.col("load_ts").isNull() | (F.col("fetched_at") > F.col("load_ts"))
+    compared = newest.join(stored.select("channel_id", "load_ts"), "channel_id", "left")
+    return compared.select(*RUN_CHANNEL, takes_effect.alias("processed"))
 
-    A channel is processed if one of the run's `records` would be inserted into `stored` or replace its row there.
-    """
-    asked = responses.requested_ids(channel_pages, "channel_id")
-    requested = asked.groupBy("run_id").agg(F.count_distinct("channel_id").alias("requested"))
 
-    storable = records.where(F.col("verdict") == STORABLE)
-    newest = storable.groupBy("run_id", "channel_id").agg(F.max("load_ts").alias("fetched_at"))
-    takes_effect = F.col("load_ts").isNull() | (F.col("fetched_at") > F.col("load_ts"))
-    outcomes = (
-        newest.join(stored.select("channel_id", "load_ts"), "channel_id", "left")
-        .groupBy("run_id")
-        .agg(F.count("*").alias("accepted"), F.count_if(takes_effect).alias("processed"))
-    )
+def outcomes_of(records: DataFrame, processed: DataFrame) -> DataFrame:
+    """The `channel_outcomes`, given the distinct runs and channels that are known to have been processed."""
+    marked = processed.select(*RUN_CHANNEL, F.lit(True).alias("processed"))
+    return storable(records).select(RUN_CHANNEL).distinct().join(marked, RUN_CHANNEL, "left").fillna(False)
+
 
-    counts = runs.select("run_id").join(requested, "run_id", "left").join(outcomes, "run_id", "left").fillna(0)
+def refresh_report(runs: DataFrame, channel_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For each of the runs: the channels requested, accepted and processed, the success rate and two alarms."""
+    asked = responses.requested_ids(channel_pages, "channel_id")
+    requested = asked.groupBy("run_id").agg(F.count_distinct("channel_id").alias("requested"))
+    results = outcomes.groupBy("run_id").agg(F.count("*").alias("accepted"), F.count_if("processed").alias("processed"))
+    counts = runs.select("run_id").join(requested, "run_id", "left").join(results, "run_id", "left").fillna(0)
     rated = counts.withColumn("success_rate", F.zeroifnull(percent(F.col("processed"), F.col("requested"))))
     return rated.withColumns(
         {"low_success": F.col("success_rate") < LOW_SUCCESS_PERCENT, "none_processed": F.col("processed") == 0}

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.json_values import only_string, parse_count, strings_in
+from reelmart.functions.json_values import only_string, parse_count, parse_document, strings_in
+from reelmart.functions.text import labels_that_apply
 from reelmart.functions.times import parse_time
+from reelmart.operators.constraints import conform
+from reelmart.operators.lookups import salted_lookup
 from reelmart.operators.merges import first_per_key, replacing_merge, unseen_rows
 from reelmart.sources import responses
 from reelmart.sources.responses import ITEM_ORDER
@@ -29,15 +32,12 @@ COUNT_MEMBERS = {
 
 def search_items(search_pages: DataFrame, with_payload: bool = False) -> DataFrame:
     """One row per search item that names a video. Copies of a response repeat its rows."""
-    items = responses.items(search_pages, responses.SEARCH_ITEM, with_payload)
-    snippet = F.col("item.snippet")
-    fields = {
-        "video_id": only_string(F.col("item.id.videoId")),
-        "channel_id": snippet["channelId"],
-        "published_at": parse_time(snippet["publishedAt"]),
-        "title": snippet["title"],
-    }
-    return items.withColumns(fields).drop("item").where(F.col("video_id") != "")
+    return _named(_with_search_fields(responses.items(search_pages, responses.SEARCH_ITEM, with_payload)))
+
+
+def open_searches(search_pages: DataFrame, with_payload: bool = True) -> DataFrame:
+    """The `responses.opened` search responses, with the typed columns of their items."""
+    return _with_search_fields(responses.opened(search_pages, responses.SEARCH_ITEM, with_payload))
 
 
 def search_hits(search_pages: DataFrame) -> DataFrame:
@@ -57,39 +57,33 @@ def search_hits(search_pages: DataFrame) -> DataFrame:
 
 def detail_items(detail_pages: DataFrame) -> DataFrame:
     """One typed row per detail item that has an id. Absent values get defaults, and a malformed count is null."""
-    item = F.col("item")
-    topics = item["topicDetails"]["topicCategories"]
-    fields = {
-        "video_id": item["id"],
-        **{name: parse_count(item["statistics"][member]) for name, member in COUNT_MEMBERS.items()},
-        "duration_raw": F.coalesce(item["contentDetails"]["duration"], F.lit(NO_DURATION)),
-        "has_caption": F.lower(item["contentDetails"]["caption"]).eqNullSafe("true"),
-        "category_id": item["snippet"]["categoryId"],
-        "topics": strings_in(topics),
-        "topics_json": F.to_json(topics),
-    }
-    items = responses.items(detail_pages, responses.DETAIL_ITEM)
-    return items.where(item["id"] != "").withColumns(fields).drop("item")
+    return _named(_with_detail_fields(responses.items(detail_pages, responses.DETAIL_ITEM)))
+
+
+def open_details(detail_pages: DataFrame) -> DataFrame:
+    """The `responses.opened` detail responses, with the typed columns of their items."""
+    return _with_detail_fields(responses.opened(detail_pages, responses.DETAIL_ITEM)).drop("topics")
 
 
 def video_details(detail_pages: DataFrame) -> DataFrame:
     """The last details that each run got for each video, and whether any count in them is `malformed`."""
-    return _last_details(detail_pages).drop("topics_json")
+    return _last_details(detail_items(detail_pages)).drop("topics_json")
 
 
-def found_videos(search_pages: DataFrame, detail_pages: DataFrame, with_payload: bool = True) -> DataFrame:
+def found_videos(searches: DataFrame, details: DataFrame) -> DataFrame:
     """One row per run and video that it found: the first search item, enriched with the run's last details.
 
     `answered` says that a usable detail response was asked for the video, and `has_details` that one returned it. A
     video that was answered without details gets defaults. `held_reason` keeps a video from being stored, because a
     stored row is never corrected: no_answer or bad_count.
 
-    All three sides are reduced to one row per run and video before they are joined, on the same partitioning.
+    The inputs come from `open_searches` and `open_details`. Hits, requests and details are each reduced to one row per
+    run and video before they are joined, on the same partitioning.
     """
-    hits = first_per_key(search_items(search_pages, with_payload), RUN_VIDEO, ITEM_ORDER)
-    asked = responses.requested_ids(detail_pages.where(responses.is_usable()), "video_id")
+    hits = first_per_key(_named(searches), RUN_VIDEO, ITEM_ORDER)
+    asked = responses.requested_ids(responses.attempts_in(details).where("usable"), "video_id")
     answered = asked.select(RUN_VIDEO).distinct().withColumn("answered", F.lit(True))
-    details = _last_details(detail_pages).withColumn("has_details", F.lit(True))
+    details = _last_details(_named(details)).withColumn("has_details", F.lit(True))
     defaults = {
         **dict.fromkeys(COUNT_MEMBERS, 0),
         **dict.fromkeys(["answered", "has_details", "has_caption", "malformed"], False),
@@ -101,7 +95,7 @@ def found_videos(search_pages: DataFrame, detail_pages: DataFrame, with_payload:
         "load_ts": F.col("fetched_at"),
         "held_reason": F.when(~F.col("answered"), "no_answer").when(F.col("malformed"), "bad_count"),
     }
-    return enriched.withColumns(derived).drop("topics", "topics_json", "malformed")
+    return enriched.withColumns(derived).drop("topics_json", "malformed")
 
 
 def new_videos(found: DataFrame, stored: DataFrame, order: Sequence[str] = ITEM_ORDER) -> DataFrame:
@@ -115,6 +109,27 @@ def held_videos(found: DataFrame) -> DataFrame:
     return held.select(*RUN_VIDEO, F.col("held_reason").alias("reason"), *ITEM_ORDER)
 
 
+def conform_videos(rows: DataFrame, check_json: bool = False) -> DataFrame:
+    """Hold video rows to the table's required columns, and to valid JSON if asked: add `violations` and `accepted`."""
+    faults = {"id_missing": F.isnull("video_id"), "load_ts_missing": F.isnull("load_ts")}
+    if check_json:
+        for rule, name in (("topics_not_json", "topic_categories"), ("payload_not_json", "raw_payload")):
+            faults[rule] = F.isnotnull(name) & parse_document(F.col(name)).isNull()
+    return conform(rows, {}, faults)
+
+
+def with_key_violations(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Extend the `violations` of distinct fetches by key_stored, and by key_repeated after an accepted fetch."""
+    is_sound = F.size("violations") == 0
+    claims = checked.where(is_sound).select("video_id", "fetch_id")
+    holders = claims.unionByName(stored.select("video_id"), allowMissingColumns=True).groupBy("video_id")
+    keys = holders.agg(F.bool_or(F.isnull("fetch_id")).alias("is_stored"), F.min("fetch_id").alias("first_sound"))
+    is_repeated = ~F.col("is_stored") & (F.col("first_sound") < F.col("fetch_id"))
+    broken = labels_that_apply({"key_stored": F.col("is_stored"), "key_repeated": is_repeated})
+    joined = salted_lookup(checked, keys, "video_id", row_id="fetch_id")
+    return joined.withColumn("violations", F.concat("violations", broken)).select(checked.columns)
+
+
 def latest_versions(stored: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each video's newest row among the stored one and its fetches, with current counts.
 
@@ -132,6 +147,36 @@ def as_stored(videos: DataFrame, table: Table) -> DataFrame:
     return empty.unionByName(videos, allowMissingColumns=True).select(empty.columns)
 
 
-def _last_details(detail_pages: DataFrame) -> DataFrame:
-    last = first_per_key(detail_items(detail_pages), RUN_VIDEO, [F.desc(name) for name in ITEM_ORDER])
+def _with_search_fields(items: DataFrame) -> DataFrame:
+    snippet = F.col("item.snippet")
+    fields = {
+        "video_id": only_string(F.col("item.id.videoId")),
+        "channel_id": snippet["channelId"],
+        "published_at": parse_time(snippet["publishedAt"]),
+        "title": snippet["title"],
+    }
+    return items.withColumns(fields).drop("item")
+
+
+def _with_detail_fields(items: DataFrame) -> DataFrame:
+    item = F.col("item")
+    topics = item["topicDetails"]["topicCategories"]
+    fields = {
+        "video_id": item["id"],
+        **{name: parse_count(item["statistics"][member]) for name, member in COUNT_MEMBERS.items()},
+        "duration_raw": F.coalesce(item["contentDetails"]["duration"], F.lit(NO_DURATION)),
+        "has_caption": F.lower(item["contentDetails"]["caption"]).eqNullSafe("true"),
+        "category_id": item["snippet"]["categoryId"],
+        "topics": strings_in(topics),
+        "topics_json": F.to_json(topics),
+    }
+    return items.withColumns(fields).drop("item")
+
+
+def _named(items: DataFrame) -> DataFrame:
+    return items.where(F.col("video_id") != "").drop("attempt")
+
+
+def _last_details(items: DataFrame) -> DataFrame:
+    last = first_per_key(items, RUN_VIDEO, [F.desc(name) for name in ITEM_ORDER])
     return last.drop(*ITEM_ORDER).withColumn("malformed", F.greatest(*map(F.isnull, COUNT_MEMBERS)))

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.layout import Layout
+from reelmart.sources.tables import Table
 
 
 @dataclass(frozen=True)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from reelmart.models.marts import engagement_rate, published_date
 from reelmart.models.videos import is_clean
+from reelmart.sources.layout import Layout, by_day
 from reelmart.sources.sinks import RunningTotals
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.tables import Table
 
 CHANNEL_DAY = ("channel_id", "published_date")
 CHANNEL_DAYS_LAYOUT = Layout(
     "Videos and their counts per channel and publication day, kept current as videos are loaded.",
-    month_of="published_date",
+    partitioning=by_day("published_date"),
 )
 
 # A sum of only nulls is null. Counting the known values lets it become null again when they are taken out.

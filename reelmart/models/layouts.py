@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from reelmart import schemas
-from reelmart.sources.tables import Layout
+from reelmart.sources.layout import Layout, by_month
 
 _VIDEO_COLUMNS = {
     **{column.name: column.metadata["comment"] for column in schemas.VIDEOS},
@@ -63,7 +63,7 @@ MODEL_LAYOUTS = {
     "clean_videos": Layout(
         "The usable videos, with durations, ratios and topic hosts.",
         _VIDEO_COLUMNS,
-        month_of="published_at",
+        partitioning=by_month("published_at"),
         sort_by=("published_at", "channel_id", "video_id"),
     ),
     "rising_videos": Layout(

@@ -14,9 +14,10 @@ from reelmart.models.categories import category_dimension, current_lines
 from reelmart.models.warehouse import Warehouse
 from reelmart.operators.merges import unseen_rows
 from reelmart.scratch import scratch_folder
+from reelmart.sources.layout import Layout
 from reelmart.sources.readers import read_rows
 from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.tables import Table
 
 RELOADED_MONTH = date(2026, 4, 1)
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.times import in_period, month_number
+from reelmart.functions.times import as_utc, in_period, month_number
 from reelmart.models import marts
 from reelmart.models.categories import category_dimension
 from reelmart.models.layouts import MODEL_LAYOUTS
@@ -36,7 +36,9 @@ class Warehouse:
 
     def read_clean_videos(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The clean videos published from `start` until before `end`. Only the months in that range are opened."""
-        return self.table("clean_videos").read_period(start, end)
+        table, last = self.table("clean_videos"), as_utc(end) - timedelta.resolution if end else datetime.max
+        months = [month for month in table.partitions if month_number(as_utc(start)) <= month <= month_number(last)]
+        return table.read(months).where(in_period(F.col("published_at"), start, end))
 
     def build(self, videos: DataFrame, lookup: DataFrame, as_of: datetime) -> None:
         """Build every model from the written tables that it depends on."""
@@ -51,6 +53,13 @@ class Warehouse:
         run_together(
             self.spark,
             lambda: self.write("rising_videos", marts.rising_videos(recent, categories, as_of)),
+            lambda: self.build_daily_marts(clean, categories),
+        )
+
+    def build_daily_marts(self, clean: DataFrame, categories: DataFrame) -> None:
+        """Replace the channel mart and the category mart."""
+        run_together(
+            self.spark,
             lambda: self.write("channel_daily", marts.channel_daily(clean)),
             lambda: self.write("category_daily", marts.category_daily(clean, categories)),
         )

@@ -1,12 +1,14 @@
 """Catch up daily video runs in logical order, resumably.
 
 Runs are not replayed one by one. Which run stores a video depends only on their order, so any number of them are
-worked off in a single set of joins.
+worked off in a single set of joins: a step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +16,21 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.functions.times import day_of
 from reelmart.ingest import videos
+from reelmart.ingest.quarantine import Quarantine
+from reelmart.operators.merges import labelled_union
 from reelmart.operators.sequences import Timeline
-from reelmart.plans.video_load import open_video_table
+from reelmart.plans.runs import RUN_ORDER, VIDEO_JOB, Runs, with_run
+from reelmart.plans.video_load import open_video_table, with_found_videos
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.commits import new_folder_name
 from reelmart.sources.readers import read_rows
 from reelmart.sources.responses import ITEM_ORDER
 from reelmart.sources.tables import Table
 
-RUN_ORDER = ("logical_ts", "run_id")
-_REPORT = """run_id bigint, logical_ts timestamp_ntz, videos_found bigint, videos_held bigint, videos_inserted bigint,
-    videos_skipped bigint, table_rows bigint"""
-_REPORTS = "finished_runs"
+_RECORD = """run_id bigint, logical_ts timestamp_ntz, videos_found bigint, videos_held bigint, videos_inserted bigint,
+    videos_skipped bigint, table_rows bigint, responses_checksum bigint"""
+# The note that lists, for each finished step, the folder of its record, its last day and the version that it made.
+_STEPS = "backfill_steps"
 
 
 def backfill_videos(
@@ -38,58 +43,80 @@ def backfill_videos(
     last_day: date = date.max,
     days_per_step: int | None = None,
     file_format: str = "parquet",
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Carry out the unfinished video runs of a range of logical days, and return the record of all finished runs.
+    """Carry out the due video runs of a range of logical days, and return the record of all finished runs.
 
-    The videos of a step and the record of its runs commit together, so after a stop the same call goes on with the
-    first unfinished step. `days_per_step` bounds what a stop can cost; each step scans the responses once more.
+    A run is due if it is new, or if responses have landed for it since it was carried out. The steps from its day on
+    are then taken back and done again in one commit, so the table ends as if everything had been there from the start.
+    After a stop the same call goes on with the first unfinished step, and `days_per_step` bounds what a stop or a late
+    response can cost. Held videos and unusable responses go to the quarantine, by default beside the table.
     """
     searches = read_rows(spark, search_pages, schemas.SEARCH_PAGES, file_format)
     details = read_rows(spark, detail_pages, schemas.DETAIL_PAGES, file_format)
-    table = open_video_table(spark, video_table)
-    day = day_of(F.col("logical_ts"))
-    runs = read_rows(spark, load_runs, schemas.LOAD_RUNS).where(F.col("job") == "videos").select(*RUN_ORDER)
-    due = runs.where(day.between(str(first_day), str(last_day))).join(finished_runs(table), "run_id", "left_anti")
-
-    days = sorted(text for (text,) in due.select(day.cast("string")).distinct().collect())
-    while days:
-        step = days[:days_per_step]
-        with scratch_scope(spark):
-            _carry_out(materialize(due.where(day.between(step[0], step[-1]))), searches, details, table)
-        days = days[len(step) :]
+    table, set_aside = open_video_table(spark, video_table), Quarantine.at(spark, quarantine, beside=video_table)
+    day = day_of(F.col("logical_ts")).cast("string")
+
+    with scratch_scope(spark):
+        finished = _records(table, table.notes.get(_STEPS, []))
+        asked = Runs(load_runs, first_day=first_day, last_day=last_day).listed(spark, VIDEO_JOB)
+        runs = materialize(_with_checksums(asked.union(finished.select(*RUN_ORDER)).distinct(), searches, details))
+        changed = runs.join(asked, "run_id", "left_semi").join(finished, ["run_id", "responses_checksum"], "left_anti")
+        (first_due,) = changed.select(F.min(day)).first()
+        if first_due is None:
+            return finished_runs(table)
+
+        steps = [step for step in table.notes.get(_STEPS, []) if step["last_day"] < first_due]
+        undone = table.notes.get(_STEPS, [])[len(steps) :]
+        table = table.without_appends(step["version"] for step in undone)
+        days = sorted(text for (text,) in runs.where(day > _last_day(steps)).select(day).distinct().collect())
+        while days:
+            size = max(days_per_step or len(days), sum(text <= _last_day(undone) for text in days))
+            taken, days = days[:size], days[size:]
+            due = runs.where(day.between(taken[0], taken[-1]))
+            with scratch_scope(spark):
+                own = (with_run(pages, due).select(pages.columns) for pages in (searches, details))
+                (new, record), *_ = with_found_videos(*own, set_aside, due, partial(_outcome, due, table))
+                # The record counts only once the commit that adds the videos names its folder.
+                folder = f"{_STEPS}/{new_folder_name(table.version + 1)}"
+                record.write.parquet(f"{table.location}/{folder}")
+                steps = [*steps, {"folder": folder, "last_day": taken[-1], "version": table.version + 1}]
+                table.append(videos.as_stored(new, table), notes={_STEPS: steps})
     return finished_runs(table)
 
 
 def finished_runs(video_table: Table) -> DataFrame:
     """One row per backfilled run: the videos it found, held, inserted and skipped, and the table's size after it."""
-    folders = [f"{video_table.location}/{folder}" for folder in video_table.notes.get(_REPORTS, [])]
-    return video_table.spark.read.schema(_REPORT).parquet(*folders)
+    return _records(video_table, video_table.notes.get(_STEPS, [])).drop("responses_checksum")
 
 
-def _carry_out(runs: DataFrame, searches: DataFrame, details: DataFrame, table: Table) -> None:
-    own_searches, own_details = (pages.join(runs, "run_id", "left_semi") for pages in (searches, details))
-    found = materialize(videos.found_videos(own_searches, own_details).join(runs, "run_id"))
-    new = videos.new_videos(found, table.read(), [*RUN_ORDER, *ITEM_ORDER])
+def _records(table: Table, steps: Sequence[dict]) -> DataFrame:
+    return table.spark.read.schema(_RECORD).parquet(*(f"{table.location}/{step['folder']}" for step in steps))
 
-    # The report counts only once the commit that adds the videos names its folder.
-    folder = f"{_REPORTS}/{new_folder_name(table.version + 1)}"
-    _report(runs, found, new, table.read().count()).write.parquet(f"{table.location}/{folder}")
-    table.append(videos.as_stored(new, table), notes={_REPORTS: [*table.notes.get(_REPORTS, []), folder]})
 
+def _last_day(steps: Sequence[dict]) -> str:
+    return steps[-1]["last_day"] if steps else ""
 
-def _report(runs: DataFrame, found: DataFrame, new: DataFrame, rows_before: int) -> DataFrame:
+
+def _with_checksums(runs: DataFrame, searches: DataFrame, details: DataFrame) -> DataFrame:
+    """Add a checksum of each run's set of responses. No body is read for it."""
+    landed = labelled_union({"search": searches, "detail": details}).select("source", "run_id", "response_id")
+    checksum = F.bit_xor(F.xxhash64("source", "response_id")).alias("responses_checksum")
+    return runs.join(landed.distinct().groupBy("run_id").agg(checksum), "run_id", "left").fillna(0)
+
+
+def _outcome(runs: DataFrame, table: Table, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The videos that the runs add to the table, and the record of each run."""
+    new = materialize(videos.new_videos(with_run(found, runs, "video_id"), table.read(), [*RUN_ORDER, *ITEM_ORDER]))
     findings = found.groupBy("run_id").agg(
         F.count("*").alias("videos_found"), F.count("held_reason").alias("videos_held")
     )
     inserts = new.groupBy("run_id").agg(F.count("*").alias("videos_inserted"))
     counts = runs.join(findings, "run_id", "left").join(inserts, "run_id", "left").fillna(0)
     inserted = F.col("videos_inserted")
-    return (
-        Timeline.of(counts, [], RUN_ORDER)
-        .with_sum_before("inserted_before", inserted)
-        .rows.select(
-            *counts.columns,
-            (F.col("videos_found") - F.col("videos_held") - inserted).alias("videos_skipped"),
-            (rows_before + F.col("inserted_before") + inserted).alias("table_rows"),
-        )
+    in_order = Timeline.of(counts, [], RUN_ORDER).with_sum_before("inserted_before", inserted).rows
+    return new, in_order.select(
+        *counts.columns,
+        (F.col("videos_found") - F.col("videos_held") - inserted).alias("videos_skipped"),
+        (table.read().count() + F.col("inserted_before") + inserted).alias("table_rows"),
     )

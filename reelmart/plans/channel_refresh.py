@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,20 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.ingest import channels, reports, worklists
 from reelmart.ingest.quarantine import Quarantine
+from reelmart.plans.runs import Runs
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import run_together
+from reelmart.sources import responses
+from reelmart.sources.layout import Layout
 from reelmart.sources.readers import read_rows
-from reelmart.sources.sinks import insert_if_absent
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.sinks import insert_if_absent, upsert
+from reelmart.sources.tables import Table
 
 CHANNEL_LAYOUT = Layout("Every channel as it was last refreshed.")
+PROCESSED_LAYOUT = Layout("Each run with the channels that it inserted or updated.")
+REPORT_LAYOUT = Layout("The closing report of each channel run, as of its last responses.")
+
+Result = TypeVar("Result")
 
 _log = logging.getLogger(__name__)
 
@@ -45,38 +54,78 @@ def refresh_channels(
     report_folder: str,
     file_format: str = "parquet",
     stalest_first: bool = False,
+    runs: Runs = Runs(),
 ) -> ChannelRefresh:
-    """Merge the landed channel responses into the table, report on each run, and write the next work list.
+    """Merge the chosen runs' channel responses into the table, report on each run, and write the next work list.
 
     Failed batches are listed and bad items quarantined; neither stops the rest. The table changes all at once, and
-    refreshing again changes no stored value. The work list names the first 300 channels by id or, with
+    refreshing again changes nothing unless more has landed. The work list names the first 300 channels by id or, with
     `stalest_first`, those that are longest without a refresh once this one is merged.
     """
-    pages = read_rows(spark, channel_pages, schemas.CHANNEL_PAGES, file_format)
-    videos = read_rows(spark, video_table, schemas.VIDEOS)
-    table = open_channel_table(spark, channel_table)
-    runs, closing_reports = pages.select("run_id").distinct(), Table(spark, f"{report_folder}/refresh_report")
+    pages = runs.own(read_rows(spark, channel_pages, schemas.CHANNEL_PAGES, file_format))
+    videos, table = read_rows(spark, video_table, schemas.VIDEOS), open_channel_table(spark, channel_table)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return Table(spark, f"{report_folder}/{name}").replace(rows).read()
 
-    with scratch_scope(spark):
-        records = materialize(channels.channel_records(pages))
-        # A run is measured against the table as it was, so its report is stored before the merge, and only once.
-        closing = reports.refresh_report(runs, pages, records, table.read())
-        failed_batches, *_ = run_together(
+    def merge_and_list(records: DataFrame) -> DataFrame:
+        merge_records(table, channels.storable(records))
+        ids = worklists.stalest_worklist(videos, table.read()) if stalest_first else worklists.channel_worklist(videos)
+        return publish("channel_worklist", ids)
+
+    def refresh(attempts: DataFrame, records: DataFrame) -> ChannelRefresh:
+        # Whether a run changes a channel shows only before the merge, so that is when it is noted for good.
+        processed = Table(spark, f"{report_folder}/processed_channels", PROCESSED_LAYOUT)
+        changing = reports.channel_outcomes(records, table.read()).where("processed").select(reports.RUN_CHANNEL)
+        insert_if_absent(processed, changing, reports.RUN_CHANNEL)
+        outcomes = reports.outcomes_of(records, processed.read())
+        report = reports.refresh_report(attempts.select("run_id").distinct(), attempts, outcomes)
+        written = run_together(
             spark,
-            lambda: publish("failed_batches", reports.failed_channel_batches(pages)),
-            lambda: insert_if_absent(closing_reports, closing, ["run_id"]),
-            lambda: Quarantine(spark, quarantine).add_rejected_channel_items(records),
+            lambda: merge_and_list(records),
+            lambda: publish("failed_batches", reports.failed_channel_batches(attempts)),
+            lambda: report_runs(report, report_folder).join(pages.select("run_id").distinct(), "run_id", "left_semi"),
         )
-        storable = records.where(F.col("verdict") == channels.STORABLE)
-        table.replace(channels.merge_channels(table.read(), storable, ["load_ts", "response_id", "item_no"]))
+        return ChannelRefresh(*written)
+
+    with scratch_scope(spark):
+        return with_found_channels(pages, Quarantine(spark, quarantine), runs.times(spark), refresh)
+
+
+def with_found_channels(
+    pages: DataFrame, quarantine: Quarantine, runs: DataFrame | None, use: Callable[[DataFrame, DataFrame], Result]
+) -> Result:
+    """Parse each response once, and `use` the attempts and records while what is unfit goes to the quarantine."""
+    opened = materialize(responses.opened(pages, responses.CHANNEL_ITEM))
+    attempts, records = responses.attempts_in(opened), channels.typed_records(opened)
+    result, *_ = run_together(
+        pages.sparkSession,
+        lambda: use(attempts, records),
+        lambda: quarantine.add_rejected_channel_items(records),
+        lambda: quarantine.add_unusable_responses({"channel": attempts}, runs),
+    )
+    return result
 
-    requests = worklists.stalest_worklist(videos, table.read()) if stalest_first else worklists.channel_worklist(videos)
-    worklist, report = publish("channel_worklist", requests), closing_reports.read().join(runs, "run_id", "left_semi")
-    _log_totals(report)
-    return ChannelRefresh(worklist, failed_batches, report)
+
+def merge_records(table: Table, storable: DataFrame, run_order: Sequence[str] = ()) -> None:
+    """Apply storable records to the channel table, which is left alone if none of them is new or newer."""
+    if not reports.channel_outcomes(storable, table.read()).where("processed").isEmpty():
+        table.replace(channels.merge_channels(table.read(), storable, [*run_order, *channels.RECORD_ORDER]))
+
+
+def report_runs(report: DataFrame, report_folder: str) -> DataFrame:
+    """Store the closing reports of some runs in place of their earlier ones, log their alarms, and return all."""
+    report, table = materialize(report), Table(report.sparkSession, f"{report_folder}/refresh_report", REPORT_LAYOUT)
+    upsert(table, report, ["run_id"])
+    totals = report.agg(F.sum("requested"), F.sum("processed"), F.count_if("low_success"), F.count_if("none_processed"))
+    requested, processed, low, fruitless = totals.first()
+    if requested:
+        _log.info("Requested %d channels and processed %d: %.1f%%.", requested, processed, 100 * processed / requested)
+    if low:
+        _log.warning("%d runs processed under %d%% of their channels.", low, reports.LOW_SUCCESS_PERCENT)
+    if fruitless:
+        _log.error("%d runs processed no channel at all.", fruitless)
+    return table.read()
 
 
 def store_waiting_channels(spark: SparkSession, channel_fetches: str, channel_table: str, quarantine: str) -> None:
@@ -105,11 +154,3 @@ def sort_waiting_channels(
         lambda: set_aside.add_rejected_channel_rows(fetches),
     )
     return accepted.read(), set_aside.table("rejected_channel_rows").read()
-
-
-def _log_totals(report: DataFrame) -> None:
-    requested, processed, alarms = report.agg(F.sum("requested"), F.sum("processed"), F.count_if("low_success")).first()
-    if requested:
-        _log.info("Requested %d channels and processed %d: %.1f%%.", requested, processed, 100 * processed / requested)
-    if alarms:
-        _log.warning("%d runs processed under %d%% of their channels.", alarms, reports.LOW_SUCCESS_PERCENT)

@@ -1,9 +1,10 @@
-"""Getting existing files into tables, and finding those that tables no longer need."""
+"""Getting existing files into tables, merging small ones, and finding those that tables no longer need."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from reelmart.sources.readers import require_file_columns
 from reelmart.sources.tables import Table
 
 
@@ -12,7 +13,15 @@ def adopt_files(spark: SparkSession, parquet_files: str, table: str) -> None:
     target = Table(spark, table)
     if target.exists:
         raise FileExistsError(f"There is a table at {table} already.")
-    target.create(spark.read.parquet(parquet_files).schema, adopt=parquet_files)
+    rows = spark.read.parquet(parquet_files)
+    require_file_columns(spark, rows.inputFiles(), rows.schema)
+    target.create(rows.schema, adopt=parquet_files)
+
+
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Rewrite a table that many appends have left in small files. Adopted files move into its partitions."""
+    target = Table(spark, table)
+    target.replace(target.read() if target.layout.partitioning else target.read().hint("rebalance"))
 
 
 def list_unused_folders(spark: SparkSession, table: str) -> list[str]:

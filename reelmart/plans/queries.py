@@ -11,20 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.ingest.quarantine import Quarantine
+from reelmart.ingest.videos import with_key_violations
 from reelmart.models import marts
+from reelmart.models.categories import current_lines
 from reelmart.models.videos import clean_videos
 from reelmart.models.warehouse import Warehouse
 from reelmart.operators.merges import upsert_actions
 from reelmart.plans.backfill import backfill_videos
 from reelmart.plans.channel_refresh import refresh_channels, sort_waiting_channels, store_waiting_channels
 from reelmart.plans.channel_upkeep import clean_up_channels, export_channels
-from reelmart.plans.video_load import load_videos, store_waiting_videos
-from reelmart.plans.warehouse_build import build_warehouse, check_warehouse, run_daily_cycle
-from reelmart.scratch import scratch_folder
+from reelmart.plans.runs import Runs
+from reelmart.plans.scheduled_load import load_scheduled_runs, quarantine_responses
+from reelmart.plans.video_load import load_videos, repair_videos, store_waiting_videos
+from reelmart.plans.warehouse_build import build_warehouse, check_warehouse, reconcile_warehouse, run_daily_cycle
+from reelmart.scratch import materialize, scratch_folder
 from reelmart.sources.csv_files import read_export
 from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from reelmart.sources.tables import Table
 
+_RESPONSE_TABLES = ("search_pages", "detail_pages", "channel_pages")
+
 
 def daily_video_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video table after loading the landed responses; is_new marks what the load added."""
@@ -36,19 +43,53 @@ def daily_video_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting video rows that get appended to the video table: the first arrival of each unseen id."""
-    data = Snapshot(spark, data_dir)
-    before = Table(spark, scratch_folder(spark, "videos")).create(schemas.VIDEO_FETCHES, data.path("raw_videos"))
+    data, out = Snapshot(spark, data_dir), scratch_folder(spark, "waiting-videos")
+    before = Table(spark, f"{out}/videos").create(schemas.VIDEO_FETCHES, data.path("raw_videos"))
     store_waiting_videos(spark, data.path("video_fetches"), before.location)
     return _added_to(before)
 
 
+def conform_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every waiting video row with the constraints that it breaks, after the sound ones have been stored."""
+    data, out = Snapshot(spark, data_dir), scratch_folder(spark, "conform")
+    before, quarantine = data.fork("raw_videos", f"{out}/videos"), f"{out}/quarantine"
+    store_waiting_videos(spark, data.path("video_fetches"), before.location, quarantine, check_json=True)
+    refused = Quarantine(spark, quarantine).table("rejected_video_rows").read().select("fetch_id", "violations")
+    offered = data["video_fetches"].select("fetch_id", "video_id", "load_ts").distinct()
+    checked = offered.join(refused, "fetch_id", "left").withColumn("violations", F.coalesce("violations", F.array()))
+    return with_key_violations(materialize(checked), before.read()).withColumn("accepted", F.size("violations") == 0)
+
+
+def repair_stored_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The video table after lost fields were restored and placeholders replaced, with the repairs made to each row."""
+    data, out = Snapshot(spark, data_dir), scratch_folder(spark, "repair")
+    table = data.fork("raw_videos", f"{out}/videos")
+    repair_videos(spark, data.path("video_fetches"), table.location, f"{out}/log")
+    logged = table.reopened().read().join(Table(spark, f"{out}/log").read(), "video_id", "left")
+    return logged.withColumn("repairs", F.coalesce("repairs", F.array()))
+
+
 def video_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each daily video run adds when all of them are caught up in logical order."""
-    data = Snapshot(spark, data_dir)
-    table = data.fork("raw_videos", scratch_folder(spark, "videos"))
+    data, out = Snapshot(spark, data_dir), scratch_folder(spark, "backfill")
+    table = data.fork("raw_videos", f"{out}/videos")
     return backfill_videos(spark, *map(data.path, ["load_runs", "search_pages", "detail_pages"]), table.location)
 
 
+def run_by_run_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which run wrote which video or channel, when both loads run as they were scheduled."""
+    data, out = Snapshot(spark, data_dir), scratch_folder(spark, "scheduled-load")
+    tables = [data.fork(f"raw_{name}", f"{out}/{name}").location for name in ("videos", "channels")]
+    runs, landed = Runs(data.path("load_runs")), map(data.path, _RESPONSE_TABLES)
+    return load_scheduled_runs(spark, runs, *landed, *tables, f"{out}/quarantine", f"{out}/reports")
+
+
+def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting record of every unusable response, with the reason and whether a retry made up for it."""
+    data, out = Snapshot(spark, data_dir), scratch_folder(spark, "quarantine")
+    return quarantine_responses(spark, *map(data.path, _RESPONSE_TABLES), out, Runs(data.path("load_runs")))
+
+
 def weekly_channel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel table after merging the landed responses, with the action taken on each row."""
     data, out = Snapshot(spark, data_dir), scratch_folder(spark, "channel-refresh")
@@ -97,11 +138,15 @@ def warehouse_build(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     return build_warehouse(spark, data.path("raw_videos"), out, as_of, data.path("video_categories"))
 
 
-def warehouse_tests(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the thirteen data tests on freshly built models."""
-    data, out = Snapshot(spark, data_dir), scratch_folder(spark, "warehouse")
-    Warehouse(spark, out).build(data["raw_videos"], data["video_categories"], as_of)
-    return check_warehouse(spark, out, warn_only=True)
+    return check_warehouse(spark, _build_checked_models(spark, Snapshot(spark, data_dir)), warn_only=True)
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos and views per day in the video table and in freshly built models, and whether they add up."""
+    data = Snapshot(spark, data_dir)
+    return reconcile_warehouse(spark, data.path("raw_videos"), _build_checked_models(spark, data), warn_only=True)
 
 
 def landing_to_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -126,6 +171,13 @@ def landing_to_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return mart.join(new_counts, "key", "left").drop("key").fillna({"new_videos": 0})
 
 
+def _build_checked_models(spark: SparkSession, data: Snapshot) -> str:
+    """Build the three models that tests and reconciliation look at, and return their location."""
+    models = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    models.build_daily_marts(models.build_clean_videos(data["raw_videos"]), current_lines(data["video_categories"]))
+    return models.location
+
+
 def _added_to(before: Table) -> DataFrame:
     added, _ = before.reopened().changes_since(before.version)
     return added

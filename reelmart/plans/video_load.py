@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
+from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.ingest import videos
+from reelmart.ingest import repairs, videos
 from reelmart.ingest.quarantine import Quarantine
+from reelmart.plans.runs import Runs
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.session import run_together
+from reelmart.sources.layout import Layout
 from reelmart.sources.readers import read_rows
-from reelmart.sources.sinks import insert_if_absent
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.responses import attempts_in
+from reelmart.sources.sinks import insert_if_absent, upsert
+from reelmart.sources.tables import Table
 
 VIDEO_LAYOUT = Layout("Every video as it was first loaded.")
+REPAIR_LOG_LAYOUT = Layout("What was last mended in each repaired video.")
+
+Result = TypeVar("Result")
 
 _log = logging.getLogger(__name__)
 
@@ -42,32 +52,78 @@ def load_videos(
     video_table: str,
     quarantine: str,
     file_format: str = "parquet",
+    runs: Runs = Runs(),
 ) -> VideoLoad:
-    """Enrich the videos in the landed responses and append those that aren't stored yet.
+    """Enrich the videos in the landed responses of the chosen runs, and append those that aren't stored yet.
 
     Unusable responses and held videos go to the quarantine with their reasons. Loading again adds nothing.
     """
-    searches = read_rows(spark, search_pages, schemas.SEARCH_PAGES, file_format)
-    details = read_rows(spark, detail_pages, schemas.DETAIL_PAGES, file_format)
-    table, set_aside = open_video_table(spark, video_table), Quarantine(spark, quarantine)
+    searches = runs.own(read_rows(spark, search_pages, schemas.SEARCH_PAGES, file_format))
+    details = runs.own(read_rows(spark, detail_pages, schemas.DETAIL_PAGES, file_format))
+    table = open_video_table(spark, video_table)
+
+    def store(found: DataFrame) -> int:
+        return table.append(videos.as_stored(videos.new_videos(found, table.read()), table))
+
+    with scratch_scope(spark):
+        load = VideoLoad(*with_found_videos(searches, details, Quarantine(spark, quarantine), runs.times(spark), store))
+    _log.info("Inserted %d videos; quarantined %d videos and %d responses.", *astuple(load))
+    return load
+
+
+def with_found_videos(
+    search_pages: DataFrame,
+    detail_pages: DataFrame,
+    quarantine: Quarantine,
+    runs: DataFrame | None,
+    use: Callable[[DataFrame], Result],
+) -> tuple[Result, int, int]:
+    """Parse each response once, and `use` the `found_videos` while what can't be stored goes to the quarantine.
+
+    Returns the result, and how many held videos and unusable responses were new there.
+    """
+    spark = search_pages.sparkSession
+    opened = (videos.open_searches(search_pages), videos.open_details(detail_pages))
+    searches, details = run_together(spark, *(partial(materialize, rows) for rows in opened))
 
-    def store() -> list[int]:
+    def use_and_hold() -> list:
         found = materialize(videos.found_videos(searches, details))
-        new = videos.new_videos(found, table.read())
-        return run_together(
-            spark, lambda: table.append(videos.as_stored(new, table)), lambda: set_aside.add_held_videos(found)
-        )
+        return run_together(spark, lambda: use(found), lambda: quarantine.add_held_videos(found))
+
+    attempts = {"search": attempts_in(searches), "detail": attempts_in(details)}
+    used, unusable = run_together(spark, use_and_hold, lambda: quarantine.add_unusable_responses(attempts, runs))
+    return *used, unusable
+
+
+def store_waiting_videos(
+    spark: SparkSession, video_fetches: str, video_table: str, quarantine: str | None = None, check_json: bool = False
+) -> int:
+    """Append the first arrival of each waiting video that isn't stored yet, and return their number.
 
+    Rows without a video_id or load_ts go to the quarantine, by default beside the table, and block no later row. With
+    `check_json`, so do those whose topics or payload are no valid JSON.
+    """
+    table, set_aside = open_video_table(spark, video_table), Quarantine.at(spark, quarantine, beside=video_table)
+    checked = videos.conform_videos(read_rows(spark, video_fetches, schemas.VIDEO_FETCHES), check_json)
     with scratch_scope(spark):
-        (inserted, held), unusable = run_together(
-            spark, store, lambda: set_aside.add_unusable_responses(search=searches, detail=details)
+        checked = materialize(checked) if check_json else checked
+        inserted, _ = run_together(
+            spark,
+            lambda: insert_if_absent(table, checked.where("accepted"), ["video_id"], ["fetch_id"]),
+            lambda: set_aside.add_rejected_video_rows(checked),
         )
-    _log.info("Inserted %d videos; quarantined %d videos and %d responses.", inserted, held, unusable)
-    return VideoLoad(inserted, held, unusable)
+    return inserted
 
 
-def store_waiting_videos(spark: SparkSession, video_fetches: str, video_table: str) -> int:
-    """Append the first arrival of each waiting video that isn't stored yet, and return their number."""
-    table = open_video_table(spark, video_table)
+def repair_videos(spark: SparkSession, video_fetches: str, video_table: str, repair_log: str) -> DataFrame:
+    """Restore lost fields and replace placeholder details, all at once, and return the number of each kind of repair.
+
+    The table `repair_log` keeps what was last mended in each video. Repairing again changes nothing.
+    """
+    table, log = open_video_table(spark, video_table), Table(spark, repair_log, REPAIR_LOG_LAYOUT)
     fetches = read_rows(spark, video_fetches, schemas.VIDEO_FETCHES)
-    return insert_if_absent(table, fetches, ["video_id"], ["fetch_id"])
+    mended = materialize(repairs.repaired_videos(table.read(), fetches))
+    upsert(log, mended.select("video_id", "repairs"), ["video_id"])
+    if not mended.isEmpty():
+        table.replace(table.read().join(mended, "video_id", "left_anti").unionByName(mended.drop("repairs")))
+    return mended.select(*(F.count_if(F.array_contains("repairs", kind)).alias(kind) for kind in repairs.REPAIRS))

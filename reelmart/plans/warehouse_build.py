@@ -6,12 +6,17 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.models import incremental
 from reelmart.models.warehouse import Warehouse
+from reelmart.plans.runs import Runs
 from reelmart.plans.video_load import VideoLoad, load_videos
 from reelmart.quality.data_tests import run_data_tests
+from reelmart.quality.reconciliation import reconcile
+from reelmart.scratch import materialize
+from reelmart.sources import files
 from reelmart.sources.jdbc import read_database_table
 from reelmart.sources.readers import read_lookup, read_rows
 from reelmart.sources.tables import Table
@@ -50,10 +55,17 @@ def build_warehouse_from_database(
     lookup: str | None = None,
     key: str = "video_id",
     connections: int = 16,
+    properties_file: str | None = None,
 ) -> DataFrame:
-    """Rebuild all six models from a video table in a relational database, which is read once, in parallel, by JDBC."""
+    """Rebuild all six models from a video table in a relational database, which is read once, in parallel, by JDBC.
+
+    `properties_file` has a line NAME=VALUE for each connection property, which keeps a password off the command line.
+    """
+    lines = files.read_text(spark, properties_file).splitlines() if properties_file else []
+    properties = dict(map(str.strip, line.split("=", 1)) for line in lines if "=" in line and not line.startswith("#"))
+    videos = read_database_table(spark, url, source_table, key, connections, properties)
     models = Warehouse(spark, warehouse)
-    models.build(read_database_table(spark, url, source_table, key, connections), read_lookup(spark, lookup), as_of)
+    models.build(videos, read_lookup(spark, lookup), as_of)
     return models.summary()
 
 
@@ -76,6 +88,16 @@ def check_warehouse(spark: SparkSession, warehouse: str, warn_only: bool = False
     return results
 
 
+def reconcile_warehouse(spark: SparkSession, video_table: str, warehouse: str, warn_only: bool = False) -> DataFrame:
+    """Compare the built models with the video table by day. Unless `warn_only`, an unbalanced day then raises."""
+    days = materialize(reconcile(read_rows(spark, video_table, schemas.VIDEOS), Warehouse(spark, warehouse)))
+    if not warn_only:
+        unbalanced, first = days.where("NOT balanced").agg(F.count("*"), F.min("published_date")).first()
+        if unbalanced:
+            raise DataTestsFailed(f"The models don't add up to the video table on {unbalanced} days, from {first}.")
+    return days
+
+
 def run_daily_cycle(
     spark: SparkSession,
     search_pages: str,
@@ -87,11 +109,12 @@ def run_daily_cycle(
     lookup: str | None = None,
     file_format: str = "parquet",
     warn_only: bool = False,
+    runs: Runs = Runs(),
 ) -> DailyCycle:
-    """Load the landed responses, rebuild every model on the loaded table and test them.
+    """Load the responses of the chosen runs, rebuild every model on the loaded table and test them.
 
     Each stage can be repeated, so after a stop anywhere the cycle is simply started again.
     """
-    load = load_videos(spark, search_pages, detail_pages, video_table, quarantine, file_format)
+    load = load_videos(spark, search_pages, detail_pages, video_table, quarantine, file_format, runs)
     build_warehouse(spark, video_table, warehouse, as_of, lookup)
     return DailyCycle(load, check_warehouse(spark, warehouse, warn_only))

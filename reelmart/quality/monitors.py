@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.text import is_empty
-from reelmart.functions.times import day_of, micros_between
+from reelmart.functions.times import day_of, micros_between, time_literal
 from reelmart.models.marts import RISING_WINDOW
 from reelmart.operators.medians import aggregate_with_median
 from reelmart.operators.merges import labelled_union
 from reelmart.scratch import materialize
 from reelmart.sources import responses
 
+# How often each load runs, and the load that fills each table.
+JOB_PERIODS = {"videos": timedelta(days=1), "channels": timedelta(weeks=1)}
+SOURCE_JOBS = {
+    **dict.fromkeys(["raw_videos", "video_fetches", "search_pages", "detail_pages"], "videos"),
+    **dict.fromkeys(["raw_channels", "channel_fetches", "channel_pages"], "channels"),
+}
+
 
 def channel_monitor(channels: DataFrame) -> DataFrame:
     """One row: channels, countries, channels without a name, the latest refresh and mean subscribers."""
@@ -28,6 +36,20 @@ def channel_monitor(channels: DataFrame) -> DataFrame:
     )
 
 
+def source_freshness(sources: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """For each of the tables of `SOURCE_JOBS`: its latest load or fetch, and whether that is older than a period."""
+
+    def latest(name: str, rows: DataFrame) -> DataFrame:
+        job, time = SOURCE_JOBS[name], "fetched_at" if "fetched_at" in rows.columns else "load_ts"
+        allowed = F.lit(JOB_PERIODS[job].total_seconds()).cast("long").alias("max_age_seconds")
+        return rows.agg(F.lit(job).alias("job"), F.max(time).alias("latest_ts"), allowed)
+
+    age = (micros_between(F.col("latest_ts"), time_literal(as_of)) / 1e6).alias("age_seconds")
+    stale = F.coalesce(age > F.col("max_age_seconds"), F.lit(True)).alias("stale")
+    tables = labelled_union({name: latest(name, rows) for name, rows in sources.items()})
+    return tables.select("source", "job", "latest_ts", age, "max_age_seconds", stale)
+
+
 def load_lag_daily(videos: DataFrame) -> DataFrame:
     """Per load day, how long after publication videos were loaded. `late` ones miss the rising mart's window."""
     lag = F.col("lag")

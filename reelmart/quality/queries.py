@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.models import marts
@@ -9,7 +11,7 @@ from reelmart.models.videos import clean_videos
 from reelmart.quality import audits, monitors
 from reelmart.quality.data_tests import engagement_rate_rule
 from reelmart.scratch import scratch_folder
-from reelmart.sources.snapshot import Snapshot
+from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from reelmart.sources.tables import Table
 
 
@@ -52,6 +54,12 @@ def channel_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.channel_monitor(Snapshot(spark, data_dir)["raw_channels"])
 
 
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The latest load or fetch time of each loaded table, and whether it is older than its schedule allows."""
+    data = Snapshot(spark, data_dir)
+    return monitors.source_freshness({name: data[name] for name in monitors.SOURCE_JOBS}, as_of)
+
+
 def load_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after publication videos were loaded, per load day."""
     return monitors.load_lag_daily(Snapshot(spark, data_dir)["raw_videos"])

@@ -49,8 +49,8 @@ class CommitLog:
         """Publish a record, unless another writer has taken its number."""
         try:
             files.create_text(self._spark, self._file(version), json.dumps(record, indent=1))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"Another job has written {taken} in the meantime.") from None
+        except FileExistsError:
+            raise ConcurrentWriteError(f"Another job has written {self._file(version)} in the meantime.") from None
 
     def _file(self, version: int) -> str:
         return f"{self._folder}/{version:08d}.json"

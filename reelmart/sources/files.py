@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -32,12 +33,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)
@@ -49,7 +44,10 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make a small file appear whole or not at all. Raises FileExistsError if the name is taken."""
+    """Make a small file appear whole or not at all. Raises FileExistsError if the name is taken.
+
+    Of two writers at the same moment one is refused on a local disk and on HDFS. An object store may let both through.
+    """
     system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
@@ -57,9 +55,14 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
+    try:
+        if system.getUri().getScheme() == "file":
+            # A local rename overwrites, where a hard link fails.
+            os.link(*(system.makeQualified(name).toUri().getPath() for name in (draft, path)))
+        elif system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(location)
+    finally:
         system.delete(draft, False)
-        raise FileExistsError(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

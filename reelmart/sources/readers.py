@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import math
+import re
+from collections.abc import Collection, Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart import schemas
+from reelmart.functions.json_values import accept_repeated_members
 from reelmart.sources import files
 from reelmart.sources.commits import LOG_FOLDER
 from reelmart.sources.csv_files import read_category_file, standard_categories
 from reelmart.sources.tables import Table
 
-_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+_FOOTERS_PER_TASK = 200
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class MissingColumnError(ValueError):
@@ -25,23 +33,46 @@ def require_columns(rows: DataFrame, schema: StructType, source: str) -> None:
         raise MissingColumnError(f"{source} lacks the declared columns: {', '.join(missing)}")
 
 
+def require_file_columns(spark: SparkSession, paths: Collection[str], schema: StructType) -> None:
+    """Fail unless each of these Parquet files, given by URI, has every declared column. Tasks read their footers."""
+
+    def unconfirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter([not _is_known_to_have(path, schema.names) for path in batch["path"].to_pylist()])
+
+    # A column may also be in the folders' names, as in run_id=7.
+    schema = StructType([column for column in schema if not all(f"/{column.name}=" in path for path in paths)])
+    if len(paths) > 1:
+        listed = spark.createDataFrame(pa.table({"path": list(paths)}))
+        spread = listed.repartition(math.ceil(len(paths) / _FOOTERS_PER_TASK))
+        paths = [path for (path,) in spread.mapInArrow(unconfirmed, listed.schema).collect()]
+    for path in map(unquote, sorted(paths)):
+        require_columns(spark.read.parquet(_PATTERN_CHARACTER.sub(r"\\\g<0>", path)), schema, path)
+
+
+def _is_known_to_have(path: str, columns: list[str]) -> bool:
+    """Arrow reads footers quickly but knows fewer file systems than Spark, which gets the last word."""
+    try:
+        return set(columns) <= set(pq.read_schema(re.sub("^s3a:", "s3:", path)).names)
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def read_rows(spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read the declared columns from a `Table`, from Parquet files or, with `file_format` json, from JSON lines.
 
-    Spark would fill a missing Parquet column with nulls and turn a broken JSON line into an empty row. Both fail here.
-    A folder without files has no rows.
+    Spark would fill a column that one of the Parquet files lacks with nulls, and turn a broken JSON line into an empty
+    row. Both fail here. A folder without files has no rows.
     """
+    accept_repeated_members(spark)
     if files.exists(spark, f"{location}/{LOG_FOLDER}"):
         rows = Table(spark, location).read()
         require_columns(rows, schema, location)
         return rows.select(schema.names)
+    rows = spark.read.load(location, file_format, schema, mode="FAILFAST")
     if file_format == "parquet":
-        try:
-            require_columns(spark.read.parquet(location), schema, location)
-        except AnalysisException as failure:
-            if failure.getCondition() != _NO_FILES_YET:
-                raise
-    return spark.read.load(location, file_format, schema, mode="FAILFAST")
+        require_file_columns(spark, rows.inputFiles(), schema)
+    return rows.select(schema.names)
 
 
 def stream_rows(
@@ -52,6 +83,7 @@ def stream_rows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read the files that arrive in a folder as a stream."""
+    accept_repeated_members(spark)
     if files.is_file(spark, location):
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         folder, _, name = files.absolute(spark, location).rpartition("/")

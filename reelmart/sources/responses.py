@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart import schemas
 from reelmart.functions.json_values import evaluated_once, parse_document
 from reelmart.functions.text import split_ids
 from reelmart.operators.merges import first_per_key
@@ -51,15 +50,31 @@ def with_page(responses: DataFrame, page_schema: str) -> DataFrame:
 
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add `item_count` and `outcome`: request_failed, bad_body, empty or delivered."""
-    item_count = F.coalesce(F.array_size("page.items"), F.lit(0))
-    outcome = (
-        F.when(~_is_answered(), REQUEST_FAILED)
-        .when(F.col("page").isNull(), BAD_BODY)
-        .when(item_count == 0, EMPTY)
-        .otherwise(DELIVERED)
-    )
-    pages = with_page(responses, "struct<items: array<variant>>")
-    return pages.select(*responses.columns, item_count.alias("item_count"), outcome.alias("outcome"))
+    return _with_verdicts(responses, "variant").select(*responses.columns, "item_count", "outcome")
+
+
+def judged(responses: DataFrame) -> DataFrame:
+    """Each response as an attempt: with its verdicts, and with its body only if it has a `fault`.
+
+    That is the first of no_answer, http_error, no_body and bad_body, which means anything but one JSON object.
+    """
+    return _with_verdicts(responses, "variant").select(_attempt(responses)).select("attempt.*")
+
+
+def opened(responses: DataFrame, item_schema: str, with_payload: bool = False) -> DataFrame:
+    """All that a load needs from one parse: the rows of `items`, and one without an item for every other response.
+
+    The first row of each response holds it as `judged`, in the column `attempt`.
+    """
+    pages = _with_verdicts(responses, item_schema)
+    entries = F.posexplode_outer(_entries(F.col("page"), with_payload)).alias("index", "entry")
+    listed = pages.select("*", _attempt(responses)).select("run_id", "fetched_at", "response_id", "attempt", entries)
+    return _numbered(listed, F.when(F.zeroifnull("index") == 0, F.col("attempt")).alias("attempt"))
+
+
+def attempts_in(opened_responses: DataFrame) -> DataFrame:
+    """The `judged` responses among rows that `opened` made."""
+    return opened_responses.where(F.col("attempt").isNotNull()).select("attempt.*")
 
 
 def items(responses: DataFrame, item_schema: str, with_payload: bool = False) -> DataFrame:
@@ -67,12 +82,10 @@ def items(responses: DataFrame, item_schema: str, with_payload: bool = False) ->
 
     `with_payload` adds the whole item as JSON text, at the price of reading each body a second time.
     """
-    lists = [_document().try_cast(f"struct<items: array<{item_schema}>>")["items"].alias("item")]
-    if with_payload:
-        lists.append(F.from_json("body", "items array<string>")["items"].alias("raw_payload"))
-    entries = F.posexplode(F.arrays_zip(*lists)).alias("index", "entry")
-    listed = responses.where(F.col("http_status") == 200).select("run_id", "fetched_at", "response_id", entries)
-    return listed.select("run_id", "fetched_at", "response_id", (F.col("index") + 1).alias("item_no"), "entry.*")
+    page = _document().try_cast(f"struct<items: array<{item_schema}>>")
+    entries = F.posexplode(_entries(page, with_payload)).alias("index", "entry")
+    answered = responses.where(F.col("http_status") == 200)
+    return _numbered(answered.select("run_id", "fetched_at", "response_id", entries))
 
 
 def requested_ids(responses: DataFrame, name: str) -> DataFrame:
@@ -80,12 +93,32 @@ def requested_ids(responses: DataFrame, name: str) -> DataFrame:
     return responses.withColumn(name, F.explode(split_ids(F.col("requested_ids"))))
 
 
-def unusable(responses: DataFrame, source: str) -> DataFrame:
-    """The responses that can't be used, with their source and the reason: request_failed or bad_body."""
-    reason = F.when(_is_answered(), BAD_BODY).otherwise(REQUEST_FAILED)
-    return responses.where(~is_usable()).select(
-        F.lit(source).alias("source"), *schemas.RESPONSES.names, reason.alias("reason")
+def _with_verdicts(responses: DataFrame, item_schema: str) -> DataFrame:
+    item_count, is_unreadable = F.coalesce(F.array_size("page.items"), F.lit(0)), F.col("page").isNull()
+    outcome = F.when(~_is_answered(), REQUEST_FAILED).when(is_unreadable, BAD_BODY).when(item_count == 0, EMPTY)
+    fault = (
+        F.when(F.isnull("http_status"), "no_answer")
+        .when(~_is_answered(), "http_error")
+        .when(F.isnull("body"), "no_body")
+        .when(is_unreadable, BAD_BODY)
     )
+    pages = with_page(responses, f"struct<items: array<{item_schema}>>")
+    return pages.withColumns({"item_count": item_count, "outcome": outcome.otherwise(DELIVERED), "fault": fault})
+
+
+def _attempt(responses: DataFrame) -> Column:
+    body = F.when(F.col("fault").isNotNull(), F.col("body")).alias("body")
+    return F.struct(*responses.drop("body").columns, body, "usable", "item_count", "outcome", "fault").alias("attempt")
+
+
+def _entries(page: Column, with_payload: bool) -> Column:
+    payloads = [F.from_json("body", "items array<string>")["items"].alias("raw_payload")] if with_payload else []
+    return F.arrays_zip(page["items"].alias("item"), *payloads)
+
+
+def _numbered(entries: DataFrame, *more: Column) -> DataFrame:
+    item_no = (F.col("index") + 1).alias("item_no")
+    return entries.select("run_id", "fetched_at", "response_id", item_no, "entry.*", *more)
 
 
 def _is_answered() -> Column:

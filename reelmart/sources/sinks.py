@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.merges import first_per_key, stored_among, summing_merge, unseen_rows
 from reelmart.scratch import materialize, scratch_scope
-from reelmart.sources.tables import Table
+from reelmart.sources.tables import Partitions, Table
 
 
 def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str], arrival: Sequence[str] | None = None) -> int:
@@ -26,25 +26,54 @@ def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str], arrival
     return table.append(unseen_rows(stored, rows, keys, order).select(stored.columns))
 
 
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
+    """Store rows, one per key, in place of those with the same key, and return the number of new keys.
+
+    A key must always fall in the same partition. Only the partitions in which a stored row changes are rewritten.
+    """
+    if not table.exists:
+        return table.append(rows)
+    with scratch_scope(table.spark):
+        rows = materialize(rows)
+        known = materialize(stored_among(table.read(table.partitions_of(rows)), rows, keys).select(rows.columns))
+        if not (known_keys := known.count()):
+            return table.append(rows)
+        _swap_in(table, rows.subtract(known), keys, table.partitions_of(known.subtract(rows)))
+        return rows.count() - known_keys
+
+
+def remove_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Take out the stored rows that have the keys of these rows. Only the partitions that hold any are rewritten."""
+    if table.exists and (holding := table.partitions_of(table.read().join(rows, list(keys), "left_semi"))):
+        table.replace_partitions(table.read(holding).join(rows, list(keys), "left_anti"), holding)
+
+
 def keep_first_arrivals(table: Table, rows: DataFrame, keys: Sequence[str], arrival: str) -> None:
     """Keep each key's row with the lowest `arrival`, in whichever order the batches come.
 
-    Usually this only appends. A stored row is rewritten when an earlier one turns up after it, and never if its own
-    arrival is null.
+    In a table that is partitioned by a hash of a key, only the batch's buckets are searched. Usually its rows are just
+    appended, and a bucket is rewritten only if it holds a row that an earlier one displaces. Rows without an arrival,
+    and rows from before the table had buckets, stay as they are.
     """
     first = first_per_key(rows, keys, [arrival])
     if not table.exists:
         table.append(first)
         return
-    known = stored_among(table.read(), rows, keys)
-    stored = known.select(*keys, F.lit(True).alias("_is_stored"), F.col(arrival).alias("_stored_arrival"))
-    wins = F.col("_is_stored").isNull() | (F.col(arrival) < F.col("_stored_arrival"))
     with scratch_scope(table.spark):
-        winners = materialize(first.join(stored, list(keys), "left").where(wins))
-        if winners.where("_is_stored").isEmpty():
-            table.append(winners.select(rows.columns))
-        else:
-            table.upsert(winners.select(rows.columns), keys)
+        first = materialize(first)
+        buckets = table.partitions_of(first)
+        settled = table.read({None} - buckets).withColumn(arrival, F.lit(None))
+        known = materialize(stored_among(table.read(buckets).union(settled), first, keys).select(*keys, arrival))
+        compared = first.join(known.select(*keys, F.struct(arrival).alias("_stored")), list(keys), "left")
+        displaces = F.col(arrival) < F.col("_stored")[arrival]
+        winners = compared.where(F.col("_stored").isNull() | displaces).select(rows.columns)
+        _swap_in(table, winners, keys, table.partitions_of(compared.where(displaces)))
+
+
+def _swap_in(table: Table, rows: DataFrame, keys: Sequence[str], outdated: Partitions) -> None:
+    """Append the rows, and rewrite the partitions that hold older rows of their keys without those."""
+    kept = table.read(outdated).join(rows, list(keys), "left_anti")
+    table.append(rows.unionByName(kept), replacing=outdated)
 
 
 @dataclass(frozen=True)
@@ -72,7 +101,7 @@ class RunningTotals:
         notes = {"source_version": source.version}
         added, removed = map(self.totals, source.changes_since(counted))
         if not summary.exists:
-            summary.append(self.derive(added), notes)
+            summary.replace(self.derive(added.where(F.col(self.row_count) > 0)), notes)
             return
         measures = [name for name in added.columns if name not in self.keys]
         with scratch_scope(summary.spark):

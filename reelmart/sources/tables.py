@@ -5,74 +5,43 @@ A table is a list of Parquet folders, its parts. Every change writes new parts w
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+import copy
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelmart.functions.times import as_utc, in_period, month_number, year_month
 from reelmart.sources import files
 from reelmart.sources.commits import LOG_FOLDER, CommitLog, new_folder_name
+from reelmart.sources.layout import Layout, Partitioning
 
-# Parts below this size are merged at every so many versions, so that a stream doesn't leave ever more small files.
-SMALL_PART_BYTES = 128 * 2**20
-VERSIONS_BETWEEN_MERGES = 50
+_DATA_FOLDER = "data"
 
-_DATA_FOLDER, _PARTITION = "data", "ym"
-_PART_OF_FILE = rf"/({_DATA_FOLDER}/\d+-[0-9a-f]+(?:/{_PARTITION}=-?\d+)?)/[^/]+\z"
-
-# The path of each part, with its partition if the table has any.
+# The path of each part with its partition, which is None for a part that was not written by partitions.
 Parts = dict[str, int | None]
+Partitions = Collection[int | None]
 Notes = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table is stored and described.
-
-    `month_of` names a time column that partitions the table into folders like ym=202604. `sort_by` should end in a
-    key, so that a hot value can span files. Turn `regroup` off where each write covers so few months that a shuffle to
-    gather their rows isn't worth it.
-    """
-
-    description: str = ""
-    comments: Mapping[str, str] = field(default_factory=dict)
-    month_of: str | None = None
-    sort_by: tuple[str, ...] = ()
-    regroup: bool = True
-
-    def partition(self) -> Column:
-        """A row's partition: its month, or 0 if it has no time."""
-        return F.zeroifnull(year_month(F.col(self.month_of)))
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows over the writing tasks evenly, and so that each task fills few files."""
-        if self.sort_by:
-            return rows.repartitionByRange(*self.sort_by)
-        if self.month_of and self.regroup:
-            return rows.withColumn(_PARTITION, self.partition()).hint("rebalance", _PARTITION).drop(_PARTITION)
-        return rows
-
-
 class Table:
     """One table, as of the version that was current when it was opened or last written through this object.
 
     A write fails with `ConcurrentWriteError` if another job has committed since. `notes` are small values that
-    commit together with the rows, which is how jobs remember what they have already done.
+    commit together with the rows, which is how jobs remember what they have already done. Once a table has been written
+    with a partitioning, all its writers follow that one.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self.layout = layout or Layout()
         self._log = CommitLog(spark, self.location)
         self.version = self._log.latest_version()
         self._state = self._state_at(self.version)
+        settled = self._state.get("partitioning")
+        self.layout = replace(layout, partitioning=Partitioning(*settled)) if settled else layout
         if not self.exists and set(files.list_names(spark, self.location)) - {_DATA_FOLDER, LOG_FOLDER}:
             raise ValueError(f"{location} holds files that are no table. Adopt them into a new location first.")
 
@@ -96,22 +65,24 @@ class Table:
         """The same table at its current version."""
         return Table(self.spark, self.location, self.layout)
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that the rows belong in: one number for each of their months."""
-        return {month for (month,) in rows.select(self.layout.partition()).distinct().collect()}
+    def without_appends(self, versions: Iterable[int]) -> Table:
+        """The table less the parts that these versions added. Others see that only once it is written to."""
+        added = [self._state_at(v)["parts"].keys() - self._state_at(v - 1)["parts"].keys() for v in versions]
+        reduced = copy.copy(self)
+        reduced._state = {**self._state, "parts": self._parts_but(set().union(*added))}
+        return reduced
+
+    def partitions_of(self, rows: DataFrame) -> set[int | None]:
+        """The partitions that the rows belong in."""
+        number = self.layout.partitioning.number if self.layout.partitioning else "NULL"
+        return {value for (value,) in rows.selectExpr(number).distinct().collect()}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Files of the others are not even listed."""
         return self._scan(self._parts_in(partitions))
 
-    def read_period(self, start: datetime, end: datetime | None = None) -> DataFrame:
-        """The rows whose `month_of` time lies from `start` until before `end`. Only those months are opened."""
-        last = as_utc(end) - timedelta.resolution if end else datetime.max
-        months = [month for month in self.partitions if month_number(as_utc(start)) <= month <= month_number(last)]
-        return self.read(months).where(in_period(F.col(self.layout.month_of), start, end))
-
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows added and the rows removed after that version. A row that was only rewritten is in both."""
+        """The rows of the parts added and of those removed after that version."""
         before, now = self._state_at(version)["parts"].keys(), self._state["parts"].keys()
         return self._scan(now - before), self._scan(before - now)
 
@@ -122,54 +93,41 @@ class Table:
         return self
 
     def add_column(self, column: StructField) -> None:
-        """Add a column unless the table has it. No file is rewritten, and the stored rows read it as null."""
+        """Declare a column unless the table has it. Spark reads it as null from the files that lack it."""
         if column.name not in self._schema().names:
             self._commit(self._state["parts"], StructType([*self._schema(), column]))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, *, already_spread: bool = False) -> Table:
         """Make the rows the table's whole content. `already_spread` says they come out of `layout.spread`."""
-        rows = self._described(rows)
+        rows = self.layout.described(rows)
         self._commit(self._write(rows, already_spread), rows.schema, notes)
         return self
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
-        """Add rows and return their number. Without rows or notes, an existing table stays as it is."""
+    def append(self, rows: DataFrame, notes: Notes | None = None, *, replacing: Partitions = ()) -> int:
+        """Add rows, in place of what some partitions held, and return their number. An empty change is no commit."""
         rows = self._fitted(rows)
         added = self._write(rows)
         count = self._scan(added, rows.schema).count()
-        if count or notes or not self.exists:
-            self._swap(set(), added if count else {}, rows.schema, notes)
+        if count or notes or replacing or not self.exists:
+            self._commit(self._parts_but(self._parts_in(replacing)) | (added if count else {}), rows.schema, notes)
         if not count:
             for part in added:
                 files.remove_folder(self.spark, self._path(part))
         return count
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int], notes: Notes | None = None, *, already_spread: bool = False
+        self, rows: DataFrame, partitions: Partitions, notes: Notes | None = None, *, already_spread: bool = False
     ) -> None:
         """Make the rows the content of these partitions. Files of the others are left alone."""
         rows = self._fitted(rows)
         added = self._write(rows, already_spread)
         if strays := set(added.values()) - set(partitions):
             raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")
-        self._swap(self._parts_in(partitions), added, rows.schema, notes)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows, one per key, in place of those with the same key; only parts that hold one are rewritten.
-
-        A key must always fall in the same partition.
-        """
-        rows = self._fitted(rows)
-        added = self._write(rows)
-        new_keys = self._scan(added, rows.schema).select(*keys)
-        outdated = self._parts_holding(new_keys, self._parts_in(set(added.values())))
-        if outdated:
-            added |= self._write(self._scan(outdated).join(new_keys, list(keys), "left_anti").select(rows.columns))
-        self._swap(outdated, added, rows.schema)
+        self._commit(self._parts_but(self._parts_in(partitions)) | added, rows.schema, notes)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped writes used. Deleting them is left to the table's owner."""
-        used = {part.split("/")[1] for part in self._state["parts"] if self._is_own(part)}
+        used = {part.split("/")[1] for part in self._state["parts"] if part.startswith(f"{_DATA_FOLDER}/")}
         names = files.list_names(self.spark, f"{self.location}/{_DATA_FOLDER}")
         return [f"{self.location}/{_DATA_FOLDER}/{name}" for name in names if name not in used]
 
@@ -181,24 +139,14 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.location}.")
         return StructType.fromJson(self._state["schema"])
 
-    @staticmethod
-    def _is_own(part: str) -> bool:
-        return part.startswith(f"{_DATA_FOLDER}/")
-
     def _path(self, part: str) -> str:
-        return f"{self.location}/{part}" if self._is_own(part) else part
+        return f"{self.location}/{part}" if part.startswith(f"{_DATA_FOLDER}/") else part
 
-    def _parts_in(self, partitions: Collection[int | None] | None) -> set[str]:
+    def _parts_in(self, partitions: Partitions | None) -> set[str]:
         return {part for part, value in self._state["parts"].items() if partitions is None or value in partitions}
 
-    def _parts_holding(self, keys: DataFrame, among: set[str]) -> set[str]:
-        if not among:
-            return set()
-        part = F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1).alias("_part")
-        matches = self._scan(among).select(*keys.columns, part).join(keys, keys.columns, "left_semi")
-        found = {name for (name,) in matches.select("_part").distinct().collect()}
-        in_adopted_files = bool(found - among)
-        return {part for part in among if part in found or (in_adopted_files and not self._is_own(part))}
+    def _parts_but(self, left_out: set[str]) -> Parts:
+        return {part: value for part, value in self._state["parts"].items() if part not in left_out}
 
     def _scan(self, parts: Iterable[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema()
@@ -207,17 +155,9 @@ class Table:
         nothing = [F.lit(None).cast(column.dataType).alias(column.name, metadata=column.metadata) for column in schema]
         return self.spark.range(0).select(nothing).limit(0)
 
-    def _described(self, rows: DataFrame) -> DataFrame:
-        comments = self.layout.comments
-        if not comments:
-            return rows
-        return rows.select(
-            *(F.col(c).alias(c, metadata={"comment": comments[c]}) if c in comments else c for c in rows.columns)
-        )
-
     def _fitted(self, rows: DataFrame) -> DataFrame:
         if not self.exists:
-            return self._described(rows)
+            return self.layout.described(rows)
         stored = self._schema()
         expected = {column.name: column.dataType.simpleString() for column in stored}
         if dict(rows.dtypes) != expected:
@@ -226,39 +166,19 @@ class Table:
 
     def _write(self, rows: DataFrame, already_spread: bool = False) -> Parts:
         part = f"{_DATA_FOLDER}/{new_folder_name(self.version + 1)}"
-        layout, path = self.layout, self._path(part)
-        if self.partitions and not layout.month_of:
-            raise ValueError(f"{self.location} is partitioned. Open it with its layout to write to it.")
-        if not already_spread:
-            rows = layout.spread(rows)
-        if not layout.month_of:
-            (rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows).write.parquet(path)
+        self.layout.write(rows if already_spread else self.layout.spread(rows), self._path(part))
+        if not self.layout.partitioning:
             return {part: None}
-        in_order = rows.withColumn(_PARTITION, layout.partition()).sortWithinPartitions(_PARTITION, *layout.sort_by)
-        in_order.write.parquet(path, partitionBy=_PARTITION)
-        folders = [name for name in files.list_names(self.spark, path) if name.startswith(f"{_PARTITION}=")]
+        folders = [name for name in files.list_names(self.spark, self._path(part)) if "=" in name]
+        if not folders:
+            files.remove_folder(self.spark, self._path(part))
         return {f"{part}/{name}": int(name.partition("=")[2]) for name in folders}
 
-    def _swap(self, old: set[str], new: Parts, schema: StructType, notes: Notes | None = None) -> None:
-        kept = {part: value for part, value in self._state["parts"].items() if part not in old}
-        if (self.version + 1) % VERSIONS_BETWEEN_MERGES == 0:
-            kept = self._with_small_parts_merged(kept)
-        self._commit(kept | new, schema, notes)
-
-    def _with_small_parts_merged(self, parts: Parts) -> Parts:
-        own = filter(self._is_own, parts)
-        small = [part for part in own if files.size_in_bytes(self.spark, self._path(part)) < SMALL_PART_BYTES]
-        per_partition = Counter(parts[part] for part in small)
-        merged = {part for part in small if per_partition[parts[part]] > 1}
-        if not merged:
-            return parts
-        others = {part: value for part, value in parts.items() if part not in merged}
-        return others | self._write(self._scan(merged).hint("rebalance"))
-
     def _commit(self, parts: Parts, schema: StructType, notes: Notes | None = None) -> None:
         state = {
             "description": self.layout.description or self.description,
             "schema": schema.jsonValue(),
+            "partitioning": self.layout.partitioning,
             "parts": parts,
             "notes": {**self.notes, **(notes or {})},
         }

@@ -1,9 +1,4 @@
-"""The streaming job that keeps the newest state of each channel.
-
-Refreshes are scattered over all channels, so merging every micro-batch in place would rewrite nearly the whole table
-each time. A small batch is appended instead, and `current_channels` merges it on reading. The table is rewritten once
-the appended rows are a tenth of it, which keeps the writing in proportion to what arrives.
-"""
+"""The streaming job that keeps the newest state of each channel."""
 
 from __future__ import annotations
 
@@ -14,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart import schemas
 from reelmart.ingest.channels import accepted_channels
 from reelmart.ingest.quarantine import Quarantine
-from reelmart.sources.tables import Layout, Table
+from reelmart.operators.merges import stored_among
+from reelmart.session import run_together
+from reelmart.sources.layout import Layout, by_hash
+from reelmart.sources.sinks import upsert
+from reelmart.sources.tables import Table
 from reelmart.streaming.runner import Feed
 
-REWRITE_AT_SHARE = 0.1
-STATES_LAYOUT = Layout("The state of every channel that has arrived. Read it through current_channels.")
-
-_APPENDED = "appended_rows"
 _CHANGING = [name for name in schemas.CHANNEL_FETCHES.names if name not in ("channel_id", "published_at")]
 
 
@@ -29,32 +24,32 @@ def upsert_channels(
 ) -> StreamingQuery:
     """Keep each channel's newest valid row, with the opening date of its first, and quarantine the invalid rows.
 
-    The table belongs to this job, as it also records which two fetches each row came from.
+    The table has one row per channel after every batch, and only the buckets in which one changes are rewritten. It
+    belongs to this job, as it also records which two fetches each row came from.
     """
+    layout = Layout("The newest state of every channel.", partitioning=by_hash("channel_id", feed.buckets))
 
     def merge(batch: DataFrame) -> None:
-        Quarantine(batch.sparkSession, quarantine).add_rejected_channel_rows(batch)
-        _merge_into(Table(batch.sparkSession, channel_table, STATES_LAYOUT), accepted_channels(batch))
+        session = batch.sparkSession
+        run_together(
+            session,
+            lambda: Quarantine(session, quarantine).add_rejected_channel_rows(batch),
+            lambda: _merge_into(Table(session, channel_table, layout), accepted_channels(batch)),
+        )
 
-    return feed.start(feed.read(spark, channel_fetches, schemas.CHANNEL_FETCHES), merge)
+    return feed.start(spark, {"fetches": channel_fetches}, schemas.CHANNEL_FETCHES, merge)
 
 
 def current_channels(spark: SparkSession, channel_table: str) -> DataFrame:
-    """One row per channel of the table that `upsert_channels` keeps, as of its last micro-batch."""
-    table = Table(spark, channel_table)
-    return (_combined(table.read()) if table.notes.get(_APPENDED) else table.read()).select(schemas.CHANNELS.names)
+    """The channels of the table that `upsert_channels` keeps, without its record of their fetches."""
+    return Table(spark, channel_table).read().select(schemas.CHANNELS.names)
 
 
 def _merge_into(table: Table, accepted: DataFrame) -> None:
-    incoming = accepted.withColumn("first_fetch_id", F.col("fetch_id"))
-    if not table.exists:
-        table.replace(_combined(incoming))
-        return
-    appended = table.notes.get(_APPENDED, 0) + incoming.count()
-    if appended < REWRITE_AT_SHARE * table.read().count():
-        table.append(_combined(incoming), notes={_APPENDED: appended})
-    else:
-        table.replace(_combined(table.read().unionByName(incoming)), notes={_APPENDED: 0})
+    states = accepted.withColumn("first_fetch_id", F.col("fetch_id"))
+    if table.exists:
+        states = states.unionByName(stored_among(table.read(table.partitions_of(states)), states, ["channel_id"]))
+    upsert(table, _combined(states), ["channel_id"])
 
 
 def _combined(states: DataFrame) -> DataFrame:

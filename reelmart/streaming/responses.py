@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,19 +12,20 @@ from reelmart import schemas
 from reelmart.functions.times import hour_start
 from reelmart.ingest.videos import RUN_VIDEO, detail_items, search_items
 from reelmart.operators.asof import as_of_join
-from reelmart.operators.merges import first_per_key, labelled_union
+from reelmart.operators.merges import first_per_key
 from reelmart.scratch import materialize
 from reelmart.sources import responses
-from reelmart.sources.sinks import RunningTotals
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.layout import Layout, by_day, by_month
+from reelmart.sources.sinks import RunningTotals, upsert
+from reelmart.sources.tables import Table
 from reelmart.streaming.runner import Feed
 
 DETAIL_WAIT = timedelta(hours=1)
 
-ENRICHED_LAYOUT = Layout("Search items with the details that followed in time.", month_of="fetched_at", regroup=False)
-DETAILS_LAYOUT = Layout("Detail items, kept for search items that land late.", month_of="fetched_at", regroup=False)
-OUTCOMES_LAYOUT = Layout("What became of each response.", month_of="fetched_at", regroup=False)
-HEALTH_LAYOUT = Layout("Responses, failures and items per feed and hour.", month_of="hour_start")
+ENRICHED_LAYOUT = Layout("Search items with the details that followed in time.", partitioning=by_day("fetched_at"))
+DETAILS_LAYOUT = Layout("Detail items, kept for search items that land late.", partitioning=by_day("fetched_at"))
+OUTCOMES_LAYOUT = Layout("What became of each response.", partitioning=by_day("fetched_at"))
+HEALTH_LAYOUT = Layout("Responses, failures and items per feed and hour.", partitioning=by_month("hour_start"))
 
 _HIT_KEY = ["response_id", "item_no"]
 _HIT = [*_HIT_KEY, *RUN_VIDEO, "fetched_at"]
@@ -37,8 +37,8 @@ def enrich_search_results(
 ) -> StreamingQuery:
     """Give each search item the last details of its run and video that were fetched within an hour after it.
 
-    An item is written at once, with defaults if need be, and corrected when its details land. A stream-to-stream outer
-    join would hold it back until a watermark passed, and lose whatever came after that.
+    An item is written at once, with defaults if need be, and corrected when its details land, which rewrites its day
+    alone. A stream-to-stream outer join would hold it back until a watermark passed, and lose what came after that.
     """
 
     def merge(batch: DataFrame) -> None:
@@ -52,9 +52,10 @@ def enrich_search_results(
             waiting = _around(enriched, landed).join(landed.select(RUN_VIDEO).distinct(), RUN_VIDEO, "left_semi")
             hits = hits.unionByName(waiting.select(_HIT))
         hits = materialize(hits.distinct())
-        enriched.upsert(_with_details(hits, _around(details, hits)), _HIT_KEY)
+        upsert(enriched, _with_details(hits, _around(details, hits)), _HIT_KEY)
 
-    return feed.start(_responses(spark, {"search": search_pages, "detail": detail_pages}, feed), merge)
+    folders = {"search": search_pages, "detail": detail_pages}
+    return feed.start(spark, folders, schemas.RESPONSES, merge, prepare=lambda rows: rows)
 
 
 def watch_response_health(
@@ -78,13 +79,11 @@ def watch_response_health(
         hourly = RunningTotals(["source", "hour_start"], _hourly_counts, row_count="responses")
         hourly.catch_up(Table(batch.sparkSession, health_table, HEALTH_LAYOUT), outcomes)
 
-    folders = {"search": search_pages, "detail": detail_pages, "channel": channel_pages}
-    opened = responses.with_outcome(_responses(spark, folders, feed))
-    return feed.start(opened.select("source", "response_id", "fetched_at", "outcome", "item_count"), merge)
-
+    def outcomes_of(rows: DataFrame) -> DataFrame:
+        return responses.with_outcome(rows).select("source", "response_id", "fetched_at", "outcome", "item_count")
 
-def _responses(spark: SparkSession, folders: Mapping[str, str], feed: Feed) -> DataFrame:
-    return labelled_union({name: feed.read(spark, folder, schemas.RESPONSES) for name, folder in folders.items()})
+    folders = {"search": search_pages, "detail": detail_pages, "channel": channel_pages}
+    return feed.start(spark, folders, schemas.RESPONSES, merge, outcomes_of)
 
 
 def _of_source(batch: DataFrame, source: str) -> DataFrame:
@@ -92,15 +91,14 @@ def _of_source(batch: DataFrame, source: str) -> DataFrame:
 
 
 def _around(table: Table, rows: DataFrame) -> DataFrame:
-    """What the table holds from the time that the rows span, and from the wait before and after it."""
-    first, last = rows.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-    if first is None:
-        return table.read(partitions=[])
-    return table.read_period(first - DETAIL_WAIT, last + DETAIL_WAIT + timedelta.resolution)
+    """What the table holds from the days of the rows, and from those that the wait before or after a row reaches."""
+    time = F.col("fetched_at")
+    reached = rows.select(F.explode(F.array(time - DETAIL_WAIT, time + DETAIL_WAIT)).alias("fetched_at"))
+    return table.read(table.partitions_of(reached))
 
 
 def _unseen(rows: DataFrame, table: Table, keys: list[str]) -> DataFrame:
-    """The rows once each, without those already stored. A copy has the same fetched_at, so only that time is read."""
+    """The rows once each, without those already stored. A copy has the same fetched_at, so only those days are read."""
     return rows.distinct().join(_around(table, rows), keys, "left_anti") if table.exists else rows.distinct()
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelmart.operators.merges import labelled_union
 from reelmart.scratch import scratch_scope
-from reelmart.sources.readers import stream_rows
+from reelmart.sources.readers import require_file_columns, stream_rows
 
 
 @dataclass(frozen=True)
@@ -18,24 +19,42 @@ class Feed:
     """How a streaming job takes its files.
 
     `checkpoint` is where Spark remembers which it has read. Without an `interval`, like "5 minutes", the job works off
-    what has arrived and ends.
+    what has arrived and ends. A job that keeps rows by key deals a new table into so many `buckets`, and rewrites only
+    those in which a batch changes a row: choose about one per gigabyte that the table will reach.
     """
 
     checkpoint: str
     file_format: str = "parquet"
     files_per_batch: int | None = None
     interval: str | None = None
-
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        """The rows of the files that arrive in the folder."""
-        return stream_rows(spark, folder, schema, self.file_format, self.files_per_batch)
-
-    def start(self, rows: DataFrame, merge: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Start handing each micro-batch of the rows to `merge`."""
+    buckets: int = 32
+
+    def start(
+        self,
+        spark: SparkSession,
+        folders: Mapping[str, str],
+        schema: StructType,
+        merge: Callable[[DataFrame], None],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop("source"),
+    ) -> StreamingQuery:
+        """Start handing each micro-batch to `merge`, after checking that the new files have every declared column.
+
+        `prepare` gets the rows of the named folders with that name as their `source`. Only what it uses is read.
+        """
+        checked: set[str] = set()
 
         def handle(batch: DataFrame, _batch_id: int) -> None:
-            with scratch_scope(batch.sparkSession):
+            session = batch.sparkSession
+            for folder in folders.values() if self.file_format == "parquet" else ():
+                landed = set(session.read.schema(schema).parquet(folder).inputFiles())
+                require_file_columns(session, landed - checked, schema)
+                checked.update(landed)
+            with scratch_scope(session):
                 merge(batch)
 
+        def read(folder: str) -> DataFrame:
+            return stream_rows(spark, folder, schema, self.file_format, self.files_per_batch)
+
+        rows = prepare(labelled_union({name: read(folder) for name, folder in folders.items()}))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=self.checkpoint)

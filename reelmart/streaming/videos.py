@@ -2,83 +2,125 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart import schemas
 from reelmart.functions.metrics import TIER_LIKES
+from reelmart.ingest.quarantine import Quarantine
+from reelmart.ingest.videos import conform_videos
 from reelmart.models.categories import current_lines, with_category
 from reelmart.models.incremental import video_totals, with_rate
 from reelmart.models.marts import CATEGORY_DAY, published_date
 from reelmart.models.videos import is_clean
-from reelmart.plans.video_load import open_video_table
+from reelmart.operators.merges import first_per_key, stored_among, summing_merge
+from reelmart.plans.video_load import VIDEO_LAYOUT
+from reelmart.scratch import materialize
+from reelmart.session import run_together
+from reelmart.sources.layout import Layout, by_hash, by_month
 from reelmart.sources.readers import read_lookup
 from reelmart.sources.sinks import RunningTotals, keep_first_arrivals
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.tables import Table
 from reelmart.streaming.runner import Feed
 
 ALERTS_LAYOUT = Layout("The fetch at which each video was first seen to reach each popularity tier.")
-COUNTED_LAYOUT = Layout("What each video seen so far adds to the category mart, if anything.")
-CATEGORY_MART_LAYOUT = Layout("Arrived videos summed by category and day of publication.", month_of="published_date")
+LEDGER_LAYOUT = Layout("What each video adds to the category mart, and with the sign -1 what was taken back.")
+TOTALS_LAYOUT = Layout("The ledger summed by category id and day.", partitioning=by_month("published_date"))
+CATEGORY_MART_LAYOUT = Layout("Arrived videos summed by category and day of publication.")
 
-_CATEGORY_TOTALS = RunningTotals(
-    CATEGORY_DAY,
-    totals=lambda seen: video_totals(seen.where("counts"), CATEGORY_DAY, "video_count"),
-    row_count="video_count",
-    derive=lambda sums: with_rate(sums, "engagement_rate_percent"),
-)
+_ID_DAY = ("category_id", "published_date")
 
 
-def ingest_videos(spark: SparkSession, video_fetches: str, video_table: str, feed: Feed) -> StreamingQuery:
+def ingest_videos(
+    spark: SparkSession, video_fetches: str, video_table: str, feed: Feed, quarantine: str | None = None
+) -> StreamingQuery:
     """Add each arriving video to the table once, as its row with the lowest fetch_id.
 
-    The table gains a fetch_id column. Videos stored by other means have none, and stay as they are.
+    The table gains a fetch_id column. Videos stored by other means have none, and stay as they are. Rows without a
+    video_id or load_ts go to the quarantine, by default beside the table.
     """
-    open_video_table(spark, video_table).add_column(schemas.FETCH_ID)
+    layout = _in_buckets(VIDEO_LAYOUT, feed)
+    Table(spark, video_table, layout).create(schemas.VIDEOS).add_column(schemas.FETCH_ID)
 
     def merge(batch: DataFrame) -> None:
-        keep_first_arrivals(open_video_table(batch.sparkSession, video_table), batch, ["video_id"], "fetch_id")
+        session, checked = batch.sparkSession, conform_videos(batch)
+        accepted = checked.where("accepted").select(batch.columns)
+        run_together(
+            session,
+            lambda: Quarantine.at(session, quarantine, beside=video_table).add_rejected_video_rows(checked),
+            lambda: keep_first_arrivals(Table(session, video_table, layout), accepted, ["video_id"], "fetch_id"),
+        )
 
-    return feed.start(feed.read(spark, video_fetches, schemas.VIDEO_FETCHES), merge)
+    return feed.start(spark, {"fetches": video_fetches}, schemas.VIDEO_FETCHES, merge)
 
 
 def maintain_category_mart(
-    spark: SparkSession, video_fetches: str, mart_table: str, seen_table: str, feed: Feed, lookup: str | None = None
+    spark: SparkSession, video_fetches: str, mart_table: str, state_folder: str, feed: Feed, lookup: str | None = None
 ) -> StreamingQuery:
     """Keep the daily category mart current, counting each video by its row with the lowest fetch_id.
 
-    `seen_table` holds one short row per video, with its category as of its arrival. The mart follows that table's
-    changes, so a batch costs its own rows and the months they fall in.
+    `state_folder` holds a ledger of one short row per video, which is only ever appended to, and its totals by category
+    id and day. Names are joined to those totals after every batch, so a changed lookup applies to all videos.
     """
 
+    def contributions(fetches: DataFrame) -> DataFrame:
+        counts = (is_clean() & F.col("category_id").isNotNull()).alias("counts")
+        measures = ["view_count", "like_count", "comment_count"]
+        return _accepted(fetches).select("video_id", "fetch_id", counts, "category_id", published_date(), *measures)
+
     def merge(batch: DataFrame) -> None:
-        categories = current_lines(read_lookup(batch.sparkSession, lookup))
-        seen = Table(batch.sparkSession, seen_table, COUNTED_LAYOUT)
-        keep_first_arrivals(seen, with_category(batch, categories), ["video_id"], "fetch_id")
-        _CATEGORY_TOTALS.catch_up(Table(batch.sparkSession, mart_table, CATEGORY_MART_LAYOUT), seen)
-
-    contributions = feed.read(spark, video_fetches, schemas.VIDEO_FETCHES).select(
-        "video_id",
-        "fetch_id",
-        (is_clean() & F.col("category_id").isNotNull()).alias("counts"),
-        "category_id",
-        published_date(),
-        "view_count",
-        "like_count",
-        "comment_count",
-    )
-    return feed.start(contributions, merge)
+        session = batch.sparkSession
+        ledger = Table(session, f"{state_folder}/ledger", _in_buckets(LEDGER_LAYOUT, feed))
+        totals = Table(session, f"{state_folder}/totals", TOTALS_LAYOUT)
+        ledger.append(_ledger_entries(ledger, batch))
+        RunningTotals(_ID_DAY, _signed_totals, row_count="video_count").catch_up(totals, ledger)
+
+        named = with_category(totals.read(), current_lines(read_lookup(session, lookup)))
+        sums = summing_merge(named, CATEGORY_DAY, totals.read().drop(*_ID_DAY).columns)
+        Table(session, mart_table, CATEGORY_MART_LAYOUT).replace(with_rate(sums, "engagement_rate_percent"))
+
+    return feed.start(spark, {"fetches": video_fetches}, schemas.VIDEO_FETCHES, merge, contributions)
 
 
 def raise_tier_alerts(spark: SparkSession, video_fetches: str, alert_table: str, feed: Feed) -> StreamingQuery:
     """Write one alert per video and popularity tier, from the lowest fetch_id that reaches the tier."""
 
+    def sightings(fetches: DataFrame) -> DataFrame:
+        reached = F.array(*(F.when(F.col("like_count") >= least, tier) for tier, least in TIER_LIKES.items()))
+        tiers = _accepted(fetches).withColumn("tier", F.explode(reached)).dropna(subset="tier")
+        return tiers.select("video_id", "tier", "fetch_id", "like_count", "load_ts")
+
     def merge(batch: DataFrame) -> None:
-        alerts = Table(batch.sparkSession, alert_table, ALERTS_LAYOUT)
+        alerts = Table(batch.sparkSession, alert_table, _in_buckets(ALERTS_LAYOUT, feed))
         keep_first_arrivals(alerts, batch, ["video_id", "tier"], "fetch_id")
 
-    reached = F.array(*(F.when(F.col("like_count") >= least, tier) for tier, least in TIER_LIKES.items()))
-    fetches = feed.read(spark, video_fetches, schemas.VIDEO_FETCHES)
-    sightings = fetches.select("video_id", F.explode(reached).alias("tier"), "fetch_id", "like_count", "load_ts")
-    return feed.start(sightings.where(F.col("tier").isNotNull()), merge)
+    return feed.start(spark, {"fetches": video_fetches}, schemas.VIDEO_FETCHES, merge, sightings)
+
+
+def _in_buckets(layout: Layout, feed: Feed) -> Layout:
+    return replace(layout, partitioning=by_hash("video_id", feed.buckets))
+
+
+def _accepted(fetches: DataFrame) -> DataFrame:
+    return fetches.dropna(subset=["video_id", "load_ts"])
+
+
+def _ledger_entries(ledger: Table, batch: DataFrame) -> DataFrame:
+    """Each video's first row in the batch if it is the first of all, and the row that it displaces with the sign -1."""
+    first = first_per_key(batch, ["video_id"], ["fetch_id"]).withColumn("sign", F.lit(1))
+    if not ledger.exists:
+        return first
+    first = materialize(first)
+    known = stored_among(ledger.read(ledger.partitions_of(first)), first, ["video_id"])
+    counted = first_per_key(known, ["video_id"], ["fetch_id"]).withColumn("sign", F.lit(-1))
+    leading = F.first("sign").over(Window.partitionBy("video_id").orderBy("fetch_id", "sign"))
+    return first.unionByName(counted).withColumn("leading", leading).where("leading = 1").drop("leading")
+
+
+def _signed_totals(entries: DataFrame) -> DataFrame:
+    sums = video_totals(entries.where("counts"), [*_ID_DAY, "sign"], "video_count")
+    measures = sums.drop(*_ID_DAY, "sign").columns
+    return summing_merge(sums.withColumns({name: F.col(name) * F.col("sign") for name in measures}), _ID_DAY, measures)

@@ -42,6 +42,20 @@ def test_the_refresh_creates_the_table_and_reports_what_went_wrong(spark, tmp_pa
     assert rows_of(rejected, "channel_id", "verdict") == [("UCb", "no_name")]
 
 
+def test_a_late_retry_clears_the_alarms_of_its_run(spark, tmp_path, caplog):
+    pages = [response(1, requested_ids="UCa", http_status=503), response(2, [item("UCa", "A")], requested_ids="UCa")]
+
+    def refresh(landed):
+        data = Snapshot(spark, write_snapshot(tmp_path / "landed", channel_pages=landed))
+        written = [str(tmp_path / name) for name in ("channels", "quarantine", "reports")]
+        report = refresh_channels(spark, data.path("channel_pages"), data.path("raw_videos"), *written).report
+        return rows_of(report), Table(spark, written[0]).version
+
+    assert refresh(pages[:1]) == ([(1, 1, 0, 0, 0.0, True, True)], 1)
+    assert "processed no channel" in caplog.text
+    assert refresh(pages) == refresh(pages) == ([(1, 1, 1, 1, 100.0, False, False)], 2)
+
+
 def test_the_stalest_first_work_list_moves_on_from_what_was_just_refreshed(spark, tmp_path):
     stored = [channel("UCa", load_ts=at(days=-9)), channel("UCb", load_ts=at(days=-1))]
     videos = [video(name, channel_id=name) for name in ("UCa", "UCb", "UCc")]

@@ -6,6 +6,7 @@ import sqlite3
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart import schemas
@@ -16,7 +17,7 @@ from reelmart.session import run_together
 from reelmart.sources.csv_files import read_export
 from reelmart.sources.jdbc import key_ranges
 from reelmart.sources.readers import MissingColumnError, read_lookup, read_rows
-from tests.building import NOON, at, channel, frame, video, write_rows
+from tests.building import NOON, arrow_table, at, channel, frame, response, video, write_rows
 from tests.comparing import rows_of
 from tests.stopping import Stopped, stop_after
 
@@ -29,6 +30,22 @@ def test_a_missing_declared_column_fails_by_name(spark, tmp_path):
         read_rows(spark, str(tmp_path / "videos"), schemas.VIDEOS)
 
 
+def test_a_column_that_only_one_of_the_files_lacks_fails_too(spark, tmp_path):
+    folder = tmp_path / "mixed files"
+    for name in "ac":
+        write_rows(folder / f"{name}.parquet", "raw_videos", [video(name)])
+    assert read_rows(spark, str(folder), schemas.VIDEOS).count() == 2
+    pq.write_table(arrow_table("raw_videos", [video("b")]).drop_columns("view_count"), folder / "b[1].parquet")
+    with pytest.raises(MissingColumnError, match=r"b\[1].parquet lacks the declared columns: view_count"):
+        read_rows(spark, str(folder), schemas.VIDEOS)
+
+
+def test_a_column_may_be_in_the_names_of_the_folders(spark, tmp_path):
+    pages = frame(spark, "search_pages", [response(1), response(2, run_id=2)])
+    pages.write.partitionBy("run_id").parquet(str(tmp_path / "landed"))
+    assert rows_of(read_rows(spark, str(tmp_path / "landed"), schemas.SEARCH_PAGES)) == rows_of(pages)
+
+
 def test_responses_can_land_as_json_lines(foreign_spark, tmp_path):
     landed = {"response_id": 1, "run_id": 2, "fetched_at": "2026-04-20T12:00:00.000001", "body": "{}", "more": 1}
     (tmp_path / "1.json").write_text(json.dumps(landed))
@@ -102,6 +119,7 @@ def test_database_key_ranges_take_every_row_once(cuts):
     parts = [database.execute(f"SELECT id FROM videos WHERE {where}").fetchall() for where in key_ranges("id", cuts)]
     database.close()
     assert [key for part in parts for (key,) in part] == keys
+    assert len(parts) == len(cuts) + 1
 
 
 def test_scratch_results_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -7,10 +7,12 @@ after each of its commits, so that batches are replayed half done.
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reelmart.expected_sql import expected_sql
 from reelmart.ingest.quarantine import Quarantine
 from reelmart.models.incremental import read_mart
+from reelmart.plans.channel_upkeep import monitor_channels
 from reelmart.plans.video_load import load_videos
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Table
@@ -18,7 +20,7 @@ from reelmart.streaming import channels
 from reelmart.streaming.responses import enrich_search_results, watch_response_health
 from reelmart.streaming.runner import Feed
 from reelmart.streaming.videos import ingest_videos, maintain_category_mart, raise_tier_alerts
-from tests.building import at, detail_item, response, search_item, video, write_rows
+from tests.building import at, channel, detail_item, frame, response, search_item, video, write_rows
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.stopping import run_with_stops
 
@@ -30,7 +32,7 @@ class Site:
 
     def __init__(self, spark, folder, messy, messy_dir):
         self.spark, self.folder, self.messy, self.messy_dir = spark, folder, messy, messy_dir
-        self.feed = Feed(checkpoint=self["checkpoint"])
+        self.feed = Feed(checkpoint=self["checkpoint"], buckets=8)
 
     def __getitem__(self, name):
         return str(self.folder / name)
@@ -73,26 +75,59 @@ def test_the_daily_load_and_the_stream_can_share_a_table(spark, site):
     assert rows_of(site.table("videos").read(), "video_id", "fetch_id") == [("loaded", None), ("streamed", 1)]
 
 
-@pytest.mark.parametrize("rewrite_at_share, rewritten", [(0.1, True), (1000, False)])
-def test_channel_upsert(spark, site, messy_dir, monkeypatch, rewrite_at_share, rewritten):
-    monkeypatch.setattr(channels, "REWRITE_AT_SHARE", rewrite_at_share)
-
+def test_channel_upsert(spark, site, messy_dir):
     def start():
         return channels.upsert_channels(spark, site["channel_fetches"], site["channels"], site["quarantine"], site.feed)
 
     site.deliver(["channel_fetches"], start)
     site.assert_like_sql(channels.current_channels(spark, site["channels"]), "stream_channel_upsert")
-    _, removed = site.table("channels").changes_since(1)
-    assert removed.isEmpty() != rewritten
     rejected = f"SELECT * EXCLUDE (accepted) FROM ({expected_sql('conform_channels')}) WHERE NOT accepted"
     quarantined = Quarantine(spark, site["quarantine"]).table("rejected_channel_rows").read()
     assert_same_table(quarantined, run_sql(rejected, messy_dir))
 
 
+def test_a_few_updates_leave_one_row_per_channel_and_most_buckets_alone(spark, site):
+    first = [channel(f"UC{number}", fetch_id=number) for number in range(100)]
+    for number, rows in enumerate([first, [channel("UC7", fetch_id=100, load_ts=at(days=1))]]):
+        site.land("channel_fetches", number, rows)
+        locations = [site[name] for name in ("channel_fetches", "channels", "quarantine")]
+        channels.upsert_channels(spark, *locations, site.feed).awaitTermination()
+    assert rows_of(monitor_channels(spark, site["channels"]), "total_channels", "last_updated") == [(100, at(days=1))]
+    assert site.table("channels").changes_since(1)[1].count() < 25
+
+
+def test_videos_without_a_key_or_time_are_quarantined(spark, site):
+    rows = [video(None, fetch_id=1), video("a", fetch_id=2, load_ts=None), video("a", fetch_id=3)]
+    site.land("video_fetches", 0, rows)
+    ingest_videos(spark, site["video_fetches"], site["videos"], site.feed, site["quarantine"]).awaitTermination()
+    assert rows_of(site.table("videos").read(), "video_id", "fetch_id") == [("a", 3)]
+    rejected = Quarantine(spark, site["quarantine"]).table("rejected_video_rows").read()
+    assert rows_of(rejected, "fetch_id", "violations") == [(1, ["id_missing"]), (2, ["load_ts_missing"])]
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_by_name(spark, site):
+    site.land("video_fetches", 0, [video("a", fetch_id=1)])
+    ingest_videos(spark, site["video_fetches"], site["videos"], site.feed).awaitTermination()
+    lacking = frame(spark, "video_fetches", [video("b", fetch_id=2)]).drop("view_count")
+    lacking.write.parquet(site["video_fetches"], mode="append")
+    with pytest.raises(StreamingQueryException, match="lacks the declared columns: view_count"):
+        ingest_videos(spark, site["video_fetches"], site["videos"], site.feed).awaitTermination()
+    assert rows_of(site.table("videos").read(), "video_id") == [("a",)]
+
+
+def test_a_new_lookup_line_renames_the_videos_that_came_before_it(spark, site):
+    for number, name in enumerate(["Old", "New"]):
+        site.land("video_categories", number, [{"line_no": number, "category_id": "10", "category_name": name}])
+        site.land("video_fetches", number, [video(name, fetch_id=number)])
+        locations = [site[name] for name in ("video_fetches", "mart", "state")]
+        maintain_category_mart(spark, *locations, site.feed, site["video_categories"]).awaitTermination()
+    assert rows_of(read_mart(site.table("mart")), "category_name", "video_count") == [("New", 2)]
+
+
 def test_category_mart_also_after_losing_its_checkpoint(spark, site, messy_dir):
     def start(feed):
         lookup = Snapshot(spark, messy_dir).path("video_categories")
-        return maintain_category_mart(spark, site["video_fetches"], site["mart"], site["seen"], feed, lookup)
+        return maintain_category_mart(spark, site["video_fetches"], site["mart"], site["state"], feed, lookup)
 
     site.deliver(["video_fetches"], lambda: start(site.feed))
     site.assert_like_sql(read_mart(site.table("mart")), "stream_category_daily")
@@ -103,7 +138,7 @@ def test_category_mart_also_after_losing_its_checkpoint(spark, site, messy_dir):
 def test_an_earlier_fetch_takes_back_what_a_later_one_added(spark, site):
     site.land("video_fetches", 0, [video("a", fetch_id=9), video("b", fetch_id=8, published_at=at(days=-40))])
     feed = Feed(site["checkpoint"], interval="100 milliseconds")
-    running = maintain_category_mart(spark, site["video_fetches"], site["mart"], site["seen"], feed)
+    running = maintain_category_mart(spark, site["video_fetches"], site["mart"], site["state"], feed)
     try:
         running.processAllAvailable()
         site.land("video_fetches", 1, [video("a", fetch_id=1, like_count=None), video("b", fetch_id=2, title="")])
@@ -136,6 +171,17 @@ def test_late_details_from_before_a_search_leave_its_later_match(spark, site):
         assert rows_of(site.table("enriched").read(), "matched", "view_count") == [(True, 90)]
 
 
+def test_a_late_detail_rewrites_only_its_day(spark, site):
+    locations = [site[name] for name in ["search_pages", "detail_pages", "enriched", "details"]]
+    site.land("search_pages", 0, [response(day, [search_item("a")] * 3, fetched_at=at(days=day)) for day in range(5)])
+    for number, details in enumerate([[], [response(1, [detail_item("a")], fetched_at=at(days=2))]]):
+        site.land("detail_pages", number, details)
+        enrich_search_results(spark, *locations, site.feed).awaitTermination()
+    added, removed = site.table("enriched").changes_since(1)
+    assert rows_of(added, "response_id", "matched") == [(2, True)] * 3
+    assert rows_of(removed, "response_id", "matched") == [(2, False)] * 3
+
+
 def test_response_health(spark, site):
     landed = ["search_pages", "detail_pages", "channel_pages"]
     locations = [site[name] for name in [*landed, "health", "outcomes"]]

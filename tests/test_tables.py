@@ -1,22 +1,24 @@
 """Tables change all at once, and touch no more files than they must."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.plans.housekeeping import adopt_files, list_unused_folders
-from reelmart.sources import tables
+from reelmart.plans.housekeeping import adopt_files, compact_table, list_unused_folders
 from reelmart.sources.commits import CommitLog, ConcurrentWriteError
-from reelmart.sources.sinks import RunningTotals, insert_if_absent, keep_first_arrivals
-from reelmart.sources.tables import Layout, Table
+from reelmart.sources.layout import Layout, by_hash, by_month
+from reelmart.sources.sinks import RunningTotals, insert_if_absent, keep_first_arrivals, upsert
+from reelmart.sources.tables import Table
 from tests.building import frame, video, write_rows
 from tests.comparing import rows_of
 from tests.stopping import Stopped, stop_after
 
 MARCH = datetime(2026, 3, 31, 23, 59)
-MONTHLY = Layout(month_of="published_at")
+MONTHLY = Layout(partitioning=by_month("published_at"))
+BUCKETED = Layout(partitioning=by_hash("video_id", 10))
 
 
 @pytest.fixture
@@ -78,26 +80,29 @@ def test_partitions_are_replaced_alone(spark, videos, location):
     assert table.read([202603]).inputFiles() == march_files
     with pytest.raises(ValueError, match="202603"):
         table.replace_partitions(videos(video("stray", published_at=MARCH)), [202604])
-    with pytest.raises(ValueError, match="partitioned"):
-        Table(spark, location).append(videos(video("without layout")))
+    Table(spark, location).append(videos(video("without layout")))
+    assert ids(table.reopened().read([202604])) == ["later", "without layout"]
 
 
-@pytest.mark.parametrize("layout", [Layout(), MONTHLY])
-def test_upsert_rewrites_only_the_parts_that_hold_its_keys(spark, videos, location, layout):
-    table = Table(spark, location, layout).replace(videos(video("untouched")))
+@pytest.mark.parametrize("layout", [BUCKETED, MONTHLY])
+def test_upsert_rewrites_only_the_partitions_in_which_a_row_changes(spark, videos, location, layout):
+    untouched = video("untouched", published_at=MARCH)
+    table = Table(spark, location, layout).replace(videos(untouched))
     untouched_files = set(table.read().inputFiles())
     table.append(videos(video("changed"), video("beside")))
-    table.upsert(videos(video("changed", view_count=1), video("added", view_count=2)), ["video_id"])
+    incoming = videos(untouched, video("changed", view_count=1), video("added", view_count=2))
+    assert [upsert(table, incoming, ["video_id"]) for _ in range(2)] == [1, 0]
     stored = rows_of(table.read(), "video_id", "view_count")
     assert stored == [("added", 2), ("beside", 100), ("changed", 1), ("untouched", 100)]
     assert untouched_files < set(table.read().inputFiles())
+    assert table.version == 3
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(spark, videos, tmp_path, location):
     source = write_rows(tmp_path / "source.parquet", "raw_videos", [video("a"), video("b")])
     adopt_files(spark, source, location)
     table = Table(spark, location)
-    table.upsert(videos(video("a", view_count=1)), ["video_id"])
+    upsert(table, videos(video("a", view_count=1)), ["video_id"])
     assert rows_of(table.read(), "video_id", "view_count") == [("a", 1), ("b", 100)]
     assert rows_of(spark.read.parquet(source), "video_id", "view_count") == [("a", 100), ("b", 100)]
     with pytest.raises(FileExistsError):
@@ -112,7 +117,16 @@ def test_first_arrivals_in_order_only_append(spark, location):
     assert (ids(added), ids(removed)) == (["b"], [])
 
 
-def test_running_totals_follow_appends_upserts_and_merged_parts(spark, videos, tmp_path, location, monkeypatch):
+def test_one_earlier_arrival_rewrites_only_its_bucket(spark, location):
+    table = Table(spark, location, BUCKETED)
+    for batch in [[video(str(number), fetch_id=number) for number in range(500)], [video("7", fetch_id=-1)]]:
+        keep_first_arrivals(table, frame(spark, "video_fetches", batch), ["video_id"], "fetch_id")
+    added, removed = table.changes_since(1)
+    assert ids(added) == ids(removed) and len(ids(added)) < 80
+    assert (table.read().count(), rows_of(added.where("video_id = '7'"), "fetch_id")) == (500, [(-1,)])
+
+
+def test_running_totals_follow_appends_upserts_and_merged_parts(spark, videos, tmp_path, location):
     source, summary = Table(spark, location), Table(spark, str(tmp_path / "summary"), MONTHLY)
     counts = RunningTotals(["published_at"], lambda rows: rows.groupBy("published_at").count(), row_count="count")
 
@@ -123,11 +137,11 @@ def test_running_totals_follow_appends_upserts_and_merged_parts(spark, videos, t
     source.append(videos(video("a", published_at=MARCH), video("b")))
     assert caught_up() == [(3, 1), (4, 1)]
     source.append(videos(video("c")))
-    source.upsert(videos(video("a")), ["video_id"])
+    upsert(source, videos(video("a")), ["video_id"])
     assert caught_up() == caught_up() == [(4, 3)]
-    monkeypatch.setattr(tables, "VERSIONS_BETWEEN_MERGES", source.version + 1)
-    source.append(videos(video("d")).coalesce(1))
-    assert len(source.read().inputFiles()) == 2
+    compact_table(spark, location)
+    source.reopened().append(videos(video("d")).coalesce(1))
+    assert len(source.reopened().read().inputFiles()) == 2
     assert caught_up() == [(4, 4)]
 
 
@@ -136,3 +150,12 @@ def test_the_newest_commit_is_found(spark, location):
     for version in range(10):
         assert log.latest_version() == version
         log.add(version + 1, {})
+
+
+def test_only_one_of_many_simultaneous_commits_gets_its_number(spark, location):
+    log = CommitLog(spark, location)
+    for version in range(1, 11):
+        with ThreadPoolExecutor(8) as pool:
+            attempts = [pool.submit(log.add, version, {"writer": writer}) for writer in range(8)]
+        winners = [{"writer": writer} for writer, attempt in enumerate(attempts) if not attempt.exception()]
+        assert winners == [log.read(version)]

@@ -9,12 +9,13 @@ import pytest
 from reelmart.ingest import search
 from reelmart.ingest.quarantine import Quarantine
 from reelmart.plans.backfill import backfill_videos, finished_runs
-from reelmart.plans.video_load import VideoLoad, load_videos, store_waiting_videos
+from reelmart.plans.runs import Runs
+from reelmart.plans.video_load import VideoLoad, load_videos, repair_videos, store_waiting_videos
 from reelmart.sources.snapshot import Snapshot
 from reelmart.sources.tables import Table
 from tests.building import NOON, at, detail_item, frame, response, search_item, video, write_rows, write_snapshot
 from tests.comparing import rows_of
-from tests.stopping import run_with_stops
+from tests.stopping import Stopped, run_with_stops, stop_after
 
 # Made-up responses; the cut-off body and the count with a comma are corrupted on purpose.
 SEARCHES = [
@@ -33,10 +34,10 @@ LOADED = [("bad", 9, "10", at(days=1)), ("bare", 0, None, NOON), ("full", 7, "10
 
 @pytest.fixture
 def load(spark, tmp_path):
-    def run(searches=SEARCHES, details=DETAILS):
+    def run(searches=SEARCHES, details=DETAILS, **options):
         data = Snapshot(spark, write_snapshot(tmp_path / "landed", search_pages=searches, detail_pages=details))
         landed = map(data.path, ["search_pages", "detail_pages"])
-        return load_videos(spark, *landed, str(tmp_path / "videos"), str(tmp_path / "quarantine"))
+        return load_videos(spark, *landed, str(tmp_path / "videos"), str(tmp_path / "quarantine"), **options)
 
     return run
 
@@ -47,7 +48,7 @@ def assert_loaded(spark, folder):
     held = rows_of(quarantine.table("held_videos").read(), "run_id", "video_id", "reason")
     assert held == [(1, "bad", "bad_count"), (1, "unasked", "no_answer")]
     unusable = rows_of(quarantine.table("unusable_responses").read(), "source", "response_id", "reason")
-    assert unusable == [("detail", 4, "request_failed"), ("search", 3, "bad_body")]
+    assert unusable == [("detail", 4, "http_error"), ("search", 3, "bad_body")]
 
 
 def test_the_load_creates_the_table_and_adds_nothing_the_second_time(spark, tmp_path, load):
@@ -70,6 +71,77 @@ def test_waiting_videos_are_stored_once_by_first_arrival(spark, tmp_path):
     assert rows_of(Table(spark, table).read(), "video_id", "view_count") == [("a", None)]
 
 
+def test_rows_that_break_a_constraint_are_quarantined_once_and_block_nothing(spark, tmp_path):
+    waiting = [video(None, fetch_id=1), video("a", fetch_id=2, raw_payload="{"), video("a", fetch_id=3)]
+    fetches, table = write_rows(tmp_path / "fetches.parquet", "video_fetches", waiting * 2), str(tmp_path / "videos")
+    assert [store_waiting_videos(spark, fetches, table, check_json=True) for _ in range(2)] == [1, 0]
+    assert rows_of(Table(spark, table).read(), "video_id", "raw_payload") == [("a", None)]
+    rejected = Quarantine(spark, f"{table}_quarantine").table("rejected_video_rows").read()
+    assert rows_of(rejected, "fetch_id", "violations") == [(1, ["id_missing"]), (2, ["payload_not_json"])]
+
+
+def test_a_load_takes_only_the_chosen_run(spark, tmp_path, load):
+    assert load(runs=Runs(run_id=2)) == VideoLoad(inserted=2, held=0, unusable_responses=0)
+    stored = rows_of(Table(spark, str(tmp_path / "videos")).read(), "video_id", "title")
+    assert stored == [("bad", "A title"), ("full", "Seen again")]
+
+
+def test_the_runs_of_a_range_of_days_are_pushed_to_the_scan(spark, tmp_path, capsys):
+    runs = [{"run_id": run_id, "job": "videos", "logical_ts": at(days=run_id % 2)} for run_id in range(1, 7)]
+    pages = [response(run_id, run_id=run_id) for run_id in range(1, 7)]
+    data = Snapshot(spark, write_snapshot(tmp_path, load_runs=runs, search_pages=pages))
+    chosen = Runs(data.path("load_runs"), first_day=date(2026, 4, 21)).own(data["search_pages"])
+    assert rows_of(chosen, "run_id") == [(1,), (3,), (5,)]
+    chosen.explain("formatted")
+    assert "GreaterThanOrEqual(run_id,1), LessThanOrEqual(run_id,5)" in capsys.readouterr().out
+
+
+def test_a_retry_that_lands_later_shows_in_the_quarantine(spark, tmp_path, load):
+    load()
+    retry = response(5, requested_ids="unasked", fetched_at=at(hours=2))
+    assert load(details=[*DETAILS, retry]) == VideoLoad(inserted=1, held=0, unusable_responses=0)
+    record = Quarantine(spark, str(tmp_path / "quarantine")).table("unusable_responses").read()
+    assert rows_of(record, "source", "attempts", "answered_at") == [("detail", 2, at(hours=2)), ("search", 2, NOON)]
+
+
+def test_repairs_are_counted_and_made_once(spark, tmp_path):
+    payload = json.dumps(search_item("a", title=" Kept ", publishedAt="2026-02-30T00:00:00Z"))
+    placeholder = {"view_count": 0, "duration_raw": "PT0S", "category_id": None}
+    stored = [video("a", title=None, published_at=None, raw_payload=payload), video("b", **placeholder), video("c")]
+    offers = [placeholder, {"view_count": -1}, {"view_count": 7, "title": "Other"}, {"view_count": 8}]
+    fetches = [video(name, fetch_id=number, **values) for name in "bc" for number, values in enumerate(offers)]
+    data = Snapshot(spark, write_snapshot(tmp_path, raw_videos=stored, video_fetches=fetches))
+    table = data.fork("raw_videos", str(tmp_path / "videos"))
+
+    def repair():
+        return rows_of(repair_videos(spark, data.path("video_fetches"), table.location, str(tmp_path / "log")))
+
+    with stop_after(1), pytest.raises(Stopped):
+        repair()
+    assert table.reopened().version == table.version
+    assert [repair(), repair()] == [[(0, 0, 1, 1)], [(0, 0, 0, 0)]]
+    mended = rows_of(table.reopened().read(), "video_id", "title", "published_at", "view_count")
+    assert mended == [("a", " Kept ", None, 100), ("b", "A title", NOON, 7), ("c", "A title", NOON, 100)]
+
+
+@pytest.mark.parametrize("landed_first", [[], [1]])
+def test_a_run_that_was_queued_or_half_landed_ends_as_in_a_fresh_backfill(spark, tmp_path, landed_first):
+    runs = [{"run_id": run_id, "job": "videos", "logical_ts": at(days=run_id)} for run_id in (0, 1, 2)]
+
+    def backfill(searches, details):
+        folder = write_snapshot(tmp_path / "landed", load_runs=runs, search_pages=searches, detail_pages=details)
+        inputs = map(Snapshot(spark, folder).path, ["load_runs", "search_pages", "detail_pages"])
+        options = {"days_per_step": 1, "quarantine": str(tmp_path / "quarantine")}
+        return rows_of(backfill_videos(spark, *inputs, str(tmp_path / "videos"), **options).drop("logical_ts"))
+
+    def early(pages):
+        return [page for page in pages if page["run_id"] == 2 or page["response_id"] in landed_first]
+
+    backfill(early(SEARCHES), early(DETAILS))
+    assert backfill(SEARCHES, DETAILS) == [(0, 0, 0, 0, 0, 0), (1, 4, 2, 2, 0, 2), (2, 2, 0, 1, 1, 3)]
+    assert_loaded(spark, tmp_path)
+
+
 def replay_runs(data):
     """Each video run in turn, in plain Python: what it inserts, and the views that each video is stored with."""
 

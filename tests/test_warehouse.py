@@ -16,6 +16,7 @@ from reelmart.plans.warehouse_build import (
     DataTestsFailed,
     build_warehouse,
     check_warehouse,
+    reconcile_warehouse,
     reload_month,
     run_daily_cycle,
     update_channel_days,
@@ -24,7 +25,7 @@ from reelmart.quality.data_tests import failing_rows, last_results
 from reelmart.sources.readers import read_lookup
 from reelmart.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from reelmart.sources.tables import Table
-from tests.building import NOON, frame, video, write_rows
+from tests.building import NOON, at, frame, video, write_rows
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.stopping import run_with_stops
 
@@ -108,6 +109,25 @@ def test_the_incremental_mart_equals_a_rebuild_despite_replays_and_stops(spark,
     assert_same_table(incremental.read_mart(Table(spark, mart)), rebuilt)
 
 
+def test_a_late_video_rewrites_only_its_day_of_the_incremental_mart(spark, tmp_path):
+    videos, mart = Table(spark, str(tmp_path / "videos")), str(tmp_path / "mart")
+    for batch in [[video(str(day), published_at=at(days=day)) for day in range(5)], [video("late")]]:
+        videos.append(frame(spark, "raw_videos", batch))
+        update_channel_days(spark, videos.location, mart)
+    added, removed = (rows_of(rows, "published_date", "videos_count") for rows in Table(spark, mart).changes_since(1))
+    assert (added, removed) == ([(NOON.date(), 2)], [(NOON.date(), 1)])
+
+
+def test_a_doubled_model_row_unbalances_its_day(spark, tmp_path):
+    videos = write_rows(tmp_path / "videos.parquet", "raw_videos", [video("a"), video("b", published_at=at(days=1))])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    build_warehouse(spark, videos, warehouse.location, NOON)
+    assert rows_of(reconcile_warehouse(spark, videos, warehouse.location), "balanced") == [(True,), (True,)]
+    warehouse.table("channel_daily").append(warehouse.read("channel_daily").where("published_date = '2026-04-21'"))
+    with pytest.raises(DataTestsFailed, match="on 1 days, from 2026-04-21"):
+        reconcile_warehouse(spark, videos, warehouse.location)
+
+
 def test_the_daily_cycle_gives_the_same_tables_after_a_stop_in_each_stage(spark, messy_dir, tmp_path):
     data, warehouse = Snapshot(spark, messy_dir), Warehouse(spark, str(tmp_path / "warehouse"))
     videos = data.fork("raw_videos", str(tmp_path / "videos"))
