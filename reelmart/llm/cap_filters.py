@@ -13,23 +13,25 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 # A code has about this many filters per vector to index, and a vector passes this many of them on average.
-FILTERS_PER_VECTOR = 1000
-PASSED_PER_CODE = 3
-MAX_CODEWORDS = 256
+# The filters that it passes in one code mostly share codewords and fail together, so many sparse codes of few, large
+# blocks find a pair with the fewest filters.
+FILTERS_PER_VECTOR = 300
+PASSED_PER_CODE = 1
+MAX_CODEWORDS = 2048
 
 # Shorter vectors are padded: in few dimensions, small caps are narrower than the angle between near duplicates.
 _MIN_DIMENSIONS = 64
-_TRIAL_PAIRS = 4000
+_TRIAL_PAIRS = 8000
 _MAX_CODES = 1000
-_DECODED_AT_ONCE = 1024
+_DECODED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """Independent codes over one random `rotation`: each has its own order of coordinates and its own codewords.
+    """Many codes over one random `rotation`: each deals the coordinates to the blocks in one of the `orders`.
 
-    `codewords` is indexed by code, block, coordinate and codeword. A vector passes a filter if their inner product is
-    at least `height`.
+    `codewords` is indexed by block, coordinate and codeword. A vector passes a filter if their inner product is at
+    least `height`.
     """
 
     rotation: np.ndarray
@@ -44,17 +46,16 @@ class CapFilters:
         The random rotation makes every pair a random one, so trial pairs measure a code's success for any data.
         """
         random = np.random.default_rng(seed)
-        filters = FILTERS_PER_VECTOR * max(vectors, 1)
+        filters = FILTERS_PER_VECTOR * vectors
         blocks = max(2, math.ceil(math.log(filters, MAX_CODEWORDS)))
         words, width = math.ceil(filters ** (1 / blocks)), math.ceil(max(dimensions, _MIN_DIMENSIONS) / blocks)
         padded = blocks * width
         rotation = np.linalg.qr(random.standard_normal((padded, padded)))[0].astype(np.float32)
+        codewords = _unit(random.standard_normal((blocks, width, words), np.float32), axis=1) / math.sqrt(blocks)
         height = _cap_height(padded, PASSED_PER_CODE / words**blocks)
 
         def with_codes(codes: int) -> CapFilters:
-            codewords = _unit(random.standard_normal((codes, blocks, width, words), np.float32), axis=2)
-            orders = random.permuted(np.tile(np.arange(padded), (codes, 1)), axis=1)
-            return cls(rotation, orders, codewords / math.sqrt(blocks), height)
+            return cls(rotation, random.permuted(np.tile(np.arange(padded), (codes, 1)), axis=1), codewords, height)
 
         trial = with_codes(1)
         passed = (trial.decode(side) for side in _pairs_at(min_cosine, padded, random))
@@ -79,9 +80,9 @@ class CapFilters:
 
     def _list_decode(self, code: int, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Choose codewords block by block, going on only while the best of the remaining blocks could still pass."""
-        blocks, width, words = self.codewords[code].shape
+        blocks, width, words = self.codewords.shape
         parts = rotated[:, self.orders[code]].reshape(-1, blocks, width).swapaxes(0, 1)
-        scores = np.ascontiguousarray(parts) @ self.codewords[code]
+        scores = np.ascontiguousarray(parts) @ self.codewords
         best = scores.max(axis=2)
         slack = best.sum(axis=0) - self.height
         rows = np.flatnonzero(slack >= 0)

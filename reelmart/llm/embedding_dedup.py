@@ -44,9 +44,10 @@ def near_duplicate_vectors(
     copies = equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     kind = F.xxhash64(label, F.size(vector)).alias("kind")
     points = materialize(copies.select("id", "copies", kind, digest, vector.alias("vector")))
-    count, dimensions = points.select(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    kinds = points.groupBy("kind", F.size("vector").alias("dimensions")).count()
+    dimensions, largest_kind = kinds.select(F.max("dimensions"), F.max("count")).first()
 
-    filters = CapFilters.design(dimensions, count, min_cosine, miss_rate)
+    filters = CapFilters.design(dimensions or 1, largest_kind or 1, min_cosine, miss_rate)
     members = materialize(_with_cliques(points, _shared_filters(points, filters), min_cosine))
     found = materialize(count_links(members, dimensions, min_cosine).union(_clique_links(members)))
     edges = found.select(F.col("root").alias("a"), F.col("id").alias("b")).where(F.col("a") != F.col("b"))
@@ -90,8 +91,9 @@ def _shared_filters(points: DataFrame, filters: CapFilters) -> DataFrame:
 
 def _with_cliques(points: DataFrame, sharing: DataFrame, min_cosine: float) -> DataFrame:
     """Vectors within half the linking angle of the same pivot all link with each other. The rest are cliques of one."""
-    pivots = points.groupBy(F.col("id").alias("pivot")).agg(F.min(F.struct("kind", "vector")).alias("centre"))
-    paired = salted_lookup(materialize(sharing.join(points, "id")), pivots, "pivot", row_id="id")
+    members = materialize(sharing.join(points, "id"))
+    pivots = members.groupBy(F.col("id").alias("pivot")).agg(F.min(F.struct("kind", "vector")).alias("centre"))
+    paired = salted_lookup(members, pivots, "pivot", row_id="id")
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     is_close = (F.col("kind") == F.col("centre.kind")) & (_cosine("vector", "centre.vector") >= half_angle_cosine)
     clique = F.when(is_close, F.xxhash64("pivot", F.lit(True))).otherwise(F.xxhash64("id", F.lit(False)))

@@ -41,9 +41,9 @@ def plain_groups(rows):
 def test_list_decoding_finds_exactly_the_exceeding_directions(random):
     filters = CapFilters.design(64, vectors=5, min_cosine=0.98, miss_rate=0.3)
     vectors, expected = unit(random.standard_normal((30, 64))), set()
-    for code, (order, blocks) in enumerate(zip(filters.orders, filters.codewords)):
-        directions = np.array([np.concatenate(words) for words in product(*blocks.swapaxes(1, 2))])
-        assert np.linalg.norm(directions, axis=1) == pytest.approx(1, abs=1e-5)
+    directions = np.array([np.concatenate(words) for words in product(*filters.codewords.swapaxes(1, 2))])
+    assert np.linalg.norm(directions, axis=1) == pytest.approx(1, abs=1e-5)
+    for code, order in enumerate(filters.orders):
         passing = np.argwhere((vectors @ filters.rotation)[:, order] @ directions.T >= filters.height)
         expected |= {(row, code * len(directions) + number) for row, number in passing}
     assert set(zip(*filters.decode(vectors))) == expected != set()
