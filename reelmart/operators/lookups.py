@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 20_000
+# Small shards even out the tasks, and repeat no more than one lookup row for this many of the other side.
+ROWS_PER_SHARD = 100
 # Only this many keys are split, and each into at most this many shards. Any other key has under 1 in 1000 rows.
 SPLIT_KEYS = 1000
 MAX_SHARDS = 10_000
