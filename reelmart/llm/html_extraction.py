@@ -17,9 +17,9 @@ from pyspark.sql import Column
 from reelmart.llm.html_tree import BLOCKS, CONTAINERS, FURNITURE, HEADINGS, PROSE, Element, parse_page
 from reelmart.llm.texts import map_texts
 
-# How much more a density sum counts where the page itself says <article> or <main>.
+# How much more a density sum counts inside <article> or <main>, and again right around an <h1>.
 DECLARED_WEIGHT = 4
-# A second dense subtree continues the article if its sum reaches this share of the greatest.
+# An unnamed container of paragraphs next to the article continues it if its sum reaches this share of the greatest.
 CONTINUATION_SHARE = 0.5
 # A block of several links is a menu, even inside the article, if this share of its text is linked.
 MENU_LINK_SHARE = 0.75
@@ -59,6 +59,7 @@ class DensityTree:
     def __init__(self, elements: list[Element]) -> None:
         self._elements = elements
         self._is_furniture = self._furniture()
+        self._paragraph_holders = {element.parent for element in elements if element.tag == "p"}
         noise = [element.in_link or marked for element, marked in zip(elements, self._is_furniture)]
         self._chars = self._totals([element.own_chars for element in elements])
         noise_chars = self._totals([element.own_chars * is_noise for element, is_noise in zip(elements, noise)])
@@ -70,8 +71,10 @@ class DensityTree:
         self.density_sum = [composite_density(element.own_chars, 1, 0, 0, share) for element in elements]
         for place, element in enumerate(elements[1:], 1):
             self.density_sum[element.parent] += self.density[place]
+        headed = self._headed()
         for place, element in enumerate(elements):
-            self.density_sum[place] *= 0 if noise[place] else DECLARED_WEIGHT if element.in_article else 1
+            declarations = element.in_article + (place in headed)
+            self.density_sum[place] *= 0 if noise[place] else DECLARED_WEIGHT**declarations
 
     def content(self) -> list[bool]:
         """Whether each element's own text belongs to the article."""
@@ -111,10 +114,23 @@ class DensityTree:
             return False
         if element.tag in PROSE and element.parent == chosen.parent != 0:
             return True
-        is_twin = (element.tag, element.classes) == (chosen.tag, chosen.classes)
-        if is_twin and (element.classes or element.tag == "section"):
+        if (element.tag, element.classes) != (chosen.tag, chosen.classes):
+            return False
+        if element.classes or (element.tag == "section" and element.parent == chosen.parent):
             return True
-        return self.density_sum[place] >= CONTINUATION_SHARE * self.density_sum[best]
+        is_as_dense = self.density_sum[place] >= CONTINUATION_SHARE * self.density_sum[best]
+        return is_as_dense and element.parent == chosen.parent and place in self._paragraph_holders
+
+    def _headed(self) -> set[int]:
+        """For each <h1> the container that comes right after it, or else the one that it lies in."""
+        sizes = self._totals([1] * len(self._elements))
+        headlines = [(place, element) for place, element in enumerate(self._elements) if element.tag == "h1"]
+        headed = set()
+        for place, element in headlines:
+            following = self._elements[place + sizes[place] : place + sizes[place] + 1]
+            opens_container = any(other.tag in CONTAINERS and other.parent == element.parent for other in following)
+            headed.add(place + sizes[place] if opens_container else element.parent)
+        return headed
 
     def _headline(self, best: int, path: set[int]) -> set[int]:
         """The <h1> that stands before the article beside its path. A headline is too short to be dense."""

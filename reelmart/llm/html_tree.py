@@ -36,13 +36,20 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer discussion footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense aside discussion disqus foot gdpr header legal login masthead menu modal nav notice pager
+    pagination paywall popup promo rail related replies reply share sharing side signup social toolbar topbar widget
+    """.split()
+)
+# These also count as a part of a longer word, as in cookiebar or commentlist.
+_FURNITURE_STEM = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disclaimer|footer|navbar|navigation|newsletter"
+    "|sidebar|sponsor|subscribe(?!r)"
+)
+# Names like has-sidebar, content-sidebar-wrap or tag-social describe the page, and entry-header is part of the article.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?:^|[-_])(?:and|has|no|with|without)[-_]|^(?:tag|category|layout)[-_]|^content.*wrap"
+    r"|^(?:article|entry|post|story)[-_]*header"
 )
-# Class names like has-sidebar or tag-social describe the page, and entry-header is a part of the article.
-_DESCRIPTIVE_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]|(?:article|entry|post|story)[-_]*header")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; any of over seven is beyond Unicode.
@@ -163,7 +170,8 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
     if attributes and tag != "a":
         # The id of a heading is usually made from its words.
         names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
-        telling = " ".join(name for name in names if not _DESCRIPTIVE_NAME.match(name.lower()))
+        telling = " ".join(name for name in names if not _DESCRIPTIVE_NAME.search(name.lower()))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(telling)))
+        marks.update(_FURNITURE_STEM.findall(telling.lower()))
         marks |= _FURNITURE_ROLES.intersection(attributes.get("role", "").lower().split())
     return marks

@@ -21,6 +21,8 @@ REMARKS = "".join(f'<div><a href="/u">reader{n}</a><p>I liked this piece, thanks
     [
         f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div>{LINKS}</div><div>(c) Someone, 2026</div>",
         f"<div>{LINKS}</div><div><h1>Title</h1><div>{BODY}</div><div>{REMARKS}</div></div><div>We use cookies.</div>",
+        f"<div><div><h1>Title</h1>{BODY}</div><div><h3>Readers say</h3>{f'<div>{BODY}</div>' * 9}</div></div>",
+        f"<div>{BODY.upper()}</div><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div>",
         f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>Buy now</table>",
         f"<div>{LINKS}</div><div><b>Title</b><br>{'<br><br>'.join(STORY)}</div><div>Imprint</div>",
         f'<h1>Title</h1><div class="t"><p>{STORY[0]}<p>{STORY[1]}</div>{LINKS}<div class="t"><p>{STORY[2]}</div>',
@@ -37,6 +39,7 @@ def test_density_alone_finds_the_article(page):
         f'<article><h1>Title</h1>{BODY}</article><section id="comments"><article>{BODY * 5}</article></section>',
         f'<form><div class="sidebar-layout"><div><h1>Title</h1>{BODY}</div><div id="sideNav">Hi</div></div></form>',
         f'<main><h1>Title</h1><div class="ad-slot">Buy</div>{BODY}{LINKS}<form>Name <input></form><p hidden>x</main>',
+        f'<div class="page has-sidebar"><div><h2>Title</h2>{BODY}</div><ol class="commentlist">{BODY * 2}</ol></div>',
         f'<div role="dialog">{BODY * 2}</div><article class="tag-social"><h1>Title</h1>{BODY}<aside>More</aside>',
     ],
 )
