@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.sequences import Timeline
+from reelmart.llm.running_totals import with_totals_before
 
 
 def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:
@@ -70,8 +70,8 @@ def fit_grid(rows: DataFrame, dimensions: Sequence[str], bits: int) -> Grid:
         return F.struct(F.lit(axis).alias("axis"), *map(Column.alias, values, names))
 
     counts = rows.select(F.inline(F.array(*map(only, range(len(names)))))).groupBy("axis", *names).count()
-    ranked = Timeline.of(counts, ["axis"], names).with_sum_before("before", F.col("count")).rows
-    cell = F.floor((F.col("before") + F.col("count") / 2) / max(rows.count(), 1) * 2**bits).alias("cell")
+    ranked, total = with_totals_before(counts, ["axis", *names], ["count"]), max(rows.count(), 1)
+    cell = F.floor((F.col("count_before") % total + F.col("count") / 2) / total * 2**bits).alias("cell")
     lows = ranked.groupBy("axis", cell).agg(*(F.min(name).alias(name) for name in names)).toArrow().sort_by("cell")
     steps = (lows.select([name, "cell"]).drop_null() for name in names)
     return Grid([Axis(*(column.to_numpy() for column in table.columns)) for table in steps], bits)

@@ -1,6 +1,6 @@
 """Cut a corpus into equal shards along a Hilbert curve, so that a filter on any of several columns skips most files.
 
-The cuts are planned on the metadata columns alone. The full rows then move once, each straight to the task that writes
+The cuts are planned on a few numbers per row. The full rows then move once, each straight to the task that writes
 its file. A hot value, even in all dimensions at once, is cut like any other stretch of the curve.
 """
 
@@ -8,63 +8,67 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.llm.arrays import opens_run, struct_of
 from reelmart.llm.hilbert import fit_grid
+from reelmart.llm.running_totals import with_totals_before
 from reelmart.llm.texts import unused_name
-from reelmart.operators.sequences import with_position
+from reelmart.scratch import materialize
 from reelmart.sources import files
 from reelmart.sources.commits import current_folder, publish_folder
 
 BITS_PER_DIMENSION = 8
-ROWS_PER_RUN = 50_000
-# Every task gets the first key of each run. With this many runs that is 8 MB, and from there on the runs grow instead.
+# Every task gets the first key of each run. There are at most this many shards and as many more runs, or 16 MB of keys.
 MAX_RUNS = 2**18
 
 
 def assign_shards(
-    rows: DataFrame, dimensions: Sequence[str], shards: int, key: str = "doc_id", rows_per_run: int = ROWS_PER_RUN
+    rows: DataFrame, dimensions: Sequence[str], shards: int, key: str = "doc_id", by_bytes: bool = False
 ) -> DataFrame:
     """Add each row's `shard`, its `slot` there from 0, and its `run`: the stretch of the shard that makes one file.
 
-    The shards' numbers of rows are at most one apart. Rows in the same cell of the curve go in the order of a hash of
-    their key. Null is the lowest value of a dimension, and texts are carried along whatever their length. Rows that
+    The shards' numbers of rows are at most one apart or, `by_bytes`, their sizes are about equal. A row's size is that
+    of its `text` plus 8, and a run is about as large as what Spark reads in one task. Rows in the same cell of the
+    curve go in the order of a hash of their key.
+
+    Null is the lowest value of a dimension, and null, empty and long texts are carried along as they are. Rows that
     repeat both key and cell get slots of their own but stay in one shard, which may then exceed its share by them.
     Columns named like the three new ones are replaced, and an empty table stays empty.
     """
     if not 1 <= shards <= MAX_RUNS:
         raise ValueError(f"The number of shards must lie between 1 and {MAX_RUNS}.")
-    grid, total, tie = fit_grid(rows, dimensions, BITS_PER_DIMENSION), max(rows.count(), 1), F.xxhash64(key)
-    runs_per_shard = min(math.ceil(total / shards / rows_per_run), MAX_RUNS // shards)
+    grid, tie = fit_grid(rows, dimensions, BITS_PER_DIMENSION), F.xxhash64(key)
 
     @F.arrow_udf("long")
     def curve_of(*values: pa.Array) -> pa.Array:
         return pa.array(grid.curve(values))
 
-    cuts = _cuts(rows.select(curve_of(*dimensions).alias("curve"), tie.alias("tie")), total, shards * runs_per_shard)
-    first_keys = np.rec.fromarrays([cuts["curve"].to_numpy(), cuts["tie"].to_numpy()])
-    runs, firsts = cuts["run"].to_numpy(), cuts["position"].to_numpy()
-    first_slots = firsts - np.maximum.accumulate(firsts * opens_run(runs // runs_per_shard))
+    size = F.zeroifnull(F.octet_length("text")) + 8
+    keys = materialize(rows.select(curve_of(*dimensions), tie, F.lit(1), size).toDF("curve", "tie", "rows", "bytes"))
+    cuts = _cuts(keys, shards, "bytes" if by_bytes else "rows")
+    curves, ties, firsts, owners = (cuts[name].to_numpy() for name in ("curve", "tie", "rows_before", "shard"))
+    first_keys = np.rec.fromarrays([curves, ties])
+    first_slots = firsts - np.maximum.accumulate(firsts * opens_run(owners))
 
-    @F.arrow_udf("curve long, run int, first_slot long")
-    def place_of(ties: pa.Array, *values: pa.Array) -> pa.Array:
+    @F.arrow_udf("curve long, shard int, run int, first_slot long")
+    def place_of(hashes: pa.Array, *values: pa.Array) -> pa.Array:
         curve = grid.curve(values)
-        cut = np.searchsorted(first_keys, np.rec.fromarrays([curve, ties.to_numpy()]), side="right") - 1
-        return struct_of(curve=curve, run=runs[cut], first_slot=first_slots[cut])
+        run = np.searchsorted(first_keys, np.rec.fromarrays([curve, hashes.to_numpy()]), side="right") - 1
+        return struct_of(curve=curve, shard=owners[run], run=run.astype(np.int32), first_slot=first_slots[run])
 
     place = F.col(name := unused_name(rows, "place"))
-    shard = F.floor(place["run"] / runs_per_shard).cast("int")
-    placed = rows.withColumn(name, place_of(tie, *dimensions)).withColumns({"shard": shard, "run": place["run"]})
+    placed = rows.withColumn(name, place_of(tie, *dimensions)).withColumns({at: place[at] for at in ("shard", "run")})
     in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy(place["curve"], tie))
-    dealt = placed.repartitionById(shards * runs_per_shard, "run")
+    dealt = placed.repartitionById(max(len(cuts), 1), "run")
     return dealt.withColumn("slot", place["first_slot"] + in_run - 1).drop(name)
 
 
@@ -100,14 +104,17 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/rows")
 
 
-def _cuts(keys: DataFrame, total: int, runs: int) -> pa.Table:
-    """The key at which each run starts, and the first position that has this key."""
+def _cuts(keys: DataFrame, shards: int, measure: str) -> pa.Table:
+    """For each run in order: its shard, its first key, and the number of rows before that."""
+    ordered = with_totals_before(keys, ["curve", "tie"], ["rows", "bytes"])
+    total, all_bytes = ordered.select(F.sum(measure), F.sum("bytes")).first()
+    run_bytes = max(_bytes_per_task(keys.sparkSession), math.ceil((all_bytes or 0) / MAX_RUNS))
+    shard = F.expr(f"int(cast({measure}_before AS decimal(20)) * {shards} div {total or 1})").alias("shard")
+    runs = ordered.groupBy(shard, F.expr(f"bytes_before div {run_bytes}"))
+    firsts = runs.agg(F.min(F.struct("rows_before", "curve", "tie")).alias("first"))
+    return firsts.select("shard", "first.*").toArrow().sort_by("rows_before")
 
-    def run_at(position: Column) -> Column:
-        return F.call_function("div", (position - 1) * runs, F.lit(total)).cast("int")
 
-    ordered, position = with_position(keys, keys.columns), F.col("position")
-    openers = ordered.where((position == 1) | (run_at(position) != run_at(position - 1)))
-    starts = openers.select(*keys.columns, run_at(position).alias("run"))
-    tied = ordered.join(F.broadcast(starts), keys.columns).groupBy(*keys.columns)
-    return tied.agg(F.max("run").alias("run"), F.min("position").alias("position")).toArrow().sort_by("run")
+def _bytes_per_task(spark: SparkSession) -> int:
+    number, unit = re.match(r"(\d+)([kmg]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g"].index(unit)

@@ -12,7 +12,7 @@ from reelmart.llm import queries
 from reelmart.llm.hilbert import fit_grid, hilbert_index
 from reelmart.llm.sharding import BITS_PER_DIMENSION, assign_shards, read_shards, write_shards
 from tests.comparing import rows_of
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, read_rows, table, with_clashing_columns, write_corpus
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, read_rows, table, with_clashing_columns, write_corpus
 
 
 def shard_sizes(rows, shards):
@@ -55,18 +55,26 @@ def test_odd_and_hot_rows_are_shared_out_evenly(foreign_spark, dice, tmp_path, c
 
 
 def test_repeated_and_null_keys_get_slots_of_their_own(spark):
-    rows = table(spark, [(key, 1) for key in [None, None, None, 1, 1, 1, 1, *range(2, 15)]], "doc_id long, x long")
-    assert sum(shard_sizes(assign_shards(rows, ["x"], 6, rows_per_run=2).collect(), 6)) == 20
+    rows = documents(spark, ["same"] * 20, [None, None, None, 1, 1, 1, 1, *range(2, 15)])
+    assert sum(shard_sizes(assign_shards(rows, ["lang"], 6).collect(), 6)) == 20
+
+
+def test_shards_can_be_equal_in_bytes(spark):
+    rows = documents(spark, ["x" * size for size in range(400)])
+    sizes = assign_shards(rows, ["n_chars"], 5, by_bytes=True).groupBy("shard").agg(F.sum(F.col("n_chars") + 8))
+    assert [size for _, size in rows_of(sizes)] == pytest.approx([(399 / 2 + 8) * 400 / 5] * 5, abs=408)
 
 
 def test_shards_follow_the_curve_and_a_filter_on_any_dimension_skips_files(spark, dice, tmp_path):
-    first = date(2026, 1, 1)
-    made = [(i, dice.expovariate(1), f"site{dice.randrange(100):02}", first + timedelta(i % 300)) for i in range(6000)]
-    rows, dimensions = table(spark, made, "doc_id long, x double, site string, day date"), ["x", "site", "day"]
-    folder = write_shards(rows, str(tmp_path), dimensions, 8, rows_per_run=100)
+    spark, first = spark.newSession(), date(2026, 1, 1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "94k")
+    made = [(i, dice.expovariate(1), f"site{dice.randrange(100):02}", first + timedelta(i % 300)) for i in range(6016)]
+    rows = table(spark, made, "doc_id long, x double, site string, day date").withColumn("text", F.lit("x" * 1016))
+    dimensions = ["x", "site", "day"]
+    folder = write_shards(rows, str(tmp_path), dimensions, 8)
 
     stored = read_shards(spark, str(tmp_path)).orderBy("shard", "slot")
-    assert shard_sizes(stored.collect(), 8) == [750] * 8
+    assert shard_sizes(stored.collect(), 8) == [752] * 8
     values = [column.combine_chunks() for column in stored.select(dimensions).toArrow().columns]
     assert (np.diff(fit_grid(rows, dimensions, BITS_PER_DIMENSION).curve(values)) >= 0).all()
 
