@@ -9,20 +9,20 @@ from __future__ import annotations
 
 import math
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from reelmart.llm.html_tree import BLOCKS, CONTAINERS, FURNITURE, HEADINGS, PROSE, Element, parse_page
+from reelmart.llm.html_tree import BLOCKS, CONTAINERS, FURNITURE, HEADINGS, PROSE, Page, parse_page
 from reelmart.llm.texts import map_texts
 
 # How much more a density sum counts inside <article> or <main>, and again right around an <h1>.
 DECLARED_WEIGHT = 4
 # An unnamed container of paragraphs next to the article continues it if its sum reaches this share of the greatest.
 CONTINUATION_SHARE = 0.5
-# A block of several links is a menu, even inside the article, if this share of its text is linked.
-MENU_LINK_SHARE = 0.75
+# A block is a menu, an advert or a list of comments, even inside the article, if this share of it is links or signed.
+INSERT_SHARE = 0.75
 
 
 def main_text(html: Column) -> Column:
@@ -38,9 +38,9 @@ def main_text(html: Column) -> Column:
 def extract_main_text(html: str) -> str:
     """The `main_text` of one page."""
     page = parse_page(html)
-    is_content = DensityTree(page.elements).content()
-    blocks = groupby((piece for piece in page.pieces if is_content[piece[0]]), key=itemgetter(1))
-    lines = (" ".join("".join(text for _, _, text in pieces).split()) for _, pieces in blocks)
+    is_content = _Selection(page).content()
+    blocks = groupby((piece for piece in page.pieces if is_content[piece.element]), key=attrgetter("block"))
+    lines = (" ".join("".join(piece.text for piece in pieces).split()) for _, pieces in blocks)
     return "\n".join(filter(None, lines))
 
 
@@ -53,121 +53,134 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(chars / linked * tags / max(link_tags, 1), base)
 
 
-class DensityTree:
-    """The `density` and `density_sum` of every element of a page. Marked furniture counts like links."""
-
-    def __init__(self, elements: list[Element]) -> None:
-        self._elements = elements
-        self._is_furniture = self._furniture()
-        self._paragraph_holders = {element.parent for element in elements if element.tag == "p"}
-        noise = [element.in_link or marked for element, marked in zip(elements, self._is_furniture)]
-        self._chars = self._totals([element.own_chars for element in elements])
-        noise_chars = self._totals([element.own_chars * is_noise for element, is_noise in zip(elements, noise)])
-        tags, noise_tags = self._totals([1] * len(elements)), self._totals(noise)
-        share = noise_chars[0] / max(self._chars[0], 1)
-
-        self.density = [composite_density(*counts, share) for counts in zip(self._chars, tags, noise_chars, noise_tags)]
-        # Text that lies directly in an element counts as one more child.
-        self.density_sum = [composite_density(element.own_chars, 1, 0, 0, share) for element in elements]
-        for place, element in enumerate(elements[1:], 1):
-            self.density_sum[element.parent] += self.density[place]
-        headed = self._headed()
-        for place, element in enumerate(elements):
-            declarations = element.in_article + (place in headed)
-            self.density_sum[place] *= 0 if noise[place] else DECLARED_WEIGHT**declarations
+def densities(page: Page, is_noise: list[bool]) -> tuple[list[float], list[float]]:
+    """Each element's density, with the noisy ones counted as links, and the sum of those of its children.
+
+    Text that lies directly in an element counts as one more child.
+    """
+    own = [element.own_chars for element in page.elements]
+    own_noise = [chars * noisy for chars, noisy in zip(own, is_noise)]
+    totals = [page.totals(values) for values in (own, [1] * len(own), own_noise, is_noise)]
+    share = sum(own_noise) / max(sum(own), 1)
+    density = [composite_density(*counts, share) for counts in zip(*totals)]
+    sums = [composite_density(chars, 1, noise, 0, share) for chars, noise in zip(own, own_noise)]
+    for place, element in enumerate(page.elements[1:], 1):
+        sums[element.parent] += density[place]
+    return density, sums
+
+
+class _Selection:
+    """The subtree with the greatest density sum, and what belongs to it around the path from the body down to it."""
+
+    def __init__(self, page: Page) -> None:
+        self._page, self._elements = page, page.elements
+        self._is_furniture = _furniture(page)
+        is_noise = [element.in_link or marked for element, marked in zip(page.elements, self._is_furniture)]
+        self._density, sums = densities(page, is_noise)
+        headed = _headed(page)
+        declarations = [element.in_article + (place in headed) for place, element in enumerate(page.elements)]
+        self._sums = [total * DECLARED_WEIGHT**count for total, count in zip(sums, declarations)]
+
+        densest = max(range(len(sums)), key=self._sums.__getitem__)
+        self._path = page.path(densest)
+        # A long list or quote is only a part of an article, so the choice widens to one, or to the nearest container.
+        articles = [place for place in self._path if page.elements[place].tag == "article"]
+        self._best = (articles or [place for place in self._path if page.elements[place].tag in CONTAINERS])[0]
+        self._is_insert = _inserts(page, set(self._path))
+        self._paragraph_holders = {element.parent for element in page.elements if element.tag == "p"}
 
     def content(self) -> list[bool]:
         """Whether each element's own text belongs to the article."""
-        roots, is_menu = self._content_roots(), self._menus()
+        roots = {self._best} if self._elements[self._best].tag == "article" else self._roots()
         selected: list[bool] = []
         for place, element in enumerate(self._elements):
-            inherited = place > 0 and selected[element.parent] and not is_menu[place]
-            selected.append((place in roots or inherited) and not self._is_furniture[place])
+            is_wanted = place in roots or (place > 0 and selected[element.parent])
+            selected.append(is_wanted and not self._is_furniture[place] and not self._is_insert[place])
         return selected
 
-    def _content_roots(self) -> set[int]:
-        """The subtree with the greatest sum, and what continues it among the elements that pass the threshold.
+    def _roots(self) -> set[int]:
+        """The best subtree, what continues it among the elements that pass the threshold, and their headline.
 
-        The threshold is the lowest density on the path from the body to that subtree, so the search from the body
-        reaches it, and enters nothing that is thinner.
+        The threshold is the lowest density on the path from the body to the best subtree, so the search from the body
+        reaches that, and enters nothing thinner. Short parts between the headline and the last dense one are kept too.
         """
-        best = self._whole_unit(max(range(len(self._elements)), key=self.density_sum.__getitem__))
-        path = set(self._path(best))
-        threshold = min(self.density[place] for place in path)
-        roots, reached = {best}, {0}
+        path, inserts = set(self._path), self._page.totals(self._is_insert)
+        threshold = min(self._density[place] for place in path)
+        story = self._from_headline(path)
+        under_headline = {place for place in story if not inserts[place] and self._elements[place].parent}
+        roots, reached = {self._best}, {0}
         for place, element in enumerate(self._elements):
-            if element.parent in reached and element.parent not in roots and self.density[place] >= threshold:
+            if element.parent in reached and element.parent not in roots and self._density[place] >= threshold:
                 reached.add(place)
-                if place not in path and self._continues(place, best):
+                if place not in path and (place in under_headline or self._continues(place)):
                     roots.add(place)
-        return roots | self._headline(best, path)
-
-    def _whole_unit(self, place: int) -> int:
-        """The <article> around an element, or else the nearest container: a long list or quote is only a part."""
-        path = self._path(place)
-        articles = (above for above in path if self._elements[above].tag == "article")
-        return next(articles, next(above for above in path if self._elements[above].tag in CONTAINERS))
-
-    def _continues(self, place: int, best: int) -> bool:
-        element, chosen = self._elements[place], self._elements[best]
-        if chosen.tag == "article" or (chosen.in_article and not element.in_article):
+        last = max(roots)
+        return roots | set(story[:1]) | {place for place in under_headline - path if place < last}
+
+    def _from_headline(self, path: set[int]) -> list[int]:
+        """The last <h1> that stands beside the path before the best subtree, and its later siblings."""
+        before = enumerate(self._elements[: self._best])
+        headline = max((place for place, at in before if at.tag == "h1" and at.parent in path), default=None)
+        if headline is None:
+            return []
+        parent = self._elements[headline].parent
+        return [place for place in range(headline, len(self._elements)) if self._elements[place].parent == parent]
+
+    def _continues(self, place: int) -> bool:
+        element, chosen = self._elements[place], self._elements[self._best]
+        is_sibling = element.parent == chosen.parent
+        if element.tag in PROSE:
+            return is_sibling and element.parent != 0
+        if (element.tag, element.classes, element.in_article) != (chosen.tag, chosen.classes, chosen.in_article):
             return False
-        if element.tag in PROSE and element.parent == chosen.parent != 0:
+        if element.classes or (is_sibling and element.tag == "section"):
             return True
-        if (element.tag, element.classes) != (chosen.tag, chosen.classes):
-            return False
-        if element.classes or (element.tag == "section" and element.parent == chosen.parent):
-            return True
-        is_as_dense = self.density_sum[place] >= CONTINUATION_SHARE * self.density_sum[best]
-        return is_as_dense and element.parent == chosen.parent and place in self._paragraph_holders
-
-    def _headed(self) -> set[int]:
-        """For each <h1> the container that comes right after it, or else the one that it lies in."""
-        sizes = self._totals([1] * len(self._elements))
-        headlines = [(place, element) for place, element in enumerate(self._elements) if element.tag == "h1"]
-        headed = set()
-        for place, element in headlines:
-            following = self._elements[place + sizes[place] : place + sizes[place] + 1]
-            opens_container = any(other.tag in CONTAINERS and other.parent == element.parent for other in following)
-            headed.add(place + sizes[place] if opens_container else element.parent)
-        return headed
-
-    def _headline(self, best: int, path: set[int]) -> set[int]:
-        """The <h1> that stands before the article beside its path. A headline is too short to be dense."""
-        before = enumerate(self._elements[:best] if self._elements[best].tag != "article" else [])
-        return set([place for place, element in before if element.tag == "h1" and element.parent in path][-1:])
-
-    def _furniture(self) -> list[bool]:
-        """Marked elements and all in them, except wrappers around the page, like a <form> that holds everything."""
-        chars = self._totals([element.own_chars for element in self._elements])
-        mains, headlines, paragraphs = (
-            self._totals([element.tag == tag for element in self._elements]) for tag in ("main", "h1", "p")
-        )
-        marked: list[bool] = []
-        for place, element in enumerate(self._elements):
-            holds_story = headlines[place] and paragraphs[place] and 2 * chars[place] > chars[0]
-            is_wrapper = mains[place] or (holds_story and element.tag not in FURNITURE)
-            marked.append((element.is_furniture and not is_wrapper) or (place > 0 and marked[element.parent]))
-        return marked
-
-    def _menus(self) -> list[bool]:
-        links = self._totals([element.tag == "a" and element.in_link for element in self._elements])
-        link_chars = self._totals([element.own_chars * element.in_link for element in self._elements])
-        may_be_menu = BLOCKS - HEADINGS - {"p"}
-        return [
-            element.tag in may_be_menu and count > 1 and linked >= MENU_LINK_SHARE * chars
-            for element, count, linked, chars in zip(self._elements, links, link_chars, self._chars)
-        ]
-
-    def _totals(self, own: list[int]) -> list[int]:
-        """Each element's value plus those of all elements below it."""
-        totals = list(own)
-        for place in range(len(totals) - 1, 0, -1):
-            totals[self._elements[place].parent] += totals[place]
-        return totals
-
-    def _path(self, place: int) -> list[int]:
-        path = [place]
-        while path[-1]:
-            path.append(self._elements[path[-1]].parent)
-        return path
+        is_as_dense = self._sums[place] >= CONTINUATION_SHARE * self._sums[self._best]
+        return is_sibling and is_as_dense and place in self._paragraph_holders
+
+
+def _furniture(page: Page) -> list[bool]:
+    """Marked elements and all in them, except wrappers around the page, like a <form> that holds everything."""
+    chars = page.totals([element.own_chars for element in page.elements])
+    mains, headlines, paragraphs = (page.totals([at.tag == tag for at in page.elements]) for tag in ("main", "h1", "p"))
+    marked: list[bool] = []
+    for place, element in enumerate(page.elements):
+        holds_story = headlines[place] and paragraphs[place] and 2 * chars[place] > chars[0]
+        is_wrapper = mains[place] or (holds_story and element.tag not in FURNITURE)
+        marked.append((element.is_furniture and not is_wrapper) or (place > 0 and marked[element.parent]))
+    return marked
+
+
+def _headed(page: Page) -> set[int]:
+    """The elements below the body that an <h1> lies in, and those that come right after one."""
+    sizes, headed = page.totals([1] * len(page.elements)), set()
+    for place, element in enumerate(page.elements):
+        if element.tag == "h1":
+            following = place + sizes[place]
+            is_sibling = following < len(sizes) and page.elements[following].parent == element.parent
+            headed |= {element.parent, following} if is_sibling else {element.parent}
+    return headed - {0}
+
+
+def _inserts(page: Page, path: set[int]) -> list[bool]:
+    """The blocks off the path that are mostly links, or containers that a link opens as an author's name would."""
+    first_block, unlinked_blocks = [math.inf] * len(page.elements), set()
+    for piece in (piece for piece in page.pieces if not piece.text.isspace()):
+        first_block[piece.element] = min(first_block[piece.element], piece.block)
+        if not page.elements[piece.element].in_link or page.elements[piece.element].in_prose:
+            unlinked_blocks.add(piece.block)
+    first_block = page.totals(first_block, min)
+
+    is_signed: list[bool] = []
+    for place, element in enumerate(page.elements):
+        opens_with_link = element.tag in CONTAINERS - {"td"} and first_block[place] not in unlinked_blocks
+        is_signed.append(place not in path and (opens_with_link or is_signed[element.parent]))
+    chars = page.totals([element.own_chars for element in page.elements])
+    foreign = page.totals([at.own_chars * (at.in_link or signed) for at, signed in zip(page.elements, is_signed)])
+    # One link alone, as in a list item, is not enough. A signed container counts beside the link that opens it.
+    marks = page.totals([at.tag == "a" or signed for at, signed in zip(page.elements, is_signed)])
+    may_be_insert = BLOCKS - HEADINGS - {"p"}
+    return [
+        place not in path and element.tag in may_be_insert and count > 1 and part >= INSERT_SHARE * whole
+        for place, (element, count, part, whole) in enumerate(zip(page.elements, marks, foreign, chars))
+    ]

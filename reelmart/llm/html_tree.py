@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from operator import add
+from typing import NamedTuple
 
 # Kinds of HTML elements.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,16 +68,40 @@ class Element:
     classes: str = ""
     is_furniture: bool = False
     in_link: bool = False
+    in_prose: bool = False
     in_article: bool = False
     own_chars: int = 0
 
 
+class Piece(NamedTuple):
+    """Some text, the place of the element that it lies in, and the number of its block."""
+
+    element: int
+    block: int
+    text: str
+
+
 @dataclass
 class Page:
-    """The visible elements in page order, the body first, and the text pieces as (element, block number, text)."""
+    """The visible elements and the pieces of text, both in page order. The body is element 0."""
 
     elements: list[Element] = field(default_factory=lambda: [Element("body", parent=-1)])
-    pieces: list[tuple[int, int, str]] = field(default_factory=list)
+    pieces: list[Piece] = field(default_factory=list)
+
+    def totals(self, values: Sequence[float], combine: Callable[[float, float], float] = add) -> list[float]:
+        """Each element's value, combined with those of all elements below it."""
+        totals = list(values)
+        for place in range(len(totals) - 1, 0, -1):
+            parent = self.elements[place].parent
+            totals[parent] = combine(totals[parent], totals[place])
+        return totals
+
+    def path(self, place: int) -> list[int]:
+        """An element and all above it, up to the body."""
+        path = [place]
+        while path[-1]:
+            path.append(self.elements[path[-1]].parent)
+        return path
 
 
 def parse_page(html: str) -> Page:
@@ -119,7 +146,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         place = self._open[-1][1]
         if place is not None:
-            self.page.pieces.append((place, self._block, data))
+            self.page.pieces.append(Piece(place, self._block, data))
             self.page.elements[place].own_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
@@ -144,6 +171,7 @@ class _TreeBuilder(HTMLParser):
             attributes.get("class", ""),
             is_furniture=bool(marks - {"header"} if parent.in_article else marks),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            in_prose=(parent.in_prose and tag not in ("div", "article")) or tag in PROSE,
             in_article=parent.in_article or tag in ("article", "main"),
         )
         self.page.elements.append(element)

@@ -23,6 +23,8 @@ REMARKS = "".join(f'<div><a href="/u">reader{n}</a><p>I liked this piece, thanks
         f"<div>{LINKS}</div><div><h1>Title</h1><div>{BODY}</div><div>{REMARKS}</div></div><div>We use cookies.</div>",
         f"<div><div><h1>Title</h1>{BODY}</div><div><h3>Readers say</h3>{f'<div>{BODY}</div>' * 9}</div></div>",
         f"<div>{BODY.upper()}</div><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div>",
+        f'<main><h1>Title</h1><p>{STORY[0]}<div><a href="/">Buy</a></div><p>{STORY[1]}<p>{STORY[2]}{REMARKS}</main>',
+        f'{LINKS}<div><h1>Title</h1><div class="a"><p>{STORY[0]}</div><div class="b"><p>{STORY[1]}<p>{STORY[2]}</div>',
         f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>Buy now</table>",
         f"<div>{LINKS}</div><div><b>Title</b><br>{'<br><br>'.join(STORY)}</div><div>Imprint</div>",
         f'<h1>Title</h1><div class="t"><p>{STORY[0]}<p>{STORY[1]}</div>{LINKS}<div class="t"><p>{STORY[2]}</div>',
