@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.toxicity import ToxicityModel, train_toxicity
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+SMALL_FILE_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_for_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table for costly work on each row. One small file would be one task, so its rows are dealt to all cores."""
+    rows = read_table(spark, folder, name)
+    sizes = rows.select("_metadata.file_size").take(1) if len(rows.inputFiles()) == 1 else []
+    is_small = any(size <= SMALL_FILE_BYTES for (size,) in sizes)
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The standard tokenizer's file in a folder, by default the one that the variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import offsets_of
-from reelmart.llm.corpus import is_held_out, read_table, tokenizer_file, toxicity_model
+from reelmart.llm.corpus import is_held_out, read_for_all_cores, read_table, tokenizer_file, toxicity_model
 from reelmart.llm.decontamination import is_contaminated, with_benchmark_overlap
 from reelmart.llm.embedding_dedup import near_duplicate_vectors
 from reelmart.llm.html_extraction import main_text
@@ -28,13 +28,14 @@ END_ID = 1
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
-    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
-    return pages.withColumn("n_chars", F.length("text").cast("long"))
+    pages = read_for_all_cores(spark, sf_dir, "pages")
+    extracted = pages.select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and a digest of the items that they come from."""
-    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = read_for_all_cores(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
     return with_benchmark_overlap(documents, benchmark).select(
         "doc_id",
         "overlap.n_words",
@@ -47,7 +48,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the group of near duplicates that it is in."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    groups = near_duplicate_groups(read_for_all_cores(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -60,7 +61,7 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequence and the place in it for every piece of every document."""
-    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file())
+    return pack_documents(read_for_all_cores(spark, sf_dir, "documents"), tokenizer_file())
 
 
 def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity score, whether that rejects it, and its offending sentences."""
     verdict = toxicity_model(spark, sf_dir).verdict(F.col("text")).alias("verdict")
-    scored = read_table(spark, sf_dir, "documents").select("doc_id", is_held_out().alias("held_out"), verdict)
+    scored = read_for_all_cores(spark, sf_dir, "documents").select("doc_id", is_held_out().alias("held_out"), verdict)
     predicted = (F.col("verdict.score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", "held_out", "verdict.score", predicted, "verdict.offending")
 
