@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.llm.corpus import read_table, tokenizer_file, toxicity_model
+from reelmart.llm.corpus import read_for_all_cores, read_table, tokenizer_file, toxicity_model
 from reelmart.llm.decontamination import drop_contaminated
 from reelmart.llm.line_dedup import drop_repeated_lines
 from reelmart.llm.packing import pack_documents
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet on shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
