@@ -9,14 +9,18 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmart.operators.lookups import narrow_lookup
 from reelmart.scratch import materialize
 
 BLOCK_ROWS = 20_000
 
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+
 
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Number all rows from 1. Rows that tie in the order stay in one task, so it should end in a key."""
@@ -48,42 +52,84 @@ def _numbered(rows: DataFrame, file: Column, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in order, cut into blocks so that no window ever holds more than one block."""
+    """The rows of each key in order. No window holds more than `BLOCK_ROWS` and the neighbours that they look at.
 
-    positioned: DataFrame
-    keys: Sequence[str]
-    block_rows: int
+    Keys of up to that many rows take one plain window. Only the longer ones are sorted by range and cut into blocks.
+    """
+
+    parts: Sequence[_WholeKeys | _Blocks]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Timeline:
         """Put rows in order within their keys. Without keys they form a single sequence."""
-        return cls(with_position(rows, [*keys, *order], "_position"), keys, BLOCK_ROWS)
+        rows, key = materialize(rows), F.xxhash64(F.lit(0), *keys).alias("_key")
+        sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+        long_keys = materialize(sizes.where(F.col("_size") > BLOCK_ROWS))
+        window = Window.partitionBy(*keys).orderBy(*order)
+        if long_keys.isEmpty():
+            return cls([_WholeKeys(rows, window)])
+        keyed = rows.select("*", key, F.xxhash64(*rows.columns).alias("_row"))
+        marked, is_short = narrow_lookup(keyed, long_keys, "_key", row_id="_row"), F.isnull("_size")
+        short, long = (marked.where(condition).select(rows.columns) for condition in (is_short, ~is_short))
+        blocks = _Blocks(with_position(long, [*keys, *order], "_position"), keys, BLOCK_ROWS)
+        return cls([_WholeKeys(short, window), blocks])
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.positioned.drop("_position")
+        return reduce(DataFrame.union, (part.rows for part in self.parts))
 
-    def with_neighbours(
-        self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
-    ) -> Timeline:
-        """Add window columns that look at most `before` rows back and `after` rows ahead within the key.
+    def with_neighbours(self, columns: WindowColumns, before: int = 0, after: int = 0) -> Timeline:
+        """Add window columns that look at most `before` rows back and `after` rows ahead within the key."""
+        return Timeline([part.with_neighbours(columns, before, after) for part in self.parts])
 
-        Rows near the edge of a block are lent to the block next to it, and dropped there once they have been seen.
-        """
+    def with_max_before(self, name: str, value: Column) -> Timeline:
+        """Add the greatest value among the key's earlier rows, null if they have none."""
+        return Timeline([part.with_max_before(name, value) for part in self.parts])
+
+    def with_sum_before(self, name: str, value: Column) -> Timeline:
+        """Add the sum of the values of the key's earlier rows, 0 if they have none."""
+        return Timeline([part.with_sum_before(name, value) for part in self.parts])
+
+
+@dataclass(frozen=True)
+class _WholeKeys:
+    rows: DataFrame
+    window: WindowSpec
+
+    def with_neighbours(self, columns: WindowColumns, _before: int, _after: int) -> _WholeKeys:
+        return replace(self, rows=self.rows.withColumns(dict(columns(self.window))))
+
+    def with_max_before(self, name: str, value: Column) -> _WholeKeys:
+        return replace(self, rows=self.rows.withColumn(name, F.max(value).over(_earlier(self.window))))
+
+    def with_sum_before(self, name: str, value: Column) -> _WholeKeys:
+        return replace(self, rows=self.rows.withColumn(name, F.zeroifnull(F.sum(value).over(_earlier(self.window)))))
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    positioned: DataFrame
+    keys: Sequence[str]
+    block_rows: int
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.positioned.drop("_position")
+
+    def with_neighbours(self, columns: WindowColumns, before: int, after: int) -> _Blocks:
+        """Rows near the edge of a block are lent to the next one, and dropped there once they have been seen."""
         reached = F.explode(F.sequence(self._block(-after), self._block(before)))
         seen = self.positioned.withColumn("_block", reached).withColumns(dict(columns(self._in_block())))
         return replace(self, positioned=seen.where(F.col("_block") == self._block()).drop("_block"))
 
-    def with_max_before(self, name: str, value: Column) -> Timeline:
-        """Add the greatest value among the key's earlier rows, null if they have none."""
+    def with_max_before(self, name: str, value: Column) -> _Blocks:
         carried = self._with_carried(self._blocks().withColumn("_total", value), F.max)
-        return self._adding(carried, name, F.greatest(F.max(value).over(self._earlier_in_block()), "_carried"))
+        return self._adding(carried, name, F.greatest(F.max(value).over(_earlier(self._in_block())), "_carried"))
 
-    def with_sum_before(self, name: str, value: Column) -> Timeline:
-        """Add the sum of the values of the key's earlier rows, 0 if they have none."""
+    def with_sum_before(self, name: str, value: Column) -> _Blocks:
         sums = self._blocks().groupBy("_block", *self.keys).agg(F.sum(value).alias("_total"))
-        in_block = F.sum(value).over(self._earlier_in_block())
+        in_block = F.sum(value).over(_earlier(self._in_block()))
         return self._adding(self._with_carried(sums, F.sum), name, F.zeroifnull(in_block) + F.zeroifnull("_carried"))
 
     def _with_carried(self, totals: DataFrame, aggregate: Callable[[str], Column]) -> DataFrame:
@@ -98,17 +144,18 @@ class Timeline:
         joined = self._blocks().join(handed_over, "_block", "left")
         return joined.withColumn("_carried", F.when(F.col("_key") == key, F.col("_total")))
 
-    def _adding(self, rows: DataFrame, name: str, column: Column) -> Timeline:
+    def _adding(self, rows: DataFrame, name: str, column: Column) -> _Blocks:
         return replace(self, positioned=rows.select(*self.positioned.columns, column.alias(name)))
 
     def _in_block(self) -> WindowSpec:
         return Window.partitionBy("_block", *self.keys).orderBy("_position")
 
-    def _earlier_in_block(self) -> WindowSpec:
-        return self._in_block().rowsBetween(Window.unboundedPreceding, -1)
-
     def _blocks(self) -> DataFrame:
         return self.positioned.withColumn("_block", self._block())
 
     def _block(self, offset: int = 0) -> Column:
         return F.call_function("div", F.col("_position") + offset, F.lit(self.block_rows))
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
