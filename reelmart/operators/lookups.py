@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.scratch import materialize
+
 # Small shards even out the tasks, and repeat no more than one lookup row for this many of the other side.
 ROWS_PER_SHARD = 100
 # Only this many keys are split, and each into at most this many shards. Any other key has under 1 in 1000 rows.
@@ -29,13 +31,12 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) ->
     """
     shards = F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).alias("_shards")
     sizes = rows.groupBy(F.col(key).alias("_hot_key")).agg(shards, F.count("*").alias("_rows"))
-    hottest = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_rows")).limit(SPLIT_KEYS).toArrow()
-    if not hottest.num_rows:
+    hot = materialize(sizes.where(F.col("_shards") > 1).orderBy(F.desc("_rows")).limit(SPLIT_KEYS))
+    if hot.isEmpty():
         return rows.join(lookup, key, "left")
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema))
 
     def sharded(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna({"_shards": 1})
+        return side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna({"_shards": 1})
 
     dealt = sharded(rows).select(*rows.columns, F.pmod(F.xxhash64(row_id), F.col("_shards")).alias("_shard"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
