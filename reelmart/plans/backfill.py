@@ -50,7 +50,9 @@ def backfill_videos(
     A run is due if it is new, or if responses have landed for it since it was carried out. The steps from its day on
     are then taken back and done again in one commit, so the table ends as if everything had been there from the start.
     After a stop the same call goes on with the first unfinished step, and `days_per_step` bounds what a stop or a late
-    response can cost. Held videos and unusable responses go to the quarantine, by default beside the table.
+    response can cost. Videos that a compaction or repair has rewritten since can't be taken back, and count as stored.
+
+    Held videos and unusable responses go to the quarantine, by default beside the table.
     """
     searches = read_rows(spark, search_pages, schemas.SEARCH_PAGES, file_format)
     details = read_rows(spark, detail_pages, schemas.DETAIL_PAGES, file_format)
