@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelmart.sources.snapshot import TABLES
-
 JSON_COLUMNS = ("raw_payload", "topic_categories")
 
 
@@ -19,9 +17,8 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement over the tables of a snapshot folder."""
     with duckdb.connect(config={"memory_limit": "4GB"}) as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(statement).to_arrow_table()
 
 
