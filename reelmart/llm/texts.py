@@ -59,6 +59,8 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1)
         yield slice(start, stop)
+        # A worker outlives its task, and Arrow would keep what one operator freed from the numpy arrays of the next.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

@@ -53,16 +53,16 @@ class Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        asked = pc.index_in(self._words, words)
+        known = asked.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = self._encode_each(words.take(new))
+        ids = pa.concat_arrays([self._ids.filter(asked.is_valid()), new_ids])
         # The words that turn up first are mostly the common ones, so those are kept.
-        self._words = pa.concat_arrays([self._words, new])[: self._remembered_words]
-        self._ids = ids[: self._remembered_words]
-        return ids.take(places)
+        if room := self._remembered_words - len(self._words):
+            self._words = pa.concat_arrays([self._words, words.take(new[:room])])
+            self._ids = pa.concat_arrays([self._ids, new_ids[:room]])
+        return ids.take(np.argsort(np.append(known, new)))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         chunks = [pa.array([], _IDS)]

@@ -7,6 +7,7 @@ of the labelled documents. Scoring is one pass over all of them without a shuffl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import lists_of, opens_run, owners_of, struct_of
 from reelmart.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, hazard, probability
-from reelmart.llm.texts import LETTERS_AND_DIGITS, Words, map_texts, unused_name
+from reelmart.llm.texts import LETTERS_AND_DIGITS, Words, map_texts, slices, unused_name
 from reelmart.scratch import materialize
 
 THRESHOLD = 0.3
@@ -34,7 +35,7 @@ _VERDICT = "score double, offending array<struct<start: long, end: long, score:
 
 
 class Sentences:
-    """The sentences of some texts. `cues` has an array for each kind of cue, with an entry per different word."""
+    """The sentences of some texts. `offsets` says at which word each starts, and `texts` which text it is in."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.words = words = Words.of(texts, LETTERS_AND_DIGITS)
@@ -43,13 +44,7 @@ class Sentences:
         opens[words.offsets] = True
         self.offsets = np.flatnonzero(opens)
         self.texts = np.searchsorted(words.offsets, self.offsets[:-1], side="right") - 1
-
-        coded = words.values.dictionary_encode()
-        forms = pc.utf8_trim(pc.utf8_lower(coded.dictionary), _WIDE_PUNCTUATION).cast(pa.string())
-        lengths = pc.utf8_length(forms).to_numpy()
-        stems = (pc.if_else(lengths >= size, pc.utf8_slice_codeunits(forms, 0, size), None) for size in STEM_LENGTHS)
-        self.forms = coded.indices.to_numpy()
-        self.cues = [forms, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
+        self.forms = words.values.dictionary_encode()
 
 
 @dataclass(frozen=True)
@@ -70,8 +65,9 @@ class ToxicityModel:
     def judge(self, texts: pa.Array, threshold: float = THRESHOLD) -> pa.StructArray:
         """The `verdict` on texts that are at hand."""
         sentences, weights = Sentences(texts), np.append(self.noisy_or.weights, 0)
-        of_forms = sum(weights[pc.index_in(cues, self.cues).fill_null(-1).to_numpy()] for cues in sentences.cues)
-        hazards = hazard(np.add.reduceat(of_forms[sentences.forms], sentences.offsets[:-1]))
+        numbers = (pc.index_in(cues, self.cues).fill_null(-1).to_numpy() for cues in _cues(sentences.forms.dictionary))
+        of_words = sum(weights[cue] for cue in numbers)[sentences.forms.indices.to_numpy()]
+        hazards = hazard(np.add.reduceat(of_words, sentences.offsets[:-1]))
         scores = probability(self.noisy_or.leak + np.bincount(sentences.texts, hazards, len(texts)))
 
         blamed = np.flatnonzero(probability(hazards) >= threshold)
@@ -118,26 +114,26 @@ def train_toxicity(
 
 def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray) -> ToxicityModel:
     """Fit the model to texts that are at hand."""
-    sentences = Sentences(texts)
-    text_of_word, sentence_of_word = owners_of(sentences.words.counts), owners_of(np.diff(sentences.offsets))
-    holdings = np.sort(sentences.forms.astype(np.int64) * len(texts) + text_of_word)
-    forms, holders = np.divmod(holdings[opens_run(holdings)], len(texts))
+    vocabulary, form_of_word, sentence_of_word, text_of_sentence = _numbered_words(texts)
+    holdings = np.sort(form_of_word * np.int64(len(texts)) + text_of_sentence[sentence_of_word])
+    holdings = holdings[opens_run(holdings)]
+    forms, in_toxic = (holdings // len(texts)).astype(np.int32), is_toxic[holdings % len(texts)]
 
     names, features, instances, expected_weights = [], [], [], []
-    for cues in sentences.cues:
+    for cues in _cues(vocabulary):
         coded = cues.dictionary_encode(null_encoding="encode")
         cue_of_form = coded.indices.to_numpy()
-        association = _association(cue_of_form[forms], len(coded.dictionary), is_toxic[holders])
+        association = _association(cue_of_form[forms], len(coded.dictionary), in_toxic)
         is_telling = (association >= MIN_ASSOCIATION) & coded.dictionary.is_valid().to_numpy(zero_copy_only=False)
         # Among n cues, chance alone takes one to about log n. Only what lies beyond that is expected to weigh anything.
         expected_weights.append(np.log(np.maximum(association[is_telling] / np.log(len(cues) + 2), 1)))
-        words = np.flatnonzero(is_telling[cue_of_form][sentences.forms])
-        features.append(sum(map(len, names)) + np.cumsum(is_telling)[cue_of_form[sentences.forms[words]]] - 1)
+        words = np.flatnonzero(is_telling[cue_of_form][form_of_word])
+        features.append(sum(map(len, names)) + np.cumsum(is_telling)[cue_of_form[form_of_word[words]]] - 1)
         instances.append(sentence_of_word[words])
         names.append(coded.dictionary.filter(is_telling))
 
     with_cues, numbers = np.unique(np.concatenate(instances), return_inverse=True)
-    bags = Bags(np.concatenate(features), numbers, sentences.texts[with_cues], is_toxic, importance)
+    bags = Bags(np.concatenate(features), numbers, text_of_sentence[with_cues], is_toxic, importance)
     fitted = fit_noisy_or(bags, np.concatenate(expected_weights))
     matters = fitted.weights > 0
     return ToxicityModel(pa.concat_arrays(names).filter(matters), replace(fitted, weights=fitted.weights[matters]))
@@ -150,6 +146,27 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return scored.where(F.col(verdict)["score"] < threshold).drop(verdict)
 
 
+def _cues(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """For each kind of cue, an array with that of every word. It is null where the word is too short to have one."""
+    forms = pc.utf8_trim(pc.utf8_lower(vocabulary), _WIDE_PUNCTUATION).cast(pa.string())
+    yield forms
+    for size in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms, 0, size), "*", "")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(forms), size), stems, None)
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary, each word's place in it and its sentence, and each sentence's text. Built a slice at a time."""
+    forms, sizes, owners = [], [], []
+    for rows in slices(texts):
+        sentences = Sentences(texts[rows])
+        forms.append(sentences.forms)
+        sizes.append(np.diff(sentences.offsets))
+        owners.append(rows.start + sentences.texts)
+    coded = pa.chunked_array(forms).unify_dictionaries().combine_chunks()
+    return coded.dictionary, coded.indices.to_numpy(), owners_of(np.concatenate(sizes)), np.concatenate(owners)
+
+
 def _association(cues: np.ndarray, cue_count: int, is_toxic: np.ndarray) -> np.ndarray:
     """The log-likelihood ratio by which each cue is seen in toxic texts more than cues in general, or 0 if it isn't."""
     counts = np.bincount(2 * cues + is_toxic, minlength=2 * cue_count).reshape(-1, 2)
