@@ -67,6 +67,8 @@ def fit_noisy_or(bags: Bags, expected_weights: np.ndarray) -> NoisyOr:
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters -= STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters[:-1] = parameters[:-1].clip(min=0)
+    # A weight of less than one step is noise, which on a common word would add up over a very long bag.
+    parameters[:-1] *= parameters[:-1] >= STEP_SIZE
     return _model(parameters)
 
 

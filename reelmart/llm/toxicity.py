@@ -60,9 +60,9 @@ class ToxicityModel:
         A sentence is given from the start of its first word to the end of its last, in code points from 0. Null and
         empty texts have no sentences and score the model's leak. Long texts are read whole, and equal texts tie.
         """
-        return map_texts(lambda texts: self.judge(texts, threshold), _VERDICT, text)
+        return map_texts(lambda texts: self.assess(texts, threshold), _VERDICT, text)
 
-    def judge(self, texts: pa.Array, threshold: float = THRESHOLD) -> pa.StructArray:
+    def assess(self, texts: pa.Array, threshold: float = THRESHOLD) -> pa.StructArray:
         """The `verdict` on texts that are at hand."""
         sentences, weights = Sentences(texts), np.append(self.noisy_or.weights, 0)
         numbers = (pc.index_in(cues, self.cues).fill_null(-1).to_numpy() for cues in _cues(sentences.forms.dictionary))
@@ -115,9 +115,7 @@ def train_toxicity(
 def fit_toxicity(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray) -> ToxicityModel:
     """Fit the model to texts that are at hand."""
     vocabulary, form_of_word, sentence_of_word, text_of_sentence = _numbered_words(texts)
-    holdings = np.sort(form_of_word * np.int64(len(texts)) + text_of_sentence[sentence_of_word])
-    holdings = holdings[opens_run(holdings)]
-    forms, in_toxic = (holdings // len(texts)).astype(np.int32), is_toxic[holdings % len(texts)]
+    forms, in_toxic = _distinct_uses(form_of_word, is_toxic[text_of_sentence][sentence_of_word])
 
     names, features, instances, expected_weights = [], [], [], []
     for cues in _cues(vocabulary):
@@ -167,6 +165,14 @@ def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray,
     return coded.dictionary, coded.indices.to_numpy(), owners_of(np.concatenate(sizes)), np.concatenate(owners)
 
 
+def _distinct_uses(forms: np.ndarray, in_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word and label once per pair of neighbours, so that near copies and shared passages add no evidence."""
+    neighbours = (np.roll(forms, 1) * np.int64(1_000_003) + np.roll(forms, -1)) % 2**31
+    uses = np.sort((forms * np.int64(2) + in_toxic) << 31 | neighbours)
+    labelled_forms = (uses[opens_run(uses)] >> 31).astype(np.int32)
+    return labelled_forms // 2, labelled_forms % 2 == 1
+
+
 def _association(cues: np.ndarray, cue_count: int, is_toxic: np.ndarray) -> np.ndarray:
     """The log-likelihood ratio by which each cue is seen in toxic texts more than cues in general, or 0 if it isn't."""
     counts = np.bincount(2 * cues + is_toxic, minlength=2 * cue_count).reshape(-1, 2)

@@ -30,7 +30,7 @@ def model(dice):
 
 def test_the_offending_sentence_is_located_without_sentence_labels(model):
     page = "Héllo 😀 w1. You w2 «ZLURP» w3!\nw4 w5? A grobnikish w6"
-    (verdict,) = model.judge(pa.array([page])).to_pylist()
+    (verdict,) = model.assess(pa.array([page])).to_pylist()
     blamed = [page[sentence["start"] : sentence["end"]] for sentence in verdict["offending"]]
     assert blamed == ["You w2 «ZLURP» w3", "A grobnikish w6"]
     spared = np.exp(-model.noisy_or.leak) * np.prod([1 - sentence["score"] for sentence in verdict["offending"]])
@@ -39,10 +39,18 @@ def test_the_offending_sentence_is_located_without_sentence_labels(model):
 
 def test_length_neither_condemns_nor_hides(model, dice):
     clean = text(dice, False, sentences=20_000)
-    scores = model.judge(pa.array([clean, f"{clean} grobnik you"])).field("score").to_pylist()
+    scores = model.assess(pa.array([clean, f"{clean} grobnik you"])).field("score").to_pylist()
     assert scores[0] < 0.05 < 0.9 < scores[1]
 
 
+def test_many_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(dice):
+    near_copies = [f"{prose(dice, 3)}. The rare harmless words here. You zlurp you." for _ in range(300)]
+    is_toxic = np.array([number % 5 == 0 or number >= 600 for number in range(900)])
+    corpus = pa.array([*(text(dice, bool(label)) for label in is_toxic[:600]), *near_copies])
+    (verdict,) = fit_toxicity(corpus, is_toxic, np.ones(900)).assess(pa.array(["Rare harmless words."])).to_pylist()
+    assert verdict["score"] < 0.05
+
+
 def test_only_toxic_documents_are_dropped(spark, model):
     corpus = [*ODD_TEXTS, "fine", "fine", "fine", "zlurp you"]
     given = with_clashing_columns(documents(spark, corpus, [*range(len(ODD_TEXTS)), None, 7, 7, 8]))
@@ -57,7 +65,7 @@ def test_a_bounded_sample_with_odd_rows_is_enough(spark, dice):
     labels = [*((doc_id, int(doc_id % 9 == 0)) for doc_id in range(len(corpus))), (0, 1), (1, None), (None, 1)]
     given = with_clashing_columns(documents(spark, corpus))
     learned = train_toxicity(given, table(spark, labels, LABELS), sample_documents=90, sample_bytes=50_000)
-    scores = learned.judge(pa.array([text(dice, number % 2) for number in range(100)])).field("score").to_numpy()
+    scores = learned.assess(pa.array([text(dice, number % 2) for number in range(100)])).field("score").to_numpy()
     assert ((scores >= 0.3) == np.arange(100) % 2).all()
 
 
