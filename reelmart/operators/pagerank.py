@@ -10,6 +10,7 @@ from reelmart.scratch import materialize
 
 # A node with more links than this is split into shards, which different tasks can serve.
 LINKS_PER_SHARD = 20_000
+LINKS_PER_PARTITION = 2_000_000
 STEPS_BETWEEN_WRITES = 7
 
 
@@ -81,7 +82,7 @@ def _directed(edges: DataFrame, source: str, target: str) -> DataFrame:
         end["id"].alias("id"),
         end["shards"].alias("shards"),
     )
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // LINKS_PER_PARTITION)
     return directed.repartition(partitions, "source", "shard").sortWithinPartitions("source", "shard")
 
 
