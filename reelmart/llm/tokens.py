@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
+from reelmart.llm.arrays import offsets_of
 from reelmart.llm.texts import map_texts
 
 # A worker remembers the ids of this many different words, about 40 MB.
@@ -19,8 +22,13 @@ REMEMBERED_WORDS = 1_000_000
 
 _IDS = pa.list_(pa.int32())
 _ENCODED_AT_ONCE = 256
+_STEMS_PER_LINE = 32
 # Every kind of ASCII white space, next to whatever a tokenizer might join across it.
 _SPACING_PROBE = " One two  3 45\tsix.\n'll (seven)\r\né \u0301x\x0b!\x0c? 中 文 new york\n\n"
+# A plain word has Latin-1 letters only, and may end in the marks that close a clause.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
 
 
 def token_count(text: Column, tokenizer_file: str) -> Column:
@@ -30,7 +38,11 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids. If it never looks across white space, each word is encoded only once."""
+    """Gives exactly a tokenizer's ids.
+
+    If the tokenizer never looks across white space, each word is encoded only once. If it also ignores case, keeps
+    punctuation apart and marks the ends of words, "Word", "word," and "word." share the encoding of their stem.
+    """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
         # Spark runs a task on every core already.
@@ -42,21 +54,24 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
         whole, apart = (self._encode_each(pa.array(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
         self.is_wordwise = whole.flatten() == apart.flatten()
+        self._word_ends = _word_ends(self._tokenizer)
+        self.shares_stems = self.is_wordwise and len(self._word_ends) > 0 and _reduces_plain_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens around them."""
         if not self.is_wordwise:
             return self._encode_each(texts)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._ids_of_words(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return _encoded_in_parts(words, self._ids_of_variants if self.shares_stems else self._ids_of_words)
+
+    def _ids_of_variants(self, words: pa.Array) -> pa.ListArray:
+        return _encoded_in_parts(_stems_and_marks(words), self._ids_of_words)
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         asked = pc.index_in(self._words, words)
         known = asked.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        new_ids = self._encode_each(words.take(new))
+        new_ids = (self._encode_words if self.shares_stems else self._encode_each)(words.take(new))
         ids = pa.concat_arrays([self._ids.filter(asked.is_valid()), new_ids])
         # The words that turn up first are mostly the common ones, so those are kept.
         if room := self._remembered_words - len(self._words):
@@ -64,6 +79,18 @@ class Encoder:
             self._ids = pa.concat_arrays([self._ids, new_ids[:room]])
         return ids.take(np.argsort(np.append(known, new)))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word does, so stems are encoded in lines, which are cut where a token ends one."""
+        is_stem = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        stems, others = np.flatnonzero(is_stem), np.flatnonzero(~is_stem)
+        line_starts = np.append(np.arange(0, len(stems), _STEMS_PER_LINE), len(stems))
+        ids = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(line_starts, words.take(stems)), " ")).values
+        ends = np.flatnonzero(np.isin(ids.to_numpy(), self._word_ends)) + 1
+        if len(ends) != len(stems):
+            return self._encode_each(words)
+        encoded = [pa.ListArray.from_arrays(np.append(0, ends), ids), self._encode_each(words.take(others))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.append(stems, others)))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         chunks = [pa.array([], _IDS)]
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
@@ -84,3 +111,42 @@ def worker_encoder(tokenizer_file: str) -> Callable[[], Encoder]:
         return shared.value["encoder"]
 
     return encoder
+
+
+def _encoded_in_parts(parts: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list of strings, the ids of one after the other. `ids_of` is asked for every different string once."""
+    coded = parts.flatten().dictionary_encode()
+    ids = ids_of(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.ListArray:
+    """Each plain word as its letters, with A-Z lower-cased, and its marks. Any other as itself and nothing."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    lowered = pa.concat_arrays([pc.if_else(is_plain, pc.ascii_lower(words), words)])
+    sizes = pc.binary_length(words)
+    stems = pc.if_else(is_plain, pc.binary_length(pc.ascii_rtrim(words, _MARKS)), sizes)
+    borders = offsets_of(np.column_stack([stems, pc.subtract(sizes, stems)]).ravel()).astype(np.int32)
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(borders), lowered.buffers()[2])
+    return pa.ListArray.from_arrays(np.arange(0, len(parts) + 1, 2, np.int32), parts)
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """The ids of the tokens that are marked as the last of their word."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    return np.array([number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)])
+
+
+def _reduces_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's model is handed the same pieces for a plain word as for its `_stems_and_marks`."""
+    added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(used <= {*_LETTERS, *_MARKS} for used in added):
+        return False
+
+    def pieces(*texts: str) -> list[str]:
+        normal = map(tokenizer.normalizer.normalize_str, texts)
+        return [piece for text in normal for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    words = [3 * letter + marks for letter, marks in product(_LETTERS, ["", *_MARKS, _MARKS])]
+    reduced = _stems_and_marks(pa.array(words)).to_pylist()
+    return len(pieces(_LETTERS)) == 1 and all(pieces(word) == pieces(*parts) for word, parts in zip(words, reduced))

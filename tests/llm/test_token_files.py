@@ -1,5 +1,6 @@
 """Token ids, and their round trip through ORC files."""
 
+import json
 import os
 import struct
 import zlib
@@ -33,6 +34,27 @@ def test_the_encoder_gives_the_tokenizers_own_ids(dice, name, is_wordwise):
         assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == plain_ids(path, texts)
 
 
+@pytest.mark.parametrize("change", [None, "keep case", "keep marks", "add a word", "lose a word end"])
+def test_words_share_a_stem_only_where_the_tokenizer_allows_it(dice, tokenizer_path, tmp_path, change):
+    definition = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
+    if change == "keep case":
+        definition["normalizer"] = {"type": "NFC"}
+    elif change == "keep marks":
+        definition["pre_tokenizer"] = {"type": "WhitespaceSplit"}
+    elif change == "add a word":
+        definition["added_tokens"].append({**definition["added_tokens"][0], "id": 49408, "content": "The"})
+    elif change == "lose a word end":
+        model = definition["model"]
+        model["merges"], model["vocab"]["unused"] = [], model["vocab"].pop("z</w>")
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+
+    encoder = Encoder(path.read_text(), remembered_words=300)
+    assert encoder.shares_stems == (change in (None, "lose a word end"))
+    parts = [*"    .,;:!?aAzZéÉßÿÞ×İ\u0301-", "The", "ing", "'S", "<|ENDOFTEXT|>"]
+    for texts in ([], [""], ["..."], ["word"], ["".join(dice.choices(parts, k=30)) for _ in range(2000)]):
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == plain_ids(path, texts)
+
+
 def test_the_sample_documents(foreign_spark, sample_dir, tokenizer_path):
     rows = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     expected, start = [], 0
