@@ -8,16 +8,18 @@ so the whole job is one pass without a shuffle.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import groupby
 from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column
 
-from reelmart.llm.html_tree import BLOCKS, CONTAINERS, FURNITURE, HEADINGS, PROSE, Page, parse_page
+from reelmart.llm.html_landmarks import Landmarks
+from reelmart.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, PROSE, Page, parse_page
 from reelmart.llm.texts import map_texts
 
-# How much more a density sum counts inside <article> or <main>, and again right around an <h1>.
+# How much more a density sum counts inside <article> or <main>, and again right around a headline.
 DECLARED_WEIGHT = 4
 # An unnamed container of paragraphs next to the article continues it if its sum reaches this share of the greatest.
 CONTINUATION_SHARE = 0.5
@@ -74,11 +76,13 @@ class _Selection:
 
     def __init__(self, page: Page) -> None:
         self._page, self._elements = page, page.elements
-        self._is_furniture = _furniture(page)
+        self._landmarks = Landmarks(page)
+        self._is_furniture = self._landmarks.is_furniture
         is_noise = [element.in_link or marked for element, marked in zip(page.elements, self._is_furniture)]
         self._density, sums = densities(page, is_noise)
-        headed = _headed(page)
-        declarations = [element.in_article + (place in headed) for place, element in enumerate(page.elements)]
+        headed, is_listed = self._landmarks.headed(), _listed_articles(page, self._landmarks)
+        in_article = (element.in_article and not listed for element, listed in zip(page.elements, is_listed))
+        declarations = [declared + (place in headed) for place, declared in enumerate(in_article)]
         self._sums = [total * DECLARED_WEIGHT**count for total, count in zip(sums, declarations)]
 
         densest = max(range(len(sums)), key=self._sums.__getitem__)
@@ -86,18 +90,24 @@ class _Selection:
         # A long list or quote is only a part of an article, so the choice widens to one, or to the nearest container.
         articles = [place for place in self._path if page.elements[place].tag == "article"]
         self._best = (articles or [place for place in self._path if page.elements[place].tag in CONTAINERS])[0]
-        self._is_insert = _inserts(page, set(self._path))
-        self._paragraph_holders = {element.parent for element in page.elements if element.tag == "p"}
+        self._is_insert = _inserts(page, set(self._path), is_listed)
 
     def content(self) -> list[bool]:
         """Whether each element's own text belongs to the article."""
-        roots = {self._best} if self._elements[self._best].tag == "article" else self._roots()
+        roots = self._with_headline() if self._elements[self._best].tag == "article" else self._roots()
         selected: list[bool] = []
         for place, element in enumerate(self._elements):
             is_wanted = place in roots or (place > 0 and selected[element.parent])
             selected.append(is_wanted and not self._is_furniture[place] and not self._is_insert[place])
         return selected
 
+    def _with_headline(self) -> set[int]:
+        """An <article> is whole, except that its headline may stand right before it or its wrapper."""
+        path = set(self._path)
+        story = self._from_headline(path)
+        opening = next((at.tag for at in self._elements[self._best :] if at.own_chars or at.tag in HEADINGS), None)
+        return {self._best, story[0]} if path.intersection(story[1:2]) and opening not in HEADINGS else {self._best}
+
     def _roots(self) -> set[int]:
         """The best subtree, what continues it among the elements that pass the threshold, and their headline.
 
@@ -118,13 +128,12 @@ class _Selection:
         return roots | set(story[:1]) | {place for place in under_headline - path if place < last}
 
     def _from_headline(self, path: set[int]) -> list[int]:
-        """The last <h1> that stands beside the path before the best subtree, and its later siblings."""
-        before = enumerate(self._elements[: self._best])
-        headline = max((place for place, at in before if at.tag == "h1" and at.parent in path), default=None)
-        if headline is None:
+        """The last headline's box beside the path before a best subtree that has none, and the box's later siblings."""
+        boxes = (box for box in self._landmarks.headlines.values() if box < self._best and box not in path)
+        last = max((box for box in boxes if self._elements[box].parent in path), default=None)
+        if last is None or self._landmarks.holds_headline(self._best):
             return []
-        parent = self._elements[headline].parent
-        return [place for place in range(headline, len(self._elements)) if self._elements[place].parent == parent]
+        return [last, *self._landmarks.later_siblings(last)]
 
     def _continues(self, place: int) -> bool:
         element, chosen = self._elements[place], self._elements[self._best]
@@ -136,45 +145,43 @@ class _Selection:
         if element.classes or (is_sibling and element.tag == "section"):
             return True
         is_as_dense = self._sums[place] >= CONTINUATION_SHARE * self._sums[self._best]
-        return is_sibling and is_as_dense and place in self._paragraph_holders
+        return is_sibling and is_as_dense and place in self._landmarks.paragraph_holders
 
 
-def _furniture(page: Page) -> list[bool]:
-    """Marked elements and all in them, except wrappers around the page, like a <form> that holds everything."""
-    chars = page.totals([element.own_chars for element in page.elements])
-    mains, headlines, paragraphs = (page.totals([at.tag == tag for at in page.elements]) for tag in ("main", "h1", "p"))
-    marked: list[bool] = []
-    for place, element in enumerate(page.elements):
-        holds_story = headlines[place] and paragraphs[place] and 2 * chars[place] > chars[0]
-        is_wrapper = mains[place] or (holds_story and element.tag not in FURNITURE)
-        marked.append((element.is_furniture and not is_wrapper) or (place > 0 and marked[element.parent]))
-    return marked
-
+def _listed_articles(page: Page, landmarks: Landmarks) -> list[bool]:
+    """Whether each element is in one of several <article> siblings without the headline, like comments and teasers."""
+    headlines = page.totals([place in landmarks.headlines for place in range(len(page.elements))])
+    siblings = Counter(element.parent for element in page.elements if element.tag == "article")
+    listed = [False]
+    for place, element in enumerate(page.elements[1:], 1):
+        is_entry = element.tag == "article" and siblings[element.parent] > 1 and headlines[place] == 0 < headlines[0]
+        listed.append(is_entry or listed[element.parent])
+    return listed
 
-def _headed(page: Page) -> set[int]:
-    """The elements below the body that an <h1> lies in, and those that come right after one."""
-    sizes, headed = page.totals([1] * len(page.elements)), set()
-    for place, element in enumerate(page.elements):
-        if element.tag == "h1":
-            following = place + sizes[place]
-            is_sibling = following < len(sizes) and page.elements[following].parent == element.parent
-            headed |= {element.parent, following} if is_sibling else {element.parent}
-    return headed - {0}
 
+def _inserts(page: Page, path: set[int], is_listed: list[bool]) -> list[bool]:
+    """The blocks off the path that are mostly links or signed.
 
-def _inserts(page: Page, path: set[int]) -> list[bool]:
-    """The blocks off the path that are mostly links, or containers that a link opens as an author's name would."""
-    first_block, unlinked_blocks = [math.inf] * len(page.elements), set()
+    Signed are listed articles, containers that a link opens as an author's name would, and siblings that dates open.
+    """
+    first_block, unlinked_blocks, dated_blocks = [math.inf] * len(page.elements), set(), set()
     for piece in (piece for piece in page.pieces if not piece.text.isspace()):
-        first_block[piece.element] = min(first_block[piece.element], piece.block)
-        if not page.elements[piece.element].in_link or page.elements[piece.element].in_prose:
+        first_block[piece.element], element = min(first_block[piece.element], piece.block), page.elements[piece.element]
+        if element.tag == "time" and not element.in_prose:
+            dated_blocks.add(piece.block)
+        if not element.in_link or element.in_prose:
             unlinked_blocks.add(piece.block)
     first_block = page.totals(first_block, min)
 
+    containers = {place for place, at in enumerate(page.elements) if at.tag in CONTAINERS and at.tag != "td"}
+    dated = {place for place in containers - path if first_block[place] in dated_blocks}
+    dated_children = Counter(page.elements[place].parent for place in dated)
     is_signed: list[bool] = []
     for place, element in enumerate(page.elements):
-        opens_with_link = element.tag in CONTAINERS - {"td"} and first_block[place] not in unlinked_blocks
-        is_signed.append(place not in path and (opens_with_link or is_signed[element.parent]))
+        is_dated = place in dated and dated_children[element.parent] > 1
+        has_byline = is_dated or (place in containers and first_block[place] not in unlinked_blocks)
+        is_entry = element.tag == "article" and is_listed[place]
+        is_signed.append(place not in path and (has_byline or is_entry or is_signed[element.parent]))
     chars = page.totals([element.own_chars for element in page.elements])
     foreign = page.totals([at.own_chars * (at.in_link or signed) for at, signed in zip(page.elements, is_signed)])
     # One link alone, as in a list item, is not enough. A signed container counts beside the link that opens it.

@@ -54,6 +54,7 @@ _DESCRIPTIVE_NAME = re.compile(
     r"|^(?:article|entry|post|story)[-_]*header"
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HOME_PAGE = re.compile(r"(?:https?://[^/]+)?/(?:index\.\w+)?|https?://[^/]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; any of over seven is beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -67,7 +68,9 @@ class Element:
     parent: int
     classes: str = ""
     is_furniture: bool = False
+    is_header: bool = False
     in_link: bool = False
+    in_home_link: bool = False
     in_prose: bool = False
     in_article: bool = False
     own_chars: int = 0
@@ -83,10 +86,11 @@ class Piece(NamedTuple):
 
 @dataclass
 class Page:
-    """The visible elements and the pieces of text, both in page order. The body is element 0."""
+    """The visible elements, their pieces of text and those of the title, all in page order. The body is element 0."""
 
     elements: list[Element] = field(default_factory=lambda: [Element("body", parent=-1)])
     pieces: list[Piece] = field(default_factory=list)
+    title: list[str] = field(default_factory=list)
 
     def totals(self, values: Sequence[float], combine: Callable[[float, float], float] = add) -> list[float]:
         """Each element's value, combined with those of all elements below it."""
@@ -144,10 +148,12 @@ class _TreeBuilder(HTMLParser):
         self._close_from(max(map(self._depth_of, HEADINGS)) if tag in HEADINGS else self._depth_of(tag))
 
     def handle_data(self, data: str) -> None:
-        place = self._open[-1][1]
+        tag, place = self._open[-1]
         if place is not None:
             self.page.pieces.append(Piece(place, self._block, data))
             self.page.elements[place].own_chars += len(data.strip())
+        elif tag == "title":
+            self.page.title.append(data)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read `<![...>` as a comment, where the base class raises an error."""
@@ -170,7 +176,9 @@ class _TreeBuilder(HTMLParser):
             above,
             attributes.get("class", ""),
             is_furniture=bool(marks - {"header"} if parent.in_article else marks),
+            is_header=marks == {"header"} or tag == "hgroup",
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            in_home_link=parent.in_home_link or (tag == "a" and bool(_HOME_PAGE.fullmatch(attributes.get("href", "")))),
             in_prose=(parent.in_prose and tag not in ("div", "article")) or tag in PROSE,
             in_article=parent.in_article or tag in ("article", "main"),
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.llm import queries
 from reelmart.llm.html_extraction import composite_density, extract_main_text, main_text
 from tests.llm.corpora import read_rows, table, with_clashing_columns
+from tests.llm.layouts import random_page
 
 STORY = [f"Paragraph {n} tells more of the story, " + "and it goes on for a while, " * 8 + "ok." for n in "123"]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in STORY)
@@ -49,6 +50,39 @@ def test_marked_furniture_goes_however_dense_it_is(page):
     assert extract_main_text(page).split("\n") == ["Title", *STORY]
 
 
+@pytest.mark.parametrize(("marked_by", "exact_share"), [("tags", 1), ("classes", 1), ("nothing", 0.95)])
+def test_articles_are_found_in_many_layouts(dice, marked_by, exact_share):
+    pages = [random_page(dice, marked_by) for _ in range(600)]
+    assert sum(extract_main_text(page).split("\n") == lines for page, lines in pages) >= exact_share * len(pages)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<h1>Site</h1><div><h1>Title</h1>{BODY}</div>",
+        f"<div><h1>Site</h1></div><article><h2>Title</h2>{BODY}</article>",
+        f"<div><header><h1>Site</h1></header><div><h2>Title</h2>{BODY}</div></div>",
+        f'<div><h1><a href="https://example.com/">Site</a></h1><div><h2>Title</h2>{BODY}</div></div>',
+    ],
+)
+def test_the_name_of_the_site_is_no_headline(page):
+    assert extract_main_text(page).split("\n") == ["Title", *STORY]
+
+
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ("<h2>Comments</h2><p>They start with a hash.</p>", ["Comments", "They start with a hash."]),
+        ("<p>Advertisement</p>", ["Advertisement"]),
+        ("<div><time>May 3</time><p>An update.</p></div>", ["May 3", "An update."]),
+        ("<ul><li><p>Ask</p>Reply</li><li><p>Thank</p>Reply</li></ul>", ["Ask", "Reply", "Thank", "Reply"]),
+    ],
+)
+def test_prose_that_only_sounds_like_furniture_stays(part, lines):
+    page = f"<article><h1>Title</h1>{BODY}{part}{BODY}</article>"
+    assert extract_main_text(page).split("\n") == ["Title", *STORY, *lines, *STORY]
+
+
 def test_short_and_nested_parts_of_an_article_stay():
     page = f"""<nav>{LINKS}</nav><article><h1>T</h1><section><h2 id="comments-on-x">A</h2>{BODY}</section>
         <section><ul><li>one<li>two <a href="/">link</a></ul><table><tr><td>1<td>2</table></section></article>"""
