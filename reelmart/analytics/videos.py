@@ -67,8 +67,8 @@ def publish_time_profile(clean: DataFrame) -> DataFrame:
         ["slot"],
         "view_count",
         "median_views",
-        F.count("*").alias("video_count"),
-        (F.count_if(F.col("like_count") >= VIRAL_LIKES) / F.count("*")).alias("viral_share"),
+        video_count=(F.count("*"), F.sum),
+        viral=(F.count_if(F.col("like_count") >= VIRAL_LIKES), F.sum),
     )
     week = clean.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).select(F.col("id").cast("int").alias("slot"))
     return week.join(figures, "slot", "left").select(
@@ -76,7 +76,7 @@ def publish_time_profile(clean: DataFrame) -> DataFrame:
         (F.col("slot") % HOURS_PER_DAY).alias("hour"),
         F.zeroifnull("video_count").alias("video_count"),
         "median_views",
-        "viral_share",
+        (F.col("viral") / F.col("video_count")).alias("viral_share"),
     )
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 # About the square root of the number of tasks that scan 100 TB.
 MERGING_TASKS = 1000
-MAX_SCAN_TASKS = 10_000
 
 
 def in_two_levels(
-    rows: DataFrame, keys: Sequence[str], **aggregates: tuple[Column, Callable[[str], Column]]
+    rows: DataFrame, keys: Sequence[str], /, **aggregates: tuple[Column, Callable[[str], Column]]
 ) -> DataFrame:
     """Aggregate by the keys. Each named aggregate comes with the function that merges several of its results.
 
@@ -23,8 +22,3 @@ def in_two_levels(
     share = F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS)).alias("_share")
     shares = rows.groupBy(*keys, share).agg(*(first.alias(name) for name, (first, _) in aggregates.items()))
     return shares.groupBy(*keys).agg(*(merge(name).alias(name) for name, (_, merge) in aggregates.items()))
-
-
-def bounded_fan_in(rows: DataFrame) -> DataFrame:
-    """The same rows, read by at most `MAX_SCAN_TASKS` tasks, for a narrow scan whose sketch Spark can't merge again."""
-    return rows.coalesce(MAX_SCAN_TASKS)

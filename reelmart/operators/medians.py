@@ -2,42 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.fan_in import bounded_fan_in
+from reelmart.operators.fan_in import in_two_levels
 from reelmart.scratch import materialize
 
+# The standard error of a sketch's ranks is about one in this many.
 SKETCH_ACCURACY = 10_000
+# The bracket reaches this many standard errors to either side of the middle.
+BRACKET_ERRORS = 12
 
 
-def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *others: Column) -> DataFrame:
-    """Group by non-null keys, and return the `others` aggregates and as `name` the exact median of the value.
+def aggregate_with_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, /, **others: tuple[Column, Callable[[str], Column]]
+) -> DataFrame:
+    """Group by non-null keys, and return the `others` as `in_two_levels` does, and as `name` the value's exact median.
 
     Spark's `median` gathers a group's distinct values in one task's memory. Here a first pass brackets the middle
-    with a quantile sketch. The second pass moves every value outside the bracket onto its edge, which leaves the
-    median where it is, and counts the values that remain: about 1 in 2,000 of a large group.
+    with a quantile sketch. The second pass only counts the values on either side of the bracket, and sorts those
+    inside it: about 1 in 400 of a large group. Should a bracket ever miss the middle, the job fails.
     """
-    # The sketch may be off by 1 / accuracy of the ranks. Groups too small for the margin to cover that are kept whole.
-    margin = 2.5 / SKETCH_ACCURACY
-    bracket = F.percentile_approx(F.col(value).cast("double"), [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    is_large = F.count(value) >= 2 * SKETCH_ACCURACY
-    groups = materialize(bounded_fan_in(rows).groupBy(*keys).agg(*others, F.when(is_large, bracket).alias("_bracket")))
-
-    low, high = F.col("_bracket")[0], F.col("_bracket")[1]
+    number, margin = F.col(value).cast("double"), min(BRACKET_ERRORS / SKETCH_ACCURACY, 0.5)
+    sketch = (F.kll_sketch_agg_double(number, SKETCH_ACCURACY), partial(F.kll_merge_agg_double, k=SKETCH_ACCURACY))
+    summaries = in_two_levels(rows, keys, **others, _values=(F.count(value), F.sum), _sketch=sketch)
+    edges = (F.kll_sketch_get_quantile_double("_sketch", F.lit(rank)) for rank in (0.5 - margin, 0.5 + margin))
+    # A group too small for the margin to hold both of its middle values is kept whole.
+    bracket = F.when(F.col("_values") >= SKETCH_ACCURACY, F.array(*edges)).alias("_bracket")
+    groups = materialize(summaries.select(*keys, *others, bracket))
+
+    side = F.when(number < F.col("_bracket")[0], -1).when(number > F.col("_bracket")[1], 1).otherwise(0)
     histogram = (
-        rows.where(F.col(value).isNotNull())
+        rows.where(number.isNotNull())
         .join(groups.select(*keys, "_bracket"), list(keys))
-        .groupBy(*keys, F.least(F.greatest(F.col(value).cast("double"), low), high).alias("_value"))
+        .groupBy(*keys, side.alias("_side"), F.when(side == 0, number).alias("_value"))
         .agg(F.count("*").alias("_rows"))
     )
     group = Window.partitionBy(*keys)
     ranked = histogram.withColumns(
-        {"_through": F.sum("_rows").over(group.orderBy("_value")), "_size": F.sum("_rows").over(group)}
+        {"_through": F.sum("_rows").over(group.orderBy("_side", "_value")), "_size": F.sum("_rows").over(group)}
     )
     through, size = F.col("_through"), F.col("_size")
     middle = ranked.where((2 * through >= size) & (2 * (through - F.col("_rows")) <= size))
-    medians = middle.groupBy(*keys).agg(F.avg("_value").alias(name))
+    inside = F.coalesce("_value", F.raise_error("A sketch missed the median. Run the job again.").cast("double"))
+    medians = middle.groupBy(*keys).agg(F.avg(inside).alias(name))
     return groups.drop("_bracket").join(medians, list(keys), "left")

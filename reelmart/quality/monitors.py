@@ -62,11 +62,11 @@ def load_lag_daily(videos: DataFrame) -> DataFrame:
         ["load_date"],
         "lag",
         "median_lag_seconds",
-        F.count("*").alias("videos"),
-        F.count_if(lag.isNull()).alias("unknown_lag"),
-        F.count_if(lag < 0).alias("early"),
-        F.count_if(lag > RISING_WINDOW.total_seconds()).alias("late"),
-        F.max(lag).alias("max_lag_seconds"),
+        videos=(F.count("*"), F.sum),
+        unknown_lag=(F.count_if(lag.isNull()), F.sum),
+        early=(F.count_if(lag < 0), F.sum),
+        late=(F.count_if(lag > RISING_WINDOW.total_seconds()), F.sum),
+        max_lag_seconds=(F.max(lag), F.max),
     )
     return figures.select(*figures.drop("max_lag_seconds").columns, "max_lag_seconds")
 

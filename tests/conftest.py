@@ -50,7 +50,7 @@ def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", 3)
     monkeypatch.setattr(components, "EDGES_IN_LAST_PASS", 200)
     monkeypatch.setattr(pagerank, "LINKS_PER_SHARD", 3)
-    monkeypatch.setattr(medians, "SKETCH_ACCURACY", 10)
+    monkeypatch.setattr(medians, "SKETCH_ACCURACY", 64)
 
 
 @pytest.fixture(scope="session")

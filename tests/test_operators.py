@@ -104,11 +104,18 @@ def test_medians_are_exact(table, dice):
         "small": [3.0, 1.0],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("unknown", None)]
-    result = aggregate_with_median(table(rows, "key value"), ["key"], "value", "median", F.count("*").alias("rows"))
+    result = aggregate_with_median(table(rows, "key value"), ["key"], "value", "median", rows=(F.count("*"), F.sum))
     expected = [(key, len(values) + 1, statistics.median(values)) for key, values in groups.items()]
     assert rows_of(result) == sorted([*expected, ("unknown", 1, None)])
 
 
+def test_a_bracket_that_misses_the_middle_gives_no_wrong_median(table, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.medians.BRACKET_ERRORS", 0)
+    rows = table([("even", float(value)) for value in range(200)], "key value")
+    with pytest.raises(Exception, match="missed the median"):
+        aggregate_with_median(rows, ["key"], "value", "median").collect()
+
+
 def test_upsert_equals_applying_the_rows_one_by_one(table, dice):
     def random_row(key):
         return (key, dice.choice([None, 1, 2, 3]), dice.choice([None, 7, 8]), at(days=dice.randrange(4)))
