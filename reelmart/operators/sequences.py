@@ -6,7 +6,6 @@ range instead, which spreads a hot key over as many tasks as it needs, and then
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -37,17 +36,14 @@ def _numbered(rows: DataFrame, file: Column, name: str) -> DataFrame:
 
     The rows are written in between, so a task that is run again can't renumber them.
     """
-    marks = {"_file": file, "_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.withColumns(marks))
+    stretch = F.struct(file.alias("file"), F.spark_partition_id().alias("task"))
+    placed = materialize(rows.withColumns({"_stretch": stretch, "_place": F.monotonically_increasing_id()}))
     # One row per task or file, whatever their size.
-    stretches = sorted(placed.groupBy("_file", "_task").agg(F.count("*"), F.max("_place")).collect())
-    shifts: list[dict[str, int]] = [{} for _ in range(max((row["_task"] + 1 for row in stretches), default=0))]
-    rows_so_far = 0
-    for file_name, task, size, last_place in stretches:
-        rows_so_far += size
-        shifts[task][file_name] = rows_so_far - last_place
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<map<string, bigint>>")[F.col("_task")][F.col("_file")]
-    return placed.withColumn(name, F.col("_place") + shift).drop(*marks)
+    stretches = placed.groupBy("_stretch").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+    shift = F.sum("_size").over(Window.orderBy("_stretch")) - F.col("_last")
+    shifts = materialize(stretches.select("_stretch", shift.alias("_shift")))
+    shifted = narrow_lookup(placed, shifts, "_stretch", row_id="_place")
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop("_stretch", "_place", "_shift")
 
 
 @dataclass(frozen=True)
