@@ -6,15 +6,25 @@ Null and empty texts pass the filters and count as copies of each other; the ope
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.llm.corpus import read_for_all_cores, read_table, tokenizer_file, toxicity_model
 from reelmart.llm.decontamination import drop_contaminated
 from reelmart.llm.line_dedup import drop_repeated_lines
-from reelmart.llm.packing import pack_documents
+from reelmart.llm.packing import assemble_sequences, pack_documents
 from reelmart.llm.simhash import drop_near_duplicates
+from reelmart.llm.token_files import read_token_files, write_token_files
 from reelmart.llm.toxicity import drop_toxic
-from reelmart.scratch import materialize
+from reelmart.scratch import materialize, scratch_scope
+from reelmart.session import build_session
+from reelmart.sources.commits import CommitLog, current_folder, publish_folder
+
+# The id of <|endoftext|> in the standard tokenizer.
+END_OF_TEXT = 49407
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +67,52 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, location: str, end_id: int = END_OF_TEXT) -> dict[str, DataFrame]:
+    """`run` with lasting results: each stage's, the `tokens` of the kept documents, and the filled `sequences`.
+
+    Each is published under its name below the location, all at once, and returned under that name. A job that stopped
+    goes on after the last one that it published. So a location serves one state of one corpus, and refuses another
+    folder or end id.
+    """
+    log, job = CommitLog(spark, location), {"corpus": sf_dir, "end_id": end_id}
+    if not log.latest_version():
+        log.add(1, job)
+    if (started := log.read(1)) != job:
+        raise ValueError(f"{location} holds the results of another job: {started}.")
+
+    results: dict[str, DataFrame] = {}
+    docs = read_for_all_cores(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = results[name] = _published(spark, f"{location}/{name}", partial(stage, spark, docs, sf_dir))
+    *_, kept, plan = results.values()
+
+    if not CommitLog(spark, f"{location}/tokens").latest_version():
+        write_token_files(kept, f"{location}/tokens", tokenizer_file(), end_id)
+    tokens = read_token_files(spark, f"{location}/tokens")
+    sequences = _published(spark, f"{location}/sequences", partial(assemble_sequences, plan, tokens))
+    return {**results, "tokens": tokens, "sequences": sequences}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """`publish` from the command line, and print the number of rows and the folder of each result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="where the results go; name it again to go on after a stop")
+    parser.add_argument("--end-id", type=int, default=END_OF_TEXT, help="the token id that ends each document")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    for name, rows in publish(spark, options.data_dir, options.output, options.end_id).items():
+        print(name, rows.count(), current_folder(spark, f"{options.output}/{name}"), sep="\t")
+
+
+def _published(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    if not CommitLog(spark, location).latest_version():
+        with scratch_scope(spark):
+            publish_folder(spark, location, compute().write.parquet)
+    return spark.read.parquet(current_folder(spark, location))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences. The insult is a nonsense word, made up for the tests."""
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelmart.scratch import materialize
@@ -35,6 +36,29 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus):
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == set(texts)
 
 
+def test_a_stopped_job_goes_on_and_fills_the_sequences(spark, corpus, tokenizer_path, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    folder, location, stages = corpus[1], str(tmp_path / "results"), corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, folder, location, end_id=7)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    results = corpus_pipeline.publish(spark, folder, location, end_id=7)
+
+    texts = dict(rows_of(results["decontamination"], "doc_id", "text"))
+    assert set(texts) == set(range(200)) - TOXIC
+    sequences, restored = {row.bin_id: row.ids for row in results["sequences"].collect()}, {i: [] for i in texts}
+    for piece in results["packing"].orderBy("token_start").collect():
+        restored[piece.doc_id] += sequences[piece.bin_id][piece.bin_offset : piece.bin_offset + piece.n_tokens]
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    assert restored == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 7] for i, text in texts.items()}
+    with pytest.raises(ValueError, match="another job"):
+        corpus_pipeline.publish(spark, folder, location, end_id=8)
+
+
 @pytest.mark.parametrize("count", [0, 99])
 def test_every_stage_takes_odd_rows(spark, dice, corpus, count):
     rows = [(number, text, None, None, None) for number, text in enumerate([*ODD_TEXTS, prose(dice, 50_000)])]
