@@ -1,4 +1,4 @@
-"""Where a page's headline and its furniture are, going by the markup and, where that is silent, by shape and wording."""
+"""Where a page's headline and furniture are, by the markup and, where that is silent, by shape and wording."""
 
 from __future__ import annotations
 
