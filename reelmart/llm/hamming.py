@@ -79,7 +79,8 @@ def _verified_matches(probes: DataFrame, entries: DataFrame, max_distance: int)
     table = entries.groupBy("bucket").agg(F.collect_list(F.struct("id", "fingerprint")).alias("entries"))
     own = F.col("fingerprint")
     near = F.filter("entries", lambda entry: F.bit_count(entry["fingerprint"].bitwiseXOR(own)).between(1, max_distance))
-    fetched = probes.join(table, "bucket").select("id", near["id"].alias("near"))
+    # Spark sizes both sides as they were before their rows were multiplied, and would broadcast millions of probes.
+    fetched = probes.join(table.hint("merge"), "bucket").select("id", near["id"].alias("near"))
     return fetched.where(F.size("near") > 0)
 
 

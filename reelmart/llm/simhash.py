@@ -48,7 +48,8 @@ def near_duplicate_groups(
     prints = materialize(documents.select(F.col("doc_id").cast("long"), fingerprint))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("doc_id").alias("copies"))
     points = materialize(distinct.dropna(subset="id"))
-    linked = connected_components(spanning_links(points, max_distance)).toDF("id", "component")
+    # Ids pack so well in Parquet that millions of them would pass for a table small enough to broadcast.
+    linked = connected_components(spanning_links(points, max_distance)).toDF("id", "component").hint("merge")
 
     in_groups = points.join(linked, "id", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
     groups = materialize(in_groups.select("fingerprint", F.coalesce("component", "id").alias("component")))

@@ -1,10 +1,14 @@
 """Corpus tables for the tests of the training-data operators."""
 
 import random
+import re
 
 import pytest
 
+from reelmart.llm import simhash
 from reelmart.llm.corpus import tokenizer_file
+from reelmart.operators import components
+from reelmart.scratch import materialize
 
 
 @pytest.fixture
@@ -15,3 +19,18 @@ def dice():
 @pytest.fixture(scope="session")
 def tokenizer_path():
     return tokenizer_file()
+
+
+@pytest.fixture
+def fingerprint_joins(monkeypatch, capsys):
+    """Gathers the method and the key of each join that is planned to link and group fingerprints."""
+    joins = set()
+
+    def noting_joins(rows):
+        rows.explain()
+        joins.update(re.findall(r"(\w+Join) \[(bucket|id)#", capsys.readouterr().out))
+        return materialize(rows)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "materialize", noting_joins)
+    return joins

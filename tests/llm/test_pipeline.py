@@ -36,6 +36,12 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus):
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == set(texts)
 
 
+def test_near_duplicates_are_dropped_without_broadcasting_the_search(spark, corpus, fingerprint_joins):
+    kept = corpus_pipeline.near_dedup(spark, *corpus)
+    assert {row.doc_id for row in kept.collect()} == set(range(LEAK + 1)) - {COPY, NEAR_COPY}
+    assert fingerprint_joins == {("SortMergeJoin", "bucket"), ("SortMergeJoin", "id")}
+
+
 def test_a_stopped_job_goes_on_and_fills_the_sequences(spark, corpus, tokenizer_path, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
