@@ -70,6 +70,13 @@ def test_no_link_is_lost_however_crowded_the_buckets(spark, dice, monkeypatch, d
     assert smallest_reachable(prints, links) == plain_groups(prints, distance)
 
 
+def test_neither_probes_nor_components_are_broadcast(spark, dice, tmp_path, fingerprint_joins):
+    base = prose(dice, 400)
+    near = [f"{base} {prose(dice, 2)}" for _ in range(20)]
+    assert check(spark, write_corpus(tmp_path, documents=documents(spark, near))) > 0
+    assert fingerprint_joins == {("SortMergeJoin", "bucket"), ("SortMergeJoin", "id")}
+
+
 def test_one_row_of_each_group_stays(spark, dice):
     one, other = prose(dice, 50), prose(dice, 50)
     ids = [4, 2, 7, 7, 8, None, 5, 6]
