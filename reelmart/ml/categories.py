@@ -6,6 +6,7 @@ category that were seen together, and scoring is a join with it, so there may be
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import time_literal
 from reelmart.ml.features import content_tokens
 from reelmart.ml.results import Classification, keep_results
-from reelmart.operators.lookups import salted_lookup
+from reelmart.operators.lookups import narrow_lookup, wide_lookup
 from reelmart.scratch import materialize, scratch_scope
 from reelmart.sources.commits import current_folder, publish_folder
 
 # Every category is taken to have seen each of so many tokens this often more than it has.
 SMOOTHED_TOKENS = 2**15
 SMOOTHING = 0.1
+# The weights of so many categories travel in one row and are added up side by side.
+BLOCK_CATEGORIES = 32
 
 # Every video has this token, so its counts are the sizes of the categories.
 _ANY_VIDEO = -1
@@ -60,13 +63,17 @@ def predict(videos: DataFrame, model_location: str, keep: Sequence[str] = ()) ->
     model = spark.read.schema(_MODEL).parquet(current_folder(spark, model_location))
     described = materialize(videos.select(*video, _tokens().alias("tokens")))
     mentions = described.select(*video, (F.size("tokens") - 1).alias("size"), F.explode("tokens").alias("token"))
-    votes = salted_lookup(mentions, model, "token", "video_id").select(*video, "size", F.inline_outer("weights"))
-    score = F.sum(F.col("weight") + F.col("size") * F.col("per_token")) / _STEPS_PER_UNIT
-    scores = votes.groupBy(*video, "category").agg(score.alias("score"))
-    ranked = scores.groupBy(*video).agg(
-        F.max(F.struct("score", "category")).alias("best"), F.sort_array(F.collect_list("score")).alias("scores")
-    )
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best.score")))
+    priors = model.where(F.col("token") == _ANY_VIDEO).select(F.posexplode(F.sort_array("weights")))
+    numbered = materialize(priors.select("col.category", "col.per_token", *_block_and_slot(F.col("pos"))))
+    blocks = max(1, math.ceil(numbered.count() / BLOCK_CATEGORIES))
+
+    votes = wide_lookup(mentions, _in_blocks(model, numbered), "token", "video_id", rows_per_key=blocks)
+    ranked = _block_scores(votes.fillna({"block": 0}), numbered, video)
+    if blocks > 1:
+        all_scores = F.flatten(F.collect_list("scores")).alias("scores")
+        ranked = ranked.groupBy(*video).agg(F.max("best").alias("best"), all_scores)
+    scores = F.sort_array("scores")
+    odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best.score")))
     predicted = F.col("best.category").alias("predicted_category_id")
     return ranked.select(*video, predicted, F.try_divide(F.lit(1.0), odds).alias("confidence"))
 
@@ -89,6 +96,34 @@ def classify_categories(videos: DataFrame, lookup: DataFrame, train_before: date
         return keep_results(predictions, lambda written: _accuracy(written, commonest), location)
 
 
+def _block_and_slot(number: Column) -> tuple[Column, Column]:
+    return F.floor(number / BLOCK_CATEGORIES).alias("block"), (number % BLOCK_CATEGORIES).alias("slot")
+
+
+def _in_blocks(model: DataFrame, numbered: DataFrame) -> DataFrame:
+    """For each `token` and each `block` of categories that has seen it, the `weights` of all the block's slots."""
+    entries = model.select("token", F.inline("weights"))
+    placed = narrow_lookup(entries, numbered.drop("per_token"), "category", row_id="token")
+    weights = [F.sum(F.when(F.col("slot") == slot, F.col("weight")).otherwise(0)) for slot in range(BLOCK_CATEGORIES)]
+    return materialize(placed.groupBy("token", "block").agg(F.array(*weights).alias("weights")))
+
+
+def _block_scores(votes: DataFrame, numbered: DataFrame, video: Sequence[str]) -> DataFrame:
+    """For each video and block the `scores` of its categories, and the `best` of them with its category."""
+    sums = F.array(*(F.sum(F.col("weights")[slot]) for slot in range(BLOCK_CATEGORIES))).alias("sums")
+    size = F.sum(F.when(F.col("token") == _ANY_VIDEO, F.col("size"))).alias("size")
+    members = numbered.groupBy("block").agg(F.collect_list(F.struct("slot", "category", "per_token")).alias("members"))
+
+    def score(member: Column) -> Column:
+        steps = F.col("sums")[member["slot"]] + F.col("size") * member["per_token"]
+        return F.struct((steps / _STEPS_PER_UNIT).alias("score"), member["category"].alias("category"))
+
+    # All blocks together are as large as the model's one row of priors.
+    totals = votes.groupBy(*video, "block").agg(sums, size).join(F.broadcast(members), "block", "left")
+    scored = totals.select(*video, F.transform("members", score).alias("scored"))
+    return scored.select(*video, F.array_max("scored").alias("best"), F.col("scored.score").alias("scores"))
+
+
 def _tokens() -> Column:
     return F.array_union(F.transform(content_tokens(), lambda token: F.xxhash64(token)), F.lit([_ANY_VIDEO]))
 

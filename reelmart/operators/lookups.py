@@ -14,6 +14,8 @@ SPLIT_KEYS = 1000
 MAX_SHARDS = 10_000
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 200_000
+# The same for rows of a few hundred bytes each.
+WIDE_BROADCAST_ROWS = 50_000
 
 
 def narrow_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -23,21 +25,40 @@ def narrow_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) ->
     return salted_lookup(rows, lookup, key, row_id)
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join rows to a lookup with one row per key.
+def wide_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, rows_per_key: int = 1) -> DataFrame:
+    """Left-join rows to a written lookup that has for each key up to `rows_per_key` rows of a few hundred bytes.
+
+    The lookup rows of the commonest keys are broadcast, so the rows with those keys stay in their task and can be
+    aggregated there. Only the rest are shuffled. Their lookup is never broadcast, as it may far outgrow its files.
+    """
+    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
+    common = materialize(counts.orderBy(F.desc("_rows"), key).limit(WIDE_BROADCAST_ROWS // rows_per_key).select(key))
+    resident = lookup.join(F.broadcast(common), key, "left_semi")
+    staying, moving = (rows.join(F.broadcast(common), key, how) for how in ("left_semi", "left_anti"))
+    moved = salted_lookup(moving, lookup, key, row_id, may_broadcast=False)
+    return staying.join(F.broadcast(resident), key, "left").unionByName(moved)
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, may_broadcast: bool = True) -> DataFrame:
+    """Left-join rows to a lookup with one row per key, or a few.
 
     The rows of a hot key, a null one too, are dealt into shards by their `row_id`, and its lookup row is repeated for
     each shard. All other keys join as usual. Finding the hot keys takes one pass over the key column.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
     shards = F.least(F.ceil(F.count("*") / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).alias("_shards")
     sizes = rows.groupBy(F.col(key).alias("_hot_key")).agg(shards, F.count("*").alias("_rows"))
     hot = materialize(sizes.where(F.col("_shards") > 1).orderBy(F.desc("_rows")).limit(SPLIT_KEYS))
     if hot.isEmpty():
-        return rows.join(lookup, key, "left")
+        return rows.join(hinted(lookup), key, "left")
 
     def sharded(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").fillna({"_shards": 1})
 
     dealt = sharded(rows).select(*rows.columns, F.pmod(F.xxhash64(row_id), F.col("_shards")).alias("_shard"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
-    return dealt.join(sharded(lookup).select(*lookup.columns, every_shard), [key, "_shard"], "left").drop("_shard")
+    repeated = sharded(lookup).select(*lookup.columns, every_shard)
+    return dealt.join(hinted(repeated), [key, "_shard"], "left").drop("_shard")

@@ -48,6 +48,7 @@ def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(sequences, "BLOCK_ROWS", 7)
     monkeypatch.setattr(lookups, "ROWS_PER_SHARD", 5)
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(lookups, "WIDE_BROADCAST_ROWS", 4)
     monkeypatch.setattr(components, "EDGES_IN_LAST_PASS", 200)
     monkeypatch.setattr(pagerank, "LINKS_PER_SHARD", 3)
     monkeypatch.setattr(medians, "SKETCH_ACCURACY", 64)

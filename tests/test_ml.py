@@ -66,6 +66,43 @@ def test_hundreds_of_categories_are_learned(spark, tmp_path):
     assert rows_of(result.report) == [(600, 1.0, 1 / 600)]
 
 
+def test_scoring_shuffles_a_few_rows_per_video_and_not_one_per_category(foreign_spark, tmp_path):
+    rows = [video(str(number), category_id=str(number % 25), title="words that all share") for number in range(1000)]
+    videos, context = frame(foreign_spark, "raw_videos", rows), foreign_spark.sparkContext._jsc.sc()
+    categories.train(videos, str(tmp_path))
+    context.setJobGroup("scoring", "", False)
+    try:
+        assert len(categories.predict(videos, str(tmp_path)).collect()) == len(rows)
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    status = foreign_spark.sparkContext.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("scoring") for stage in status.getJobInfo(job).stageIds}
+    ran = [stage for stage in stages if status.getStageInfo(stage)]
+    assert 0 < sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran) < 2 * len(rows)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_common_rare_and_unseen_tokens_score_as_in_plain_naive_bayes(foreign_spark, tmp_path):
+    dice, names = np.random.default_rng(5), [f"c{number}" for number in range(40)]
+    titles = [{f"w{word}" for word in dice.zipf(1.3, 6)} for _ in range(400)]
+    rows = [video(str(at), category_id=names[at % 40], title=" ".join(words)) for at, words in enumerate(titles)]
+    categories.train(frame(foreign_spark, "raw_videos", rows[:300]), str(tmp_path))
+    predicted = categories.predict(frame(foreign_spark, "raw_videos", rows[300:]), str(tmp_path)).collect()
+    assert sorted(int(row.video_id) for row in predicted) == list(range(300, 400))
+
+    tokens = [words | {"no duration", "no caption"} for words in titles]
+
+    def likelihood(held, seen):
+        total = sum(map(len, seen)) + categories.SMOOTHING * categories.SMOOTHED_TOKENS
+        return len(seen) * np.prod([(sum(t in other for other in seen) + categories.SMOOTHING) / total for t in held])
+
+    for video_id, category, confidence in predicted:
+        odds = {name: likelihood(tokens[int(video_id)], tokens[at:300:40]) for at, name in enumerate(names)}
+        assert odds[category] / max(odds.values()) == pytest.approx(1)
+        assert confidence == pytest.approx(odds[category] / sum(odds.values()))
+
+
 def test_the_area_under_the_curve_tells_the_closest_probabilities_apart(spark):
     scored = spark.createDataFrame([(True, 0.5 + 1e-9), (False, 0.5), (True, 0.5)], ["is_viral", "probability"])
     assert rows_of(viral.area_under_curve(scored)) == [(3, 2, 0.75)]

@@ -95,6 +95,16 @@ def test_a_salted_lookup_equals_a_plain_one(table, dice, monkeypatch, split_keys
     assert rows_of(joined, "number", "key", "value") == [(number, key, values.get(key)) for number, key in rows]
 
 
+@pytest.mark.parametrize("rows_per_key", [2, 5])
+def test_a_wide_lookup_is_a_left_join(table, dice, rows_per_key):
+    rows = [(number, dice.choice([skewed_key(dice)] * 3 + [None])) for number in range(200)]
+    values = {"hot": [1, 2], "a": [3, 4], "b": [None], "unused": [5]}
+    lookup = table([*((key, value) for key in values for value in values[key]), (None, 6)], "key value")
+    joined = lookups.wide_lookup(table(rows, "number key"), lookup, "key", "number", rows_per_key)
+    expected = [(number, key, value) for number, key in rows for value in values.get(key, [None])]
+    assert rows_of(joined, "number", "key", "value") == expected
+
+
 def test_medians_are_exact(table, dice):
     groups = {
         "spread, even": [dice.gauss(0, 1e6) for _ in range(3000)],
