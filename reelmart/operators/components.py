@@ -23,6 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges nodes into nearby leaders and keeps only the edges between different leaders. Leaders are picked
     by a hash that changes with the pass, so even a long chain shrinks by a constant share each time, and the number of
     passes grows with the logarithm of the graph's size.
+
+    Tables of leaders are never broadcast: they grow with the graph, and take many times their files' size in memory.
     """
     passes: list[DataFrame] = []
     edges = materialize(edges.select("a", "b"))
@@ -38,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(passes):
         final = materialize(_followed(earlier, "leader", final))
     smallest = final.groupBy("leader").agg(F.min("node").alias("component"))
-    return salted_lookup(final, smallest, "leader", row_id="node").select("node", "component")
+    return salted_lookup(final, smallest, "leader", row_id="node", may_broadcast=False).select("node", "component")
 
 
 def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -54,7 +56,8 @@ def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 def _followed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in one of two columns by their leaders, where they have one."""
     (other,) = set(rows.columns) - {column}
-    joined = salted_lookup(rows, leaders.select("node", "leader").toDF(column, "_leader"), column, row_id=other)
+    lookup = leaders.select("node", "leader").toDF(column, "_leader")
+    joined = salted_lookup(rows, lookup, column, row_id=other, may_broadcast=False)
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 

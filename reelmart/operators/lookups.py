@@ -22,7 +22,8 @@ def narrow_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) ->
     """Left-join rows to a written lookup of fixed-width columns: broadcast if counted to be short, else salted."""
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, "left")
-    return salted_lookup(rows, lookup, key, row_id)
+    # Left to itself, Spark would go by the size of the files and broadcast a million rows all the same.
+    return salted_lookup(rows, lookup, key, row_id, may_broadcast=False)
 
 
 def wide_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, rows_per_key: int = 1) -> DataFrame:

@@ -6,8 +6,10 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from reelmart.llm import hamming, queries
+from reelmart.llm import hamming, queries, simhash
 from reelmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from reelmart.operators import components
+from reelmart.scratch import materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -77,6 +79,21 @@ def test_neither_probes_nor_components_are_broadcast(spark, dice, tmp_path, fing
     assert fingerprint_joins == {("SortMergeJoin", "bucket"), ("SortMergeJoin", "id")}
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_many_linked_fingerprints_are_grouped_without_being_broadcast(spark, dice, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "materialize", explained)
+    monkeypatch.setattr(components, "EDGES_IN_LAST_PASS", 5)
+    near = [f"{base} {prose(dice, 2)}" for base in (prose(dice, 400), prose(dice, 400)) for _ in range(20)]
+    assert check(spark, write_corpus(tmp_path, documents=documents(spark, near))) > 5
+    joins = set(re.findall(r"(\w+Join) \[(\w+)#", capsys.readouterr().out))
+    assert joins == {("SortMergeJoin", key) for key in ("bucket", "a", "b", "leader", "id")}
+
+
 def test_one_row_of_each_group_stays(spark, dice):
     one, other = prose(dice, 50), prose(dice, 50)
     ids = [4, 2, 7, 7, 8, None, 5, 6]

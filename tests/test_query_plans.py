@@ -89,6 +89,18 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(foreign_spark, one_hot
     assert largest_task_share(lookups.salted_lookup(one_hot_key, lookup, "key", row_id="id")) < 0.3
 
 
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("rows_per_key", [1, 20])
+@pytest.mark.parametrize(("keys", "method"), [(3, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_narrow_lookup_is_broadcast_only_if_counted_to_be_short(spark, capsys, keys, method, rows_per_key):
+    rows = spark.range(keys * rows_per_key).withColumn("key", F.col("id") % keys)
+    lookup = materialize(spark.range(keys).select(F.col("id").alias("key"), F.col("id").alias("value")))
+    joined = lookups.narrow_lookup(rows, lookup, "key", row_id="id").select("id", "value")
+    assert sorted(joined.collect()) == [(number, number % keys) for number in range(keys * rows_per_key)]
+    joined.explain()
+    assert set(re.findall(r"(\w+Join) \[key#", capsys.readouterr().out)) == {method}
+
+
 @pytest.mark.parametrize("name", ["latest_videos", "approx_active_channels", "approx_view_quantiles"])
 def test_bounding_the_fan_in_leaves_the_scan_wide_in_tasks_and_narrow_in_columns(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
